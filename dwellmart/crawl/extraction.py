@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from dwellmart.functions.markup import Page
+from dwellmart.functions.markup import Page, TagCache
 from dwellmart.operators.arrow import replace_column
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.schemas import TEXT, TEXTS
@@ -96,7 +96,8 @@ def _parse(pages: DataFrame, extract: Callable[[Page], dict], added: dict[str, D
     """Replace the `html` column by the `added` columns that `extract` finds; null counts as an empty page."""
 
     def parse(bodies: pa.Array) -> list[list]:
-        found = [extract(Page(body.as_py() or "")) for body in bodies]
+        cache = TagCache()
+        found = [extract(Page(body.as_py() or "", cache)) for body in bodies]
         return [[page.get(name) for page in found] for name in added]
 
     return replace_column(pages, "html", parse, added)

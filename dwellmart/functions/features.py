@@ -1,38 +1,49 @@
 """Feature items of an advert: `key:value` pairs such as `Estado:Bueno`, and flags such as `Pileta`.
 
-An *entry* is a struct of `key` and `value`; the value of a flag is null.
+An item with exactly one colon is a key and a value, both trimmed. Any other is a flag named by all its text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dwellmart.functions.text import trim_white_space
 
+# Matches a whole item with exactly one colon, and captures its trimmed key.
+PAIR = r"(?U)\A\s*+((?>[^:]*[^:\s])?+)\s*+:[^:]*+\z"
 # Values that deny an amenity: empty text, or "no", "false" or "0" in any case.
 DENIAL = r"(?i)\A(no|false|0)?\z"
+# Up to this many keys, discarding the items that mention none of them costs less than splitting them.
+FEW_KEYS = 7
+
+
+def item_key(item: Column) -> Column:
+    """The key of a pair, or the whole text of a flag."""
+    return F.when(F.contains(item, F.lit(":")), F.regexp_replace(item, PAIR, "$1")).otherwise(item)
 
 
-def to_entry(item: Column) -> Column:
-    """An item with exactly one colon is a trimmed key and value; any other is a flag named by all its text."""
-    before, after = F.substring_index(item, ":", 1), F.substring_index(item, ":", -1)
-    has_one_colon = F.octet_length(before) + F.octet_length(after) + 1 == F.octet_length(item)
-    pair = F.struct(trim_white_space(before).alias("key"), trim_white_space(after).alias("value"))
-    flag = F.struct(item.alias("key"), F.lit(None).cast("string").alias("value"))
-    return F.when(has_one_colon, pair).otherwise(flag)
+def item_value(item: Column, key: Column) -> Column:
+    """The value of an item whose key is `key`; null for a flag."""
+    return F.when(item != key, trim_white_space(F.substring_index(item, ":", -1)))
 
 
-def entries_last_first(items: Column | str) -> Column:
-    """The entries of an item list in reverse, so that the first entry of a key is the one that counts."""
-    return F.transform(F.reverse(items), to_entry)
+def first_item(items: Column, item_keys: Column, key: Column) -> Column:
+    """The first of `items`, whose keys are `item_keys`, that has this key; null if none has."""
+    return F.get(items, F.array_position(item_keys, key).cast("int") - 1)
 
 
-def find_entry(entries: Column, keys: Column, key: str) -> Column:
-    """The first of `entries` with this key, or null. `keys` is the array of their keys."""
-    return F.get(entries, F.array_position(keys, key).cast("int") - 1)
+def last_first(items: Column | str, keys: Sequence[str] | None = None) -> Column:
+    """The items in reverse, so that a key's first is the one that counts. Items of other `keys` may be left out."""
+    if keys and len(keys) <= FEW_KEYS:
+        items = F.filter(items, lambda item: reduce(or_, [F.contains(item, F.lit(key)) for key in keys]))
+    return F.reverse(items)
 
 
-def is_offered(entry: Column) -> Column:
-    """Whether an amenity's entry affirms it: a flag does, and so does any value but a denial. Never null."""
-    return F.coalesce(~entry["value"].rlike(DENIAL), F.isnotnull(entry))
+def is_offered(item: Column, value: Column) -> Column:
+    """Whether an amenity's item affirms it: a flag does, and so does any value but a denial. Never null."""
+    return F.coalesce(~value.rlike(DENIAL), F.isnotnull(item))

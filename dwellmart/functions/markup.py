@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Collection
 from html import unescape
 
 from dwellmart.functions.text import WHITE_SPACE
@@ -33,37 +33,67 @@ ENDED_BY_SIBLING = {
     **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS)),
 }
 
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script\b[^>]*>|\Z)
-            | style(?=[\s/>]).*?(?:</style\b[^>]*>|\Z)
-            | (/?[a-z][^\s/>]*+)({_REST_OF_TAG})
-            | [!?/][^>]*+(?:>|\Z) )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""(<(?: /[a-z0-9]++>
+            | !--.*?(?:-->|\Z)
+            | (?i: script(?=[\s/>]).*?(?:</script\b[^>]*>|\Z) | style(?=[\s/>]).*?(?:</style\b[^>]*>|\Z) )
+            | /?[a-zA-Z] [^>=]*+ (?: =\s*+ (?:"[^"]*+"|'[^']*+')?+ [^>=]*+ )*+ (?:>|\Z)
+            | [!?/][^>]*+(?:>|\Z) ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG_NAME = re.compile(r"<(?!(?:script|style)[\s/>])(/?[a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # In an attribute a name without its semicolon stays as it is, so that `?a=1&copy=2` survives.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
+_LONG_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
 
 
+class TagCache(dict):
+    """The name and classes of each piece of markup. Pages of one site repeat their tags, so they share a cache.
+
+    An end tag's name starts with a slash. Comments, scripts and styles have the empty name.
+    """
+
+    def __missing__(self, markup: str) -> tuple[str, set[str]]:
+        name = _TAG_NAME.match(markup)
+        if not name:
+            return "", set()
+        self[markup] = name[1].lower(), set(_CLASS_TOKEN.findall(_attribute(markup, "class") or ""))
+        return self[markup]
+
+
 class Page:
     """The elements of one HTML document. An element is known by the position of its start tag."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, cache: TagCache):
         parts = _MARKUP.split(html)
-        self._tags = [tag and tag.lower() for tag in parts[1::3]]
-        self._attributes = parts[2::3]
-        self._text_after = parts[3::3]
-        self._end = [len(self._tags)] * len(self._tags)
+        self._markup, self._text_after = parts[1::2], parts[2::2]
+        self._tags = list(map(cache.__getitem__, self._markup))
         self._by_class: dict[str, list[int]] = defaultdict(list)
-        self._open: list[int] = []
-        for position, tag in enumerate(self._tags):
-            if tag and tag[0] == "/":
-                self._end_tag(tag[1:], position)
+        self._end = end = [len(self._tags)] * len(self._tags)
+        self._open = open_elements = []
+        self._open_count = open_count = defaultdict(int)
+        for position, (tag, classes) in enumerate(self._tags):
+            if tag[:1] == "/":
+                tag = tag[1:]
+                if open_count[tag] and open_elements[-1][0] == tag:
+                    end[open_elements.pop()[1]] = position
+                    open_count[tag] -= 1
+                else:
+                    self._end_unclosed(tag, position)
             elif tag:
-                self._start_tag(tag, position)
+                if open_count["p"] and tag in BLOCKS:
+                    self._close(("p",), (), position)
+                if tag in ENDED_BY_SIBLING:
+                    self._close(*ENDED_BY_SIBLING[tag], position)
+                if tag in VOID:
+                    end[position] = position
+                else:
+                    open_elements.append((tag, position))
+                    open_count[tag] += 1
+                for name in classes:
+                    self._by_class[name].append(position)
 
     def with_class(self, name: str) -> list[int]:
         """The elements that have this whole class token, in document order."""
@@ -71,51 +101,48 @@ class Page:
 
     def below(self, element: int, tag: str) -> list[int]:
         """The element's descendants with this tag, in document order."""
-        return [inner for inner in range(element + 1, self._end[element]) if self._tags[inner] == tag]
+        return [inner for inner in range(element + 1, self._end[element]) if self._tags[inner][0] == tag]
 
     def text(self, element: int) -> str:
         """The element's text nodes, decoded, each trimmed of white space, joined with nothing between."""
         nodes = self._text_after[element : self._end[element]]
-        return "".join([unescape(node).strip(WHITE_SPACE) for node in nodes if node])
+        return "".join([(_decode(node) if "&" in node else node).strip(WHITE_SPACE) for node in nodes if node])
 
     def attribute(self, element: int, name: str) -> str | None:
         """The decoded value of an attribute; empty if it has no value, None if it is absent."""
-        for key, *spellings in _ATTRIBUTE.findall(self._attributes[element]):
-            if key.lower() == name:
-                return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
-        return None
-
-    def _start_tag(self, tag: str, position: int) -> None:
-        if tag in BLOCKS:
-            self._close(("p",), BLOCKS, position)
-        if tag in ENDED_BY_SIBLING:
-            self._close(*ENDED_BY_SIBLING[tag], position)
-        if tag in VOID:
-            self._end[position] = position
-        else:
-            self._open.append(position)
-        if "class" in self._attributes[position].lower():
-            for name in set(_CLASS_TOKEN.findall(self.attribute(position, "class") or "")):
-                self._by_class[name].append(position)
-
-    def _end_tag(self, tag: str, position: int) -> None:
-        if self._open and self._tags[self._open[-1]] == tag:
-            self._end[self._open.pop()] = position
-        elif tag in HEADINGS:
+        return _attribute(self._markup[element], name)
+
+    def _end_unclosed(self, tag: str, position: int) -> None:
+        """Handle an end tag that does not belong to the innermost open element."""
+        if tag in HEADINGS:
             self._close(HEADINGS, (), position)
         elif tag == "li":
             self._close((tag,), LISTS, position)
         else:
             self._close((tag,), () if tag in BLOCKS else BLOCKS, position)
 
-    def _close(self, tags: Container[str], containers: Container[str], position: int) -> None:
+    def _close(self, tags: Collection[str], containers: Collection[str], position: int) -> None:
         """End the innermost open element among `tags` and all inside it, unless a container comes first."""
-        for depth in range(len(self._open) - 1, -1, -1):
-            tag = self._tags[self._open[depth]]
-            if tag in tags:
-                for element in self._open[depth:]:
+        if not any(map(self._open_count.get, tags)):
+            return
+        for depth in reversed(range(len(self._open))):
+            if self._open[depth][0] in tags:
+                for tag, element in self._open[depth:]:
                     self._end[element] = position
+                    self._open_count[tag] -= 1
                 del self._open[depth:]
                 return
-            if tag in containers:
+            if self._open[depth][0] in containers:
                 return
+
+
+def _attribute(start_tag: str, name: str) -> str | None:
+    for key, *spellings in _ATTRIBUTE.findall(start_tag):
+        if key.lower() == name:
+            return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), "".join(spellings))
+    return None
+
+
+def _decode(text: str) -> str:
+    """Decode entities. Eight digits are already beyond Unicode, and thousands would make `unescape` fail."""
+    return unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,40 +19,53 @@ PESO_SIGN, PESO_CODE = "$", "ARS"
 
 def parse_count(text: Column) -> Column:
     """An optionally signed run of digits, if it fits an int."""
-    return F.when(text.rlike(COUNT), text.try_cast("int"))
+    return _once(text, lambda text: F.when(text.rlike(COUNT), text.try_cast("int")))
 
 
-def parse_area(text: Column | str) -> Column:
-    """The whole part of the number before an area's unit: `1.234,50 m2` gives 1234.
+def parse_area(text: Column) -> Column:
+    """A struct of the whole `amount` and the `unit` after it: `1.234,50 m2` gives 1234 and `m2`.
 
-    A unit is required, so the last digit of a bare number is taken for it (`45` gives 4), as in all rows
-    that the history already holds.
+    A unit is required, so the last digit of a bare number is taken for it (`45` gives 4 and `5`), as in all
+    rows that the history already holds.
     """
-    number = F.replace(F.regexp_extract(text, AREA, 1), F.lit("."))
-    whole = F.regexp_extract(F.concat(F.lit("0"), number), r"\A(?=0,?[0-9])([0-9]+)(?:,[0-9]*)?\z", 1)
-    return _to_number(whole, "int")
 
+    def whole_part(number: Column) -> Column:
+        digits = F.concat(F.lit("0"), F.substring_index(number, ",", 1))
+        return F.when(number.rlike(r"\A(?=,?[0-9])[0-9]*+,?[0-9]*+\z"), digits.try_cast("int"))
+
+    def measure(text: Column) -> Column:
+        amount = _once(F.replace(F.regexp_extract(text, AREA, 1), F.lit(".")), whole_part)
+        return _measure(amount, F.regexp_extract(text, AREA, 2))
 
-def area_unit(text: Column | str) -> Column:
-    """The word after the number of an area that `parse_area` can read."""
-    return F.regexp_extract(text, AREA, 2)
+    return _once(text, measure)
 
 
-def parse_amount(text: Column | str, full_amounts: bool = False) -> Column:
-    """The amount after a currency: `$ 150.000` gives 150000.
+def parse_money(text: Column, full_amounts: bool = False) -> Column:
+    """A struct of the `amount` and the currency `unit` before it: `$ 150.000` gives 150000 and `ARS`.
 
-    By default two digit groups are read and joined, as in all rows that the history already holds, so
-    `$ 1.200.000` gives 1200. `full_amounts` reads every group of thousands and drops the cents instead.
+    As in all rows that the history already holds, every `$` becomes `ARS` (so `U$S` gives `UARSS`), and two
+    digit groups are read and joined (so `$ 1.200.000` gives 1200). `full_amounts` reads every group of
+    thousands and drops the cents instead.
     """
-    number = F.regexp_extract(text, FULL_MONEY if full_amounts else MONEY, 2)
-    return _to_number(F.translate(number, ",.", ""), "bigint")
+    pattern = FULL_MONEY if full_amounts else MONEY
+
+    def measure(text: Column) -> Column:
+        digits = F.replace(F.replace(F.regexp_extract(text, pattern, 2), F.lit(".")), F.lit(","))
+        amount = _once(digits, lambda digits: F.when(digits != "", digits.try_cast("bigint")))
+        currency = trim_white_space(F.regexp_extract(text, pattern, 1))
+        return _measure(amount, F.replace(currency, F.lit(PESO_SIGN), F.lit(PESO_CODE)))
 
+    return _once(text, measure)
 
-def currency(text: Column | str) -> Column:
-    """The currency before an amount that `parse_amount` can read, with every `$` written as `ARS`."""
-    return F.replace(trim_white_space(F.regexp_extract(text, MONEY, 1)), F.lit(PESO_SIGN), F.lit(PESO_CODE))
 
+def _measure(amount: Column, unit: Column) -> Column:
+    return _once(amount, lambda amount: F.when(F.isnotnull(amount), F.struct(amount.alias("amount"), unit.alias("unit"))))
 
-def _to_number(digits: Column, data_type: str) -> Column:
-    """Null on overflow. The empty text of a failed match skips the cast, where it would cost an exception."""
-    return F.nullif(digits, F.lit("")).try_cast(data_type)
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it.
+
+    This also keeps the parsers out of whole-stage code generation, where a dozen of them make one method
+    too long for the JVM to compile.
+    """
+    return F.get(F.transform(F.array(value), use), 0)

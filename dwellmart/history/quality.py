@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmart.functions.numbers import PESO_CODE, PESO_SIGN, parse_amount
+from dwellmart.functions.numbers import PESO_CODE, PESO_SIGN, parse_money
 from dwellmart.functions.urls import listing_id
 from dwellmart.history.views import ROW_KEY
 from dwellmart.operators.calendar import by_day
@@ -110,7 +110,7 @@ def price_misread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("price_amt") & F.col("listing_price").rlike(PLAIN_PRICE))
         .withColumns(
             {
-                "full_amt": parse_amount("listing_price", full_amounts=True),
+                "full_amt": parse_money(F.col("listing_price"), full_amounts=True)["amount"],
                 "currency": F.when(in_pesos, PESO_CODE).otherwise("USD"),
             }
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +35,19 @@ def fit_segments(points: DataFrame, model_dir: str, n_segments: int, seed: int)
     """Store the scaling and the segment centres of `points` in the new folder `model_dir`.
 
     Clustering sees every distinct point once, weighted by its adverts, which is a small share of the rows.
+    With no more distinct points than segments, each is its own centre.
     """
     distinct = checkpoint(points.groupBy(*COORDINATES).agg(F.count("*").alias("weight")))
-    model = []
-    if not distinct.isEmpty():
-        mean, deviation = points.agg(
-            F.array(*[F.avg(name) for name in COORDINATES]), F.array(*[F.stddev_pop(name) for name in COORDINATES])
-        ).first()
-        scaled = distinct.select(F.array(*_standardize(mean, deviation)).alias("features"), "weight")
-        centres = KMeans(k=n_segments, seed=seed, weightCol="weight", tol=1e-2).fit(scaled).clusterCenters()
-        model = [(segment, centre.tolist(), mean, deviation) for segment, centre in enumerate(centres)]
+    mean, deviation = points.agg(
+        F.array(*[F.avg(name) for name in COORDINATES]), F.array(*[F.stddev_pop(name) for name in COORDINATES])
+    ).first()
+    scaled = distinct.select(array_to_vector(F.array(*_standardize(mean, deviation))).alias("features"), "weight")
+    centres = [row.features.toArray() for row in scaled.take(n_segments + 1)]
+    if len(centres) > n_segments:
+        # Each seeding step finds at least one new centre, even when a few outliers hold all the variance.
+        kmeans = KMeans(k=n_segments, initSteps=n_segments, seed=seed, weightCol="weight", tol=1e-2)
+        centres = kmeans.fit(scaled).clusterCenters()
+    model = [(segment, centre.tolist(), mean, deviation) for segment, centre in enumerate(centres)]
     points.sparkSession.createDataFrame(model, MODEL_SCHEMA).coalesce(1).write.parquet(model_dir)
 
 

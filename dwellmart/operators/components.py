@@ -3,6 +3,9 @@
 In every pass each node joins the neighbour that comes first in some order, and edges inside the merged
 groups vanish. A pseudo-random order shrinks any graph, long chains included, by a constant factor per pass,
 so the passes are logarithmic in number and each is cheaper than the one before.
+
+Passes are written as tables rather than checkpointed. A checkpoint inherits the optimizer's size estimate,
+which every join multiplies until planning itself stalls; a table has its true size.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmart.operators.joins import lookup_join
-from dwellmart.sources.workspace import checkpoint
+from dwellmart.sources.workspace import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes.
     """
     mergers = []
-    edges = checkpoint(edges.where("a != b"))
+    edges = store(edges.where("a != b"))
     while not edges.isEmpty():
-        mergers.append(checkpoint(_choose_parents(edges, seed=len(mergers))))
-        edges = checkpoint(_contract(edges, mergers[-1]))
+        mergers.append(store(_choose_parents(edges, seed=len(mergers))))
+        edges = store(_contract(edges, mergers[-1]))
     components = mergers.pop() if mergers else edges.selectExpr("a AS node", "b AS parent")
     for merger in reversed(mergers):
-        components = checkpoint(_rename(merger, "parent", components))
+        components = store(_rename(merger, "parent", components))
     return components.selectExpr("node", "parent AS component")
 
 

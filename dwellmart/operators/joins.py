@@ -17,6 +17,7 @@ from dwellmart.operators.sizing import fits_broadcast, spread
 LOOKUP_SLICE_ROWS = 50_000
 PAIR_SLICE_ROWS = 2_000
 MAX_SLICES = 4_096
+MAX_BROADCAST_ROWS = 500_000
 # Bounds the broadcast list of crowded keys. A key that misses the list holds less than 1/10,000 of the
 # rows; it is joined in full, only without being split.
 MAX_CROWDED_KEYS = 10_000
@@ -45,7 +46,8 @@ def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = PAIR_SLICE_ROWS
 ) -> DataFrame:
     """Inner join in which a key may be frequent on both sides; its matches are produced tile by tile."""
-    if fits_broadcast(right):
+    # The estimate does not see rows that were multiplied by `explode`, so a small one is checked by counting.
+    if fits_broadcast(right) and right.count() <= MAX_BROADCAST_ROWS:
         return spread(left).join(F.broadcast(right), list(keys))
     crowded_left = _crowded_keys(left, keys, slice_rows)
     crowded_right = _crowded_keys(right, keys, slice_rows)

@@ -45,7 +45,7 @@ RUN_LOG = "run_log"
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How pages and records are read; see `parse_amount` for `full_amounts`."""
+    """How pages and records are read; see `parse_money` for `full_amounts`."""
 
     site: str = DEFAULT_SITE
     max_pages: int = MAX_PAGES

@@ -9,22 +9,25 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellmart.functions.features import first_item, item_key, item_value, last_first
 from dwellmart.operators.ranking import last_per_key
 from dwellmart.operators.sizing import spread
-from dwellmart.records.parsing import with_entries
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.workspace import checkpoint
 
 
 def feature_rows(records: DataFrame, *kept: str) -> DataFrame:
     """One row per distinct record and feature key, from the key's last item, after the `kept` columns."""
+    key = F.col("feature_key")
     return (
-        with_entries(spread(records.select(*kept, "features").distinct()))
-        .select(*kept, "entry_keys", F.posexplode("entries").alias("place", "entry"))
-        .where("array_position(entry_keys, entry.key) = place + 1")
-        .selectExpr(
-            *kept, "entry.key AS feature_key", "entry.value AS feature_value", "entry.value IS NULL AS is_flag"
-        )
+        spread(records.select(*kept, "features").distinct())
+        .withColumn("items", last_first("features"))
+        .withColumn("item_keys", F.transform("items", item_key))
+        .withColumn("feature_key", F.explode(F.array_distinct("item_keys")))
+        .where("feature_key IS NOT NULL")
+        .withColumn("item", first_item(F.col("items"), F.col("item_keys"), key))
+        .select(*kept, key, item_value(F.col("item"), key).alias("feature_value"))
+        .withColumn("is_flag", F.isnull("feature_value"))
     )
 
 

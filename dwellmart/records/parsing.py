@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmart.functions.features import entries_last_first, find_entry, is_offered
-from dwellmart.functions.numbers import area_unit, currency, parse_amount, parse_area, parse_count
+from dwellmart.functions.features import first_item, is_offered, item_key, item_value, last_first
+from dwellmart.functions.numbers import parse_area, parse_count, parse_money
 from dwellmart.functions.urls import listing_id
 from dwellmart.operators.sizing import spread
 from dwellmart.records.rules import HIDDEN_PRICE, TEXT_LIMITS, complete, cut_texts, is_too_long
@@ -42,27 +42,19 @@ AMENITY_LABELS = {
     "solarium_ind": "Solarium",
 }
 FEATURE_LABELS = {**COUNT_LABELS, **TEXT_LABELS, **AREA_LABELS, **MONEY_LABELS, **AMENITY_LABELS}
+MONEY_INDICATORS = {"price_amt": "informs_price_ind", "expenses_amt": "expenses_ind"}
 AMENITIES = tuple(name.removesuffix("_ind") for name in AMENITY_LABELS)
 
 
-def entry_column(name: str) -> str:
-    """The column in which `with_feature_columns` keeps the feature entry that column `name` is read from."""
-    return f"{name}_entry"
-
-
-def with_entries(records: DataFrame) -> DataFrame:
-    """Add `entries`, the record's feature items split once and listed last first, and their `entry_keys`."""
-    split = records.withColumn("entries", entries_last_first("features"))
-    return split.withColumn("entry_keys", F.col("entries.key"))
-
-
-def with_feature_columns(records: DataFrame, full_amounts: bool = False) -> DataFrame:
-    """Add every column that is read from `features`; Spark drops the work for those not selected later.
+def with_feature_columns(
+    records: DataFrame, names: Collection[str] = FEATURE_LABELS, full_amounts: bool = False
+) -> DataFrame:
+    """Add the columns `names`, read from `features`, with the units and indicators that belong to them.
 
-    The last item of a label decides. A value that cannot be read becomes null and never drops the record.
+    The last item of a label decides; `NAME_item` and `NAME_text` keep it and its raw value. A value that
+    cannot be read becomes null and never drops the record.
     """
-    records = with_entries(records)
-    for columns in _feature_projections(full_amounts):
+    for columns in _feature_projections(tuple(names), full_amounts):
         records = records.select("*", *columns)
     return records
 
@@ -72,7 +64,7 @@ def to_history_rows(
 ) -> DataFrame:
     """Complete records as rows of the history, stamped with their run, after the `kept` columns."""
     stamps = {"listing_id": listing_id(), "process_dttm": F.col("run_ts"), "process_dt": F.to_date("run_ts")}
-    typed = with_feature_columns(cut_texts(records, limits).withColumns(stamps), full_amounts)
+    typed = with_feature_columns(cut_texts(records, limits).withColumns(stamps), full_amounts=full_amounts)
     return typed.select(*kept, *LISTING_HISTORY.names)
 
 
@@ -117,27 +109,32 @@ def text_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parsed_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Repeated rows are dropped after parsing, when a record has shrunk to a few numbers."""
     records = spread(read_table(spark, data_dir, "scraped_listings"))
-    return with_feature_columns(records).select("record_id", *columns).distinct()
+    names = [name for name in columns if name in FEATURE_LABELS]
+    return with_feature_columns(records, names).select("record_id", *columns).distinct()
 
 
 @cache
-def _feature_projections(full_amounts: bool) -> tuple[list[Column], ...]:
-    """Three projections, each built on the one before: entries, their values, and what depends on those."""
-    entries, values, dependents = {}, {}, {}
-    for name, label in FEATURE_LABELS.items():
-        entries[entry_column(name)] = find_entry(F.col("entries"), F.col("entry_keys"), label)
-        entry, text = F.col(entry_column(name)), F.col(f"{entry_column(name)}.value")
+def _feature_projections(names: tuple[str, ...], full_amounts: bool) -> list[list[Column]]:
+    """Projections that each build on the one before, so that no step is computed twice."""
+    ordered = {"items": last_first("features", [FEATURE_LABELS[name] for name in names])}
+    keys = {"item_keys": F.transform("items", item_key)}
+    items, values, fields = {}, {}, {}
+    for name in names:
+        label, item = F.lit(FEATURE_LABELS[name]), F.col(f"{name}_item")
+        items[f"{name}_item"] = first_item(F.col("items"), F.col("item_keys"), label)
+        values[f"{name}_text"] = text = item_value(item, label)
         if name in COUNT_LABELS:
-            values[name] = F.when(F.isnotnull(text), parse_count(text)).when(F.isnotnull(entry), 1)
-        elif name in AREA_LABELS:
-            values[name] = parse_area(text)
-            dependents[f"{name}_units"] = F.when(F.isnotnull(name), area_unit(text))
-        elif name in MONEY_LABELS:
-            values[name] = parse_amount(text, full_amounts)
-            dependents[f"{name}_units"] = F.when(F.isnotnull(name), currency(text))
+            values[name] = F.when(item == label, 1).otherwise(parse_count(text))
+        elif name in AMENITY_LABELS:
+            values[name] = is_offered(item, text)
+        elif name in TEXT_LABELS:
+            values[name] = text
         else:
-            values[name] = is_offered(entry) if name in AMENITY_LABELS else text
-    values["price_amt"] = F.when(~F.col("listing_price").eqNullSafe(HIDDEN_PRICE), values["price_amt"])
-    dependents["informs_price_ind"] = F.isnotnull("price_amt")
-    dependents["expenses_ind"] = F.isnotnull("expenses_amt")
-    return tuple([column.alias(name) for name, column in step.items()] for step in (entries, values, dependents))
+            values[f"{name}_measure"] = parse_area(text) if name in AREA_LABELS else parse_money(text, full_amounts)
+            fields |= {name: F.col(f"{name}_measure.amount"), f"{name}_units": F.col(f"{name}_measure.unit")}
+        if name in MONEY_INDICATORS:
+            fields[MONEY_INDICATORS[name]] = F.isnotnull(f"{name}_measure")
+    if "price_amt" in names:
+        is_shown = ~F.col("listing_price").eqNullSafe(HIDDEN_PRICE)
+        values["price_amt_measure"] = F.when(is_shown, values["price_amt_measure"])
+    return [[column.alias(name) for name, column in step.items()] for step in (ordered, keys, items, values, fields)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmart.operators.sizing import spread
-from dwellmart.records.parsing import AREA_LABELS, COUNT_LABELS, entry_column, with_feature_columns
+from dwellmart.records.parsing import AREA_LABELS, COUNT_LABELS, with_feature_columns
 from dwellmart.records.rules import REQUIRED_TEXTS
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.tables import KeyedTable
@@ -19,11 +19,12 @@ def find_faults(records: DataFrame, id_column: str) -> DataFrame:
         return f"if({condition}, struct('{name}' column_name, '{reason}' reason, {raw_value} raw_value), NULL)"
 
     faults = [fault(f"{name} IS NULL", name, "missing", "string(NULL)") for name in REQUIRED_TEXTS]
-    for name in (*COUNT_LABELS, *AREA_LABELS):
-        entry = entry_column(name)
-        faults.append(fault(f"{name} IS NULL AND {entry} IS NOT NULL", name, "unreadable", f"{entry}.value"))
+    numbers = [*COUNT_LABELS, *AREA_LABELS]
+    faults += [
+        fault(f"{name} IS NULL AND {name}_item IS NOT NULL", name, "unreadable", f"{name}_text") for name in numbers
+    ]
     return (
-        with_feature_columns(spread(records))
+        with_feature_columns(spread(records), numbers)
         .selectExpr(id_column, "run_ts", "listing_url", f"inline(array({', '.join(faults)}))")
         .where("column_name IS NOT NULL")
         .distinct()

@@ -77,14 +77,15 @@ class BatchTable:
 
     def stage(self, rows: DataFrame) -> Folder:
         """Write `rows` as a batch that stays invisible until it is committed."""
+        rows = self._conform(rows)
         staged = self.folder.scratch().child("rows")
-        self._conform(rows).write.parquet(staged.path)
+        rows.write.parquet(staged.path)
         return staged
 
     def stage_by(self, rows: DataFrame, part: Column) -> list[Folder]:
         """Stage one batch per value of `part` in a single Spark job; return them ordered by that value as text."""
-        staged = self.folder.scratch().child("rows")
         parts = self._conform(rows).withColumn("part", part).hint("rebalance", "part")
+        staged = self.folder.scratch().child("rows")
         parts.write.partitionBy("part").parquet(staged.path)
         return [staged.child(name) for name in staged.names() if name.startswith("part=")]
 

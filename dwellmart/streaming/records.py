@@ -40,7 +40,7 @@ def track_prices(spark: SparkSession, landing_dir: str, work_dir: str) -> KeyedT
     """Update the first, latest, lowest and highest price of every advert and currency."""
     sighting = F.struct("run_ts", "record_id", "price_amt")
     prices = (
-        with_feature_columns(read_deliveries(spark, landing_dir, SCRAPED_LISTINGS))
+        with_feature_columns(read_deliveries(spark, landing_dir, SCRAPED_LISTINGS), ["price_amt"])
         .groupBy(listing_id(), "price_amt_units")
         .agg(
             F.min(sighting).alias("first"),
@@ -77,7 +77,7 @@ def raise_alerts(landing_dir: str, history: DataFrame, subscribers: DataFrame, w
         due = join_on_zone_and_minimums(drop_known(adverts, history), wishes).select(*ALERT_KEY).distinct()
         alerts.append(due.join(alerts.read(), ALERT_KEY, "left_anti") if alerts.exists() else due)
 
-    parsed = with_feature_columns(complete(read_deliveries(spark, landing_dir, SCRAPED_LISTINGS)))
+    parsed = with_feature_columns(complete(read_deliveries(spark, landing_dir, SCRAPED_LISTINGS)), SUBSCRIBER_MINIMUMS)
     drain(parsed.select(listing_id(), "address_zone", *SUBSCRIBER_MINIMUMS), work_dir, alert)
     return alerts
 
