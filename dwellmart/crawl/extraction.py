@@ -6,6 +6,7 @@ Pages are parsed where they are scanned, once each, and only the extracted value
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -96,8 +97,9 @@ def _parse(pages: DataFrame, extract: Callable[[Page], dict], added: dict[str, D
     """Replace the `html` column by the `added` columns that `extract` finds; null counts as an empty page."""
 
     def parse(bodies: pa.Array) -> list[list]:
-        cache = TagCache()
-        found = [extract(Page(body.as_py() or "", cache)) for body in bodies]
+        tags = TagCache()
+        read_once = cache(lambda body: extract(Page(body or "", tags)))
+        found = [read_once(body) for body in bodies.to_pylist()]
         return [[page.get(name) for page in found] for name in added]
 
     return replace_column(pages, "html", parse, added)

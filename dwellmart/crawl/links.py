@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.crawl.extraction import SUCCEEDED, parse_requests, with_card_paths
-from dwellmart.functions.urls import DEFAULT_SITE, absolute_url
+from dwellmart.functions.urls import DEFAULT_SITE, absolute_url, listing_id
 from dwellmart.operators.joins import lookup_join
-from dwellmart.operators.ranking import first_per_key
+from dwellmart.operators.ranking import first_per_key, last_per_key
+from dwellmart.records.novelty import known_ids
 from dwellmart.records.rules import DUPLICATE_KEY, first_missing_text
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.tables import KeyedTable
@@ -90,6 +91,28 @@ def link_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every discovered advert that the load has to skip, with the reason."""
+    return quarantine_links(_stored_visits(spark, data_dir), new_work_dir(spark, "page_rejects"))
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts that are lost unless fetched again: linked, never scraped, and not in the history.
+
+    Each comes with the address of its latest link and the reason why that one failed.
+    """
+    adverts = last_per_key(
+        _stored_visits(spark, data_dir).select("*", listing_id()),
+        ["listing_id"],
+        LINK_KEY,
+        keep=["listing_url", "reason"],
+        first_linked=F.min("run_ts"),
+        last_linked=F.max("run_ts"),
+        n_links=F.count("*"),
+        n_failed=F.count("reason"),
+    )
+    never_scraped = adverts.where("n_failed = n_links").drop("n_failed")
+    return never_scraped.join(known_ids(read_table(spark, data_dir, "listing_history")), "listing_id", "left_anti")
+
+
+def _stored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     links = checkpoint(search_card_links(spark, data_dir))
-    visits = follow_links(links, parse_requests(read_table(spark, data_dir, "listing_pages")))
-    return quarantine_links(visits, new_work_dir(spark, "page_rejects"))
+    return follow_links(links, parse_requests(read_table(spark, data_dir, "listing_pages")))

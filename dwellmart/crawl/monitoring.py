@@ -14,6 +14,7 @@ from dwellmart.operators.joins import lookup_join
 from dwellmart.sources.inputs import read_table
 
 WATCHED_COLUMNS = ("listing_url", "title_address", "address_zone", "listing_price")
+COUNTING_BUCKETS = 1 << 15
 
 
 def search_page_plan(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -141,21 +142,22 @@ def frequent_scraped_values(
 ) -> DataFrame:
     """Values that fill at least one in `one_in` scraped rows: promoted adverts, placeholders, stock prices.
 
-    A first pass keeps a fixed number of counters per column, which no such value can slip through. A second
-    pass counts only those candidates, exactly. Neither shuffles the distinct values.
+    A first pass counts rows in a fixed number of hash buckets per column. Only a bucket that is itself that
+    full can hold such a value, and a column has at most `one_in` of them. A second pass counts the values of
+    those buckets exactly, so all other distinct values are never shuffled.
     """
-    records = read_table(spark, data_dir, "scraped_listings").select(*columns)
-    candidates = (
-        records.freqItems(list(columns), support=0.5 / one_in)
-        .toDF(*columns)
-        .unpivot([], list(columns), "column_name", "values")
-        .select("column_name", F.explode("values").alias("frequent_value"))
+    records = read_table(spark, data_dir, "scraped_listings")
+    is_frequent = F.col("count") * one_in >= records.count()
+    cells = (
+        records.unpivot([], list(columns), "column_name", "frequent_value")
+        .where("frequent_value IS NOT NULL")
+        .withColumn("bucket", F.expr(f"pmod(xxhash64(frequent_value), {COUNTING_BUCKETS})"))
     )
-    n_rows = records.agg(F.count("*")).scalar()
+    full_buckets = cells.groupBy("column_name", "bucket").count().where(is_frequent)
     return (
-        records.unpivot([], list(columns), "column_name", "frequent_value")
-        .join(F.broadcast(candidates), ["column_name", "frequent_value"], "left_semi")
+        cells.join(F.broadcast(full_buckets), ["column_name", "bucket"], "left_semi")
         .groupBy("column_name", "frequent_value")
-        .agg(F.count("*").alias("n_estimate"))
-        .where(F.col("n_estimate") * one_in >= n_rows)
+        .count()
+        .where(is_frequent)
+        .withColumnRenamed("count", "n_estimate")
     )

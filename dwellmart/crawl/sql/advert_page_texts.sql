@@ -11,9 +11,11 @@ WITH pages AS (
     SELECT fetch_id,
            regexp_extract_all(html, '(?s)titlebar__address(?:["''\s][^>]*)?>(.*?)(?:</[hH]\d>|$)', 1) AS title_address,
            regexp_extract_all(html, '(?s)titlebar__title(?:["''\s][^>]*)?>(.*?)(?:</[hH]\d>|$)', 1) AS title_desc_short,
-           regexp_extract_all(html, '(?s)description--title(?:["''\s][^>]*)?>(.*?)(?:</[hH]\d>|$)', 1) AS description_title,
+           regexp_extract_all(html, '(?s)description--title(?:["''\s][^>]*)?>(.*?)(?:</[hH]\d>|$)', 1)
+               AS description_title,
            regexp_extract_all(html, '(?s)titlebar__price(?:["''\s][^>]*)?>(.*?)(?:</[pP]>|$)', 1) AS listing_price,
-           regexp_extract_all(html, '(?s)description--content(?:["''\s][^>]*)?>(.*?)(?:</section>|$)', 1) AS description_content,
+           regexp_extract_all(html, '(?s)description--content(?:["''\s][^>]*)?>(.*?)(?:</section>|$)', 1)
+               AS description_content,
            string_split(regexp_extract(html, '(?s)location-container">(.*?)(?:</div>|$)', 1), '<p>')[2:] AS location,
            flatten([string_split(list, '<li>')[2:]
                     FOR list IN regexp_extract_all(html, '(?s)property-features">(.*?)(?:</ul>|$)', 1)]) AS features

@@ -1,5 +1,6 @@
 WITH planned AS (
-    SELECT run_ts, search_id, search_path, unnest(generate_series(1, least(coalesce(max_pages, 19), 19)))::INT AS page_no
+    SELECT run_ts, search_id, search_path,
+           unnest(generate_series(1, least(coalesce(max_pages, 19), 19)))::INT AS page_no
     FROM (SELECT DISTINCT run_ts, search_id FROM search_pages) JOIN searches USING (search_id)
 )
 SELECT run_ts, search_id, page_no,

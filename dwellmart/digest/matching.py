@@ -48,7 +48,12 @@ def match_subscribers(adverts: DataFrame, subscribers: DataFrame) -> DataFrame:
         f"{offered} AS offered",
     )
     demands = subscribers.selectExpr(
-        "subscriber_id", "address_zone", *SUBSCRIBER_MINIMUMS.values(), "max_price", "price_units", f"{wanted} AS wanted"
+        "subscriber_id",
+        "address_zone",
+        *SUBSCRIBER_MINIMUMS.values(),
+        "max_price",
+        "price_units",
+        f"{wanted} AS wanted",
     )
     return (
         join_on_zone_and_minimums(offers.distinct(), demands)

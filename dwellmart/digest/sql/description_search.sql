@@ -1,7 +1,8 @@
 -- uses: first_listing_rows
 WITH worded AS (
     SELECT listing_id, listing_url,
-           regexp_extract_all(strip_accents(lower(concat_ws(' ', title_desc_short, description_title, description_content))),
+           regexp_extract_all(strip_accents(lower(concat_ws(' ', title_desc_short, description_title,
+                                                            description_content))),
                               '[\pL\p{Nd}]+') AS words
     FROM first_listing_rows
 )

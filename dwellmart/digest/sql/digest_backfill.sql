@@ -1,5 +1,6 @@
 SELECT process_dt, count(*) AS n_new, count(*) FILTER (wanted) AS n_match,
-       coalesce(string_agg(format('<p><a href=''{0}''>{0}</a></p>', listing_url), chr(10) ORDER BY listing_id, listing_url)
+       coalesce(string_agg(format('<p><a href=''{0}''>{0}</a></p>', listing_url), chr(10)
+                           ORDER BY listing_id, listing_url)
                 FILTER (wanted), '') AS links
 FROM (
     SELECT DISTINCT process_dt, listing_id, title_address, title_desc_short, listing_price, expenses_amt, area_built,

@@ -1,7 +1,8 @@
 WITH edits AS (
     -- DuckDB's parser forgives a trailing comma, which standard JSON does not.
     SELECT DISTINCT edit_id,
-           CASE WHEN json_valid(settings) AND regexp_matches(settings, '^\s*\{') AND NOT regexp_matches(settings, ',\s*[}\]]')
+           CASE WHEN json_valid(settings) AND regexp_matches(settings, '^\s*\{')
+               AND NOT regexp_matches(settings, ',\s*[}\]]')
                 THEN settings END AS object
     FROM preference_edits
 ), last_values AS (

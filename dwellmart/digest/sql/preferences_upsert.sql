@@ -7,4 +7,5 @@ WITH newest AS (
 )
 SELECT *, if(subscriber_id IN (SELECT subscriber_id FROM subscribers), 'edited', 'inserted') AS state FROM newest
 UNION ALL
-SELECT subscriber_id, min_baths, min_dorms, min_sup_m2, NULL, 'kept' FROM subscribers ANTI JOIN newest USING (subscriber_id)
+SELECT subscriber_id, min_baths, min_dorms, min_sup_m2, NULL, 'kept'
+FROM subscribers ANTI JOIN newest USING (subscriber_id)

@@ -14,4 +14,5 @@ WITH days AS (
     FROM subscribers LEFT JOIN hits USING (subscriber_id)
     GROUP BY subscriber_id
 )
-SELECT subscriber_id, n_hit_days, last_hit, current_dry, greatest(current_dry, longest_before) AS longest_dry FROM spells
+SELECT subscriber_id, n_hit_days, last_hit, current_dry, greatest(current_dry, longest_before) AS longest_dry
+FROM spells

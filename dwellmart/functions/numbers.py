@@ -59,7 +59,7 @@ def parse_money(text: Column, full_amounts: bool = False) -> Column:
 
 
 def _measure(amount: Column, unit: Column) -> Column:
-    return _once(amount, lambda amount: F.when(F.isnotnull(amount), F.struct(amount.alias("amount"), unit.alias("unit"))))
+    return _once(amount, lambda read: F.when(F.isnotnull(read), F.struct(read.alias("amount"), unit.alias("unit"))))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

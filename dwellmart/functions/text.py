@@ -1,4 +1,4 @@
-"""Trimming text."""
+"""Trimming and cutting text."""
 
 from __future__ import annotations
 
@@ -15,3 +15,8 @@ WHITE_SPACE = (
 def trim_white_space(text: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, no-break spaces included."""
     return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def cut_to(column: str, width: int) -> Column:
+    """The first `width` code points. A text of fewer bytes than that needs no counting of characters."""
+    return F.when(F.octet_length(column) > width, F.substring(column, 1, width)).otherwise(F.col(column))

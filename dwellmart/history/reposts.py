@@ -12,6 +12,7 @@ from dwellmart.operators.joins import lookup_join
 from dwellmart.operators.positions import with_position
 from dwellmart.operators.similarity import similar_pairs
 from dwellmart.sources.inputs import read_table
+from dwellmart.sources.workspace import checkpoint
 
 TITLE_KEY = ("title_desc_short", "title_address")
 # A shorter description is a stock phrase and says nothing about the dwelling.
@@ -58,7 +59,7 @@ def repost_links(history: DataFrame) -> DataFrame:
     )
     # A SHA-256 digest stands in for the text, so that descriptions are not shuffled.
     traits = titles.unionByName(descriptions).selectExpr("listing_id AS a", "unhex(sha2(trait, 256)) AS trait")
-    traits = traits.distinct()
+    traits = checkpoint(traits.distinct())
     shared = traits.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     return lookup_join(traits, shared, ["trait"]).select("a", "b")
 

@@ -1,11 +1,13 @@
 -- uses: run_prices
 WITH stored AS (
     SELECT listing_id, min(process_dttm) AS since, max(process_dttm) AS until,
-           first([listing_url, listing_price] ORDER BY process_dttm DESC, title_desc_short, title_address, listing_price) AS offer
+           first([listing_url, listing_price]
+                 ORDER BY process_dttm DESC, title_desc_short, title_address, listing_price) AS offer
     FROM listing_history
     GROUP BY listing_id
 ), scraped AS (
-    SELECT listing_id, min(run_ts) AS since, max(run_ts) AS until, last([listing_url, listing_price] ORDER BY run_ts) AS offer
+    SELECT listing_id, min(run_ts) AS since, max(run_ts) AS until,
+           last([listing_url, listing_price] ORDER BY run_ts) AS offer
     FROM run_prices
     GROUP BY listing_id
 )

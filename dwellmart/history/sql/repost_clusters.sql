@@ -13,4 +13,5 @@ WITH RECURSIVE adverts AS (
     UNION
     SELECT listing_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT listing_id, min(reached) AS cluster_id, count(DISTINCT reached) AS cluster_size FROM reachable GROUP BY listing_id
+SELECT listing_id, min(reached) AS cluster_id, count(DISTINCT reached) AS cluster_size
+FROM reachable GROUP BY listing_id

@@ -8,7 +8,8 @@ WITH sightings AS (
     FROM (SELECT DISTINCT search_id, run_ts FROM sightings)
     QUALIFY previous_run IS NOT NULL
 ), later AS (
-    SELECT search_id, run_ts, listing_id, price AS new_price, true AS in_later FROM steps JOIN sightings USING (search_id, run_ts)
+    SELECT search_id, run_ts, listing_id, price AS new_price, true AS in_later
+    FROM steps JOIN sightings USING (search_id, run_ts)
 ), earlier AS (
     SELECT steps.search_id, steps.run_ts, listing_id, price AS old_price, true AS in_earlier
     FROM steps JOIN sightings ON sightings.search_id = steps.search_id AND sightings.run_ts = previous_run

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dwellmart.market.rentals import MIN_CREDIBLE_RENT, peso_rents_per_m2
 from dwellmart.sources.inputs import read_table
+from dwellmart.sources.workspace import small_table
 
 
 def mix_adjusted_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +31,8 @@ def mix_adjusted_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
         if term.month == term.other_month:
             n_rows[place[term.month]], residuals[place[term.month]] = term.n_rows, term.residual
     index = 100 * np.exp(solve_month_effects(np.diag(n_rows) - overlap, residuals))
-    rows = [(month, int(n), None if np.isnan(value) else float(value)) for month, n, value in zip(months, n_rows, index)]
-    return spark.createDataFrame(rows, "month_start date, n_rows bigint, rent_index double")
+    rows = [(month, n, None if np.isnan(value) else value) for month, n, value in zip(months, n_rows, index)]
+    return small_table(spark, rows, "month_start date, n_rows bigint, rent_index double")
 
 
 def month_equations(rents: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ WITH rentals AS (
 )
 SELECT own.listing_id,
        (row_number() OVER (PARTITION BY own.listing_id
-                           ORDER BY abs(own.area_built - other.area_built), other.process_dt DESC, other.listing_id))::INT AS place,
+                           ORDER BY abs(own.area_built - other.area_built), other.process_dt DESC,
+                                    other.listing_id))::INT AS place,
        other.listing_id AS comparable_id, abs(own.area_built - other.area_built) AS area_gap,
        own.price_amt / other.price_amt AS price_ratio
 FROM rentals own JOIN rentals other USING (address_zone, dorms_qty)

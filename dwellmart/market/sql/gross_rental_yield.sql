@@ -1,7 +1,8 @@
 -- uses: usable_rates
 WITH offers AS (
     SELECT address_zone, sell_or_rent_ind AS deal,
-           price_amt / CASE price_amt_units WHEN 'ARS' THEN rate WHEN 'USD' THEN 1 WHEN 'UARSS' THEN 1 END / area_built AS per_m2
+           price_amt / CASE price_amt_units WHEN 'ARS' THEN rate WHEN 'USD' THEN 1 WHEN 'UARSS' THEN 1 END
+               / area_built AS per_m2
     FROM listing_history ASOF LEFT JOIN usable_rates ON process_dt >= rate_date
     WHERE price_amt > 0 AND area_built > 0 AND address_zone IS NOT NULL
 )

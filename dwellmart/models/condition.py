@@ -37,8 +37,9 @@ def predict_condition(examples: DataFrame, model_dir: str) -> DataFrame:
 def condition_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grade for the described adverts that give none; recent graded ones test the model."""
     history = read_table(spark, data_dir, "listing_history")
-    described = adverts_by_age(history, "description_content", "property_conditions").where("description_content != ''")
-    examples = checkpoint(with_word_features(with_role(described, "property_conditions IS NOT NULL", "true", "missing")))
+    adverts = adverts_by_age(history, "description_content", "property_conditions")
+    adverts = with_role(adverts, "property_conditions IS NOT NULL", "property_conditions IS NULL", "missing")
+    examples = checkpoint(with_word_features(adverts.where("description_content != ''")))
     training, others = examples.where("role = 'train'"), examples.where("role != 'train'")
     if training.isEmpty():
         predicted = without_model(others, "predicted_condition", "string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dwellmart.history.views import first_rows
 from dwellmart.records.parsing import AMENITY_LABELS
 from dwellmart.sources.inputs import read_table
-from dwellmart.sources.workspace import checkpoint, new_work_dir
+from dwellmart.sources.workspace import checkpoint, new_work_dir, small_table
 
 COORDINATES = {
     "log_area": "ln(area_built)",
@@ -48,7 +48,7 @@ def fit_segments(points: DataFrame, model_dir: str, n_segments: int, seed: int)
         kmeans = KMeans(k=n_segments, initSteps=n_segments, seed=seed, weightCol="weight", tol=1e-2)
         centres = kmeans.fit(scaled).clusterCenters()
     model = [(segment, centre.tolist(), mean, deviation) for segment, centre in enumerate(centres)]
-    points.sparkSession.createDataFrame(model, MODEL_SCHEMA).coalesce(1).write.parquet(model_dir)
+    small_table(points.sparkSession, model, MODEL_SCHEMA).coalesce(1).write.parquet(model_dir)
 
 
 def assign_segments(points: DataFrame, model_dir: str) -> DataFrame:

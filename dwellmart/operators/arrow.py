@@ -37,3 +37,16 @@ def replace_column(
             yield result
 
     return spread(rows).mapInArrow(replace, schema)
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, without a shuffle.
+
+    A stream's `dropDuplicates` has no such step of its own, and would send all copies of a row to one task.
+    """
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop, rows.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from dwellmart.plans.settings import LoadSettings, settings_for_copy
 from dwellmart.plans.steps import with_retries
 from dwellmart.sources.tables import KeyedTable
 from dwellmart.sources.targets import HistoryTarget
+from dwellmart.sources.workspace import checkpoint, small_table
 
 DIGESTS = "run_digests"
 RETRIES = 3
@@ -31,7 +33,7 @@ def run_daily_chain(
 ) -> DataFrame:
     """Load every run of the configured pages and write one digest per run; return those runs' digests.
 
-    A failed step is retried. Both steps work from what is stored, so neither a retry nor a second call
+    A failed step is retried. All steps work from what is stored, so neither a retry nor a second call
     appends a row twice, and a run that has a digest keeps it.
     """
     settings = LoadSettings.from_json(spark, settings_json)
@@ -43,15 +45,16 @@ def run_daily_chain(
         options = LoadOptions(site=settings.site)
         load_pages(settings.search_pages, settings.listing_pages, settings.target, settings.work_dir, options)
 
-    def report() -> None:
-        outcomes, batches = latest_batch_after_each(runs, settings.target)
+    def report(outcomes: DataFrame, batches: DataFrame) -> None:
         unreported = with_body(summarize(batches, minimums, ["run_ts"], groups=outcomes), minimums)
         if digests.exists():
             unreported = unreported.join(digests.read(), "run_ts", "left_anti")
         digests.upsert(unreported)
 
-    with_retries("the load", load, retries, retry_delay_s)
-    with_retries("the digest", report, retries, retry_delay_s)
+    step = partial(with_retries, retries=retries, delay_s=retry_delay_s)
+    step("the load", load)
+    latest = step("the latest batch", lambda: latest_batch_after_each(runs, settings.target))
+    step("the digest", lambda: report(*latest))
     return digests.read().join(runs, "run_ts", "left_semi")
 
 
@@ -74,7 +77,7 @@ def latest_batch_after_each(runs: DataFrame, target: HistoryTarget) -> tuple[Dat
     for run_ts, n_appended, day in sorted(tally for tally in tallies if tally.run_ts is not None):
         latest = max(filter(None, (latest, day)), default=None)
         rows.append((run_ts, n_appended or 0, latest))
-    outcomes = runs.sparkSession.createDataFrame(rows, "run_ts timestamp_ntz, n_appended bigint, process_dt date")
+    outcomes = small_table(runs.sparkSession, rows, "run_ts timestamp_ntz, n_appended bigint, process_dt date")
     own_runs = outcomes.selectExpr("run_ts AS appended_by", "run_ts AS visible_from")
     batches = (
         stored.where(F.col("process_dt").isin([day for *_, day in rows if day]))
@@ -84,7 +87,7 @@ def latest_batch_after_each(runs: DataFrame, target: HistoryTarget) -> tuple[Dat
         .select("run_ts", *DIGEST_COLUMNS)
         .distinct()
     )
-    return outcomes, batches
+    return outcomes, checkpoint(batches)
 
 
 def daily_load_and_digest(spark: SparkSession, data_dir: str) -> DataFrame:

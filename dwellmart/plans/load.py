@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.crawl.extraction import parse_requests
-from dwellmart.crawl.links import MAX_PAGES, card_links, follow_links, quarantine_links
+from dwellmart.crawl.links import LINK_KEY, MAX_PAGES, card_links, follow_links, quarantine_links
 from dwellmart.functions.urls import DEFAULT_SITE, listing_id
 from dwellmart.operators.joins import lookup_join
 from dwellmart.operators.ranking import first_per_key
@@ -29,7 +29,8 @@ from dwellmart.records.parsing import to_history_rows
 from dwellmart.records.rejects import quarantine_values
 from dwellmart.records.rules import DUPLICATE_KEY, ENCOUNTER_ORDER, TEXT_LIMITS, complete, cut_texts
 from dwellmart.sources.inputs import read_as_stored, read_table
-from dwellmart.sources.tables import BatchTable
+from dwellmart.sources.schemas import LISTING_HISTORY
+from dwellmart.sources.tables import BatchTable, require_columns
 from dwellmart.sources.targets import FolderTarget, HistoryTarget
 from dwellmart.sources.workspace import checkpoint, new_work_dir, store
 
@@ -63,7 +64,8 @@ class Crawl:
     runs: DataFrame
     requests: DataFrame
     visits: DataFrame
-    unique: DataFrame
+    options: LoadOptions
+    started: float
 
 
 def load_pages(
@@ -76,25 +78,10 @@ def load_pages(
     """Load all runs of the stored pages into `target`, and return the appended rows as read back from it.
 
     Skipped links, unreadable values and every run's counts go to tables in `work_dir`. Nothing is written
-    if the target is missing, and the first failed write ends the load.
+    if the target is missing or has a column that a load cannot fill, and the first failed write ends the load.
     """
-    started = time.monotonic()
-    history = target.read()
-    crawl = read_crawl(search_pages, listing_pages, options)
-    scraped = crawl.visits.where("reason IS NULL").select("fetch_id").distinct()
-    new, *_ = side_by_side(
-        history.sparkSession,
-        lambda: checkpoint(first_unknown(crawl.unique, history)),
-        lambda: quarantine_links(crawl.visits, f"{work_dir}/{PAGE_REJECTS}"),
-        lambda: quarantine_values(
-            lookup_join(crawl.requests, scraped, ["fetch_id"], "left_semi"),
-            "fetch_id",
-            f"{work_dir}/{PAGE_VALUE_REJECTS}",
-        ),
-    )
-    appended = target.append(_full_rows(new, crawl.requests, "fetch_id", options))
-    write_run_log(count_stages(crawl, new), f"{work_dir}/{RUN_LOG}", started)
-    return appended
+    require_columns(LISTING_HISTORY.names, target.schema)
+    return load_crawl(read_crawl(search_pages, listing_pages, options), target, work_dir)
 
 
 def load_records(
@@ -104,26 +91,58 @@ def load_records(
 
     Missing texts and unreadable values go to a reject table in `work_dir`.
     """
-    history = target.read()
+    require_columns(LISTING_HISTORY.names, target.schema)
     unique = drop_run_duplicates(complete(records), "record_id", ENCOUNTER_ORDER, options)
     new, _ = side_by_side(
         records.sparkSession,
-        lambda: checkpoint(first_unknown(checkpoint(unique), history)),
+        lambda: checkpoint(first_unknown(checkpoint(unique), target.read())),
         lambda: quarantine_values(records, "record_id", f"{work_dir}/{RECORD_REJECTS}"),
     )
-    return target.append(_full_rows(new, records, "record_id", options))
+    return _append_chosen(new, records, "record_id", target, options)
 
 
 def read_crawl(search_pages: DataFrame, listing_pages: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> Crawl:
-    """Parse both kinds of page, follow every link to its advert and drop each run's duplicates."""
+    """Parse both kinds of page and follow every link to its advert."""
+    started = time.monotonic()
     links, requests = side_by_side(
         search_pages.sparkSession,
         lambda: checkpoint(card_links(search_pages, options.site, options.max_pages)),
         lambda: store(parse_requests(listing_pages)),
     )
-    visits = checkpoint(follow_links(links, requests))
-    unique = drop_run_duplicates(visits.where("reason IS NULL"), "fetch_id", ("search_id", "page_no", "pos"), options)
-    return Crawl(search_pages.select("run_ts"), requests, visits, checkpoint(unique))
+    return Crawl(search_pages.select("run_ts"), requests, checkpoint(follow_links(links, requests)), options, started)
+
+
+def load_crawl(crawl: Crawl, target: HistoryTarget, work_dir: str) -> DataFrame:
+    """The second half of `load_pages`: quarantine, choose, append and log."""
+    visited = crawl.visits.where("reason IS NULL").select("fetch_id").distinct()
+    scraped = lookup_join(crawl.requests, visited, ["fetch_id"], "left_semi")
+    (new, counts), _, _ = side_by_side(
+        crawl.visits.sparkSession,
+        lambda: choose_new_visits(crawl, target.read()),
+        lambda: quarantine_links(crawl.visits, f"{work_dir}/{PAGE_REJECTS}"),
+        lambda: quarantine_values(scraped, "fetch_id", f"{work_dir}/{PAGE_VALUE_REJECTS}"),
+    )
+    appended = _append_chosen(new, crawl.requests, "fetch_id", target, crawl.options)
+    write_run_log(counts, f"{work_dir}/{RUN_LOG}", crawl.started)
+    return appended
+
+
+def choose_new_visits(crawl: Crawl, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits to append, and per run the links found, fetched, scraped, left without duplicates and new."""
+    scraped = crawl.visits.where("reason IS NULL")
+    unique = checkpoint(drop_run_duplicates(scraped, "fetch_id", LINK_KEY, crawl.options))
+    new = checkpoint(first_unknown(unique, history))
+    stages = {
+        "n_links": crawl.visits,
+        "n_fetched": crawl.visits.where("fetch_id IS NOT NULL"),
+        "n_scraped": scraped,
+        "n_unique": unique,
+        "n_new": new,
+    }
+    reached = crawl.runs.withColumn("stage", F.lit("started"))
+    for name, rows in stages.items():
+        reached = reached.union(rows.select("run_ts", F.lit(name)))
+    return new, reached.groupBy("run_ts").agg(*[F.expr(f"count_if(stage = '{name}') AS {name}") for name in stages])
 
 
 def drop_run_duplicates(sightings: DataFrame, id_column: str, order: Sequence[str], options: LoadOptions) -> DataFrame:
@@ -139,27 +158,14 @@ def first_unknown(unique: DataFrame, history: DataFrame) -> DataFrame:
     return lookup_join(unique, unknown, ["listing_id", "run_ts"], "left_semi")
 
 
-def count_stages(crawl: Crawl, new: DataFrame) -> DataFrame:
-    """Per run, the links found, fetched, scraped, left without duplicates and new; zeros for an empty run."""
-    stages = [
-        crawl.visits.selectExpr(
-            "run_ts", "1 AS n_links", "fetch_id AS n_fetched", "if(reason IS NULL, 1, NULL) AS n_scraped"
-        ),
-        crawl.unique.selectExpr("run_ts", "1 AS n_unique"),
-        new.selectExpr("run_ts", "1 AS n_new"),
-    ]
-    marks = crawl.runs
-    for stage in stages:
-        marks = marks.unionByName(stage, allowMissingColumns=True)
-    return marks.groupBy("run_ts").agg(*[F.count(name).alias(name) for name in marks.columns[1:]])
-
-
 def write_run_log(counts: DataFrame, path: str, started: float) -> DataFrame:
     """Append the counts to the run log with the seconds since `started`, and read the entries back."""
     elapsed_s = time.monotonic() - started
     entries = counts.withColumns({"elapsed_s": F.lit(elapsed_s), "logged_at": F.current_timestamp()})
     written = BatchTable(counts.sparkSession, path).append(entries)
-    log.info("the load took %.1f s; the counts of its runs are in %s", elapsed_s, path)
+    if log.isEnabledFor(logging.INFO):
+        totals = written.agg(F.count("*").alias("n_runs"), *[F.sum(name).alias(name) for name in counts.columns[1:]])
+        log.info("loaded %s in %.1f s; details are in %s", totals.first().asDict(), elapsed_s, path)
     return written
 
 
@@ -172,12 +178,10 @@ def copy_history(spark: SparkSession, data_dir: str, work_dir: str) -> FolderTar
 def daily_listing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored result and advert pages into a copy of the history, and return the appended rows."""
     work_dir = new_work_dir(spark, "daily_listing_load")
-    return load_pages(
-        read_table(spark, data_dir, "search_pages"),
-        read_table(spark, data_dir, "listing_pages"),
-        copy_history(spark, data_dir, work_dir),
-        work_dir,
+    target, crawl = side_by_side(
+        spark, lambda: copy_history(spark, data_dir, work_dir), lambda: _stored_crawl(spark, data_dir)
     )
+    return load_crawl(crawl, target, work_dir)
 
 
 def scraped_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,14 +193,20 @@ def scraped_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the page load: log how many adverts of each run reach each stage, and append nothing."""
-    started = time.monotonic()
-    crawl = read_crawl(read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "listing_pages"))
-    new = checkpoint(first_unknown(crawl.unique, read_table(spark, data_dir, "listing_history")))
-    counts = count_stages(crawl, new)
-    return write_run_log(counts, new_work_dir(spark, RUN_LOG), started).select(*counts.columns)
+    crawl = _stored_crawl(spark, data_dir)
+    _, counts = choose_new_visits(crawl, read_table(spark, data_dir, "listing_history"))
+    return write_run_log(counts, new_work_dir(spark, RUN_LOG), crawl.started).select(*counts.columns)
+
 
+def _stored_crawl(spark: SparkSession, data_dir: str) -> Crawl:
+    return read_crawl(read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "listing_pages"))
 
-def _full_rows(new: DataFrame, records: DataFrame, id_column: str, options: LoadOptions) -> DataFrame:
-    """The chosen records as history rows. Copies go first, in the one shuffle that the join needs anyway."""
+
+def _append_chosen(
+    new: DataFrame, records: DataFrame, id_column: str, target: HistoryTarget, options: LoadOptions
+) -> DataFrame:
+    """Type and append the records that `new` names. Copies go in the one shuffle that the join needs anyway."""
+    if new.isEmpty():
+        return target.read().limit(0)
     chosen = records.dropDuplicates([id_column]).join(new.select(id_column), id_column, "left_semi")
-    return to_history_rows(chosen, limits=options.text_limits, full_amounts=options.full_amounts)
+    return target.append(to_history_rows(chosen, limits=options.text_limits, full_amounts=options.full_amounts))

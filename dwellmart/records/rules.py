@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellmart.functions.text import cut_to
+
 # Texts that every advert page shows; a record without one of them is rejected.
 REQUIRED_TEXTS = ("title_address", "title_desc_short", "description_title", "listing_price")
 # Adverts of one run that agree in these texts are one advert, whatever their ids.
@@ -39,6 +41,4 @@ def is_too_long() -> Column:
 def cut_texts(records: DataFrame, limits: Mapping[str, int] = TEXT_LIMITS) -> DataFrame:
     """Cut those of the limited columns that `records` has to their width."""
     present = set(records.columns)
-    return records.withColumns(
-        {name: F.substring(name, 1, width) for name, width in limits.items() if name in present}
-    )
+    return records.withColumns({name: cut_to(name, width) for name, width in limits.items() if name in present})

@@ -1,7 +1,8 @@
 -- uses: distinct_records
 WITH items AS (
     SELECT record_id, place, item,
-           [regexp_replace(part, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g') FOR part IN string_split(item, ':')] AS parts
+           [regexp_replace(part, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')
+            FOR part IN string_split(item, ':')] AS parts
     FROM distinct_records, unnest(features) WITH ORDINALITY AS _(item, place)
     WHERE item IS NOT NULL
 )

@@ -16,6 +16,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoint files go away with the last DataFrame that needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state has no watermark to bound it, so it is kept on disk and checkpointed as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load generates more classes than the default cache holds, so every micro-batch would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operator triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

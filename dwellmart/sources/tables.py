@@ -26,12 +26,16 @@ class MissingColumnsError(ValueError):
     """A batch lacks columns of the table it is meant for."""
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give `rows` the columns, order and types of `schema`, matching by name and dropping extra columns."""
-    present = set(rows.columns)
-    missing = [name for name in schema.names if name not in present]
+def require_columns(offered: Sequence[str], schema: StructType) -> None:
+    """Fail unless the `offered` columns include all of a target's `schema`."""
+    missing = [name for name in schema.names if name not in offered]
     if missing:
         raise MissingColumnsError(f"the batch lacks columns of the target: {', '.join(missing)}")
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give `rows` the columns, order and types of `schema`, matching by name and dropping extra columns."""
+    require_columns(rows.columns, schema)
     return rows.select(*schema.names).to(schema.toNullable())
 
 
@@ -84,7 +88,7 @@ class BatchTable:
 
     def stage_by(self, rows: DataFrame, part: Column) -> list[Folder]:
         """Stage one batch per value of `part` in a single Spark job; return them ordered by that value as text."""
-        parts = self._conform(rows).withColumn("part", part).hint("rebalance", "part")
+        parts = self._conform(rows).withColumn("part", part)
         staged = self.folder.scratch().child("rows")
         parts.write.partitionBy("part").parquet(staged.path)
         return [staged.child(name) for name in staged.names() if name.startswith("part=")]

@@ -55,7 +55,9 @@ class FolderTarget(HistoryTarget):
     def append(self, rows: DataFrame) -> DataFrame:
         """Runs are committed oldest first, so an interruption leaves exactly the older runs stored."""
         run_digits = F.regexp_replace(F.col(RUN_COLUMN).cast("string"), "[^0-9]", "")
-        return self.table.read(self.table.commit(self.table.stage_by(rows, run_digits)))
+        # Rebalancing gathers a small run in one file and splits a large one over many tasks.
+        staged = self.table.stage_by(rows.hint("rebalance", RUN_COLUMN), run_digits)
+        return self.table.read(self.table.commit(staged))
 
     def read_with_origin(self) -> DataFrame:
         appended_by = F.expr(f"if({BATCH} > 0, {RUN_COLUMN}, NULL)")
@@ -118,4 +120,10 @@ class WarehouseTarget(_InsertTarget):
         by_connection.write.jdbc(self.url, self.name, mode="append", properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
-        return {"user": self.user, "password": self.password, "batchsize": str(self.rows_per_insert)} | self.options
+        return {
+            "user": self.user,
+            "password": self.password,
+            "batchsize": str(self.rows_per_insert),
+            "preferTimestampNTZ": "true",
+            **self.options,
+        }

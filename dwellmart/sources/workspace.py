@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -78,3 +82,10 @@ def store(rows: DataFrame) -> DataFrame:
     path = Folder(spark, shared_root(spark)).scratch().child("rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few computed rows as a DataFrame whose size the optimizer knows and that needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellmart.operators.sizing import spread
 from dwellmart.sources.tables import BatchTable, KeyedTable
 
 DELIVERIES = 3
@@ -54,7 +55,7 @@ def replay(stored: Mapping[str, DataFrame], arrival: str, n_deliveries: int = DE
     queues = []
     for landing_dir, rows in stored.items():
         landing = BatchTable(rows.sparkSession, landing_dir)
-        parts = landing.stage_by(rows, _delivery_number(rows, arrival, n_deliveries))
+        parts = landing.stage_by(spread(rows), _delivery_number(rows, arrival, n_deliveries))
         queues.append((landing, parts or [landing.stage(rows)]))
     for step in range(max(len(parts) for _, parts in queues)):
         for landing, parts in queues:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from dwellmart.crawl.extraction import SUCCEEDED, parse_requests, with_card_paths
 from dwellmart.crawl.links import ADVERT_PAGE_KEY
 from dwellmart.functions.urls import absolute_url, listing_id
+from dwellmart.operators.arrow import drop_nearby_copies
 from dwellmart.plans.load import DEFAULT_OPTIONS, LoadOptions, copy_history, load_pages
 from dwellmart.plans.steps import side_by_side
 from dwellmart.records.rules import first_missing_text
@@ -32,8 +33,8 @@ ALARM = "n_requests >= 10 AND 5 * n_failed >= n_requests"
 
 def crawled_pages(search_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Both kinds of page in the form in which `load_landed_runs` expects them to be delivered."""
-    searches, adverts = search_pages.withColumn("kind", F.lit("search")), listing_pages.withColumn("kind", F.lit("listing"))
-    return searches.unionByName(adverts, allowMissingColumns=True)
+    results = search_pages.withColumn("kind", F.lit("search"))
+    return results.unionByName(listing_pages.withColumn("kind", F.lit("listing")), allowMissingColumns=True)
 
 
 def load_landed_runs(
@@ -109,9 +110,9 @@ def track_fetch_backlog(spark: SparkSession, search_landing: str, listing_landin
 
 def watch_fetch_health(spark: SparkSession, landing_dir: str, work_dir: str) -> KeyedTable:
     """Update the request counts and the alarm of every sliding window that new requests fall into."""
+    requests = read_deliveries(spark, landing_dir, LISTING_PAGES).select("fetch_id", "fetched_at", "status")
     windows = (
-        read_deliveries(spark, landing_dir, LISTING_PAGES)
-        .select("fetch_id", "fetched_at", "status")
+        drop_nearby_copies(requests)
         .dropDuplicates(["fetch_id"])
         .groupBy(F.window("fetched_at", WINDOW, WINDOW_STEP))
         .agg(

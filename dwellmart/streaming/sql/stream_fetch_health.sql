@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT DISTINCT fetch_id, status, time_bucket(INTERVAL 5 MINUTE, fetched_at) - to_minutes(unnest([0, 5])) AS window_start
+    SELECT DISTINCT fetch_id, status,
+           time_bucket(INTERVAL 5 MINUTE, fetched_at) - to_minutes(unnest([0, 5])) AS window_start
     FROM listing_pages
 )
 SELECT window_start, count(*) AS n_requests, count(*) FILTER (status IS DISTINCT FROM 200) AS n_failed,

@@ -1,7 +1,8 @@
 -- uses: listing_page_fields, listing_page_features
 SELECT fetch_id, string_split(url, '--')[-1] AS listing_id,
        CASE WHEN status IS DISTINCT FROM 200 THEN 'http_status'
-            WHEN title_address || title_desc_short || description_title || page.listing_price IS NULL THEN 'missing_field'
+            WHEN title_address || title_desc_short || description_title || page.listing_price IS NULL
+                THEN 'missing_field'
             ELSE 'accepted' END AS outcome,
        if(outcome = 'accepted', page.listing_price, NULL) AS listing_price,
        if(outcome = 'accepted', coalesce(n_items, 0), NULL)::INT AS n_features

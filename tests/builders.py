@@ -86,7 +86,8 @@ def advert_html(advert: Row) -> str:
         text = advert.get(name)
         return "" if text is None else f'<{tag} class="{css_class}">{escape(text, quote=False)}</{tag}>'
 
-    items = "".join(f"<li>{escape(item, quote=False)}</li>" for item in advert.get("features") or [] if item is not None)
+    features = [item for item in advert.get("features") or [] if item is not None]
+    items = "".join(f"<li>{escape(item, quote=False)}</li>" for item in features)
     location = "".join(f"<p>{advert[name]}</p>" for name in ("address_detail", "address_zone") if advert.get(name))
     return (
         element("p", "titlebar__price", "listing_price")

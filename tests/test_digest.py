@@ -62,8 +62,9 @@ def test_rebuilding_a_day_replaces_only_that_day(spark, tmp_path):
 def test_the_outbox_keeps_one_digest_per_subscriber_and_day(spark, tmp_path):
     # A made-up reader.
     reader = {"subscriber_id": 1, "email": "ana@correo.example", "address_zone": "Centro", "min_sup_m2": 64}
+    subscribers = frame(spark, "subscribers", [reader])
     for history in ([stored(1)], [stored(1), stored(2)], [stored(3, day=1)]):
-        write_subscriber_digests(frame(spark, "listing_history", history), frame(spark, "subscribers", [reader]), tmp_path)
+        write_subscriber_digests(frame(spark, "listing_history", history), subscribers, tmp_path)
     outbox = KeyedTable(spark, tmp_path, ["subscriber_id", "process_dt"]).read()
     assert rows_of(outbox, "process_dt", "email", "n_match") == [
         (run(0).date(), reader["email"], 2),

@@ -35,7 +35,8 @@ def fetch(statement: str, data_dir: str, uses: str = "distinct_records") -> list
 
 
 def test_the_sample_is_one_uniform_record_per_crawl(spark, data_dir):
-    crawls = fetch("SELECT run_ts, search_id, list(record_id ORDER BY record_id) FROM distinct_records GROUP BY ALL", data_dir)
+    statement = "SELECT run_ts, search_id, list(record_id ORDER BY record_id) FROM distinct_records GROUP BY ALL"
+    crawls = fetch(statement, data_dir)
     drawn = {row[:2]: row[2] for row in rows_of(record_sample(spark, data_dir))}
     ranks = [(ids.index(drawn[run_ts, search_id]) + 0.5) / len(ids) for run_ts, search_id, ids in crawls]
     assert len(drawn) == len(crawls)
@@ -89,7 +90,7 @@ def test_frequent_values_are_found_and_counted_exactly(spark, data_dir):
 
 
 def test_the_prefilter_knows_every_stored_id_and_few_others(spark, data_dir):
-    statement = "SELECT DISTINCT listing_id, listing_id IN (SELECT listing_id FROM listing_history) FROM distinct_records"
+    statement = "SELECT listing_id, listing_id IN (SELECT listing_id FROM listing_history) FROM distinct_records"
     known, answers = dict(fetch(statement, data_dir)), dict(rows_of(known_id_prefilter(spark, data_dir)))
     unknown = [advert for advert in known if not known[advert]]
     assert answers.keys() == known.keys()
@@ -130,6 +131,6 @@ def test_the_index_equals_a_dense_least_squares_fit(spark, data_dir):
 
 def test_the_index_follows_chains_of_segments_and_leaves_unconnected_months_out(spark, make_data):
     adverts = [(-150, "a", 1), (-120, "a", 2), (-120, "b", 10), (-60, "b", 15), (-90, "c", 7), (0, "c", 8)]
-    history = [stored(n, day, address_zone=zone, price_amt=rent * 10_000) for n, (day, zone, rent) in enumerate(adverts)]
+    history = [stored(rent, day, address_zone=zone, price_amt=rent * 10_000) for day, zone, rent in adverts]
     index = rows_of(mix_adjusted_rent_index(spark, make_data(listing_history=Random(1).sample(history, 6))))
     assert [row[2] for row in index] == pytest.approx([100, 200, None, 300, None])

@@ -14,6 +14,8 @@ from dwellmart.functions.markup import Page, TagCache
 from tests.builders import advert_page, frame, result_page
 from tests.comparison import rows_of
 
+MARKUP_PIECES = "<|>|</|<p|<li|<ul|</p>|</ul>|<a| class=x|=|\"|'|<!--|-->|<script>|&#|&|9| ".split("|")
+
 
 def texts_of_class_x(html: str) -> list[str]:
     page = Page(html, TagCache())
@@ -56,7 +58,7 @@ def test_element_text(html: str, expected: list[str]):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("<|>|</|<p|<li|<ul|</p>|</ul>|<a| class=x|=|\"|'|<!--|-->|<script>|&#|&|9| ".split("|"))))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_no_markup_raises(pieces: list[str]):
     assert all(isinstance(text, str) for text in texts_of_class_x("".join(pieces)))
 

@@ -72,7 +72,10 @@ def test_page_load_appends_once_and_accounts_for_every_link(spark, target, tmp_p
     pages = frame(spark, "search_pages", SEARCH_PAGES), frame(spark, "listing_pages", LISTING_PAGES)
     appended = load_pages(*pages, target, str(tmp_path))
     assert appended.columns == target.read().columns and appended.columns[-1] == "listing_id"
-    assert rows_of(appended, "listing_id", "process_dttm", "area_built") == [("a", run(1), 120), ("twin", run(1, 23), None)]
+    assert rows_of(appended, "listing_id", "process_dttm", "area_built") == [
+        ("a", run(1), 120),
+        ("twin", run(1, 23), None),
+    ]
 
     def written(name: str, *columns: str) -> list[tuple]:
         return rows_of(BatchTable(spark, tmp_path / name).read(), *columns)
@@ -132,10 +135,10 @@ def test_standalone_load_reads_the_environment_and_keeps_long_titles(spark, envi
     assert rows_of(spark.read.json(str(tmp_path / "out"))) == [(2,)]
 
 
-@pytest.mark.parametrize("name", [settings.SEARCH_PAGES, settings.LISTING_PAGES, settings.TARGET_PATH, settings.WORK_DIR])
-def test_a_missing_setting_is_named(spark, environment, name: str):
-    with pytest.raises(settings.SettingsError, match=name):
-        load_from_environment(spark, {**environment, name: ""})
+def test_a_missing_setting_is_named(spark, environment):
+    for name in environment:
+        with pytest.raises(settings.SettingsError, match=name):
+            load_from_environment(spark, {**environment, name: ""})
 
 
 def test_a_missing_target_stops_the_load_before_any_write(spark, environment, tmp_path):

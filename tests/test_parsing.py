@@ -43,7 +43,8 @@ def test_items_with_one_colon_are_pairs_and_all_others_flags(spark):
         item: tuple(part.strip() for part in item.split(":")) if item.count(":") == 1 else (item, None)
         for item in items
     }
-    assert evaluate(spark, F.struct(item_key(F.col("text")), item_value(F.col("text"), item_key(F.col("text")))), items) == expected
+    key = item_key(F.col("text"))
+    assert evaluate(spark, F.struct(key, item_value(F.col("text"), key)), items) == expected
 
 
 def test_counts(spark):
@@ -140,7 +141,8 @@ def test_edits_are_judged_as_a_strict_json_parser_would(spark):
     random = Random(3)
     for _ in range(3000):
         at = random.randrange(len(good) + 1)
-        texts.append(good[:at] + random.choice(['"', "'", *"\\{}[],:-0. \t\xa0x/", ""]) + good[at + random.randrange(2) :])
+        typo = random.choice(['"', "'", *"\\{}[],:-0. \t\xa0x/", ""])
+        texts.append(good[:at] + typo + good[at + random.randrange(2) :])
     edits = [{"edit_id": n, "subscriber_id": 1, "edited_at": run(1), "settings": text} for n, text in enumerate(texts)]
     judged = rows_of(judge_edits(frame(spark, "preference_edits", edits)), "settings", "verdict", *MINIMUM_COLUMNS)
     assert {text: tuple(rest) for text, *rest in judged} == {text: verdict_by_python(text) for text in texts}

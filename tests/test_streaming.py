@@ -86,7 +86,9 @@ def test_aggregations_end_with_the_batch_answer(spark, data_dir, disturbed, job,
 
 def test_every_alert_is_appended_once(spark, data_dir, disturbed):
     history, subscribers = (frame(spark, name, TABLES[name]) for name in ("listing_history", "subscribers"))
-    alerts = disturbed(lambda landing, work: raise_alerts(landing, history, subscribers, work), "alerts", "scraped_listings")
+    alerts = disturbed(
+        lambda landing, work: raise_alerts(landing, history, subscribers, work), "alerts", "scraped_listings"
+    )
     assert_matches_sql(alerts.read(), plain_sql("stream_preference_alerts"), data_dir)
 
 
