@@ -7,9 +7,10 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmart.digest.preferences import DEFAULT_PREFERENCES
@@ -22,6 +23,7 @@ from dwellmart.plans.standalone import load_from_environment
 from dwellmart.session import build_session
 from dwellmart.sources.inputs import read_path
 from dwellmart.sources.schemas import LISTING_HISTORY
+from dwellmart.sources.tables import MissingTableError
 from dwellmart.sources.targets import FolderTarget
 from dwellmart.streaming.pages import load_landed_runs
 
@@ -35,7 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("dwellmart").setLevel(logging.INFO)
-    result = options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+    try:
+        result = options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+    except (ValueError, MissingTableError, FileExistsError, AnalysisException) as mistake:
+        raise SystemExit(f"dwellmart: {mistake}") from mistake
     if result is not None and options.output:
         result.write.save(options.output, format=options.format, header=True)
     elif result is not None:
@@ -51,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dwellmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[common], help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         return subparser

@@ -45,7 +45,7 @@ class FolderTarget(HistoryTarget):
     def create(self, history: DataFrame) -> FolderTarget:
         """Start the table as a copy of `history`, which may be empty."""
         if self.table.exists():
-            raise FileExistsError(self.table.folder.path)
+            raise FileExistsError(f"there is already a table at {self.table.folder.path}")
         self.table.append(history)
         return self
 

@@ -39,7 +39,7 @@ class Folder:
     def move_to(self, destination: Folder) -> None:
         """Rename this folder in one step, refusing to replace anything."""
         if self._file_system.exists(destination._hadoop_path):
-            raise FileExistsError(destination.path)
+            raise FileExistsError(f"{destination.path} exists already")
         self._file_system.mkdirs(destination._hadoop_path.getParent())
         if not self._file_system.rename(self._hadoop_path, destination._hadoop_path):
             raise OSError(f"could not rename {self.path} to {destination.path}")
