@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellmart.digest.preferences import CRITERIA, SUBSCRIBER_MINIMUMS
+from dwellmart.digest.matching import join_on_zone_and_minimums
+from dwellmart.digest.preferences import CRITERIA, ROOM_THRESHOLDS, SUBSCRIBER_MINIMUMS
 from dwellmart.history.views import ROW_KEY
-from dwellmart.operators.joins import lookup_join, many_to_many_join
-from dwellmart.operators.thresholds import block_columns, expand_minimums, expand_values, fit_thresholds
+from dwellmart.operators.joins import lookup_join
+from dwellmart.operators.thresholds import block_columns, exact_thresholds, expand_minimums, expand_values
 from dwellmart.sources.inputs import read_table
 
 MINIMUMS = list(SUBSCRIBER_MINIMUMS.values())
-ROOM_MINIMUMS = {"baths_qty": "min_baths", "dorms_qty": "min_dorms"}
 
 
 def count_reaching(adverts: DataFrame, demands: DataFrame) -> DataFrame:
@@ -21,12 +21,12 @@ def count_reaching(adverts: DataFrame, demands: DataFrame) -> DataFrame:
     No advert is ever paired with a demand. Both are grouped into bathroom and bedroom blocks, and a running
     total down the distinct areas of each block gives every demand its share of that block.
     """
-    thresholds = fit_thresholds(demands, ROOM_MINIMUMS)
+    thresholds = exact_thresholds(demands, {rooms.value: rooms.minimum for rooms in ROOM_THRESHOLDS})
     blocks = block_columns(thresholds)
     supply = (
-        expand_values(adverts.select(*SUBSCRIBER_MINIMUMS), thresholds)
+        expand_values(adverts.groupBy(*SUBSCRIBER_MINIMUMS).count(), thresholds)
         .groupBy(*blocks, F.col("area_built").alias("area"))
-        .agg(F.count("*").alias("n_adverts"))
+        .agg(F.sum("count").alias("n_adverts"))
     )
     probes = expand_minimums(demands.select(*MINIMUMS).distinct(), thresholds).withColumn("area", F.col("min_sup_m2"))
     # Rows with the same area share a frame, and nulls come last: an unset minimum sees the whole block.
@@ -70,22 +70,17 @@ def subscriber_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subscriber, the load days with an advert for their zone and minimums, and the gaps between.
 
-    A day is first reduced to the largest area per zone and block of bathrooms and bedrooms, and subscribers
+    A day is first reduced to the largest area per zone, bathrooms and bedrooms, and subscribers
     to their distinct wishes. The lists gathered afterwards hold at most one entry per calendar day.
     """
     history = read_table(spark, data_dir, "listing_history")
     subscribers = _with_profile(read_table(spark, data_dir, "subscribers"), ["address_zone", *MINIMUMS])
-    thresholds = fit_thresholds(subscribers, ROOM_MINIMUMS)
-    keys = ["address_zone", *block_columns(thresholds)]
-    largest = (
-        expand_values(history.select("address_zone", "process_dt", *SUBSCRIBER_MINIMUMS), thresholds)
-        .groupBy(*keys, "process_dt")
-        .agg(F.max("area_built").alias("area_built"))
+    largest = history.groupBy("address_zone", "process_dt", "baths_qty", "dorms_qty").agg(
+        F.max("area_built").alias("area_built")
     )
-    wishes = expand_minimums(subscribers.select("profile").distinct().select("profile", "profile.*"), thresholds)
+    wishes = subscribers.select("profile").distinct().select("profile", "profile.*")
     hits = (
-        many_to_many_join(largest, wishes, keys)
-        .where("min_sup_m2 IS NULL OR area_built >= min_sup_m2")
+        join_on_zone_and_minimums(largest, wishes)
         .groupBy("profile")
         .agg(F.sort_array(F.collect_set("process_dt")).alias("hit_days"))
     )

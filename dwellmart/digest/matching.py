@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.digest.message import fill_empty, link_lines, with_body
-from dwellmart.digest.preferences import SUBSCRIBER_MINIMUMS
+from dwellmart.digest.preferences import AREA_THRESHOLD, ROOM_THRESHOLDS, SUBSCRIBER_MINIMUMS
 from dwellmart.history.views import last_load_day, loaded_on
 from dwellmart.operators.joins import lookup_join, many_to_many_join
-from dwellmart.operators.thresholds import block_columns, expand_minimums, expand_values, fit_thresholds
+from dwellmart.operators.thresholds import block_columns, expand_minimums, expand_values
 from dwellmart.records.parsing import AMENITIES
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.tables import KeyedTable
@@ -25,11 +25,12 @@ def join_on_zone_and_minimums(adverts: DataFrame, subscribers: DataFrame) -> Dat
     The minimums are part of the join key, so the work follows the number of matches rather than the
     product of a zone's adverts and subscribers.
     """
-    thresholds = fit_thresholds(subscribers, SUBSCRIBER_MINIMUMS)
+    thresholds = [*ROOM_THRESHOLDS, AREA_THRESHOLD]
     blocks = block_columns(thresholds)
     offers = expand_values(adverts.where("address_zone IS NOT NULL"), thresholds)
     demands = expand_minimums(subscribers.where("address_zone IS NOT NULL"), thresholds)
-    return many_to_many_join(offers, demands, ["address_zone", *blocks]).drop(*blocks)
+    paired = many_to_many_join(offers, demands, ["address_zone", *blocks]).drop(*blocks)
+    return paired.where(" AND ".join(threshold.condition for threshold in thresholds))
 
 
 def match_subscribers(adverts: DataFrame, subscribers: DataFrame) -> DataFrame:

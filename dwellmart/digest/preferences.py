@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dwellmart.operators.thresholds import Threshold
+
 
 class Criterion(NamedTuple):
     """One minimum, by its names in the history, in settings JSON, in the subscriber table and in a digest."""
@@ -29,6 +31,9 @@ CRITERIA = (
 )
 # The subscriber's column that holds the minimum for each history column.
 SUBSCRIBER_MINIMUMS = {criterion.column: criterion.subscriber_column for criterion in CRITERIA}
+# The scales on which adverts and subscribers are paired. Other minimums work too, only less selectively.
+ROOM_THRESHOLDS = (Threshold("baths_qty", "min_baths", 1, 6), Threshold("dorms_qty", "min_dorms", 1, 6))
+AREA_THRESHOLD = Threshold("area_built", "min_sup_m2", 25, 150, step_size=25)
 DEFAULT_PREFERENCES = '{"MIN_BATHS": 2, "MIN_DORMS": 2, "MIN_SUP_M2": 100}'
 
 

@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection
 from html import unescape
+from html.entities import html5
 
 from dwellmart.functions.text import WHITE_SPACE
 
@@ -27,6 +28,7 @@ ENDED_BY_SIBLING = {
     "dd": ({"dd", "dt"}, {"dl"}),
     "dt": ({"dd", "dt"}, {"dl"}),
     "li": ({"li"}, LISTS),
+    "option": ({"option"}, BLOCKS),
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
@@ -43,8 +45,8 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"<(?!(?:script|style)[\s/>])(/?[a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-# In an attribute a name without its semicolon stays as it is, so that `?a=1&copy=2` survives.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
+# In an attribute only a whole name is an entity, and none before `=`, so that `?a=1&copy=2` survives.
+_ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(\w++(?:;|(?!=)))", re.ASCII)
 _LONG_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
 
@@ -139,10 +141,14 @@ class Page:
 def _attribute(start_tag: str, name: str) -> str | None:
     for key, *spellings in _ATTRIBUTE.findall(start_tag):
         if key.lower() == name:
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), "".join(spellings))
+            return _ATTRIBUTE_ENTITY.sub(_decode_in_attribute, "".join(spellings))
     return None
 
 
+def _decode_in_attribute(entity: re.Match) -> str:
+    return html5.get(entity[1], entity[0]) if entity[1] else _decode(entity[0])
+
+
 def _decode(text: str) -> str:
     """Decode entities. Eight digits are already beyond Unicode, and thousands would make `unescape` fail."""
     return unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text))

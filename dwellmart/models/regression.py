@@ -20,6 +20,8 @@ from dwellmart.sources.workspace import checkpoint, new_work_dir
 HASHED_CATEGORIES = 512
 # A zone with this many training adverts gets half of the effect that they show.
 ZONE_PRIOR = 3
+# Limits how far one misread amount can pull the effect of its zone.
+MAX_RESIDUAL = 0.7
 # Keeps a prediction positive and finite whatever the inputs are.
 MAX_LOG = 50
 
@@ -29,7 +31,7 @@ class LogLinearModel:
     """Predicts a positive quantity; its logarithm is a ridge regression plus an effect of the zone.
 
     `numbers` and `categories` name the inputs and give their SQL expressions. There are too many zones for
-    coefficients, so their effects are a table that is joined: the median residual, shrunk for small zones.
+    coefficients, so their effects are a table that is joined: the mean residual, shrunk for small zones.
     """
 
     target: str
@@ -42,7 +44,7 @@ class LogLinearModel:
         examples = self._with_features(adverts).withColumn("label", F.ln(self.target))
         regression = LinearRegression(regParam=0.005, solver="normal").fit(examples)
         regression.save(f"{model_dir}/regression")
-        effect = f"percentile_approx(label - prediction, 0.5, 200) * count(*) / (count(*) + {ZONE_PRIOR})"
+        effect = f"sum({_within('label - prediction', MAX_RESIDUAL)}) / (count(*) + {ZONE_PRIOR})"
         zones = regression.transform(examples).groupBy("address_zone").agg(F.expr(f"{effect} AS zone_effect"))
         zones.write.parquet(f"{model_dir}/zone_effects")
 
@@ -51,7 +53,7 @@ class LogLinearModel:
         regression = LinearRegressionModel.load(f"{model_dir}/regression")
         reader = adverts.sparkSession.read.schema("address_zone string, zone_effect double")
         located = lookup_join(adverts, reader.parquet(f"{model_dir}/zone_effects"), ["address_zone"], "left")
-        logarithm = f"least(greatest(prediction + coalesce(zone_effect, 0), -{MAX_LOG}), {MAX_LOG})"
+        logarithm = _within("prediction + coalesce(zone_effect, 0)", MAX_LOG)
         scored = regression.transform(self._with_features(located))
         return scored.selectExpr(*adverts.columns, f"exp({logarithm}) AS {self.prediction}")
 
@@ -74,6 +76,10 @@ class LogLinearModel:
         return VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features").transform(hashed.transform(inputs))
 
 
+def _within(sql: str, limit: float) -> str:
+    return f"least(greatest({sql}, -{limit}), {limit})"
+
+
 DWELLING_COLUMNS = ("address_zone", "unit_type", "room_qty", "dorms_qty", "baths_qty", "parking_qty")
 _DWELLING_CATEGORIES = {
     "unit_type": "unit_type",

@@ -39,7 +39,8 @@ def fit_segments(points: DataFrame, model_dir: str, n_segments: int, seed: int)
     """
     distinct = checkpoint(points.groupBy(*COORDINATES).agg(F.count("*").alias("weight")))
     mean, deviation = points.agg(
-        F.array(*[F.avg(name) for name in COORDINATES]), F.array(*[F.stddev_pop(name) for name in COORDINATES])
+        F.array(*[F.avg(name) for name in COORDINATES]),
+        F.array(*[F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), 0)") for name in COORDINATES]),
     ).first()
     scaled = distinct.select(array_to_vector(F.array(*_standardize(mean, deviation))).alias("features"), "weight")
     centres = [row.features.toArray() for row in scaled.take(n_segments + 1)]

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 5
 MIN_WORDS = 2048
+WORDS_PER_FILE = 1_000_000
 
 
 def build_bloom_filter(distinct_keys: DataFrame, key: str) -> DataFrame:
     """The filter's non-empty words as rows of `word`, `bits` and the constant `n_words`."""
-    n_words = F.lit(max(MIN_WORDS, math.ceil(distinct_keys.count() / KEYS_PER_WORD))).cast("bigint")
+    n_words = max(MIN_WORDS, math.ceil(distinct_keys.count() / KEYS_PER_WORD))
     return (
         distinct_keys.groupBy(_word(key, n_words).alias("word"))
         .agg(F.bit_or(_bits(key)).alias("bits"))
-        .withColumn("n_words", n_words)
+        .withColumn("n_words", F.lit(n_words).cast("bigint"))
+        .coalesce(math.ceil(n_words / WORDS_PER_FILE))
         .sortWithinPartitions("word")
     )
 
@@ -32,14 +34,14 @@ def probe_bloom_filter(words: DataFrame, distinct_keys: DataFrame, key: str, ans
     any_word = words.select("n_words").first()
     n_words = any_word.n_words if any_word else MIN_WORDS
     return (
-        distinct_keys.withColumns({"word": _word(key, F.lit(n_words)), "wanted": _bits(key)})
+        distinct_keys.withColumns({"word": _word(key, n_words), "wanted": _bits(key)})
         .join(words, "word", "left")
         .select(*distinct_keys.columns, F.expr("(bits & wanted) <=> wanted").alias(answer))
     )
 
 
-def _word(key: str, n_words: Column) -> Column:
-    return F.pmod(F.xxhash64(key), n_words)
+def _word(key: str, n_words: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_words))
 
 
 def _bits(key: str) -> Column:

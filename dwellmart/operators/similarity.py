@@ -17,8 +17,8 @@ from dwellmart.operators.arrow import replace_column
 from dwellmart.operators.joins import lookup_join, many_to_many_join
 from dwellmart.sources.workspace import checkpoint, store
 
-# Two sets share a bucket with probability 1 - (1 - s^8)^24: 98.8% at similarity 0.8, 0.2% at 0.3.
-BANDS = 24
+# Two sets share a bucket with probability 1 - (1 - s^8)^32: 99.7% at similarity 0.8, 0.2% at 0.3.
+BANDS = 32
 HASHES_PER_BAND = 8
 LOWEST_THRESHOLD = 0.8
 CROWDED_BUCKET = 50

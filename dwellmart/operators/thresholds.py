@@ -1,9 +1,9 @@
-"""Turning `value >= minimum` into an equality, so that a join never forms a pair that fails it.
+"""Turning `value >= minimum` into an equality, so that a join does not form the pairs that fail it.
 
-The minimums that a value reaches are a stretch of integers from the bottom of the scale, and such a stretch
-splits into aligned blocks, one per binary digit of its length: 0..5 is 0..3 and 4..5. A value is given
-one row per block of its stretch, and a minimum one row per block that holds it. They then share exactly
-one block if the value reaches the minimum, and none otherwise (Fenwick, 1994).
+Minimums lie on the steps of a scale. The steps that a value reaches are a stretch from the bottom, and such
+a stretch splits into aligned blocks, one per binary digit of its length: 0..5 is 0..3 and 4..5. A value is
+given one row per block of its stretch, and a minimum one row per block that holds its step. They then share
+exactly one block if the value reaches that step, and none otherwise (Fenwick, 1994).
 
 A null minimum sets no condition; a null value reaches only null minimums.
 """
@@ -19,44 +19,50 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Threshold:
-    """The condition `value >= minimum` between two integer columns, for minimums from `lowest` to `highest`."""
+    """The condition `value >= minimum` between two integer columns, on a scale from `lowest` to `highest`.
+
+    A minimum that is not itself a step counts as the step below it. Sharing a block then only means that
+    the value may reach it, and `condition` decides. A short scale thus bounds the rows per value or minimum,
+    whatever numbers occur.
+    """
 
     value: str
     minimum: str
     lowest: int
     highest: int
+    step_size: int = 1
 
     @property
     def block(self) -> str:
-        """The column to join on. It names a block by the step of the scale that follows it."""
+        """The column to join on. It names a block by the step that follows it."""
         return f"{self.value}_block"
 
-    def expand_values(self, rows: DataFrame) -> DataFrame:
-        """One row per block of the minimums that the row's value reaches."""
-        reached = f"least(greatest(bigint({self.value}) - ({self.lowest}) + 2, 1), {self._n_steps})"
-        return self._expand(rows, reached, digit=1)
+    @property
+    def condition(self) -> str:
+        """The exact condition, as SQL."""
+        return f"({self.minimum} IS NULL OR {self.value} >= {self.minimum})"
+
+    def blocks_of_value(self) -> str:
+        """SQL for the blocks of the steps that the value reaches."""
+        return self._blocks(f"({self._step(self.value)} + 1)", digit=1)
 
-    def expand_minimums(self, rows: DataFrame) -> DataFrame:
-        """One row per block that holds the row's minimum."""
-        return self._expand(rows, f"coalesce(bigint({self.minimum}) - ({self.lowest}) + 1, 0)", digit=0)
+    def blocks_of_minimum(self) -> str:
+        """SQL for the blocks that hold the minimum's step."""
+        return self._blocks(self._step(self.minimum), digit=0)
 
-    @property
-    def _n_steps(self) -> int:
-        """Step 0 of the scale is the null minimum, and step 1 is `lowest`."""
-        return self.highest - self.lowest + 2
-
-    def _expand(self, rows: DataFrame, step: str, digit: int) -> DataFrame:
-        return (
-            rows.selectExpr("*", f"{step} AS _step")
-            .selectExpr("*", f"explode(sequence(0, {self._n_steps.bit_length() - 1})) AS _level")
-            .where(f"bit_get(_step, _level) = {digit}")
-            .withColumn(self.block, F.expr("shiftleft(shiftright(_step, _level) | 1, _level)"))
-            .drop("_step", "_level")
-        )
-
-
-def fit_thresholds(demands: DataFrame, minimum_of: Mapping[str, str]) -> list[Threshold]:
-    """A threshold for every value column in `minimum_of`, scaled to the minimums that `demands` holds."""
+    def _step(self, column: str) -> str:
+        """Step 1 is `lowest`; step 0 holds null and everything below."""
+        on_scale = f"(least(bigint({column}), {self.highest}) - ({self.lowest})) DIV {self.step_size} + 1"
+        return f"if({column} >= {self.lowest}, {on_scale}, 0)"
+
+    def _blocks(self, step: str, digit: int) -> str:
+        n_steps = (self.highest - self.lowest) // self.step_size + 2
+        levels = f"filter(sequence(0, {n_steps.bit_length() - 1}), level -> bit_get({step}, level) = {digit})"
+        return f"explode(transform({levels}, level -> shiftleft(shiftright({step}, level) | 1, level)))"
+
+
+def exact_thresholds(demands: DataFrame, minimum_of: Mapping[str, str]) -> list[Threshold]:
+    """A threshold for every value column in `minimum_of`, with a step for each minimum that `demands` holds."""
     ranges = demands.agg(*[F.struct(F.min(name), F.max(name)) for name in minimum_of.values()]).first()
     return [
         Threshold(value, minimum, lowest or 0, highest or 0)
@@ -65,16 +71,16 @@ def fit_thresholds(demands: DataFrame, minimum_of: Mapping[str, str]) -> list[Th
 
 
 def expand_values(rows: DataFrame, thresholds: Sequence[Threshold]) -> DataFrame:
-    """`rows` with a block column for the value of every threshold."""
+    """`rows`, once for every combination of the blocks of their values."""
     for threshold in thresholds:
-        rows = threshold.expand_values(rows)
+        rows = rows.selectExpr("*", f"{threshold.blocks_of_value()} AS {threshold.block}")
     return rows
 
 
 def expand_minimums(rows: DataFrame, thresholds: Sequence[Threshold]) -> DataFrame:
-    """`rows` with a block column for the minimum of every threshold."""
+    """`rows`, once for every combination of the blocks of their minimums."""
     for threshold in thresholds:
-        rows = threshold.expand_minimums(rows)
+        rows = rows.selectExpr("*", f"{threshold.blocks_of_minimum()} AS {threshold.block}")
     return rows
 
 

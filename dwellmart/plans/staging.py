@@ -12,7 +12,7 @@ from dwellmart.records.parsing import typed_listing_records
 from dwellmart.records.rules import ENCOUNTER_ORDER
 from dwellmart.sources.inputs import read_as_stored, read_table
 from dwellmart.sources.tables import BatchTable
-from dwellmart.sources.workspace import new_work_dir, store
+from dwellmart.sources.workspace import new_work_dir
 
 SLICE_SIZE = 20
 
@@ -31,13 +31,13 @@ def append_in_target_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_slices(records: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     """The distinct records with `row_no`, from 1 in the order their run met them, and `slice_no`."""
-    numbered = with_position(records.distinct(), ["run_ts", *ENCOUNTER_ORDER])
-    run_starts = store(numbered.groupBy("run_ts").agg(F.min("position").alias("run_start")))
-    return lookup_join(numbered, run_starts, ["run_ts"]).selectExpr(
-        *records.columns,
-        "position - run_start + 1 AS row_no",
-        f"(position - run_start) DIV {slice_size} + 1 AS slice_no",
+    order = ["run_ts", *ENCOUNTER_ORDER]
+    numbered = with_position(records.select(*order).distinct(), order)
+    run_starts = numbered.groupBy("run_ts").agg(F.min("position").alias("run_start"))
+    slices = lookup_join(numbered, run_starts, ["run_ts"]).selectExpr(
+        "record_id", "position - run_start + 1 AS row_no", f"(position - run_start) DIV {slice_size} + 1 AS slice_no"
     )
+    return records.dropDuplicates(["record_id"]).join(slices, "record_id")
 
 
 def slice_log(staged: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
@@ -57,8 +57,13 @@ def slice_log(staged: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     )
 
 
+def stage_in_slices(records: DataFrame, path: str, slice_size: int = SLICE_SIZE) -> DataFrame:
+    """Append whole runs to the staging table at `path`, which is created if absent, and list their slices."""
+    staged = BatchTable(records.sparkSession, path).append(assign_slices(records, slice_size))
+    return slice_log(staged, slice_size)
+
+
 def sliced_append(spark: SparkSession, data_dir: str, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Append the scraped records to a staging table with their upload slice numbers, and list the slices."""
     records = read_table(spark, data_dir, "scraped_listings")
-    staged = BatchTable(spark, new_work_dir(spark, "staged_records")).append(assign_slices(records, slice_size))
-    return slice_log(staged, slice_size)
+    return stage_in_slices(records, new_work_dir(spark, "staged_records"), slice_size)

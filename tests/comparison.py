@@ -21,6 +21,11 @@ def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]
         return [column[0] for column in result.description], result.fetchall()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples in a fixed order, nulls first."""
     return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from dwellmart.jobs import all_jobs
 from dwellmart.plain_sql import plain_sql, statement_names
 from tests.awkward import awkward_tables
 from tests.builders import session_settings, write_tables
-from tests.comparison import assert_same_rows, rows_of, run_in_duckdb
+from tests.comparison import assert_same_rows, plan_of, rows_of, run_in_duckdb
 
 # The wording of a digest's body is free, so SQL states only the other columns.
 STATEMENTS = {"daily_digest": "daily_digest_figures", "subscriber_digests": "subscriber_digest_figures"}
@@ -37,6 +38,7 @@ def outcomes(request, spark: SparkSession, sample_dir: str, tmp_path_factory) ->
 
     def run_job(name: str) -> tuple[list[str], list[tuple]]:
         result = all_jobs()[name](spark, data_dir).drop("body")
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
         return result.columns, rows_of(result)
 
     with session_settings(spark, AWKWARD_SESSION if is_awkward else {}), ThreadPoolExecutor(4) as pool:
