@@ -72,7 +72,7 @@ def apply_edits(table: KeyedTable, edits: DataFrame, reject_path: str) -> DataFr
         ["edited_at", "edit_id"],
     )
     changed = (
-        newest.join(table.read().drop(*MINIMUM_COLUMNS), "subscriber_id", "left")
+        newest.join(table.read(newest).drop(*MINIMUM_COLUMNS), "subscriber_id", "left")
         .where("last_edit_id IS NULL OR (edited_at, edit_id) > (last_edited_at, last_edit_id)")
         .withColumns(
             {

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Collection
 from html import unescape
 from html.entities import html5
+from typing import NamedTuple
 
 from dwellmart.functions.text import WHITE_SPACE
 
@@ -43,7 +44,7 @@ _MARKUP = re.compile(
             | [!?/][^>]*+(?:>|\Z) ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_TAG_NAME = re.compile(r"<(?!(?:script|style)[\s/>])(/?[a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
+_TAG_NAME = re.compile(r"<(?!(?:script|style)[\s/>])/?([a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # In an attribute only a whole name is an entity, and none before `=`, so that `?a=1&copy=2` survives.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(\w++(?:;|(?!=)))", re.ASCII)
@@ -51,17 +52,26 @@ _LONG_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
 
 
-class TagCache(dict):
-    """The name and classes of each piece of markup. Pages of one site repeat their tags, so they share a cache.
+class Tag(NamedTuple):
+    """A start or end tag. Comments, scripts and styles are tags that do neither."""
 
-    An end tag's name starts with a slash. Comments, scripts and styles have the empty name.
-    """
+    starts: str | None = None
+    ends: str | None = None
+    classes: frozenset[str] = frozenset()
 
-    def __missing__(self, markup: str) -> tuple[str, set[str]]:
+
+class TagCache(dict[str, Tag]):
+    """Reads each distinct piece of markup once. Pages of one site repeat their tags, so they share a cache."""
+
+    def __missing__(self, markup: str) -> Tag:
         name = _TAG_NAME.match(markup)
         if not name:
-            return "", set()
-        self[markup] = name[1].lower(), set(_CLASS_TOKEN.findall(_attribute(markup, "class") or ""))
+            return Tag()
+        if markup.startswith("</"):
+            self[markup] = Tag(ends=name[1].lower())
+        else:
+            classes = _CLASS_TOKEN.findall(_attribute(markup, "class") or "")
+            self[markup] = Tag(starts=name[1].lower(), classes=frozenset(classes))
         return self[markup]
 
 
@@ -73,29 +83,10 @@ class Page:
         self._markup, self._text_after = parts[1::2], parts[2::2]
         self._tags = list(map(cache.__getitem__, self._markup))
         self._by_class: dict[str, list[int]] = defaultdict(list)
-        self._end = end = [len(self._tags)] * len(self._tags)
-        self._open = open_elements = []
-        self._open_count = open_count = defaultdict(int)
-        for position, (tag, classes) in enumerate(self._tags):
-            if tag[:1] == "/":
-                tag = tag[1:]
-                if open_count[tag] and open_elements[-1][0] == tag:
-                    end[open_elements.pop()[1]] = position
-                    open_count[tag] -= 1
-                else:
-                    self._end_unclosed(tag, position)
-            elif tag:
-                if open_count["p"] and tag in BLOCKS:
-                    self._close(("p",), (), position)
-                if tag in ENDED_BY_SIBLING:
-                    self._close(*ENDED_BY_SIBLING[tag], position)
-                if tag in VOID:
-                    end[position] = position
-                else:
-                    open_elements.append((tag, position))
-                    open_count[tag] += 1
-                for name in classes:
-                    self._by_class[name].append(position)
+        self._end = [len(self._tags)] * len(self._tags)
+        self._open: list[tuple[str, int]] = []
+        self._open_count: dict[str, int] = defaultdict(int)
+        self._match_tags()
 
     def with_class(self, name: str) -> list[int]:
         """The elements that have this whole class token, in document order."""
@@ -103,7 +94,7 @@ class Page:
 
     def below(self, element: int, tag: str) -> list[int]:
         """The element's descendants with this tag, in document order."""
-        return [inner for inner in range(element + 1, self._end[element]) if self._tags[inner][0] == tag]
+        return [inner for inner in range(element + 1, self._end[element]) if self._tags[inner].starts == tag]
 
     def text(self, element: int) -> str:
         """The element's text nodes, decoded, each trimmed of white space, joined with nothing between."""
@@ -114,6 +105,28 @@ class Page:
         """The decoded value of an attribute; empty if it has no value, None if it is absent."""
         return _attribute(self._markup[element], name)
 
+    def _match_tags(self) -> None:
+        """Find where every element ends. This runs for every tag of every page, so the usual cases call nothing."""
+        end, open_elements, open_count = self._end, self._open, self._open_count
+        for position, (starts, ends, classes) in enumerate(self._tags):
+            if starts:
+                if open_count["p"] and starts in BLOCKS:
+                    self._close(("p",), (), position)
+                if starts in ENDED_BY_SIBLING:
+                    self._close(*ENDED_BY_SIBLING[starts], position)
+                if starts in VOID:
+                    end[position] = position
+                else:
+                    open_elements.append((starts, position))
+                    open_count[starts] += 1
+                for name in classes:
+                    self._by_class[name].append(position)
+            elif open_elements and open_elements[-1][0] == ends:
+                end[open_elements.pop()[1]] = position
+                open_count[ends] -= 1
+            elif ends:
+                self._end_unclosed(ends, position)
+
     def _end_unclosed(self, tag: str, position: int) -> None:
         """Handle an end tag that does not belong to the innermost open element."""
         if tag in HEADINGS:

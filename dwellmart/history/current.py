@@ -47,7 +47,7 @@ def merge_runs(table: KeyedTable, records: DataFrame) -> DataFrame:
                     ELSE 'updated' END"""
     changed = (
         seen.alias("seen")
-        .join(table.read().alias("held"), "listing_id", "left")
+        .join(table.read(seen).alias("held"), "listing_id", "left")
         .where(f"{is_newer} OR seen.first_seen < held.first_seen")
         .selectExpr(
             "listing_id",

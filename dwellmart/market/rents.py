@@ -64,18 +64,17 @@ def monthly_rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amenity_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more rentals with each amenity ask per square metre, each relative to its own zone's median."""
-    rents = peso_rents_per_m2(read_table(spark, data_dir, "listing_history")).select(
-        "address_zone", "per_m2", *[F.col(f"{name}_ind").alias(name) for name in AMENITIES]
-    )
+    rents = peso_rents_per_m2(read_table(spark, data_dir, "listing_history"))
     zone_medians = checkpoint(exact_quantiles(rents, ["address_zone"], "per_m2").drop("n"))
+    offers = rents.groupBy("address_zone", "per_m2", *[F.col(f"{name}_ind").alias(name) for name in AMENITIES]).count()
     relative = (
-        lookup_join(rents, zone_medians, ["address_zone"])
+        lookup_join(offers, zone_medians, ["address_zone"])
         .withColumn("relative", F.expr("per_m2 / median"))
-        .unpivot("relative", list(AMENITIES), "amenity", "offered")
+        .unpivot(["relative", "count"], list(AMENITIES), "amenity", "offered")
     )
     every_amenity = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(AMENITIES))).alias("amenity"))
     return (
-        exact_quantiles(relative, ["amenity", "offered"], "relative")
+        exact_quantiles(relative, ["amenity", "offered"], "relative", weight="count")
         .unionByName(every_amenity, allowMissingColumns=True)
         .groupBy("amenity")
         .agg(

@@ -21,6 +21,10 @@ from dwellmart.sources.workspace import checkpoint
 
 # Keeps rounding errors from removing anything when all values are equal.
 TOLERANCE = 1e-9
+# Count, mean, variance, least and greatest value. Measuring from the band's start keeps the variance accurate.
+_OFFSET = "sum(n * (value - start)) / sum(n)"
+_VARIANCE = f"greatest(sum(n * pow(value - start, 2)) / sum(n) - pow({_OFFSET}, 2), 0)"
+_BAND_SUMMARY = f"array(sum(n), start + {_OFFSET}, {_VARIANCE}, min(value), max(value))"
 _PASS_RESULT = {
     "n_before": LongType(),
     "n_cuts": LongType(),
@@ -37,12 +41,13 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float, band_width:
 
     One cut removes at once all values farther from the mean than `sigmas` sample standard deviations.
     """
-    values = rows.select(key, F.col(value).alias("value"))
+    values = rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("n"))
     passes = []
     while True:
         bands = (
-            values.groupBy(key, F.floor(F.col("value") / band_width))
-            .agg(F.expr("array(count(*), avg(value), var_pop(value), min(value), max(value)) AS band"))
+            values.withColumn("start", F.floor(F.col("value") / band_width) * band_width)
+            .groupBy(key, "start")
+            .agg(F.expr(_BAND_SUMMARY).alias("band"))
             .groupBy(key)
             .agg(F.sort_array(F.collect_list("band")).alias("bands"))
         )
@@ -51,7 +56,7 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float, band_width:
         if unsettled.isEmpty():
             break
         left = lookup_join(values, unsettled, [key]).where("value BETWEEN low AND high")
-        values = checkpoint(left.select(key, "value"))
+        values = checkpoint(left.select(key, "value", "n"))
     return (
         reduce(DataFrame.unionByName, passes)
         .groupBy(key)

@@ -36,12 +36,24 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if fits_broadcast(rows):
-        return rows.join(lookup, list(keys), how)
+        return rows.join(narrowed_to(lookup, rows, keys), list(keys), how)
     crowded = _crowded_keys(rows, keys, slice_rows)
     dealt = _deal(rows, keys, crowded, "_slice")
     return dealt.join(_repeat(lookup, keys, crowded, "_slice"), [*keys, "_slice"], how).drop("_slice")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of `table` whose keys `batch` has, for joining the two.
+
+    A batch small enough to broadcast filters a large table where that is scanned, so that a day's work does
+    not shuffle the whole table. In any other case the table is returned as it is.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = PAIR_SLICE_ROWS
 ) -> DataFrame:

@@ -18,19 +18,19 @@ MEDIAN = {"median": 0.5}
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN, weight: str = "1"
 ) -> DataFrame:
     """Per group, the number `n` of its positive values and one column for each of the named `fractions`.
 
     A quantile is the value at position `fraction * (n - 1)` of the sorted values, interpolated linearly.
-    Keys must not be null. Values that are null or not positive are left out.
+    Keys must not be null. Values that are null or not positive are left out. A row counts as `weight` rows.
     """
     positions = {name: f"({fraction}D * (n - 1))" for name, fraction in fractions.items()}
     tallies = (
-        rows.selectExpr(*keys, f"double({value}) AS value")
+        rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS copies")
         .where("value > 0")
         .groupBy(*keys, "value")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .withColumn("band", F.expr(f"coalesce(floor(ln(value) * {BANDS}), 0)"))
     )
     group = Window.partitionBy(*keys)

@@ -24,6 +24,6 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger inputs and streams are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)

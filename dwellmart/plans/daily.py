@@ -6,7 +6,7 @@ import json
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.digest.latest import DIGEST_COLUMNS
@@ -31,31 +31,26 @@ def run_daily_chain(
     retries: int = RETRIES,
     retry_delay_s: float = RETRY_DELAY_S,
 ) -> DataFrame:
-    """Load every run of the configured pages and write one digest per run; return those runs' digests.
+    """Load the runs that have no digest yet and write one for each; return the digests of all the pages' runs.
 
     A failed step is retried. All steps work from what is stored, so neither a retry nor a second call
-    appends a row twice, and a run that has a digest keeps it.
+    appends a row or reports a run twice.
     """
     settings = LoadSettings.from_json(spark, settings_json)
     minimums = minimums_from_json(preferences_json)
     digests = KeyedTable(spark, f"{settings.work_dir}/{DIGESTS}", ["run_ts"])
-    runs = settings.search_pages.select("run_ts").distinct()
-
-    def load() -> None:
-        options = LoadOptions(site=settings.site)
-        load_pages(settings.search_pages, settings.listing_pages, settings.target, settings.work_dir, options)
-
-    def report(outcomes: DataFrame, batches: DataFrame) -> None:
-        unreported = with_body(summarize(batches, minimums, ["run_ts"], groups=outcomes), minimums)
-        if digests.exists():
-            unreported = unreported.join(digests.read(), "run_ts", "left_anti")
-        digests.upsert(unreported)
+    all_runs = settings.search_pages.select("run_ts").distinct()
+    is_waiting = _is_unreported(all_runs, digests)
+    waiting_runs = all_runs.where(is_waiting)
+    search_pages, listing_pages = settings.search_pages.where(is_waiting), settings.listing_pages.where(is_waiting)
+    options = LoadOptions(site=settings.site)
 
     step = partial(with_retries, retries=retries, delay_s=retry_delay_s)
-    step("the load", load)
-    latest = step("the latest batch", lambda: latest_batch_after_each(runs, settings.target))
-    step("the digest", lambda: report(*latest))
-    return digests.read().join(runs, "run_ts", "left_semi")
+    step("the load", lambda: load_pages(search_pages, listing_pages, settings.target, settings.work_dir, options))
+    runs, batches = step("the latest batch", lambda: latest_batch_after_each(waiting_runs, settings.target))
+    messages = with_body(summarize(batches, minimums, ["run_ts"], groups=runs), minimums)
+    step("the digest", lambda: digests.upsert(messages.where(_is_unreported(runs, digests))))
+    return digests.read().join(all_runs, "run_ts", "left_semi")
 
 
 def latest_batch_after_each(runs: DataFrame, target: HistoryTarget) -> tuple[DataFrame, DataFrame]:
@@ -95,3 +90,11 @@ def daily_load_and_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = json.dumps(settings_for_copy(spark, data_dir, "daily_load_and_digest"))
     digests = run_daily_chain(spark, settings, retry_delay_s=1.0)
     return digests.select("run_ts", "n_appended", "process_dt", "n_new", "n_match", "links")
+
+
+def _is_unreported(runs: DataFrame, digests: KeyedTable) -> Column:
+    """A filter for the `runs` without a digest. It names them, so that the files of finished runs are skipped."""
+    if not digests.exists():
+        return F.lit(True)
+    unreported = runs.join(digests.read(), "run_ts", "left_anti").selectExpr("string(run_ts)").collect()
+    return F.col("run_ts").isin([F.lit(run_ts).cast("timestamp_ntz") for (run_ts,) in unreported])

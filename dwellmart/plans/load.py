@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dwellmart.crawl.extraction import parse_requests
 from dwellmart.crawl.links import LINK_KEY, MAX_PAGES, card_links, follow_links, quarantine_links
 from dwellmart.functions.urls import DEFAULT_SITE, listing_id
-from dwellmart.operators.joins import lookup_join
+from dwellmart.operators.joins import lookup_join, narrowed_to
 from dwellmart.operators.ranking import first_per_key
 from dwellmart.plans.steps import side_by_side
 from dwellmart.records.novelty import known_ids
@@ -154,7 +154,8 @@ def drop_run_duplicates(sightings: DataFrame, id_column: str, order: Sequence[st
 def first_unknown(unique: DataFrame, history: DataFrame) -> DataFrame:
     """The sightings of ids that `history` lacks, from the first run that has the id."""
     first_runs = unique.groupBy("listing_id").agg(F.min("run_ts").alias("run_ts"))
-    unknown = first_runs.join(known_ids(history), "listing_id", "left_anti")
+    known = narrowed_to(known_ids(history), unique, ["listing_id"])
+    unknown = first_runs.join(known, "listing_id", "left_anti")
     return lookup_join(unique, unknown, ["listing_id", "run_ts"], "left_semi")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellmart.functions.urls import listing_id
 from dwellmart.operators.bloom import build_bloom_filter, probe_bloom_filter
-from dwellmart.operators.joins import lookup_join
+from dwellmart.operators.joins import lookup_join, narrowed_to
 from dwellmart.operators.ranking import first_per_key
 from dwellmart.records.rules import DUPLICATE_KEY, ENCOUNTER_ORDER, cut_texts
 from dwellmart.sources.inputs import read_table
@@ -68,7 +68,7 @@ def history_membership(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("listing_id")
         .agg(F.min("process_dt").alias("first_loaded"))
     )
-    return sightings.join(stored, "listing_id", "left").selectExpr(
+    return sightings.join(narrowed_to(stored, sightings, ["listing_id"]), "listing_id", "left").selectExpr(
         "run_ts",
         "listing_id",
         "if(first_loaded IS NULL, 'left_only', 'both') AS membership",

@@ -54,7 +54,7 @@ def with_feature_columns(
     The last item of a label decides; `NAME_item` and `NAME_text` keep it and its raw value. A value that
     cannot be read becomes null and never drops the record.
     """
-    for columns in _feature_projections(tuple(names), full_amounts):
+    for columns in _feature_projections(tuple(names), full_amounts, records.sparkSession.sparkContext.applicationId):
         records = records.select("*", *columns)
     return records
 
@@ -114,8 +114,11 @@ def _parsed_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 
 
 @cache
-def _feature_projections(names: tuple[str, ...], full_amounts: bool) -> list[list[Column]]:
-    """Projections that each build on the one before, so that no step is computed twice."""
+def _feature_projections(names: tuple[str, ...], full_amounts: bool, _application: str) -> list[list[Column]]:
+    """Projections that each build on the one before, so that no step is computed twice.
+
+    Building them takes hundreds of calls to the JVM, so they are kept for as long as the application lives.
+    """
     ordered = {"items": last_first("features", [FEATURE_LABELS[name] for name in names])}
     keys = {"item_keys": F.transform("items", item_key)}
     items, values, fields = {}, {}, {}

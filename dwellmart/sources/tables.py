@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dwellmart.operators.joins import narrowed_to
 from dwellmart.operators.ranking import last_per_key
 from dwellmart.sources.workspace import Folder
 
@@ -128,11 +129,14 @@ class KeyedTable:
         """Insert or replace `rows`, which hold at most one row per key, and read them back."""
         return self.changes.append(rows)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        if len(self.changes.batches()) == 1:
-            return self.changes.read()
-        return last_per_key(self.changes.read_numbered(), self.keys, [BATCH]).drop(BATCH)
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current row of every key. Given the rows it will be joined to, other keys may be left out."""
+        changes = self.changes.read_numbered()
+        if wanted is not None:
+            changes = narrowed_to(changes, wanted, self.keys)
+        if len(self.changes.batches()) > 1:
+            changes = last_per_key(changes, self.keys, [BATCH])
+        return changes.select(*self.changes.schema.names)
 
     def compact(self) -> list[int]:
         """Commit all current rows as one batch; return the older batches, which the owner may now delete."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dwellmart.digest.matching import join_on_zone_and_minimums
 from dwellmart.digest.preferences import SUBSCRIBER_MINIMUMS
 from dwellmart.functions.urls import listing_id
-from dwellmart.operators.joins import lookup_join
+from dwellmart.operators.joins import narrowed_to
 from dwellmart.records.novelty import drop_known
 from dwellmart.records.parsing import with_feature_columns
 from dwellmart.records.rules import DUPLICATE_KEY, ENCOUNTER_ORDER, complete, cut_texts
@@ -74,11 +74,10 @@ def raise_alerts(landing_dir: str, history: DataFrame, subscribers: DataFrame, w
     wishes = subscribers.select("subscriber_id", "address_zone", *SUBSCRIBER_MINIMUMS.values())
 
     def alert(records: DataFrame) -> None:
-        adverts = checkpoint(drop_known(checkpoint(records.distinct()), history))
+        adverts = checkpoint(drop_known(records.distinct(), history))
         due = join_on_zone_and_minimums(adverts, wishes).select(*ALERT_KEY).distinct()
         if alerts.exists():
-            sent = lookup_join(alerts.read(), adverts.select("listing_id").distinct(), ["listing_id"], "left_semi")
-            due = due.join(sent, ALERT_KEY, "left_anti")
+            due = due.join(narrowed_to(alerts.read(), adverts, ["listing_id"]), ALERT_KEY, "left_anti")
         alerts.append(due)
 
     parsed = with_feature_columns(complete(read_deliveries(spark, landing_dir, SCRAPED_LISTINGS)), SUBSCRIBER_MINIMUMS)

@@ -168,6 +168,15 @@ def test_chain_retries_failed_steps_without_appending_or_reporting_twice(spark,
     assert BatchTable(spark, f"{environment[settings.WORK_DIR]}/{DIGESTS}").read().count() == 3
 
 
+def test_the_next_day_loads_only_the_runs_without_a_digest(spark, environment, make_data):
+    first_day = table_path(make_data(search_pages=SEARCH_PAGES[:1]), "search_pages")
+    run_daily_chain(spark, json.dumps({**environment, settings.SEARCH_PAGES: first_day}), retries=0)
+    digests = run_daily_chain(spark, json.dumps(environment), retries=0)
+    assert rows_of(digests, "run_ts", "n_appended", "n_new") == [(run(1), 1, 1), (run(1, 23), 1, 2), (run(2), 0, 2)]
+    run_log = BatchTable(spark, f"{environment[settings.WORK_DIR]}/{RUN_LOG}").read()
+    assert rows_of(run_log, "run_ts") == rows_of(digests, "run_ts")
+
+
 def test_a_step_is_given_up_after_three_retries_and_its_message_is_not_logged(caplog):
     attempts = []
 

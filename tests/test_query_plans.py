@@ -11,10 +11,13 @@ from dwellmart.crawl.links import search_card_links
 from dwellmart.digest.latest import preference_match
 from dwellmart.market.listings import best_value_listings
 from dwellmart.operators import sizing
+from dwellmart.plans.load import first_unknown
 from dwellmart.records.novelty import known_listing_ids, new_listing_filter
 from dwellmart.records.parsing import price_parse, typed_listing_records
 from dwellmart.records.previews import newest_records_preview
-from tests.builders import session_settings
+from dwellmart.sources.inputs import read_table
+from dwellmart.sources.workspace import small_table
+from tests.builders import run, session_settings
 from tests.comparison import plan_of
 
 # The JVM interprets, instead of compiling, any method of more bytes than this.
@@ -37,6 +40,13 @@ def test_only_the_ids_of_the_history_are_read_and_they_are_not_broadcast(spark,
     assert not re.search(r"BroadcastExchange\nInput .*listing_id", plan)
 
 
+def test_a_small_batch_filters_a_large_history_before_its_shuffle(spark, sample_dir):
+    batch = small_table(spark, [("7", run(1)), ("8", run(2))], "listing_id string, run_ts timestamp_ntz")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        plan = plan_of(first_unknown(batch, read_table(spark, sample_dir, "listing_history")))
+    assert re.search(r"HashAggregate.*\n.*BroadcastHashJoin LeftSemi.*\n(.*Filter.*\n)?.*Scan parquet", plan)
+
+
 def test_the_day_and_the_minimums_reach_the_scan(spark, sample_dir):
     (pushed,) = re.findall("PushedFilters: (.*)", plan_of(preference_match(spark, sample_dir)))
     assert "EqualTo(process_dt," in pushed and "GreaterThanOrEqual(area_built,100)" in pushed
