@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from dwellmart.functions.markup import Page, TagCache
 from dwellmart.operators.arrow import replace_column
+from dwellmart.operators.sizing import spread
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.schemas import TEXT, TEXTS
 
@@ -102,4 +103,4 @@ def _parse(pages: DataFrame, extract: Callable[[Page], dict], added: dict[str, D
         found = [read_once(body) for body in bodies.to_pylist()]
         return [[page.get(name) for page in found] for name in added]
 
-    return replace_column(pages, "html", parse, added)
+    return replace_column(spread(pages), "html", parse, added)

@@ -9,6 +9,7 @@ from dwellmart.digest.message import fill_empty, link_lines, with_body
 from dwellmart.digest.preferences import AREA_THRESHOLD, ROOM_THRESHOLDS, SUBSCRIBER_MINIMUMS
 from dwellmart.history.views import last_load_day, loaded_on
 from dwellmart.operators.joins import lookup_join, many_to_many_join
+from dwellmart.operators.sizing import spread
 from dwellmart.operators.thresholds import block_columns, expand_minimums, expand_values
 from dwellmart.records.parsing import AMENITIES
 from dwellmart.sources.inputs import read_table
@@ -27,7 +28,7 @@ def join_on_zone_and_minimums(adverts: DataFrame, subscribers: DataFrame) -> Dat
     """
     thresholds = [*ROOM_THRESHOLDS, AREA_THRESHOLD]
     blocks = block_columns(thresholds)
-    offers = expand_values(adverts.where("address_zone IS NOT NULL"), thresholds)
+    offers = expand_values(spread(adverts.where("address_zone IS NOT NULL")), thresholds)
     demands = expand_minimums(subscribers.where("address_zone IS NOT NULL"), thresholds)
     paired = many_to_many_join(offers, demands, ["address_zone", *blocks]).drop(*blocks)
     return paired.where(" AND ".join(threshold.condition for threshold in thresholds))

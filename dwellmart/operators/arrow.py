@@ -1,4 +1,4 @@
-"""Running a Python function over one column, for the few things that Spark has no expression for."""
+"""Running Python on Arrow batches, for the few things that Spark has no expression for."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 import dwellmart
-from dwellmart.operators.sizing import spread
 
 # The function's code travels with each task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(dwellmart)
@@ -36,7 +35,7 @@ def replace_column(
                 result = result.append_column(name, pa.array(values, arrow_type))
             yield result
 
-    return spread(rows).mapInArrow(replace, schema)
+    return rows.mapInArrow(replace, schema)
 
 
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:

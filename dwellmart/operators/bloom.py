@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 5
 MIN_WORDS = 2048
-WORDS_PER_FILE = 1_000_000
+# Fewer words than this would make the overhead of a file a noticeable share of the filter.
+MIN_WORDS_PER_FILE = 4096
 
 
 def build_bloom_filter(distinct_keys: DataFrame, key: str) -> DataFrame:
@@ -24,7 +25,7 @@ def build_bloom_filter(distinct_keys: DataFrame, key: str) -> DataFrame:
         distinct_keys.groupBy(_word(key, n_words).alias("word"))
         .agg(F.bit_or(_bits(key)).alias("bits"))
         .withColumn("n_words", F.lit(n_words).cast("bigint"))
-        .coalesce(math.ceil(n_words / WORDS_PER_FILE))
+        .coalesce(math.ceil(n_words / MIN_WORDS_PER_FILE))
         .sortWithinPartitions("word")
     )
 

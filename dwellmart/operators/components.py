@@ -10,24 +10,30 @@ which every join multiplies until planning itself stalls; a table has its true s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmart.operators.joins import lookup_join
 from dwellmart.sources.workspace import store
 
+# Once contraction has left this few edges, one task finishes them faster than further passes would start.
+REMAINDER_EDGES = 100_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """For edges between columns `a` and `b`: each `node` with an edge to another, and its `component`.
 
     A component is named by one of its nodes.
     """
     mergers = []
     edges = store(edges.where("a != b"))
-    while not edges.isEmpty():
+    while not mergers or edges.count() > remainder_edges:
         mergers.append(store(_choose_parents(edges, seed=len(mergers))))
         edges = store(_contract(edges, mergers[-1]))
-    components = mergers.pop() if mergers else edges.selectExpr("a AS node", "b AS parent")
+    components = store(edges.coalesce(1).mapInArrow(_merge_remainder, edges.schema).toDF("node", "parent"))
     for merger in reversed(mergers):
         components = store(_rename(merger, "parent", components))
     return components.selectExpr("node", "parent AS component")
@@ -50,3 +56,21 @@ def _rename(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     replacements = parents.selectExpr(f"node AS {column}", "parent AS replacement")
     replaced = lookup_join(rows, replacements, [column], "left")
     return replaced.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+
+
+def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find with path halving; returns an edge from every node to its root."""
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        nodes = list(parents)
+        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=batch.schema)

@@ -3,6 +3,7 @@
 Adaptive execution does not split a skewed join whose other side is an aggregate on the join key, which is
 the usual shape here. These joins salt instead: the rows of a crowded key are dealt into slices by a hash
 of their content, which a retried task repeats exactly, and the other side is repeated once per slice.
+Exact copies share a slice, so drop or count them first.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmart.operators.sizing import fits_broadcast, spread
+from dwellmart.operators.sizing import fits_broadcast
 
-LOOKUP_SLICE_ROWS = 50_000
+LOOKUP_SLICE_ROWS = 5_000
 PAIR_SLICE_ROWS = 2_000
 MAX_SLICES = 4_096
 MAX_BROADCAST_ROWS = 500_000
@@ -60,7 +61,7 @@ def many_to_many_join(
     """Inner join in which a key may be frequent on both sides; its matches are produced tile by tile."""
     # The estimate does not see rows that were multiplied by `explode`, so a small one is checked by counting.
     if fits_broadcast(right) and right.count() <= MAX_BROADCAST_ROWS:
-        return spread(left).join(F.broadcast(right), list(keys))
+        return left.join(F.broadcast(right), list(keys))
     crowded_left = _crowded_keys(left, keys, slice_rows)
     crowded_right = _crowded_keys(right, keys, slice_rows)
     left = _repeat(_deal(left, keys, crowded_left, "_left_slice"), keys, crowded_right, "_right_slice")

@@ -22,7 +22,7 @@ BANDS = 32
 HASHES_PER_BAND = 8
 LOWEST_THRESHOLD = 0.8
 CROWDED_BUCKET = 50
-_LONGS = ArrayType(LongType())
+_SIGNED_COLUMNS = {"members": ArrayType(LongType()), "buckets": ArrayType(LongType())}
 
 
 def similar_pairs(sets: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
@@ -32,19 +32,16 @@ def similar_pairs(sets: DataFrame, threshold: float, crowded_bucket: int = CROWD
     """
     if threshold < LOWEST_THRESHOLD:
         raise ValueError(f"the bands miss too many pairs below a similarity of {LOWEST_THRESHOLD}")
-    signed = replace_column(
-        sets, "members", lambda members: [members, _buckets(members)], dict.fromkeys(["members", "buckets"], _LONGS)
-    )
-    sets = store(signed)
+    sets = store(replace_column(sets, "members", lambda members: [members, _buckets(members)], _SIGNED_COLUMNS))
     placed = sets.select("id", F.explode("buckets").alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = store(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     shared = checkpoint(lookup_join(placed, sizes, ["bucket"]))
     is_crowded = F.col("size") > crowded_bucket
     candidates = _same_bucket(shared.where(~is_crowded))
     crowded_ids = shared.where(is_crowded).select("id")
     if not crowded_ids.isEmpty():
         candidates = candidates.union(_same_rare_member(sets.join(crowded_ids, "id", "left_semi"), threshold))
-    pairs = checkpoint(candidates.distinct())
+    pairs = store(candidates.distinct())
     for side in ("a", "b"):
         pairs = lookup_join(pairs, sets.selectExpr(f"id AS id_{side}", f"members AS {side}"), [f"id_{side}"])
     return (

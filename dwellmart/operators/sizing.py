@@ -1,29 +1,33 @@
-"""Decisions that depend on how large Spark estimates a DataFrame to be."""
+"""Decisions that depend on how large Spark estimates a DataFrame to be. No job runs to make them."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate; no job runs to get it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input too small to give every core a split, ahead of costly per-row work.
+    """Deal out rows whose sources are too small to give every core a split, ahead of costly per-row work.
 
     Larger inputs and streams are returned as they are, without a shuffle.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES or len(rows.inputFiles()) >= cores:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    source_bytes = sum(_estimated_bytes(sources.apply(number)) for number in range(sources.size()))
+    if source_bytes >= cores * SMALLEST_SPLIT_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())

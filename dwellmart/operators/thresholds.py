@@ -42,23 +42,30 @@ class Threshold:
         """The exact condition, as SQL."""
         return f"({self.minimum} IS NULL OR {self.value} >= {self.minimum})"
 
-    def blocks_of_value(self) -> str:
-        """SQL for the blocks of the steps that the value reaches."""
-        return self._blocks(f"({self._step(self.value)} + 1)", digit=1)
+    def expand_value(self, rows: DataFrame) -> DataFrame:
+        """One row per block of the steps that the row's value reaches."""
+        return self._expand(rows, f"{self._step(self.value)} + 1", digit=1)
 
-    def blocks_of_minimum(self) -> str:
-        """SQL for the blocks that hold the minimum's step."""
-        return self._blocks(self._step(self.minimum), digit=0)
+    def expand_minimum(self, rows: DataFrame) -> DataFrame:
+        """One row per block that holds the step of the row's minimum."""
+        return self._expand(rows, self._step(self.minimum), digit=0)
 
     def _step(self, column: str) -> str:
         """Step 1 is `lowest`; step 0 holds null and everything below."""
         on_scale = f"(least(bigint({column}), {self.highest}) - ({self.lowest})) DIV {self.step_size} + 1"
         return f"if({column} >= {self.lowest}, {on_scale}, 0)"
 
-    def _blocks(self, step: str, digit: int) -> str:
+    def _expand(self, rows: DataFrame, step: str, digit: int) -> DataFrame:
         n_steps = (self.highest - self.lowest) // self.step_size + 2
-        levels = f"filter(sequence(0, {n_steps.bit_length() - 1}), level -> bit_get({step}, level) = {digit})"
-        return f"explode(transform({levels}, level -> shiftleft(shiftright({step}, level) | 1, level)))"
+        blocks = [
+            f"if(bit_get(_step, {level}) = {digit}, shiftleft(shiftright(_step, {level}) | 1, {level}), NULL)"
+            for level in range(n_steps.bit_length())
+        ]
+        return (
+            rows.selectExpr("*", f"{step} AS _step")
+            .selectExpr(*rows.columns, f"explode(array({', '.join(blocks)})) AS {self.block}")
+            .where(f"{self.block} IS NOT NULL")
+        )
 
 
 def exact_thresholds(demands: DataFrame, minimum_of: Mapping[str, str]) -> list[Threshold]:
@@ -73,14 +80,14 @@ def exact_thresholds(demands: DataFrame, minimum_of: Mapping[str, str]) -> list[
 def expand_values(rows: DataFrame, thresholds: Sequence[Threshold]) -> DataFrame:
     """`rows`, once for every combination of the blocks of their values."""
     for threshold in thresholds:
-        rows = rows.selectExpr("*", f"{threshold.blocks_of_value()} AS {threshold.block}")
+        rows = threshold.expand_value(rows)
     return rows
 
 
 def expand_minimums(rows: DataFrame, thresholds: Sequence[Threshold]) -> DataFrame:
     """`rows`, once for every combination of the blocks of their minimums."""
     for threshold in thresholds:
-        rows = rows.selectExpr("*", f"{threshold.blocks_of_minimum()} AS {threshold.block}")
+        rows = threshold.expand_minimum(rows)
     return rows
 
 

@@ -114,8 +114,7 @@ def read_crawl(search_pages: DataFrame, listing_pages: DataFrame, options: LoadO
 
 def load_crawl(crawl: Crawl, target: HistoryTarget, work_dir: str) -> DataFrame:
     """The second half of `load_pages`: quarantine, choose, append and log."""
-    visited = crawl.visits.where("reason IS NULL").select("fetch_id").distinct()
-    scraped = lookup_join(crawl.requests, visited, ["fetch_id"], "left_semi")
+    scraped = _named_by(crawl.visits.where("reason IS NULL").select("fetch_id").distinct(), crawl.requests, "fetch_id")
     (new, counts), _, _ = side_by_side(
         crawl.visits.sparkSession,
         lambda: choose_new_visits(crawl, target.read()),
@@ -206,8 +205,12 @@ def _stored_crawl(spark: SparkSession, data_dir: str) -> Crawl:
 def _append_chosen(
     new: DataFrame, records: DataFrame, id_column: str, target: HistoryTarget, options: LoadOptions
 ) -> DataFrame:
-    """Type and append the records that `new` names. Copies go in the one shuffle that the join needs anyway."""
     if new.isEmpty():
         return target.read().limit(0)
-    chosen = records.dropDuplicates([id_column]).join(new.select(id_column), id_column, "left_semi")
+    chosen = _named_by(new, records, id_column)
     return target.append(to_history_rows(chosen, limits=options.text_limits, full_amounts=options.full_amounts))
+
+
+def _named_by(ids: DataFrame, records: DataFrame, id_column: str) -> DataFrame:
+    """One copy of each record whose id is among `ids`. Copies go in the one shuffle that the join needs anyway."""
+    return records.dropDuplicates([id_column]).join(ids.select(id_column), id_column, "left_semi")
