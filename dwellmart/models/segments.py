@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +62,8 @@ def assign_segments(points: DataFrame, model_dir: str) -> DataFrame:
     if not model:
         return points.withColumn("segment", F.lit(None).cast("int"))
     scaled = points.withColumns(dict(zip(COORDINATES, _standardize(model[0].mean, model[0].deviation))))
-    choices = [
-        f"({_squared_distance([f'({value!r}D)' for value in row.centre])} AS distance, {row.segment} AS segment)"
-        for row in model
-    ]
-    return scaled.withColumn("segment", F.expr(f"array_min(array({', '.join(choices)})).segment"))
+    choices = [F.struct(_squared_distance(row.centre), F.lit(row.segment).alias("segment")) for row in model]
+    return scaled.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
 def listing_segments(spark: SparkSession, data_dir: str, n_segments: int = 6, seed: int = 42) -> DataFrame:
@@ -72,9 +73,8 @@ def listing_segments(spark: SparkSession, data_dir: str, n_segments: int = 6, se
     fit_segments(points, model_dir, n_segments, seed)
     assigned = assign_segments(points, model_dir)
     means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in COORDINATES])
-    return assigned.join(F.broadcast(means), "segment").selectExpr(
-        "listing_id", "segment", f"{_squared_distance(means.columns[1:])} AS squared_distance"
-    )
+    distance = _squared_distance([F.col(f"mean_{name}") for name in COORDINATES]).alias("squared_distance")
+    return assigned.join(F.broadcast(means), "segment").select("listing_id", "segment", distance)
 
 
 def _standardize(mean: list[float], deviation: list[float]) -> list[Column]:
@@ -84,5 +84,6 @@ def _standardize(mean: list[float], deviation: list[float]) -> list[Column]:
     ]
 
 
-def _squared_distance(centre: list[str]) -> str:
-    return " + ".join(f"pow({name} - {value}, 2)" for name, value in zip(COORDINATES, centre))
+def _squared_distance(centre: Sequence[float | Column]) -> Column:
+    gaps = [F.col(name) - value for name, value in zip(COORDINATES, centre)]
+    return reduce(add, [gap * gap for gap in gaps])

@@ -34,6 +34,7 @@ def lookup_join(
     """Join `rows`, in which a key may be very frequent, to a `lookup` that has few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    _require_same_key_types(rows, lookup, keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if fits_broadcast(rows):
@@ -59,6 +60,7 @@ def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = PAIR_SLICE_ROWS
 ) -> DataFrame:
     """Inner join in which a key may be frequent on both sides; its matches are produced tile by tile."""
+    _require_same_key_types(left, right, keys)
     # The estimate does not see rows that were multiplied by `explode`, so a small one is checked by counting.
     if fits_broadcast(right) and right.count() <= MAX_BROADCAST_ROWS:
         return left.join(F.broadcast(right), list(keys))
@@ -69,6 +71,14 @@ def many_to_many_join(
     return left.join(right, [*keys, "_left_slice", "_right_slice"]).drop("_left_slice", "_right_slice")
 
 
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal keys of different types hash differently, so only one side would see them as crowded."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"{key} is {left_types[key]} on one side of the join and {right_types[key]} on the other")
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
     """Hashes of the keys with more than `slice_rows` rows, and the number of slices each needs."""
     return (

@@ -31,6 +31,7 @@ def exact_quantiles(
         .where("value > 0")
         .groupBy(*keys, "value")
         .agg(F.sum("copies").alias("copies"))
+        # Never null, so that the join below infers no filter and both uses of the tallies share one scan.
         .withColumn("band", F.expr(f"coalesce(floor(ln(value) * {BANDS}), 0)"))
     )
     group = Window.partitionBy(*keys)

@@ -120,11 +120,13 @@ def _feature_projections(names: tuple[str, ...], full_amounts: bool, _applicatio
     Building them takes hundreds of calls to the JVM, so they are kept for as long as the application lives.
     """
     ordered = {"items": last_first("features", [FEATURE_LABELS[name] for name in names])}
-    keys = {"item_keys": F.transform("items", item_key)}
+    # Spark computes this once per row for all lookups. As a column of its own, it would let whole-stage code
+    # generation fuse their loops into one method that the JVM never optimizes, at twice the total cost.
+    keys = F.transform("items", item_key)
     items, values, fields = {}, {}, {}
     for name in names:
         label, item = F.lit(FEATURE_LABELS[name]), F.col(f"{name}_item")
-        items[f"{name}_item"] = first_item(F.col("items"), F.col("item_keys"), label)
+        items[f"{name}_item"] = first_item(F.col("items"), keys, label)
         values[f"{name}_text"] = text = item_value(item, label)
         if name in COUNT_LABELS:
             values[name] = F.when(item == label, 1).otherwise(parse_count(text))
@@ -140,4 +142,4 @@ def _feature_projections(names: tuple[str, ...], full_amounts: bool, _applicatio
     if "price_amt" in names:
         is_shown = ~F.col("listing_price").eqNullSafe(HIDDEN_PRICE)
         values["price_amt_measure"] = F.when(is_shown, values["price_amt_measure"])
-    return [[column.alias(name) for name, column in step.items()] for step in (ordered, keys, items, values, fields)]
+    return [[column.alias(name) for name, column in step.items()] for step in (ordered, items, values, fields)]

@@ -25,8 +25,7 @@ def find_faults(records: DataFrame, id_column: str) -> DataFrame:
     ]
     return (
         with_feature_columns(spread(records), numbers)
-        .selectExpr(id_column, "run_ts", "listing_url", f"inline(array({', '.join(faults)}))")
-        .where("column_name IS NOT NULL")
+        .selectExpr(id_column, "run_ts", "listing_url", f"inline(array_compact(array({', '.join(faults)})))")
         .distinct()
     )
 

@@ -131,10 +131,11 @@ class KeyedTable:
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current row of every key. Given the rows it will be joined to, other keys may be left out."""
-        changes = self.changes.read_numbered()
+        batches = self.changes.batches()
+        changes = self.changes.read_numbered(batches)
         if wanted is not None:
             changes = narrowed_to(changes, wanted, self.keys)
-        if len(self.changes.batches()) > 1:
+        if len(batches) > 1:
             changes = last_per_key(changes, self.keys, [BATCH])
         return changes.select(*self.changes.schema.names)
 

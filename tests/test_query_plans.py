@@ -10,6 +10,7 @@ from dwellmart.crawl.extraction import listing_page_fields
 from dwellmart.crawl.links import search_card_links
 from dwellmart.digest.latest import preference_match
 from dwellmart.market.listings import best_value_listings
+from dwellmart.market.rents import zone_rent_statistics
 from dwellmart.operators import sizing
 from dwellmart.plans.load import first_unknown
 from dwellmart.records.novelty import known_listing_ids, new_listing_filter
@@ -60,10 +61,11 @@ def test_html_is_parsed_once_and_never_shuffled(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", [price_parse, typed_listing_records])
-def test_features_are_split_once_in_the_jvm_before_one_shuffle(spark, sample_dir, job):
+def test_features_are_split_by_one_operator_in_the_jvm_before_one_shuffle(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
     (shuffled,) = shuffled_columns(plan)
-    assert "features" not in shuffled and plan.count("regexp_replace(") == 1 and "Arrow" not in plan
+    assert "features" not in shuffled and "Arrow" not in plan
+    assert sum("regexp_replace(" in operator for operator in plan.split("\n\n")) == 1
 
 
 def test_the_code_generated_for_typing_is_short_enough_to_compile(spark, sample_dir, capsys):
@@ -72,6 +74,13 @@ def test_the_code_generated_for_typing_is_short_enough_to_compile(spark, sample_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT
 
 
+def test_exact_quantiles_scan_the_history_once(spark, sample_dir):
+    result = zone_rent_statistics(spark, sample_dir)
+    result.collect()
+    executed = plan_of(result).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1 and "ReusedExchange" in executed
+
+
 @pytest.mark.parametrize("job", [newest_records_preview, best_value_listings])
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_dir)))

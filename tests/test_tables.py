@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -95,8 +96,13 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert Path(root).name in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_gets_no_local_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+def test_only_a_local_session_may_fall_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster)
+        shared_root(session)
+    session.sparkContext.master = "local[2]"
+    root = shared_root(session)
+    assert Path(root).parent == tmp_path
+    session.sparkContext.setCheckpointDir.assert_called_once_with(root)
