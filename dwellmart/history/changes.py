@@ -15,7 +15,7 @@ from dwellmart.operators.ranking import first_per_key
 from dwellmart.records.rules import ENCOUNTER_ORDER
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.tables import BatchTable
-from dwellmart.sources.workspace import new_work_dir
+from dwellmart.sources.workspace import new_work_dir, with_true_size
 
 
 def price_versions(records: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     since_previous_run = """CASE WHEN last_seen IS DISTINCT FROM previous_run THEN 'appeared'
                                  WHEN previous_price != listing_price THEN 'repriced' END"""
     return (
-        lookup_join(sightings, crawls, ["search_id", "run_ts"])
+        lookup_join(sightings, with_true_size(crawls), ["search_id", "run_ts"])
         .selectExpr(
             "search_id",
             "listing_id",

@@ -16,7 +16,7 @@ from dwellmart.records.rules import HIDDEN_PRICE, TITLE_LIMITS, cut_texts, is_to
 from dwellmart.sources.inputs import read_as_stored, read_table
 from dwellmart.sources.tables import BatchTable
 from dwellmart.sources.targets import FolderTarget
-from dwellmart.sources.workspace import new_work_dir
+from dwellmart.sources.workspace import new_work_dir, with_true_size
 
 # A displayed price whose amount is beyond doubt: a known currency, then digits grouped by dots.
 PLAIN_PRICE = r"(?U)\A(\$|USD|U\$S)\s*[0-9]{1,3}(\.[0-9]{3}){0,5}\z"
@@ -63,7 +63,7 @@ def find_violations(history: DataFrame) -> DataFrame:
     )
     names = F.array(*[F.when(broken, name) for name, broken in broken_rules().items()])
     return (
-        lookup_join(history, appended_again, ["listing_id"], "left")
+        lookup_join(history, with_true_size(appended_again), ["listing_id"], "left")
         .select(F.explode(names).alias("rule_name"), *history.columns)
         .where("rule_name IS NOT NULL")
     )

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from dwellmart.operators.arrow import replace_column
 from dwellmart.operators.joins import lookup_join
-from dwellmart.sources.workspace import checkpoint
+from dwellmart.sources.workspace import checkpoint, store, with_true_size
 
 # Keeps rounding errors from removing anything when all values are equal.
 TOLERANCE = 1e-9
@@ -55,8 +55,8 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float, band_width:
         unsettled = passes[-1].where("NOT settled").select(key, "low", "high")
         if unsettled.isEmpty():
             break
-        left = lookup_join(values, unsettled, [key]).where("value BETWEEN low AND high")
-        values = checkpoint(left.select(key, "value", "n"))
+        left = lookup_join(values, with_true_size(unsettled), [key]).where("value BETWEEN low AND high")
+        values = store(left.select(key, "value", "n"))
     return (
         reduce(DataFrame.unionByName, passes)
         .groupBy(key)

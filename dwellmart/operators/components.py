@@ -3,9 +3,6 @@
 In every pass each node joins the neighbour that comes first in some order, and edges inside the merged
 groups vanish. A pseudo-random order shrinks any graph, long chains included, by a constant factor per pass,
 so the passes are logarithmic in number and each is cheaper than the one before.
-
-Passes are written as tables rather than checkpointed. A checkpoint inherits the optimizer's size estimate,
-which every join multiplies until planning itself stalls; a table has its true size.
 """
 
 from __future__ import annotations

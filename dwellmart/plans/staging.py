@@ -12,7 +12,7 @@ from dwellmart.records.parsing import typed_listing_records
 from dwellmart.records.rules import ENCOUNTER_ORDER
 from dwellmart.sources.inputs import read_as_stored, read_table
 from dwellmart.sources.tables import BatchTable
-from dwellmart.sources.workspace import new_work_dir
+from dwellmart.sources.workspace import new_work_dir, with_true_size
 
 SLICE_SIZE = 20
 
@@ -34,7 +34,7 @@ def assign_slices(records: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame
     order = ["run_ts", *ENCOUNTER_ORDER]
     numbered = with_position(records.select(*order).distinct(), order)
     run_starts = numbered.groupBy("run_ts").agg(F.min("position").alias("run_start"))
-    slices = lookup_join(numbered, run_starts, ["run_ts"]).selectExpr(
+    slices = lookup_join(numbered, with_true_size(run_starts), ["run_ts"]).selectExpr(
         "record_id", "position - run_start + 1 AS row_no", f"(position - run_start) DIV {slice_size} + 1 AS slice_no"
     )
     return records.dropDuplicates(["record_id"]).join(slices, "record_id")
@@ -47,8 +47,8 @@ def slice_log(staged: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
         F.min_by("record_id", "row_no").alias("first_record_id"),
         F.max_by("record_id", "row_no").alias("last_record_id"),
     )
-    runs = staged.groupBy("run_ts").agg(
-        F.expr(f"count(*) DIV {slice_size} + 1 AS n_slices"), F.expr(f"count(*) % {slice_size} AS n_rows")
+    runs = with_true_size(staged.groupBy("run_ts").count()).selectExpr(
+        "run_ts", f"count DIV {slice_size} + 1 AS n_slices", f"count % {slice_size} AS n_rows"
     )
     empty = runs.where("n_rows = 0").withColumnRenamed("n_slices", "slice_no")
     slices = filled.unionByName(empty, allowMissingColumns=True)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dwellmart.operators.sizing import fits_broadcast
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -71,19 +73,28 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once and cut their lineage."""
+    """Compute narrow rows once and cut their lineage.
+
+    The result inherits the optimizer's size estimate, which every join multiplies. In a loop that would grow
+    until planning fails, so loops use `store`.
+    """
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute wide rows once into a scratch Parquet table, so that each later step reads only its columns."""
+    """Compute rows once into a scratch Parquet table, whose size is known and whose columns can be read singly."""
     spark = rows.sparkSession
     path = Folder(spark, shared_root(spark)).scratch().child("rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Store an aggregate that looks too large to broadcast, as Spark assumes that none shrinks its input."""
+    return rows if fits_broadcast(rows) else store(rows)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few computed rows as a DataFrame whose size the optimizer knows and that needs no Python worker."""
     schema = StructType.fromDDL(columns)
