@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from dwellmart.market.rentals import DOLLAR_UNITS, IS_RENTAL, IS_SALE, peso_rents_per_m2, with_dollar_rate
 from dwellmart.operators.clipping import sigma_clip
 from dwellmart.operators.joins import lookup_join
-from dwellmart.operators.quantiles import exact_quantiles
+from dwellmart.operators.quantiles import banded_quantiles, exact_quantiles
 from dwellmart.records.parsing import AMENITIES
 from dwellmart.sources.inputs import read_table
-from dwellmart.sources.workspace import store
+from dwellmart.sources.workspace import with_true_size
 
 # Up to this magnitude, a double holds every whole number exactly.
 EXACT_IN_DOUBLE = 2**53 - 1
@@ -65,7 +65,7 @@ def monthly_rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def amenity_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more rentals with each amenity ask per square metre, each relative to its own zone's median."""
     rents = peso_rents_per_m2(read_table(spark, data_dir, "listing_history"))
-    zone_medians = store(exact_quantiles(rents, ["address_zone"], "per_m2").drop("n"))
+    zone_medians = with_true_size(exact_quantiles(rents, ["address_zone"], "per_m2").drop("n"))
     offers = rents.groupBy("address_zone", "per_m2", *[F.col(f"{name}_ind").alias(name) for name in AMENITIES]).count()
     relative = (
         lookup_join(offers, zone_medians, ["address_zone"])
@@ -74,7 +74,7 @@ def amenity_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     every_amenity = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(AMENITIES))).alias("amenity"))
     return (
-        exact_quantiles(relative, ["amenity", "offered"], "relative", weight="count")
+        banded_quantiles(relative, ["amenity", "offered"], "relative", weight="count")
         .unionByName(every_amenity, allowMissingColumns=True)
         .groupBy("amenity")
         .agg(

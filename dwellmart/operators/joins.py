@@ -24,13 +24,7 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_CROWDED_KEYS = 10_000
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    slice_rows: int = LOOKUP_SLICE_ROWS,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `lookup` that has few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -39,7 +33,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if fits_broadcast(rows):
         return rows.join(narrowed_to(lookup, rows, keys), list(keys), how)
-    crowded = _crowded_keys(rows, keys, slice_rows)
+    crowded = _crowded_keys(rows, keys, LOOKUP_SLICE_ROWS)
     dealt = _deal(rows, keys, crowded, "_slice")
     return dealt.join(_repeat(lookup, keys, crowded, "_slice"), [*keys, "_slice"], how).drop("_slice")
 
@@ -56,16 +50,14 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
-def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = PAIR_SLICE_ROWS
-) -> DataFrame:
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be frequent on both sides; its matches are produced tile by tile."""
     _require_same_key_types(left, right, keys)
     # The estimate does not see rows that were multiplied by `explode`, so a small one is checked by counting.
     if fits_broadcast(right) and right.count() <= MAX_BROADCAST_ROWS:
         return left.join(F.broadcast(right), list(keys))
-    crowded_left = _crowded_keys(left, keys, slice_rows)
-    crowded_right = _crowded_keys(right, keys, slice_rows)
+    crowded_left = _crowded_keys(left, keys, PAIR_SLICE_ROWS)
+    crowded_right = _crowded_keys(right, keys, PAIR_SLICE_ROWS)
     left = _repeat(_deal(left, keys, crowded_left, "_left_slice"), keys, crowded_right, "_right_slice")
     right = _repeat(_deal(right, keys, crowded_right, "_right_slice"), keys, crowded_left, "_left_slice")
     return left.join(right, [*keys, "_left_slice", "_right_slice"]).drop("_left_slice", "_right_slice")

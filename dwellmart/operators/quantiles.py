@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` holds all distinct values of a group in the memory of one task. Here the values are
-counted in narrow logarithmic bands first. The band totals tell which bands hold the wanted ranks, and only
-the distinct values of those bands are ever put in order.
+Spark's `percentile` holds all distinct values of a group in the memory of one task, so it only gets groups
+that were counted and found small. The values of the others are counted in narrow logarithmic bands. The
+band totals tell which bands hold the wanted ranks, and only those bands' distinct values are put in order.
 """
 
 from __future__ import annotations
@@ -14,17 +14,35 @@ from pyspark.sql import functions as F
 
 # Bands per factor of e: the values in a band differ by less than 0.2%.
 BANDS = 512
+SMALL_GROUP_ROWS = 5_000
+# With more large groups than this, listing them is no longer cheap, and all groups go through the bands.
+MAX_LISTED_GROUPS = 10_000
 MEDIAN = {"median": 0.5}
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN, weight: str = "1"
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN
 ) -> DataFrame:
     """Per group, the number `n` of its positive values and one column for each of the named `fractions`.
 
     A quantile is the value at position `fraction * (n - 1)` of the sorted values, interpolated linearly.
-    Keys must not be null. Values that are null or not positive are left out. A row counts as `weight` rows.
+    Keys must not be null. Values that are null or not positive are left out.
     """
+    values = rows.where(f"{value} > 0").withColumn("_group", F.xxhash64(*keys))
+    large = values.groupBy("_group").count().where(f"count > {SMALL_GROUP_ROWS}").take(MAX_LISTED_GROUPS + 1)
+    if len(large) > MAX_LISTED_GROUPS:
+        return banded_quantiles(values, keys, value, fractions)
+    if not large:
+        return _small_group_quantiles(values, keys, value, fractions)
+    is_large = F.expr(f"_group IN ({', '.join(str(group) for group, _ in large)})")
+    small = _small_group_quantiles(values.where(~is_large), keys, value, fractions)
+    return small.unionByName(banded_quantiles(values.where(is_large), keys, value, fractions))
+
+
+def banded_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN, weight: str = "1"
+) -> DataFrame:
+    """`exact_quantiles` for groups known to be large. A row counts as `weight` rows."""
     positions = {name: f"({fraction}D * (n - 1))" for name, fraction in fractions.items()}
     tallies = (
         rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS copies")
@@ -52,3 +70,12 @@ def exact_quantiles(
         lower, upper = (f"max(if(below <= {rounded}({at}), value, NULL))" for rounded in ("floor", "ceil"))
         quantiles.append(F.expr(f"{lower} + ({at} - floor({at})) * ({upper} - {lower}) AS {name}"))
     return ranked.groupBy(*keys, "n").agg(*quantiles)
+
+
+def _small_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    found = F.percentile(value, list(fractions.values()))
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("n"), *[found[place].alias(name) for place, name in enumerate(fractions)]
+    )

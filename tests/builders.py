@@ -10,10 +10,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dwellmart.functions.urls import DEFAULT_SITE
+from dwellmart.operators import joins, quantiles
 from dwellmart.records.parsing import AMENITY_LABELS
 from dwellmart.sources.schemas import TABLE_SCHEMAS
 
@@ -152,3 +154,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Nothing is small enough to broadcast, and ten rows already make a key crowded or a group large."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "LOOKUP_SLICE_ROWS", 10)
+        patch.setattr(joins, "PAIR_SLICE_ROWS", 10)
+        patch.setattr(quantiles, "SMALL_GROUP_ROWS", 10)
+        yield

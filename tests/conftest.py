@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dwellmart.session import build_session
-from tests.builders import session_settings, write_tables
+from tests.builders import large_data_paths, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +40,6 @@ def make_data(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small data take the paths of large data: no broadcasts, and no merging of shuffle partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    """Makes small data take the paths of large data, and keeps its shuffle partitions apart."""
+    with large_data_paths(spark), session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

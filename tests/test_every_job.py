@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import pytest
@@ -13,13 +14,11 @@ from pyspark.sql import SparkSession
 from dwellmart.jobs import all_jobs
 from dwellmart.plain_sql import plain_sql, statement_names
 from tests.awkward import awkward_tables
-from tests.builders import session_settings, write_tables
+from tests.builders import large_data_paths, session_settings, write_tables
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_in_duckdb
 
 # The wording of a digest's body is free, so SQL states only the other columns.
 STATEMENTS = {"daily_digest": "daily_digest_figures", "subscriber_digests": "subscriber_digest_figures"}
-# The awkward tables also get an awkward session: a zone with summer time, and no automatic broadcasts.
-AWKWARD_SESSION = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 class Outcomes(NamedTuple):
@@ -41,7 +40,10 @@ def outcomes(request, spark: SparkSession, sample_dir: str, tmp_path_factory) ->
         assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
         return result.columns, rows_of(result)
 
-    with session_settings(spark, AWKWARD_SESSION if is_awkward else {}), ThreadPoolExecutor(4) as pool:
+    with ExitStack() as conditions, ThreadPoolExecutor(4) as pool:
+        if is_awkward:
+            conditions.enter_context(large_data_paths(spark))
+            conditions.enter_context(session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}))
         names = [case["name"] for case in cases if case["outcomes"] == request.param]
         yield Outcomes(data_dir, {name: pool.submit(run_job, name) for name in names})
         pool.shutdown(cancel_futures=True)

@@ -11,7 +11,7 @@ from dwellmart.crawl.links import search_card_links
 from dwellmart.digest.latest import preference_match
 from dwellmart.market.listings import best_value_listings
 from dwellmart.market.rents import zone_rent_statistics
-from dwellmart.operators import sizing
+from dwellmart.operators import quantiles, sizing
 from dwellmart.plans.load import first_unknown
 from dwellmart.records.novelty import known_listing_ids, new_listing_filter
 from dwellmart.records.parsing import price_parse, typed_listing_records
@@ -74,11 +74,14 @@ def test_the_code_generated_for_typing_is_short_enough_to_compile(spark, sample_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT
 
 
-def test_exact_quantiles_scan_the_history_once(spark, sample_dir):
+def test_large_groups_avoid_the_in_memory_percentile_and_share_one_scan(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 0)
+    monkeypatch.setattr(quantiles, "MAX_LISTED_GROUPS", 0)
     result = zone_rent_statistics(spark, sample_dir)
     result.collect()
     executed = plan_of(result).split("== Initial Plan ==")[0]
     assert executed.count("Scan parquet") == 1 and "ReusedExchange" in executed
+    assert "percentile" not in plan_of(result)
 
 
 @pytest.mark.parametrize("job", [newest_records_preview, best_value_listings])
