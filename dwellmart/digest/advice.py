@@ -70,8 +70,8 @@ def subscriber_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subscriber, the load days with an advert for their zone and minimums, and the gaps between.
 
-    A day is first reduced to the largest area per zone, bathrooms and bedrooms, and subscribers
-    to their distinct wishes. The lists gathered afterwards hold at most one entry per calendar day.
+    A day is first reduced to the largest area per zone, bathrooms and bedrooms, and subscribers to their
+    distinct wishes. The lists gathered afterwards hold at most one entry per calendar day.
     """
     history = read_table(spark, data_dir, "listing_history")
     subscribers = _with_profile(read_table(spark, data_dir, "subscribers"), ["address_zone", *MINIMUMS])

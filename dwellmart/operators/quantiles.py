@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmart.sources.workspace import store
+
 # Bands per factor of e: the values in a band differ by less than 0.2%.
 BANDS = 512
 SMALL_GROUP_ROWS = 5_000
@@ -44,14 +46,9 @@ def banded_quantiles(
 ) -> DataFrame:
     """`exact_quantiles` for groups known to be large. A row counts as `weight` rows."""
     positions = {name: f"({fraction}D * (n - 1))" for name, fraction in fractions.items()}
-    tallies = (
-        rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS copies")
-        .where("value > 0")
-        .groupBy(*keys, "value")
-        .agg(F.sum("copies").alias("copies"))
-        # Never null, so that the join below infers no filter and both uses of the tallies share one scan.
-        .withColumn("band", F.expr(f"coalesce(floor(ln(value) * {BANDS}), 0)"))
-    )
+    values = rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS copies").where("value > 0")
+    tallies = store(values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies")))
+    tallies = tallies.withColumn("band", F.expr(f"floor(ln(value) * {BANDS})"))
     group = Window.partitionBy(*keys)
     wanted_bands = (
         tallies.groupBy(*keys, "band")

@@ -37,7 +37,8 @@ def assign_slices(records: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame
     slices = lookup_join(numbered, with_true_size(run_starts), ["run_ts"]).selectExpr(
         "record_id", "position - run_start + 1 AS row_no", f"(position - run_start) DIV {slice_size} + 1 AS slice_no"
     )
-    return records.dropDuplicates(["record_id"]).join(slices, "record_id")
+    # Dropping the copies leaves the wide rows partitioned and sorted by id, so a merge join moves them no further.
+    return records.dropDuplicates(["record_id"]).join(slices.hint("merge"), "record_id")
 
 
 def slice_log(staged: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import time
+from html import escape
+from typing import NamedTuple
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from dwellmart.crawl.extraction import listing_page_features, listing_page_fields
@@ -57,7 +59,40 @@ def test_element_text(html: str, expected: list[str]):
     assert texts_of_class_x(html) == expected
 
 
-@settings(database=None, deadline=None)
+class Fragment(NamedTuple):
+    """Generated markup with the text it holds and the texts of its elements of class `x`."""
+
+    html: str
+    text: str
+    marked: list[str]
+
+
+def text_node(text: str, separator: str) -> Fragment:
+    return Fragment(escape(text) + separator, text.strip(), [])
+
+
+def element(tag: str, attributes: tuple[str, bool], children: list[Fragment]) -> Fragment:
+    spelling, is_marked = attributes
+    inner, text = "".join(child.html for child in children), "".join(child.text for child in children)
+    marked = [text] * is_marked + [found for child in children for found in child.marked]
+    return Fragment(f"<{tag}{spelling}>{inner}</{tag.lower()} >", text, marked)
+
+
+TAGS = ["div", "SPAN", "b"]
+SEPARATORS = ["<br>", "<!-- <b class=x> -->", "<script>'</div><b class=x>'</script>", "<img alt='>'/>"]
+ATTRIBUTES = [("", False), (" class=x", True), ("\nid='<' CLASS = 'y x'", True), (' class="xy" a="class=x"', False)]
+FRAGMENTS = st.recursive(
+    st.builds(text_node, st.text("añ🏠<>&'\" \n\xa0"), st.sampled_from(SEPARATORS)),
+    lambda inner: st.builds(element, st.sampled_from(TAGS), st.sampled_from(ATTRIBUTES), st.lists(inner)),
+    max_leaves=20,
+)
+
+
+@given(FRAGMENTS)
+def test_any_rendered_tree_is_read_back(fragment: Fragment):
+    assert texts_of_class_x(fragment.html) == fragment.marked
+
+
 @given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_no_markup_raises(pieces: list[str]):
     assert all(isinstance(text, str) for text in texts_of_class_x("".join(pieces)))

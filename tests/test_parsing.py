@@ -8,7 +8,7 @@ from itertools import groupby, product
 from random import Random
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -107,7 +107,6 @@ def test_an_empty_batch_has_the_history_schema(spark, make_data):
     assert batch.schema.toNullable() == LISTING_HISTORY
 
 
-@settings(database=None, deadline=None)
 @given(st.text("aZñÁİß9²_ ,\n\xa0🏠한\N{COMBINING ACUTE ACCENT}"))
 def test_words_are_folded_runs_of_letters_and_digits(text: str):
     letters = [each for each in unicodedata.normalize("NFD", text.lower()) if unicodedata.category(each)[0] != "M"]

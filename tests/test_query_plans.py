@@ -74,14 +74,11 @@ def test_the_code_generated_for_typing_is_short_enough_to_compile(spark, sample_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT
 
 
-def test_large_groups_avoid_the_in_memory_percentile_and_share_one_scan(spark, sample_dir, monkeypatch):
+def test_large_groups_avoid_the_in_memory_percentile_and_work_from_their_tallies(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 0)
     monkeypatch.setattr(quantiles, "MAX_LISTED_GROUPS", 0)
-    result = zone_rent_statistics(spark, sample_dir)
-    result.collect()
-    executed = plan_of(result).split("== Initial Plan ==")[0]
-    assert executed.count("Scan parquet") == 1 and "ReusedExchange" in executed
-    assert "percentile" not in plan_of(result)
+    plan = plan_of(zone_rent_statistics(spark, sample_dir))
+    assert "percentile" not in plan and "listing_history" not in plan
 
 
 @pytest.mark.parametrize("job", [newest_records_preview, best_value_listings])
