@@ -63,6 +63,15 @@ def quarantine_links(visits: DataFrame, path: str) -> DataFrame:
     return KeyedTable(visits.sparkSession, path, LINK_KEY).upsert(rejects)
 
 
+def quarantine_result_pages(search_pages: DataFrame, path: str, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Write the result pages that were never served, and whose links are thus lost, with their last status."""
+    requested = search_pages.where(F.col("page_no").between(1, max_pages))
+    ever_served = F.bool_or(F.expr(SUCCEEDED))
+    pages = last_per_key(requested, RESULT_PAGE_KEY, ["fetch_id"], ["url", "status"], served=ever_served)
+    lost = pages.where("NOT served").drop("served").withColumn("reason", F.lit("http_status"))
+    return KeyedTable(search_pages.sparkSession, path, RESULT_PAGE_KEY).upsert(lost)
+
+
 def search_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert links on the stored result pages, numbered in list order."""
     return card_links(read_table(spark, data_dir, "search_pages"))

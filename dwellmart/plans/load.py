@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.crawl.extraction import parse_requests
-from dwellmart.crawl.links import LINK_KEY, MAX_PAGES, card_links, follow_links, quarantine_links
+from dwellmart.crawl.links import (
+    LINK_KEY,
+    MAX_PAGES,
+    card_links,
+    follow_links,
+    quarantine_links,
+    quarantine_result_pages,
+)
 from dwellmart.functions.urls import DEFAULT_SITE, listing_id
 from dwellmart.operators.joins import lookup_join, narrowed_to
 from dwellmart.operators.ranking import first_per_key
@@ -38,6 +45,7 @@ log = logging.getLogger(__name__)
 
 # The tables that a load keeps in its work folder.
 HISTORY_COPY = "listing_history"
+RESULT_PAGE_REJECTS = "result_page_rejects"
 PAGE_REJECTS = "page_rejects"
 PAGE_VALUE_REJECTS = "page_value_rejects"
 RECORD_REJECTS = "record_rejects"
@@ -61,7 +69,7 @@ DEFAULT_OPTIONS = LoadOptions()
 class Crawl:
     """Stored pages after their one parse, ready to be compared with a history."""
 
-    runs: DataFrame
+    search_pages: DataFrame
     requests: DataFrame
     visits: DataFrame
     options: LoadOptions
@@ -77,8 +85,9 @@ def load_pages(
 ) -> DataFrame:
     """Load all runs of the stored pages into `target`, and return the appended rows as read back from it.
 
-    Skipped links, unreadable values and every run's counts go to tables in `work_dir`. Nothing is written
-    if the target is missing or has a column that a load cannot fill, and the first failed write ends the load.
+    Lost result pages, skipped links, unreadable values and every run's counts go to tables in `work_dir`.
+    Nothing is written if the target is missing or has a column that a load cannot fill, and the first failed
+    write ends the load.
     """
     require_columns(LISTING_HISTORY.names, target.schema)
     return load_crawl(read_crawl(search_pages, listing_pages, options), target, work_dir)
@@ -109,19 +118,21 @@ def read_crawl(search_pages: DataFrame, listing_pages: DataFrame, options: LoadO
         lambda: checkpoint(card_links(search_pages, options.site, options.max_pages)),
         lambda: store(parse_requests(listing_pages)),
     )
-    return Crawl(search_pages.select("run_ts"), requests, checkpoint(follow_links(links, requests)), options, started)
+    return Crawl(search_pages, requests, checkpoint(follow_links(links, requests)), options, started)
 
 
 def load_crawl(crawl: Crawl, target: HistoryTarget, work_dir: str) -> DataFrame:
     """The second half of `load_pages`: quarantine, choose, append and log."""
+    options = crawl.options
     scraped = _named_by(crawl.visits.where("reason IS NULL").select("fetch_id").distinct(), crawl.requests, "fetch_id")
-    (new, counts), _, _ = side_by_side(
+    (new, counts), *_ = side_by_side(
         crawl.visits.sparkSession,
         lambda: choose_new_visits(crawl, target.read()),
+        lambda: quarantine_result_pages(crawl.search_pages, f"{work_dir}/{RESULT_PAGE_REJECTS}", options.max_pages),
         lambda: quarantine_links(crawl.visits, f"{work_dir}/{PAGE_REJECTS}"),
         lambda: quarantine_values(scraped, "fetch_id", f"{work_dir}/{PAGE_VALUE_REJECTS}"),
     )
-    appended = _append_chosen(new, crawl.requests, "fetch_id", target, crawl.options)
+    appended = _append_chosen(new, crawl.requests, "fetch_id", target, options)
     write_run_log(counts, f"{work_dir}/{RUN_LOG}", crawl.started)
     return appended
 
@@ -138,7 +149,7 @@ def choose_new_visits(crawl: Crawl, history: DataFrame) -> tuple[DataFrame, Data
         "n_unique": unique,
         "n_new": new,
     }
-    reached = crawl.runs.withColumn("stage", F.lit("started"))
+    reached = crawl.search_pages.select("run_ts", F.lit("started").alias("stage"))
     for name, rows in stages.items():
         reached = reached.union(rows.select("run_ts", F.lit(name)))
     return new, reached.groupBy("run_ts").agg(*[F.expr(f"count_if(stage = '{name}') AS {name}") for name in stages])

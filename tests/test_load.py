@@ -10,12 +10,21 @@ import pytest
 from dwellmart.cli import main
 from dwellmart.plans import settings
 from dwellmart.plans.daily import DIGESTS, run_daily_chain
-from dwellmart.plans.load import PAGE_REJECTS, PAGE_VALUE_REJECTS, RECORD_REJECTS, RUN_LOG, load_pages, load_records
+from dwellmart.plans.load import (
+    PAGE_REJECTS,
+    PAGE_VALUE_REJECTS,
+    RECORD_REJECTS,
+    RESULT_PAGE_REJECTS,
+    RUN_LOG,
+    load_pages,
+    load_records,
+)
 from dwellmart.plans.standalone import load_from_environment
 from dwellmart.plans.steps import with_retries
 from dwellmart.sources.inputs import table_path
+from dwellmart.sources.schemas import LISTING_HISTORY
 from dwellmart.sources.tables import BatchTable, KeyedTable, MissingColumnsError, MissingTableError
-from dwellmart.sources.targets import FolderTarget, WarehouseTarget
+from dwellmart.sources.targets import CatalogTarget, FolderTarget, WarehouseTarget
 from dwellmart.sources.workspace import Folder
 from tests.builders import advert_page, frame, record, result_page, run, stored, url
 from tests.comparison import rows_of
@@ -25,6 +34,7 @@ SEARCH_PAGES = [
     result_page(1, ["old", "a", "twin", "a", "gone", "broken", "bare"]),
     result_page(2, ["twin", "a"], run_ts=run(1, 23)),
     result_page(3, [], run_ts=run(2), status=500),
+    result_page(4, [], status=None),
 ]
 LISTING_PAGES = [
     advert_page(1, "old"),
@@ -80,6 +90,7 @@ def test_page_load_appends_once_and_accounts_for_every_link(spark, target, tmp_p
     def written(name: str, *columns: str) -> list[tuple]:
         return rows_of(BatchTable(spark, tmp_path / name).read(), *columns)
 
+    assert written(RESULT_PAGE_REJECTS, "run_ts", "page_no", "status") == [(run(2), 1, 500)]
     assert written(PAGE_REJECTS, "listing_url", "reason", "missing_column") == [
         (url("bare"), "missing_field", "description_title"),
         (url("broken"), "http_status", None),
@@ -177,6 +188,16 @@ def test_the_next_day_loads_only_the_runs_without_a_digest(spark, environment, m
     assert rows_of(run_log, "run_ts") == rows_of(digests, "run_ts")
 
 
+def test_the_chain_fills_a_catalog_table_that_has_text_widths(spark, environment):
+    columns = LISTING_HISTORY.toDDL().replace("title_address STRING", "title_address VARCHAR(150)")
+    spark.sql(f"CREATE TABLE narrow_history ({columns}) USING parquet PARTITIONED BY (process_dt)")
+    CatalogTarget(spark, "narrow_history").append(frame(spark, "listing_history", [stored("old")]))
+    values = {**environment, settings.TARGET_PATH: "", settings.TARGET_TABLE: "narrow_history"}
+    digests = run_daily_chain(spark, json.dumps(values), retries=0)
+    assert rows_of(digests, "run_ts", "n_appended", "n_new") == [(run(1), 1, 1), (run(1, 23), 1, 2), (run(2), 0, 2)]
+    assert rows_of(spark.table("narrow_history"), "title_address") == [("Calle old",), ("Calle twin",), ("x" * 150,)]
+
+
 def test_a_step_is_given_up_after_three_retries_and_its_message_is_not_logged(caplog):
     attempts = []
 
