@@ -29,7 +29,11 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave `master` unset under `spark-submit`."""
+    """Start or join a session. Leave `master` unset under `spark-submit`.
+
+    The recommended settings take precedence over Spark's configuration files and `--conf`, and `settings`
+    over both.
+    """
     builder = SparkSession.builder.appName("dwellmart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
