@@ -7,33 +7,39 @@ so the passes are logarithmic in number and each is cheaper than the one before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmart.operators.joins import lookup_join
-from dwellmart.sources.workspace import store
-
-# Once contraction has left this few edges, one task finishes them faster than further passes would start.
-REMAINDER_EDGES = 100_000
+from dwellmart.sources.workspace import scratch_scope, store
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between columns `a` and `b`: each `node` with an edge to another, and its `component`.
 
     A component is named by one of its nodes.
     """
-    mergers = []
-    edges = store(edges.where("a != b"))
-    while not mergers or edges.count() > remainder_edges:
-        mergers.append(store(_choose_parents(edges, seed=len(mergers))))
-        edges = store(_contract(edges, mergers[-1]))
-    components = store(edges.coalesce(1).mapInArrow(_merge_remainder, edges.schema).toDF("node", "parent"))
-    for merger in reversed(mergers):
-        components = store(_rename(merger, "parent", components))
-    return components.selectExpr("node", "parent AS component")
+    with scratch_scope() as keep:
+        mergers = []
+        edges = store(_simple_edges(edges, "a", "b"))
+        while not mergers or not edges.isEmpty():
+            mergers.append(store(_choose_parents(edges, seed=len(mergers))))
+            edges = store(_simple_edges(with_parents(edges, mergers[-1]), "parent_a", "parent_b"))
+        components = mergers.pop()
+        for merger in reversed(mergers):
+            components = store(_follow(merger, components))
+        return keep(components.selectExpr("node", "parent AS component"))
+
+
+def with_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add `parent_a` and `parent_b`. The edges keep their own ends, by which both joins deal out a star's rows."""
+    for end in ("a", "b"):
+        edges = lookup_join(edges, parents.selectExpr(f"node AS {end}", f"parent AS parent_{end}"), [end])
+    return edges
+
+
+def _simple_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
+    return edges.where(f"{a} != {b}").selectExpr(f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b").distinct()
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
@@ -43,31 +49,8 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(parent.alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    merged = _rename(_rename(edges, "a", parents), "b", parents).where("a != b")
-    return merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _rename(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their parents, where they have one."""
-    replacements = parents.selectExpr(f"node AS {column}", "parent AS replacement")
-    replaced = lookup_join(rows, replacements, [column], "left")
-    return replaced.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
-
-
-def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find with path halving; returns an edge from every node to its root."""
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=batch.schema)
+def _follow(merger: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace the parents of one pass by what the later passes made of them."""
+    replacements = later.selectExpr("node AS parent", "parent AS replacement")
+    replaced = lookup_join(merger, replacements, ["parent"], "left")
+    return replaced.selectExpr("node", "coalesce(replacement, parent) AS parent")

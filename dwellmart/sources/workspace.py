@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,8 @@ from dwellmart.operators.sizing import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on any Hadoop file system."""
@@ -46,11 +51,14 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, destination._hadoop_path):
             raise OSError(f"could not rename {self.path} to {destination.path}")
 
-    def scratch(self) -> Folder:
-        """Make a new subfolder that readers ignore and that is removed when this application ends."""
+    def scratch(self, scope: ExitStack | None = None) -> Folder:
+        """Make a new subfolder that readers ignore. It is removed when `scope` or else this application ends."""
         scratch = self.child(f"_scratch-{uuid.uuid4().hex}")
         self._file_system.mkdirs(scratch._hadoop_path)
         self._file_system.deleteOnExit(scratch._hadoop_path)
+        if scope:
+            scope.callback(self._file_system.cancelDeleteOnExit, scratch._hadoop_path)
+            scope.callback(self._file_system.delete, scratch._hadoop_path, True)
         return scratch
 
 
@@ -84,10 +92,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch Parquet table, whose size is known and whose columns can be read singly."""
-    spark = rows.sparkSession
-    path = Folder(spark, shared_root(spark)).scratch().child("rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store_until(_scratch_scope.get(), rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the tables that `store` made inside. Yields a `store` for results that must outlive it."""
+    keep = partial(_store_until, _scratch_scope.get())
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield keep
 
 
 def with_true_size(rows: DataFrame) -> DataFrame:
@@ -100,3 +114,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     schema = StructType.fromDDL(columns)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def _store_until(scope: ExitStack | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    path = Folder(spark, shared_root(spark)).scratch(scope).child("rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
