@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
@@ -28,7 +28,7 @@ ENDED_BY_SIBLING = {
     "a": ({"a"}, BLOCKS),
     "dd": ({"dd", "dt"}, {"dl"}),
     "dt": ({"dd", "dt"}, {"dl"}),
-    "li": ({"li"}, LISTS),
+    "li": ({"li"}, BLOCKS - {"address", "div", "p"}),
     "option": ({"option"}, BLOCKS),
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
@@ -40,10 +40,13 @@ _MARKUP = re.compile(
     r"""(<(?: /[a-z0-9]++>
             | !--.*?(?:-->|\Z)
             | (?i: script(?=[\s/>]).*?(?:</script\b[^>]*>|\Z) | style(?=[\s/>]).*?(?:</style\b[^>]*>|\Z) )
+            | (?i: title(?=[\s/>]).*?(?=</title[\s/>]|\Z) | textarea(?=[\s/>]).*?(?=</textarea[\s/>]|\Z) )
             | /?[a-zA-Z] [^>=]*+ (?: =\s*+ (?:"[^"]*+"|'[^']*+')?+ [^>=]*+ )*+ (?:>|\Z)
             | [!?/][^>]*+(?:>|\Z) ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+# These elements hold text and no markup, so their content is found together with their start tag.
+_TEXT_ONLY_START = re.compile(r"""<(?:title|textarea)(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^>])*+>""", re.ASCII | re.I)
 _TAG_NAME = re.compile(r"<(?!(?:script|style)[\s/>])/?([a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # In an attribute only a whole name is an entity, and none before `=`, so that `?a=1&copy=2` survives.
@@ -81,6 +84,9 @@ class Page:
     def __init__(self, html: str, cache: TagCache):
         parts = _MARKUP.split(html)
         self._markup, self._text_after = parts[1::2], parts[2::2]
+        for position, start_tag in enumerate(map(_TEXT_ONLY_START.match, self._markup)):
+            if start_tag:
+                self._markup[position], self._text_after[position] = start_tag[0], start_tag.string[start_tag.end() :]
         self._tags = list(map(cache.__getitem__, self._markup))
         self._by_class: dict[str, list[int]] = defaultdict(list)
         self._end = [len(self._tags)] * len(self._tags)
@@ -105,6 +111,11 @@ class Page:
         """The decoded value of an attribute; empty if it has no value, None if it is absent."""
         return _attribute(self._markup[element], name)
 
+    def walk(self) -> Iterator[tuple[str, Tag, int, str]]:
+        """Every piece of markup in order, with its reading, where its element ends, and the decoded text after it."""
+        texts = (_decode(node) if "&" in node else node for node in self._text_after)
+        return zip(self._markup, self._tags, self._end, texts)
+
     def _match_tags(self) -> None:
         """Find where every element ends. This runs for every tag of every page, so the usual cases call nothing."""
         end, open_elements, open_count = self._end, self._open, self._open_count
