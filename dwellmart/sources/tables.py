@@ -3,10 +3,14 @@
 A batch is written to a hidden folder and then renamed to `batch=N`, so readers see all of it or none of
 it, and nothing is ever overwritten. This needs a file system that renames folders atomically, and one
 writer per table at a time.
+
+A *rewrite* is a batch that carries its schema in a file. It supersedes all earlier batches or, in a partitioned
+table, their folders of the partitions that it has. Superseded files are never read again and may be deleted.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +21,7 @@ from dwellmart.operators.ranking import last_per_key
 from dwellmart.sources.workspace import Folder
 
 BATCH = "batch"
+SCHEMA_FILE = "_schema.json"
 
 
 class MissingTableError(LookupError):
@@ -41,11 +46,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class BatchTable:
-    """An append-only table. Its first batch creates it and fixes its schema."""
+    """An append-only table. Its first batch creates it and fixes its schema until the next rewrite."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._partitions = [partition_by] if partition_by else []
         self._schema: StructType | None = None
 
     def batches(self) -> list[int]:
@@ -63,42 +69,65 @@ class BatchTable:
         if self._schema is None:
             if not self.exists():
                 raise MissingTableError(f"there is no table at {self.folder.path}")
-            self._schema = self.spark.read.parquet(self._path(self.batches()[-1])).schema
+            if rewrites := self._rewrites():
+                self._schema = StructType.fromJson(json.loads(self._batch(rewrites[-1]).read_note(SCHEMA_FILE)))
+            else:
+                self._schema = self.spark.read.parquet(self._batch(self.batches()[-1]).path).schema
         return self._schema
 
+    def current_paths(self) -> list[str]:
+        """The folders, of batches or of their partitions, that no rewrite has superseded."""
+        rewrites, paths, rewritten = self._rewrites(), [], set()
+        latest = max(rewrites, default=0)
+        for number in reversed(self.batches()):
+            if number >= latest:
+                paths.append(self._batch(number).path)
+            else:
+                paths += [self._batch(number).child(name).path for name in self.partitions(number) - rewritten]
+            if number in rewrites and number > 0:
+                rewritten |= self.partitions(number)
+        return sorted(paths)
+
+    def partitions(self, batch: int) -> set[str]:
+        """The names of a batch's partition folders."""
+        return {name for name in self._batch(batch).names() if "=" in name} if self._partitions else set()
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all that are committed now."""
+        """The rows of the given batches, by default all current rows."""
         return self.read_numbered(batches).drop(BATCH)
 
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Like `read`, with the batch number of every row in a last column."""
         schema = StructType(list(self.schema)).add(BATCH, "integer")
-        paths = [self._path(number) for number in (self.batches() if batches is None else batches)]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        paths = self.current_paths() if batches is None else [self._batch(number).path for number in batches]
+        rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        return rows.select(*schema.names) if self._partitions else rows
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Commit `rows` as one batch, creating the table if it is absent, and read the batch back."""
         return self.read(self.commit([self.stage(rows)]))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Commit `rows`, with their own schema, in place of the table or of the partitions that they are in."""
+        staged = self._write(rows)
+        staged.write_note(SCHEMA_FILE, rows.schema.toNullable().json())
+        self.commit([staged])
+        self._schema = rows.schema.toNullable()
+
     def stage(self, rows: DataFrame) -> Folder:
         """Write `rows` as a batch that stays invisible until it is committed."""
-        rows = self._conform(rows)
-        staged = self.folder.scratch().child("rows")
-        rows.write.parquet(staged.path)
-        return staged
+        return self._write(self._conform(rows))
 
     def stage_by(self, rows: DataFrame, part: Column) -> list[Folder]:
         """Stage one batch per value of `part` in a single Spark job; return them ordered by that value as text."""
-        parts = self._conform(rows).withColumn("part", part)
-        staged = self.folder.scratch().child("rows")
-        parts.write.partitionBy("part").parquet(staged.path)
+        staged = self._write(self._conform(rows).withColumn("part", part), "part")
         return [staged.child(name) for name in staged.names() if name.startswith("part=")]
 
     def commit(self, staged: Sequence[Folder]) -> list[int]:
         """Make staged batches visible one after the other, and return their numbers."""
         first = max(self.batches(), default=-1) + 1
         for number, folder in enumerate(staged, start=first):
-            folder.move_to(Folder(self.spark, self._path(number)))
+            folder.move_to(self._batch(number))
         return list(range(first, first + len(staged)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -107,8 +136,16 @@ class BatchTable:
             return rows
         return conform(rows, self.schema)
 
-    def _path(self, number: int) -> str:
-        return f"{self.folder.path}/{BATCH}={number}"
+    def _write(self, rows: DataFrame, *outer_partitions: str) -> Folder:
+        staged = self.folder.scratch().child("rows")
+        rows.write.partitionBy(*outer_partitions, *self._partitions).parquet(staged.path)
+        return staged
+
+    def _rewrites(self) -> list[int]:
+        return [number for number in self.batches() if self._batch(number).child(SCHEMA_FILE).exists()]
+
+    def _batch(self, number: int) -> Folder:
+        return self.folder.child(f"{BATCH}={number}")
 
 
 class KeyedTable:
@@ -131,16 +168,15 @@ class KeyedTable:
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current row of every key. Given the rows it will be joined to, other keys may be left out."""
-        batches = self.changes.batches()
-        changes = self.changes.read_numbered(batches)
+        changes = self.changes.read_numbered()
         if wanted is not None:
             changes = narrowed_to(changes, wanted, self.keys)
-        if len(batches) > 1:
+        if len(self.changes.current_paths()) > 1:
             changes = last_per_key(changes, self.keys, [BATCH])
         return changes.select(*self.changes.schema.names)
 
     def compact(self) -> list[int]:
-        """Commit all current rows as one batch; return the older batches, which the owner may now delete."""
+        """Rewrite all current rows as one batch; return the older batches, which the owner may now delete."""
         superseded = self.changes.batches()
-        self.changes.append(self.read())
+        self.changes.rewrite(self.read())
         return superseded

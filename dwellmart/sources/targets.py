@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from dwellmart.sources.tables import BATCH, BatchTable, MissingTableError, confo
 from dwellmart.sources.workspace import store
 
 RUN_COLUMN = "process_dttm"
+DAY_COLUMN = "process_dt"
 
 
 class HistoryTarget(ABC):
@@ -35,20 +37,28 @@ class HistoryTarget(ABC):
         """All rows with `appended_by`: the run that added the row, or null if the table began with it."""
         return self.read().withColumn("appended_by", F.col(RUN_COLUMN))
 
+    def last_day_before(self, day: date) -> date | None:
+        """The latest load day before `day`, if there is one."""
+        return self.read().where(F.col(DAY_COLUMN) < day).agg(F.max(DAY_COLUMN)).first()[0]
+
 
 class FolderTarget(HistoryTarget):
-    """A Parquet folder in which every run is one batch, so a run is stored whole or not at all."""
+    """A Parquet folder, partitioned by load day. Every run is one batch, so it is stored whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path)
+        self.table = BatchTable(spark, path, partition_by=DAY_COLUMN)
 
     def create(self, history: DataFrame) -> FolderTarget:
         """Start the table as a copy of `history`, which may be empty."""
         if self.table.exists():
             raise FileExistsError(f"there is already a table at {self.table.folder.path}")
-        self.table.append(history)
+        self.rewrite(history)
         return self
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the load days of `rows` in one step. A small day becomes one file, and a large one is split."""
+        self.table.rewrite(rows.hint("rebalance", DAY_COLUMN))
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -63,6 +73,17 @@ class FolderTarget(HistoryTarget):
         appended_by = F.expr(f"if({BATCH} > 0, {RUN_COLUMN}, NULL)")
         return self.table.read_numbered().withColumn("appended_by", appended_by).drop(BATCH)
 
+    def last_day_before(self, day: date) -> date | None:
+        """Found in the names of the partitions, without opening a file."""
+        names = {name for batch in self.table.batches() for name in self.table.partitions(batch)}
+        earlier = [name for name in names if name < f"{DAY_COLUMN}={day}"]
+        return date.fromisoformat(max(earlier).partition("=")[2]) if earlier else None
+
+    def files(self) -> DataFrame:
+        """The load day and `length` of every file that makes up the table now."""
+        reader = self.table.spark.read.format("binaryFile").option("basePath", self.table.folder.path)
+        return reader.load(self.table.current_paths()).to(StructType.fromDDL(f"{DAY_COLUMN} date, length bigint"))
+
 
 class _InsertTarget(HistoryTarget):
     """A table whose own system commits the inserts."""
@@ -75,7 +96,10 @@ class _InsertTarget(HistoryTarget):
         # The rows were chosen by reading this table, so they are fixed before the table changes.
         rows = store(conform(rows, self.schema))
         self._insert(rows)
-        return self.read().join(rows.select("listing_id").distinct(), "listing_id", "left_semi").to(rows.schema)
+        stored = self.read()
+        if DAY_COLUMN in rows.columns:
+            stored = stored.where(F.col(DAY_COLUMN).between(*rows.agg(F.min(DAY_COLUMN), F.max(DAY_COLUMN)).first()))
+        return stored.join(rows.select("listing_id").distinct(), "listing_id", "left_semi").to(rows.schema)
 
 
 @dataclass

@@ -8,9 +8,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,22 +30,42 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Folder:
         """The folder `name` inside this one; it need not exist."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def write_note(self, name: str, text: str) -> None:
+        """Put a new, small text file into the folder."""
+        with closing(self._file_system.create(self.child(name)._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        with closing(self._file_system.open(self.child(name)._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder is absent."""
-        if not self._file_system.exists(self._hadoop_path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
     def move_to(self, destination: Folder) -> None:
         """Rename this folder in one step, refusing to replace anything."""
-        if self._file_system.exists(destination._hadoop_path):
+        if destination.exists():
             raise FileExistsError(f"{destination.path} exists already")
         self._file_system.mkdirs(destination._hadoop_path.getParent())
         if not self._file_system.rename(self._hadoop_path, destination._hadoop_path):
@@ -67,7 +87,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="dwellmart-")
     if not context.getCheckpointDir():

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from dwellmart.operators.sizing import spread
 from dwellmart.sources.tables import BatchTable, KeyedTable
+from dwellmart.sources.workspace import scratch_scope
 
 DELIVERIES = 3
 
@@ -30,8 +31,13 @@ def read_deliveries(spark: SparkSession, landing_dir: str, schema: StructType) -
 
 def drain(stream: DataFrame, work_dir: str, handle: Callable[[DataFrame], object], mode: str = "append") -> None:
     """Pass all that has landed to `handle`. After a crash it sees a batch again, so it must be idempotent."""
+
+    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
     (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .outputMode(mode)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from dwellmart.plans.steps import side_by_side
 from dwellmart.sources.tables import BatchTable, KeyedTable, MissingColumnsError, MissingTableError
 from dwellmart.sources.targets import CatalogTarget, FolderTarget, WarehouseTarget
-from dwellmart.sources.workspace import checkpoint, new_work_dir, shared_root
+from dwellmart.sources.workspace import checkpoint, new_work_dir, scratch_scope, shared_root, store
 from tests.builders import frame, stored
 from tests.comparison import rows_of
 
@@ -51,6 +52,10 @@ def test_the_newest_row_of_a_key_wins_also_after_compaction(spark, tmp_path):
     assert rows_of(table.read()) == expected
     assert table.compact() == [0, 1]
     assert rows_of(table.changes.read([2])) == expected
+    table.upsert(spark.createDataFrame([(3, "c")], "id int, value string"))
+    current = KeyedTable(spark, tmp_path, ["id"]).read()
+    assert rows_of(current) == [*expected[:-1], (3, "c")]
+    assert {Path(file).parent.name for file in current.inputFiles()} == {"batch=2", "batch=3"}
 
 
 def test_missing_and_existing_targets_are_told_apart(spark, tmp_path):
@@ -99,10 +104,18 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
 def test_only_a_local_session_may_fall_back_to_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(session)
+    for session.sparkContext.master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_root(session)
     session.sparkContext.master = "local[2]"
     root = shared_root(session)
     assert Path(root).parent == tmp_path
     session.sparkContext.setCheckpointDir.assert_called_once_with(root)
+
+
+def test_a_scope_removes_its_scratch_tables_but_not_the_kept_one(spark):
+    with scratch_scope() as keep:
+        tables = [store(spark.range(3)), *side_by_side(spark, lambda: store(spark.range(3)))]
+        kept = keep(tables[0])
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (*tables, kept)]
+    assert [file.exists() for file in files] == [False, False, True]
