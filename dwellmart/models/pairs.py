@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.history.views import first_rows
-from dwellmart.models.training import without_model
+from dwellmart.models.training import with_prior
 from dwellmart.operators.joins import lookup_join
 from dwellmart.operators.sizing import spread
 from dwellmart.records.parsing import AMENITY_LABELS
@@ -32,6 +32,8 @@ EQUAL_COLUMNS = (
 )
 WORDED_COLUMNS = ("title_address", "title_desc_short", "description_content")
 AMOUNT_COLUMNS = ("area_built", "price_amt", "expenses_amt")
+# Until pairs have been decided, two adverts are taken to be more likely different than the same.
+PRIOR_SCORE = 0.25
 
 
 def compare_pairs(pairs: DataFrame, history: DataFrame) -> DataFrame:
@@ -73,10 +75,10 @@ def repost_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = read_table(spark, data_dir, "repost_labels")
     compared = checkpoint(compare_pairs(pairs, read_table(spark, data_dir, "listing_history")))
     training, held_out = compared.where("NOT is_holdout AND same_unit IS NOT NULL"), compared.where("is_holdout")
+    model_dir = new_work_dir(spark, "repost_model")
     if training.isEmpty():
-        scored = without_model(held_out, "score", "double")
+        scored = with_prior(held_out, "score", PRIOR_SCORE, model_dir)
     else:
-        model_dir = new_work_dir(spark, "repost_model")
         fit_pair_model(training, model_dir)
         scored = score_pairs(held_out, model_dir)
     return scored.selectExpr("pair_id", "same_unit", "score", "score >= 0.5 AS predicted_same")

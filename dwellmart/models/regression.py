@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.market.rentals import IS_RENTAL, MIN_CREDIBLE_RENT
-from dwellmart.models.training import adverts_by_age, with_role, without_model
+from dwellmart.models.training import adverts_by_age, with_prior, with_role
 from dwellmart.operators.joins import lookup_join
 from dwellmart.records.parsing import AMENITY_LABELS
 from dwellmart.sources.inputs import read_table
@@ -32,10 +32,12 @@ class LogLinearModel:
 
     `numbers` and `categories` name the inputs and give their SQL expressions. There are too many zones for
     coefficients, so their effects are a table that is joined: the mean residual, shrunk for small zones.
+    Until there are adverts to learn from, the prediction is the `prior`, a typical value for a mid-sized flat.
     """
 
     target: str
     prediction: str
+    prior: float
     numbers: Mapping[str, str]
     categories: Mapping[str, str]
 
@@ -62,7 +64,7 @@ class LogLinearModel:
         adverts = checkpoint(adverts)
         training, others = adverts.where("role = 'train'"), adverts.where("role != 'train'")
         if training.isEmpty():
-            predicted = without_model(others, self.prediction, "double")
+            predicted = with_prior(others, self.prediction, self.prior, model_dir)
         else:
             self.fit(training, model_dir)
             predicted = self.predict(others, model_dir)
@@ -95,6 +97,7 @@ _AREA_IS_CREDIBLE = "area_built BETWEEN 12 AND 70 * greatest(coalesce(room_qty,
 RENT_MODEL = LogLinearModel(
     target="price_amt",
     prediction="predicted_amt",
+    prior=350_000.0,
     numbers={
         "area": f"if({_AREA_IS_CREDIBLE}, ln(area_built / 60), 0)",
         "years": "unix_date(process_dt) / 365.25",
@@ -110,6 +113,7 @@ RENT_MODEL = LogLinearModel(
 AREA_MODEL = LogLinearModel(
     target="area_built",
     prediction="predicted_area",
+    prior=60.0,
     numbers={},
     categories={
         **_DWELLING_CATEGORIES,

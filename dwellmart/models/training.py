@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmart.history.views import first_rows, last_load_day
+from dwellmart.sources.workspace import Folder
 
 log = logging.getLogger(__name__)
 
 RECENT_DAYS = 30
+PRIOR_FILE = "prior.txt"
 
 
 def adverts_by_age(history: DataFrame, *columns: str) -> DataFrame:
@@ -27,7 +29,15 @@ def with_role(adverts: DataFrame, labelled: str, unlabelled: str, unlabelled_rol
     return adverts.withColumn("role", F.expr(role)).where("role IS NOT NULL").drop("is_recent")
 
 
+def with_prior(rows: DataFrame, column: str, prior: float, model_dir: str) -> DataFrame:
+    """For when there was nothing to learn from: store a constant as the model, and predict with it."""
+    log.warning("there are no training rows, so %s is the constant %s", column, prior)
+    model = Folder(rows.sparkSession, model_dir)
+    model.write_note(PRIOR_FILE, repr(prior))
+    return rows.withColumn(column, F.lit(float(model.read_note(PRIOR_FILE))))
+
+
 def without_model(rows: DataFrame, column: str, data_type: str) -> DataFrame:
-    """`rows` with a null prediction, for when there was nothing to learn from."""
+    """`rows` with a null prediction, for when no label was ever seen that could be predicted."""
     log.warning("there are no training rows, so %s stays null", column)
     return rows.withColumn(column, F.lit(None).cast(data_type))

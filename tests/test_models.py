@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from dwellmart.models.condition import condition_from_description
 from dwellmart.models.pairs import repost_pair_classifier
 from dwellmart.models.regression import missing_area_imputation, rent_price_model
 from dwellmart.models.segments import assign_segments, dwelling_points, fit_segments, listing_segments
-from dwellmart.models.topics import description_topics
+from dwellmart.models.topics import choose_vocabulary, description_topics
 from dwellmart.plain_sql import with_dependencies
 from dwellmart.sources.inputs import read_table
 from tests.builders import frame, stored
@@ -145,3 +146,18 @@ def test_planted_themes_are_recovered(spark, make_data):
     words = dict(rows_of(tagged, "listing_id", "topic_words"))
     assert words.pop("wordless") is None and len(words) == 300
     assert all(set(found.split()[:5]) == set(themes[int(n) % 3]) for n, found in words.items())
+
+
+def test_the_vocabulary_keeps_every_qualifying_word(spark):
+    words = ["".join(letters) for letters in product("bcdfghj", repeat=4)]
+    texts = spark.createDataFrame([([*words[n % 10 :: 10], "siempre"],) for n in range(30)], "words array<string>")
+    assert sorted(choose_vocabulary(texts)) == words and len(words) > 2000
+
+
+def test_models_without_training_rows_predict_their_priors(spark, make_data):
+    history = [stored(1), stored(2, price_amt=None), stored(3, area_built=None)]
+    pair = {"pair_id": 1, "listing_id_a": "1", "listing_id_b": "2", "same_unit": True, "is_holdout": True}
+    data_dir = make_data(listing_history=history, repost_labels=[pair])
+    assert rows_of(rent_price_model(spark, data_dir), "role", "predicted_amt") == [("test", 35e4), ("unpriced", 35e4)]
+    assert rows_of(missing_area_imputation(spark, data_dir), "predicted_area") == [(60.0,)] * 3
+    assert rows_of(repost_pair_classifier(spark, data_dir)) == [(1, True, 0.25, False)]
