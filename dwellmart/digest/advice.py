@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from dwellmart.digest.matching import join_on_zone_and_minimums
 from dwellmart.digest.preferences import CRITERIA, ROOM_THRESHOLDS, SUBSCRIBER_MINIMUMS
 from dwellmart.history.views import ROW_KEY
+from dwellmart.operators.calendar import by_day
 from dwellmart.operators.joins import lookup_join
 from dwellmart.operators.thresholds import block_columns, exact_thresholds, expand_minimums, expand_values
 from dwellmart.sources.inputs import read_table
+from dwellmart.sources.workspace import store
 
 MINIMUMS = list(SUBSCRIBER_MINIMUMS.values())
 
@@ -71,7 +73,7 @@ def subscriber_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subscriber, the load days with an advert for their zone and minimums, and the gaps between.
 
     A day is first reduced to the largest area per zone, bathrooms and bedrooms, and subscribers to their
-    distinct wishes. The lists gathered afterwards hold at most one entry per calendar day.
+    distinct wishes. The gaps are found once per wish, from a list with at most one entry per load day.
     """
     history = read_table(spark, data_dir, "listing_history")
     subscribers = _with_profile(read_table(spark, data_dir, "subscribers"), ["address_zone", *MINIMUMS])
@@ -79,30 +81,22 @@ def subscriber_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("area_built").alias("area_built")
     )
     wishes = subscribers.select("profile").distinct().select("profile", "profile.*")
-    hits = (
-        join_on_zone_and_minimums(largest, wishes)
+    days = history.select("process_dt").distinct()
+    days = store(days.withColumn("day_no", F.row_number().over(by_day("process_dt")).cast("bigint")))
+    n_days = f"{days.count()}L"
+    spells = (
+        lookup_join(join_on_zone_and_minimums(largest, wishes), days, ["process_dt"])
         .groupBy("profile")
-        .agg(F.sort_array(F.collect_set("process_dt")).alias("hit_days"))
+        .agg(F.sort_array(F.collect_set("day_no")).alias("hits"), F.max("process_dt").alias("last_hit"))
+        .withColumn("gaps", F.expr(f"zip_with(array(0L) || hits, hits || array({n_days} + 1), (a, b) -> b - a - 1)"))
+        .selectExpr("profile", "size(hits) AS n", "last_hit", "gaps[size(hits)] AS last", "array_max(gaps) AS longest")
     )
-    load_days = history.agg(F.sort_array(F.collect_set("process_dt"))).scalar()
-    return (
-        lookup_join(subscribers.select("subscriber_id", "profile"), hits, ["profile"], "left")
-        .select("subscriber_id", F.expr("coalesce(hit_days, array()) AS hit_days"), load_days.alias("load_days"))
-        .withColumn("hit_numbers", F.expr("transform(hit_days, day -> array_position(load_days, day))"))
-        .withColumn(
-            "gaps",
-            F.expr(
-                """zip_with(array(0L) || hit_numbers, hit_numbers || array(size(load_days) + 1L),
-                            (hit, next_hit) -> next_hit - hit - 1)"""
-            ),
-        )
-        .selectExpr(
-            "subscriber_id",
-            "bigint(size(hit_days)) AS n_hit_days",
-            "array_max(hit_days) AS last_hit",
-            "element_at(gaps, -1) AS current_dry",
-            "array_max(gaps) AS longest_dry",
-        )
+    return lookup_join(subscribers.select("subscriber_id", "profile"), spells, ["profile"], "left").selectExpr(
+        "subscriber_id",
+        "coalesce(n, 0L) AS n_hit_days",
+        "last_hit",
+        f"coalesce(last, {n_days}) AS current_dry",
+        f"coalesce(longest, {n_days}) AS longest_dry",
     )
 
 

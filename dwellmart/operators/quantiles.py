@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` holds all distinct values of a group in the memory of one task, so it only gets groups
-that were counted and found small. The values of the others are counted in narrow logarithmic bands. The
+The input is read once, into a tally of each group's distinct values. Spark's `percentile` holds those in the memory
+of one task, so it only gets groups with few. The values of the others are counted in narrow logarithmic bands. The
 band totals tell which bands hold the wanted ranks, and only those bands' distinct values are put in order.
 """
 
@@ -12,42 +12,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmart.operators.joins import lookup_join
 from dwellmart.sources.workspace import store
 
 # Bands per factor of e: the values in a band differ by less than 0.2%.
 BANDS = 512
-SMALL_GROUP_ROWS = 5_000
-# With more large groups than this, listing them is no longer cheap, and all groups go through the bands.
-MAX_LISTED_GROUPS = 10_000
+SMALL_GROUP_VALUES = 5_000
 MEDIAN = {"median": 0.5}
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN, weight: str = "1"
 ) -> DataFrame:
     """Per group, the number `n` of its positive values and one column for each of the named `fractions`.
 
     A quantile is the value at position `fraction * (n - 1)` of the sorted values, interpolated linearly.
-    Keys must not be null. Values that are null or not positive are left out.
+    Keys must not be null. Values that are null or not positive are left out. A row counts `weight` times.
     """
-    values = rows.where(f"{value} > 0").withColumn("_group", F.xxhash64(*keys))
-    large = values.groupBy("_group").count().where(f"count > {SMALL_GROUP_ROWS}").take(MAX_LISTED_GROUPS + 1)
-    if len(large) > MAX_LISTED_GROUPS:
-        return banded_quantiles(values, keys, value, fractions)
-    if not large:
-        return _small_group_quantiles(values, keys, value, fractions)
-    is_large = F.expr(f"_group IN ({', '.join(str(group) for group, _ in large)})")
-    small = _small_group_quantiles(values.where(~is_large), keys, value, fractions)
-    return small.unionByName(banded_quantiles(values.where(is_large), keys, value, fractions))
+    values = rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS copies").where("value > 0")
+    tallies = store(values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies")))
+    groups = tallies.groupBy(*keys).agg((F.count("*") > SMALL_GROUP_VALUES).alias("is_large"))
+    any_large, all_large = groups.agg(F.bool_or("is_large"), F.bool_and("is_large")).first()
+    if all_large or not any_large:
+        return (_banded_quantiles if all_large else _small_group_quantiles)(tallies, keys, fractions)
+    large = store(groups.where("is_large").select(*keys))
+    small = _small_group_quantiles(lookup_join(tallies, large, keys, "left_anti"), keys, fractions)
+    return small.unionByName(_banded_quantiles(lookup_join(tallies, large, keys, "left_semi"), keys, fractions))
 
 
-def banded_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float] = MEDIAN, weight: str = "1"
-) -> DataFrame:
-    """`exact_quantiles` for groups known to be large. A row counts as `weight` rows."""
+def _banded_quantiles(tallies: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     positions = {name: f"({fraction}D * (n - 1))" for name, fraction in fractions.items()}
-    values = rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS copies").where("value > 0")
-    tallies = store(values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies")))
     tallies = tallies.withColumn("band", F.expr(f"floor(ln(value) * {BANDS})"))
     group = Window.partitionBy(*keys)
     wanted_bands = (
@@ -69,10 +63,8 @@ def banded_quantiles(
     return ranked.groupBy(*keys, "n").agg(*quantiles)
 
 
-def _small_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
-    found = F.percentile(value, list(fractions.values()))
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), *[found[place].alias(name) for place, name in enumerate(fractions)]
+def _small_group_quantiles(tallies: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    found = F.percentile("value", list(fractions.values()), F.col("copies"))
+    return tallies.groupBy(*keys).agg(
+        F.sum("copies").alias("n"), *[found[place].alias(name) for place, name in enumerate(fractions)]
     )

@@ -162,5 +162,5 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "LOOKUP_SLICE_ROWS", 10)
         patch.setattr(joins, "PAIR_SLICE_ROWS", 10)
-        patch.setattr(quantiles, "SMALL_GROUP_ROWS", 10)
+        patch.setattr(quantiles, "SMALL_GROUP_VALUES", 10)
         yield
