@@ -106,19 +106,23 @@ def load_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts that are lost unless fetched again: linked, never scraped, and not in the history.
 
-    Each comes with the address of its latest link and the reason why that one failed.
+    Each comes with the address of its latest link and the reason why that one failed. A link that does
+    not lead to a path on the site can never succeed: its reason is `bad_address`, and it is not `retryable`. Such
+    a link is named only if the advert has no other.
     """
+    is_on_site = F.col("listing_url").startswith(f"{DEFAULT_SITE}/")
     adverts = last_per_key(
-        _stored_visits(spark, data_dir).select("*", listing_id()),
+        _stored_visits(spark, data_dir).select("*", listing_id(), is_on_site.alias("retryable")),
         ["listing_id"],
-        LINK_KEY,
-        keep=["listing_url", "reason"],
+        ["retryable", *LINK_KEY],
+        keep=["listing_url", "reason", "retryable"],
         first_linked=F.min("run_ts"),
         last_linked=F.max("run_ts"),
         n_links=F.count("*"),
         n_failed=F.count("reason"),
     )
     never_scraped = adverts.where("n_failed = n_links").drop("n_failed")
+    never_scraped = never_scraped.withColumn("reason", F.expr("if(retryable, reason, 'bad_address')"))
     return never_scraped.join(known_ids(read_table(spark, data_dir, "listing_history")), "listing_id", "left_anti")
 
 

@@ -13,7 +13,7 @@ from dwellmart.functions.text import trim_white_space
 COUNT = r"\A[+-]?[0-9]+\z"
 AREA = r"(?U)\A([0-9,.]+)\s*(\S+)"
 MONEY = r"\A([^0-9]+)([0-9]+(?:[,.][0-9]+)?)"
-FULL_MONEY = r"\A([^0-9]+)([0-9]+(?:\.[0-9]{3})*+)"
+FULL_MONEY = r"\A([^0-9]+)([0-9]+(?:\.[0-9]{3}|,[0-9]{3}(?![0-9]))*+)"
 PESO_SIGN, PESO_CODE = "$", "ARS"
 
 
@@ -45,7 +45,7 @@ def parse_money(text: Column, full_amounts: bool = False) -> Column:
 
     As in all rows that the history already holds, every `$` becomes `ARS` (so `U$S` gives `UARSS`), and two
     digit groups are read and joined (so `$ 1.200.000` gives 1200). `full_amounts` reads every group of
-    thousands and drops the cents instead.
+    thousands, also after a comma, and drops the cents instead.
     """
     pattern = FULL_MONEY if full_amounts else MONEY
 

@@ -6,44 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.functions.urls import listing_id
-from dwellmart.market.rentals import MIN_CREDIBLE_RENT, peso_rents_per_m2
+from dwellmart.market.rentals import DOLLAR_UNITS, peso_rents_per_m2
 from dwellmart.operators.quantiles import exact_quantiles
 from dwellmart.operators.sizing import spread
 from dwellmart.records.parsing import with_feature_columns
 from dwellmart.sources.inputs import read_table
 
-# Street and house number, as in "Av. Sol 2068", "Av. Sol al 2000" or "AV. SOL  2068, Piso 3".
-STREET_ADDRESS = r"(?U)\A\s*(\p{L}[^,]*?)\s+(?:(?i:al)\s+)?([0-9]{1,5})\s*(?:,|\z)"
+# Numbers that are part of a street's name, as in "AV. 9 DE JULIO" or "CALLE 13 1200".
+NUMBER_IN_NAME = r"[0-9]{1,2} DE |[0-9]{1,3} (?:AL )?[0-9]{3}"
+# Street and house number at the start of an address in capitals, as in "AV. SOL AL 2000" or "AV. SOL 2068 PISO 3".
+STREET_ADDRESS = rf"\A([^,]+?) (?:AL )?(?!{NUMBER_IN_NAME})([0-9]{{1,5}})(?![\p{{L}}0-9])"
 NUMBERS_PER_BLOCK = 100
 # Advertisers who will not name a price put 0 or 1.
 MAX_TOKEN_PRICE = 1
 
 
 def city_block_rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median peso rent per square metre on every block, which is a hundred house numbers of one street."""
-    street, number = (F.regexp_extract("title_address", STREET_ADDRESS, group) for group in (1, 2))
-    located = (
-        peso_rents_per_m2(read_table(spark, data_dir, "listing_history"))
-        .where(f"price_amt >= {MIN_CREDIBLE_RENT}")
-        .where(number != "")
-        .withColumn("street", F.regexp_replace(F.upper(street), r"(?U)\s+", " "))
-        .withColumn("block", (number.cast("int") / NUMBERS_PER_BLOCK).cast("int") * NUMBERS_PER_BLOCK)
-    )
-    medians = exact_quantiles(located, ["address_zone", "street", "block"], "per_m2")
-    return medians.withColumnsRenamed({"n": "n_rows", "median": "median_per_m2"})
+    """The median peso rent per square metre on every block, which is a hundred house numbers of one street.
+
+    Every peso rental with a price, an area and a zone counts. Those whose address gives no house number form one
+    row per zone, with a null street and block.
+    """
+    address = F.trim(F.regexp_replace(F.upper("title_address"), r"(?U)\s+", " "))
+    street, number = (F.nullif(F.regexp_extract(address, STREET_ADDRESS, group), F.lit("")) for group in (1, 2))
+    block = (number.cast("int") / NUMBERS_PER_BLOCK).cast("int") * NUMBERS_PER_BLOCK
+    rentals = peso_rents_per_m2(read_table(spark, data_dir, "listing_history"))
+    located = rentals.withColumn("place", F.struct(street.alias("street"), block.alias("block")))
+    medians = exact_quantiles(located, ["address_zone", "place"], "per_m2")
+    return medians.selectExpr("address_zone", "place.*", "n AS n_rows", "median AS median_per_m2")
 
 
 def zone_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: the prices followed over several runs, how many ended lower or higher, and the mean cut.
 
-    Amounts are read in full, so that a price rising past a million does not look like a cut.
+    Amounts are read in full, so that a price rising past a million does not look like a cut. A price is
+    followed within one currency, however that is spelt.
     """
     records = read_table(spark, data_dir, "scraped_listings").select("*", listing_id())
     records = spread(records.where("listing_id != '' AND address_zone IS NOT NULL"))
     sighting = F.expr(f"if(price_amt > {MAX_TOKEN_PRICE}, (run_ts, record_id, price_amt, address_zone), NULL)")
     return (
         with_feature_columns(records, ["price_amt"], full_amounts=True)
-        .groupBy("listing_id", "price_amt_units")
+        .groupBy("listing_id", F.expr(f"if(price_amt_units IN {DOLLAR_UNITS}, 'USD', price_amt_units)"))
         .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
         .where("first.run_ts < last.run_ts")
         .selectExpr("last.address_zone", "last.price_amt / first.price_amt AS ratio")

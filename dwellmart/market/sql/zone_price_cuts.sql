@@ -1,8 +1,10 @@
 -- uses: distinct_records, feature_map
 WITH prices AS (
     SELECT listing_id, address_zone, run_ts, record_id,
-           regexp_extract(feature_value, '^([^0-9]+)([0-9]+(?:\.[0-9]{3})*)', ['currency', 'number']) AS parts,
-           replace(regexp_replace(parts['currency'], '[\s\pZ]+$', ''), '$', 'ARS') AS currency,
+           regexp_extract(regexp_replace(feature_value, ',[0-9]{4}.*', ''),
+                          '^([^0-9]+)([0-9]+(?:[.,][0-9]{3})*)', ['currency', 'number']) AS parts,
+           replace(regexp_replace(parts['currency'], '[\s\pZ]+$', ''), '$', 'ARS') AS spelling,
+           if(spelling = 'UARSS', 'USD', spelling) AS currency,
            try_cast(replace(parts['number'], '.', '') AS BIGINT) AS amount
     FROM distinct_records JOIN feature_map USING (record_id)
     WHERE feature_key = 'Precio' AND listing_price IS DISTINCT FROM 'Consultar precio'
