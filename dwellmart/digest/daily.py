@@ -11,36 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.digest.latest import DIGEST_COLUMNS, batch_of_day
-from dwellmart.digest.message import link_lines, summarize, with_body
+from dwellmart.digest.message import PAGE_SIZE, addressed, link_pages, summarize, with_body
 from dwellmart.digest.preferences import DEFAULT_MINIMUMS, meets_minimums
 from dwellmart.history.views import last_load_day
-from dwellmart.operators.positions import with_position
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.tables import KeyedTable
 from dwellmart.sources.workspace import new_work_dir
 
 
-def write_daily_digest(history: DataFrame, path: str, minimums: Mapping[str, int] = DEFAULT_MINIMUMS) -> DataFrame:
+def write_daily_digest(
+    history: DataFrame, path: str, minimums: Mapping[str, int] = DEFAULT_MINIMUMS, recipient: str | None = None
+) -> DataFrame:
     """Write the message about the latest load day to the digest table at `path`, and read it back."""
     day = last_load_day(history)
-    summary = summarize(batch_of_day(history, day), minimums).select(
-        F.lit(day).cast("date").alias("process_dt"), "*"
+    batch = batch_of_day(history, day)
+    pages = link_pages(batch.where(meets_minimums(minimums)))
+    summary = summarize(batch, pages).select(F.lit(day).cast("date").alias("process_dt"), "*")
+    return KeyedTable(history.sparkSession, path, ["process_dt"]).upsert(
+        addressed(with_body(summary, minimums), recipient)
     )
-    return KeyedTable(history.sparkSession, path, ["process_dt"]).upsert(with_body(summary, minimums))
 
 
-def rebuild_digests(history: DataFrame, path: str, minimums: Mapping[str, int] = DEFAULT_MINIMUMS) -> DataFrame:
+def rebuild_digests(
+    history: DataFrame, path: str, minimums: Mapping[str, int] = DEFAULT_MINIMUMS, recipient: str | None = None
+) -> DataFrame:
     """Replace the digests of the load days in `history`, and no others; return the whole digest table."""
     batches = history.select("process_dt", *DIGEST_COLUMNS).distinct()
     table = KeyedTable(history.sparkSession, path, ["process_dt"])
-    table.upsert(with_body(summarize(batches, minimums, ["process_dt"]), minimums))
+    summaries = summarize(batches, link_pages(batches.where(meets_minimums(minimums)), table.keys), table.keys)
+    table.upsert(addressed(with_body(summaries, minimums), recipient))
     return table.read()
 
 
 def daily_digest(spark: SparkSession, data_dir: str, minimums: Mapping[str, int] = DEFAULT_MINIMUMS) -> DataFrame:
     """The daily message: how many adverts are new, how many reach the minimums, and links to those."""
     history = read_table(spark, data_dir, "listing_history")
-    return write_daily_digest(history, new_work_dir(spark, "digests"), minimums)
+    return write_daily_digest(history, new_work_dir(spark, "digests"), minimums).drop("recipient", "subject")
 
 
 def digest_backfill(
@@ -48,11 +54,12 @@ def digest_backfill(
 ) -> DataFrame:
     """Rebuild the digest of every load day in the history, and return their counts and links."""
     history = read_table(spark, data_dir, "listing_history")
-    return rebuild_digests(history, new_work_dir(spark, "digests"), minimums).drop("template", "body")
+    digests = rebuild_digests(history, new_work_dir(spark, "digests"), minimums)
+    return digests.select("process_dt", "n_new", "n_match", "links")
 
 
 def digest_pages(
-    spark: SparkSession, data_dir: str, minimums: Mapping[str, int] = DEFAULT_MINIMUMS, page_size: int = 50
+    spark: SparkSession, data_dir: str, minimums: Mapping[str, int] = DEFAULT_MINIMUMS, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """All links of the daily digest, in its order, cut into numbered pages of `page_size`.
 
@@ -61,10 +68,4 @@ def digest_pages(
     history = read_table(spark, data_dir, "listing_history")
     day = last_load_day(history)
     matches = batch_of_day(history.where(meets_minimums(minimums)), day)
-    order = dict.fromkeys(["listing_id", "listing_url", *DIGEST_COLUMNS])
-    return (
-        with_position(matches, list(order))
-        .groupBy(F.expr(f"position DIV {page_size} + 1 AS page_no"))
-        .agg(F.count("*").alias("n_links"), link_lines().alias("links"))
-        .select(F.lit(day).cast("date").alias("process_dt"), "*")
-    )
+    return link_pages(matches, page_size=page_size).select(F.lit(day).cast("date").alias("process_dt"), "*")

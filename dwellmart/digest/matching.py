@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmart.digest.message import fill_empty, link_lines, with_body
+from dwellmart.digest.message import addressed, fill_empty, link_lines, with_body
 from dwellmart.digest.preferences import AREA_THRESHOLD, ROOM_THRESHOLDS, SUBSCRIBER_MINIMUMS
 from dwellmart.history.views import last_load_day, loaded_on
 from dwellmart.operators.joins import lookup_join, many_to_many_join
@@ -20,7 +22,7 @@ WITHIN_PRICE_LIMIT = """max_price IS NULL OR price_units IS NULL
                         OR (price_amt_units = price_units AND price_amt <= max_price)"""
 
 
-def join_on_zone_and_minimums(adverts: DataFrame, subscribers: DataFrame) -> DataFrame:
+def join_on_zone_and_minimums(adverts: DataFrame, subscribers: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Every advert with each subscriber who watches its zone and whose three minimums it reaches.
 
     The minimums are part of the join key, so the work follows the number of matches rather than the
@@ -30,17 +32,21 @@ def join_on_zone_and_minimums(adverts: DataFrame, subscribers: DataFrame) -> Dat
     blocks = block_columns(thresholds)
     offers = expand_values(spread(adverts.where("address_zone IS NOT NULL")), thresholds)
     demands = expand_minimums(subscribers.where("address_zone IS NOT NULL"), thresholds)
-    paired = many_to_many_join(offers, demands, ["address_zone", *blocks]).drop(*blocks)
+    paired = many_to_many_join(offers, demands, ["address_zone", *also_on, *blocks]).drop(*blocks)
     return paired.where(" AND ".join(threshold.condition for threshold in thresholds))
 
 
-def match_subscribers(adverts: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """The distinct subscriber, advert id and URL of history rows that meet all of a subscriber's wishes."""
+def match_subscribers(adverts: DataFrame, subscribers: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """The distinct subscriber, advert id and URL of history rows that meet all of a subscriber's wishes.
+
+    Both sides must also agree in the columns `also_on`, which are returned first.
+    """
     offered = " + ".join(f"if({name}_ind, {1 << bit}, 0)" for bit, name in enumerate(AMENITIES))
     wanted = " + ".join(
         f"if(array_contains(amenities, '{name}'), {1 << bit}, 0)" for bit, name in enumerate(AMENITIES)
     )
     offers = adverts.selectExpr(
+        *also_on,
         "listing_id",
         "listing_url",
         "address_zone",
@@ -50,6 +56,7 @@ def match_subscribers(adverts: DataFrame, subscribers: DataFrame) -> DataFrame:
         f"{offered} AS offered",
     )
     demands = subscribers.selectExpr(
+        *also_on,
         "subscriber_id",
         "address_zone",
         *SUBSCRIBER_MINIMUMS.values(),
@@ -58,9 +65,9 @@ def match_subscribers(adverts: DataFrame, subscribers: DataFrame) -> DataFrame:
         f"{wanted} AS wanted",
     )
     return (
-        join_on_zone_and_minimums(offers.distinct(), demands)
+        join_on_zone_and_minimums(offers.distinct(), demands, also_on)
         .where(f"({WITHIN_PRICE_LIMIT}) AND (offered & wanted) = wanted")
-        .select("subscriber_id", "listing_id", "listing_url")
+        .select(*also_on, "subscriber_id", "listing_id", "listing_url")
         .distinct()
     )
 
@@ -83,7 +90,8 @@ def write_subscriber_digests(history: DataFrame, subscribers: DataFrame, outbox_
     own_minimums = {column: F.col(minimum) for column, minimum in SUBSCRIBER_MINIMUMS.items()}
     digests = with_body(fill_empty(counted), own_minimums).withColumn("process_dt", F.lit(day).cast("date"))
     outbox = KeyedTable(history.sparkSession, outbox_path, ["subscriber_id", "process_dt"])
-    return outbox.upsert(digests.select(*outbox.keys, "email", "n_new", "n_match", "links", "template", "body"))
+    columns = [*outbox.keys, "recipient", "subject", "n_new", "n_match", "links", "template", "body"]
+    return outbox.upsert(addressed(digests, F.col("email")).select(*columns))
 
 
 def subscriber_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +104,4 @@ def subscriber_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A personal digest of the latest load day for every subscriber who has an email address."""
     history = read_table(spark, data_dir, "listing_history")
     subscribers = read_table(spark, data_dir, "subscribers")
-    return write_subscriber_digests(history, subscribers, new_work_dir(spark, "outbox")).drop("email")
+    return write_subscriber_digests(history, subscribers, new_work_dir(spark, "outbox")).drop("recipient", "subject")

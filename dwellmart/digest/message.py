@@ -7,8 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmart.digest.preferences import CRITERIA, meets_minimums
+from dwellmart.digest.preferences import CRITERIA
+from dwellmart.operators.joins import lookup_join
+from dwellmart.operators.positions import with_position
+from dwellmart.sources.workspace import with_true_size
 
+DIGEST_SUBJECT = "Nuevas propiedades en Alquiler"
+FAILURE_SUBJECT = "Proceso fallido"
+PAGE_SIZE = 50
 LINK_LINE = "<p><a href='%1$s'>%1$s</a></p>"
 # The arguments are: new adverts, the list of minimums, matching adverts, their links.
 _OPENING = "<html><body><h1>Your property digest</h1><p>New adverts: <b>%1$s</b></p>"
@@ -19,25 +25,36 @@ BODIES = {
 }
 
 
-def link_lines(wanted: Column | None = None) -> Column:
-    """Aggregate: one HTML link per row, or per `wanted` row, by advert id and URL; empty text for none.
-
-    The links of a message are one value, so only the wanted ids and URLs are gathered, never whole rows.
-    """
-    advert = F.struct("listing_id", "listing_url")
-    adverts = F.sort_array(F.collect_list(advert if wanted is None else F.when(wanted, advert)))
+def link_lines() -> Column:
+    """Aggregate, for groups of bounded size: one HTML link per row, by advert id and URL."""
+    adverts = F.sort_array(F.collect_list(F.struct("listing_id", "listing_url")))
     return F.array_join(F.transform(adverts["listing_url"], lambda url: F.format_string(LINK_LINE, url)), "\n")
 
 
-def summarize(
-    batch: DataFrame, minimums: Mapping[str, int], keys: Sequence[str] = (), groups: DataFrame | None = None
-) -> DataFrame:
-    """`n_new`, `n_match` and `links` of a batch, per `keys`; given `groups`, for each of its rows."""
-    matches = meets_minimums(minimums)
-    summary = batch.groupBy(*keys).agg(
-        F.count("*").alias("n_new"), F.count_if(matches).alias("n_match"), link_lines(matches).alias("links")
+def link_pages(matches: DataFrame, keys: Sequence[str] = (), page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per `keys`, the links of distinct rows in numbered pages. All tasks share the sorting and formatting."""
+    matches = with_position(matches, list(dict.fromkeys([*keys, "listing_id", "listing_url", *matches.columns])))
+    if keys:
+        starts = with_true_size(matches.groupBy(*keys).agg(F.min("position").alias("start")))
+        matches = lookup_join(matches, starts, keys).withColumn("position", F.expr("position - start"))
+    pages = matches.groupBy(*keys, F.expr(f"position DIV {page_size} + 1 AS page_no"))
+    return pages.agg(F.count("*").alias("n_links"), link_lines().alias("links"))
+
+
+def summarize(batch: DataFrame, pages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """`n_new`, `n_match` and `links` per `keys`, from a batch and its `link_pages`, which are only joined up."""
+    parts = batch.groupBy(*keys).count().unionByName(pages, allowMissingColumns=True)
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "links")))["links"]
+    return parts.groupBy(*keys).agg(
+        F.expr("coalesce(sum(count), 0) AS n_new"),
+        F.expr("coalesce(sum(n_links), 0) AS n_match"),
+        F.array_join(in_order, "\n").alias("links"),
     )
-    return summary if groups is None else fill_empty(groups.join(summary, list(keys), "left"))
+
+
+def addressed(digests: DataFrame, recipient: str | Column | None) -> DataFrame:
+    """Add the `recipient` and the `subject` that a mailer needs."""
+    return digests.withColumns({"recipient": F.lit(recipient).cast("string"), "subject": F.lit(DIGEST_SUBJECT)})
 
 
 def fill_empty(digests: DataFrame) -> DataFrame:

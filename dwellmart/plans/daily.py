@@ -1,29 +1,135 @@
-"""The daily chain: load the waiting runs, query the latest batch, write the digest."""
+"""The daily chain: catch up on late pages, load the waiting runs, query the latest batch, write the digest.
+
+All steps work from what is stored, so neither a retry nor a second call appends a row or mails a run twice.
+"""
 
 from __future__ import annotations
 
 import json
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellmart.crawl.extraction import SUCCEEDED
 from dwellmart.digest.latest import DIGEST_COLUMNS
-from dwellmart.digest.message import summarize, with_body
-from dwellmart.digest.preferences import DEFAULT_PREFERENCES, minimums_from_json
+from dwellmart.digest.message import addressed, fill_empty, link_pages, summarize, with_body
+from dwellmart.digest.preferences import DEFAULT_PREFERENCES, meets_minimums, minimums_from_json
+from dwellmart.plans.journal import RunJournal
 from dwellmart.plans.load import LoadOptions, load_pages
 from dwellmart.plans.settings import LoadSettings, settings_for_copy
-from dwellmart.plans.steps import with_retries
 from dwellmart.sources.tables import KeyedTable
 from dwellmart.sources.targets import HistoryTarget
-from dwellmart.sources.workspace import checkpoint, small_table
+from dwellmart.sources.workspace import checkpoint, scratch_scope, small_table
 
+# The tables that the chain keeps in its work folder, beside those of the load and the journal.
 DIGESTS = "run_digests"
+DIGEST_PAGES = "run_digest_pages"
+PAGES_SEEN = "pages_seen"
 RETRIES = 3
 RETRY_DELAY_S = 60.0
 
 
+class DailyChain:
+    """The steps of the chain and its tables. Only lists of runs, a few per day, are ever collected."""
+
+    def __init__(self, settings: LoadSettings, minimums: Mapping[str, int], retries: int, retry_delay_s: float):
+        self.settings, self.minimums = settings, minimums
+        self.spark, work_dir = settings.search_pages.sparkSession, settings.work_dir
+        self.journal = RunJournal(self.spark, work_dir, settings.recipient, retries, retry_delay_s)
+        self.digests = KeyedTable(self.spark, f"{work_dir}/{DIGESTS}", ["run_ts"])
+        self.digest_pages = KeyedTable(self.spark, f"{work_dir}/{DIGEST_PAGES}", ["run_ts", "page_no"])
+        self.pages_seen = KeyedTable(self.spark, f"{work_dir}/{PAGES_SEEN}", ["run_ts"])
+        self.all_runs = settings.search_pages.select("run_ts").distinct()
+
+    @classmethod
+    def from_json(
+        cls,
+        spark: SparkSession,
+        settings_json: str,
+        preferences_json: str = DEFAULT_PREFERENCES,
+        retries: int = RETRIES,
+        retry_delay_s: float = RETRY_DELAY_S,
+    ) -> DailyChain:
+        """A chain for the JSON texts of its settings and of the reader's preferences."""
+        settings = LoadSettings.from_json(spark, settings_json)
+        return cls(settings, minimums_from_json(preferences_json), retries, retry_delay_s)
+
+    def run(self) -> DataFrame:
+        """Load and report all runs without a digest in one go; return the digests of all the pages' runs.
+
+        A step that is out of tries ends the call with its error, and the next call tries the runs again.
+        """
+        self.catch_up()
+        if waiting := self._runs_missing_from(self.digests):
+            self._process(waiting)
+        return self._of_all_runs(self.digests.read() if self.digests.exists() else self.digest(*self.latest([])))
+
+    def run_unattended(self) -> DataFrame:
+        """Take the runs without a mail one by one; return the outcome of all the pages' runs.
+
+        A step that is out of tries ends only its own run, which gets a notice of failure and is not repeated.
+        """
+        self.journal.tolerate(self.catch_up)
+        for run in self._runs_missing_from(self.journal.outbox):
+            self.journal.tolerate(partial(self._process, [run]))
+        appended = self.settings.target.read_with_origin().groupBy(F.col("appended_by").alias("run_ts")).count()
+        outcomes = self._of_all_runs(self.journal.outcomes()).join(appended, "run_ts", "left")
+        return outcomes.withColumnRenamed("count", "n_appended").fillna({"n_appended": 0})
+
+    def catch_up(self) -> DataFrame:
+        """Load again the reported runs that have been served further pages since; return the appended rows.
+
+        Stored rows and written digests stay as they are.
+        """
+        late = []
+        if self.digests.exists() and self.pages_seen.exists():
+            changed = self._page_counts().join(self.pages_seen.read(), ["run_ts", "n_pages"], "left_anti")
+            late = _runs_of(changed.join(self.digests.read(), "run_ts", "left_semi"))
+        if not late:
+            return self.settings.target.read().limit(0)
+        return self.journal.attempt("catch_up", late, partial(self.load, late, reloading=True))
+
+    def load(self, runs: Sequence[datetime], reloading: bool = False) -> DataFrame:
+        """The step `load`: append the runs' new adverts, and note how many pages they were taken from."""
+        settings, is_wanted = self.settings, _is_among(runs)
+        pages = settings.search_pages.where(is_wanted), settings.listing_pages.where(is_wanted)
+        options = LoadOptions(site=settings.site, reloading=reloading)
+        appended = load_pages(*pages, settings.target, settings.work_dir, options)
+        self.pages_seen.upsert(self._page_counts().where(is_wanted))
+        return appended
+
+    def latest(self, runs: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
+        """The step `latest`; see `latest_batch_after_each`."""
+        return latest_batch_after_each(self.spark, runs, self.settings.target)
+
+    def digest(self, runs: DataFrame, batches: DataFrame) -> DataFrame:
+        """The step `digest`: write each run's pages of links, its mail and, last, the digest that marks it as done."""
+        pages = self.digest_pages.upsert(link_pages(batches.where(meets_minimums(self.minimums)), ["run_ts"]))
+        summaries = fill_empty(runs.join(summarize(batches, pages, ["run_ts"]), "run_ts", "left"))
+        messages = checkpoint(addressed(with_body(summaries, self.minimums), self.settings.recipient))
+        self.journal.post(messages)
+        return self.digests.upsert(messages)
+
+    def _process(self, runs: Sequence[datetime]) -> None:
+        with scratch_scope():
+            self.journal.attempt("load", runs, partial(self.load, runs))
+            latest = self.journal.attempt("latest", runs, partial(self.latest, runs))
+            self.journal.attempt("digest", runs, partial(self.digest, *latest))
+
+    def _page_counts(self) -> DataFrame:
+        pages = self.settings.search_pages.unionByName(self.settings.listing_pages, allowMissingColumns=True)
+        return pages.groupBy("run_ts").agg(F.count_if(F.expr(SUCCEEDED)).alias("n_pages"))
+
+    def _runs_missing_from(self, table: KeyedTable) -> list[datetime]:
+        return _runs_of(self.all_runs.join(table.read(), "run_ts", "left_anti") if table.exists() else self.all_runs)
+
+    def _of_all_runs(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.all_runs, "run_ts", "left_semi")
+
+
 def run_daily_chain(
     spark: SparkSession,
     settings_json: str,
@@ -31,54 +137,33 @@ def run_daily_chain(
     retries: int = RETRIES,
     retry_delay_s: float = RETRY_DELAY_S,
 ) -> DataFrame:
-    """Load the runs that have no digest yet and write one for each; return the digests of all the pages' runs.
+    """`DailyChain.run` for the JSON texts of the settings and of the reader's preferences."""
+    return DailyChain.from_json(spark, settings_json, preferences_json, retries, retry_delay_s).run()
 
-    A failed step is retried. All steps work from what is stored, so neither a retry nor a second call
-    appends a row or reports a run twice.
-    """
-    settings = LoadSettings.from_json(spark, settings_json)
-    minimums = minimums_from_json(preferences_json)
-    digests = KeyedTable(spark, f"{settings.work_dir}/{DIGESTS}", ["run_ts"])
-    all_runs = settings.search_pages.select("run_ts").distinct()
-    is_waiting = _is_unreported(all_runs, digests)
-    waiting_runs = all_runs.where(is_waiting)
-    search_pages, listing_pages = settings.search_pages.where(is_waiting), settings.listing_pages.where(is_waiting)
-    options = LoadOptions(site=settings.site)
-
-    step = partial(with_retries, retries=retries, delay_s=retry_delay_s)
-    step("the load", lambda: load_pages(search_pages, listing_pages, settings.target, settings.work_dir, options))
-    runs, batches = step("the latest batch", lambda: latest_batch_after_each(waiting_runs, settings.target))
-    messages = with_body(summarize(batches, minimums, ["run_ts"], groups=runs), minimums)
-    step("the digest", lambda: digests.upsert(messages.where(_is_unreported(runs, digests))))
-    return digests.read().join(all_runs, "run_ts", "left_semi")
-
-
-def latest_batch_after_each(runs: DataFrame, target: HistoryTarget) -> tuple[DataFrame, DataFrame]:
+
+def latest_batch_after_each(
+    spark: SparkSession, runs: Sequence[datetime], target: HistoryTarget
+) -> tuple[DataFrame, DataFrame]:
     """The latest batch as it stood right after each of the loaded `runs`.
 
     Returns one row per run with `n_appended` and the latest `process_dt`, and the batches' rows by run.
-    Only the first, a row per run, is collected; its days then limit the scan for the second.
+    Only the days from the first run on, and the last one before it, are read.
     """
-    stored = target.read_with_origin()
-    per_origin = stored.groupBy("appended_by").agg(F.count("*").alias("n"), F.max("process_dt").alias("day"))
-    tallies = (
-        per_origin.join(runs, F.expr("appended_by = run_ts"), "full")
-        .groupBy("run_ts")
-        .agg(F.sum("n").alias("n"), F.max("day").alias("day"))
-        .collect()
-    )
-    latest: date | None = next((tally.day for tally in tallies if tally.run_ts is None), None)
+    stored, first_day = target.read_with_origin(), min(runs, default=datetime.max).date()
+    recent = stored.where(F.col("process_dt") >= first_day)
+    per_run = recent.groupBy(F.when(_is_among(runs, "appended_by"), F.col("appended_by")))
+    tallies = {run: (n, day) for run, n, day in per_run.agg(F.count("*"), F.max("process_dt")).collect()}
+    latest: date | None = tallies[None][1] if None in tallies else target.last_day_before(first_day)
     rows = []
-    for run_ts, n_appended, day in sorted(tally for tally in tallies if tally.run_ts is not None):
+    for run in sorted(runs):
+        n_appended, day = tallies.get(run, (0, None))
         latest = max(filter(None, (latest, day)), default=None)
-        rows.append((run_ts, n_appended or 0, latest))
-    outcomes = small_table(runs.sparkSession, rows, "run_ts timestamp_ntz, n_appended bigint, process_dt date")
-    own_runs = outcomes.selectExpr("run_ts AS appended_by", "run_ts AS visible_from")
+        rows.append((run, n_appended, latest))
+    outcomes = small_table(spark, rows, "run_ts timestamp_ntz, n_appended bigint, process_dt date")
     batches = (
         stored.where(F.col("process_dt").isin([day for *_, day in rows if day]))
-        .join(F.broadcast(own_runs), "appended_by", "left")
         .join(F.broadcast(outcomes), "process_dt")
-        .where("visible_from IS NULL OR visible_from <= run_ts")
+        .where(F.expr("appended_by IS NULL OR appended_by <= run_ts") | ~_is_among(runs, "appended_by"))
         .select("run_ts", *DIGEST_COLUMNS)
         .distinct()
     )
@@ -92,9 +177,10 @@ def daily_load_and_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.select("run_ts", "n_appended", "process_dt", "n_new", "n_match", "links")
 
 
-def _is_unreported(runs: DataFrame, digests: KeyedTable) -> Column:
-    """A filter for the `runs` without a digest. It names them, so that the files of finished runs are skipped."""
-    if not digests.exists():
-        return F.lit(True)
-    unreported = runs.join(digests.read(), "run_ts", "left_anti").selectExpr("string(run_ts)").collect()
-    return F.col("run_ts").isin([F.lit(run_ts).cast("timestamp_ntz") for (run_ts,) in unreported])
+def _runs_of(rows: DataFrame) -> list[datetime]:
+    return sorted(row.run_ts for row in rows.select("run_ts").collect())
+
+
+def _is_among(runs: Sequence[datetime], column: str = "run_ts") -> Column:
+    """A filter that names the runs, so that the files of all others are skipped."""
+    return F.col(column).isin([F.lit(str(run)).cast("timestamp_ntz") for run in runs])

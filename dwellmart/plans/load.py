@@ -54,12 +54,17 @@ RUN_LOG = "run_log"
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How pages and records are read; see `parse_money` for `full_amounts`."""
+    """How pages and records are read; see `parse_money` for `full_amounts`.
+
+    Set `reloading` for runs that were loaded before all their pages had arrived. A late advert can then come before
+    a duplicate that its run has stored already, and is left out.
+    """
 
     site: str = DEFAULT_SITE
     max_pages: int = MAX_PAGES
     text_limits: Mapping[str, int] = field(default_factory=TEXT_LIMITS.copy)
     full_amounts: bool = False
+    reloading: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -104,7 +109,7 @@ def load_records(
     unique = drop_run_duplicates(complete(records), "record_id", ENCOUNTER_ORDER, options)
     new, _ = side_by_side(
         records.sparkSession,
-        lambda: checkpoint(first_unknown(checkpoint(unique), target.read())),
+        lambda: _choose_new(checkpoint(unique), target.read(), options),
         lambda: quarantine_values(records, "record_id", f"{work_dir}/{RECORD_REJECTS}"),
     )
     return _append_chosen(new, records, "record_id", target, options)
@@ -141,7 +146,7 @@ def choose_new_visits(crawl: Crawl, history: DataFrame) -> tuple[DataFrame, Data
     """The visits to append, and per run the links found, fetched, scraped, left without duplicates and new."""
     scraped = crawl.visits.where("reason IS NULL")
     unique = checkpoint(drop_run_duplicates(scraped, "fetch_id", LINK_KEY, crawl.options))
-    new = checkpoint(first_unknown(unique, history))
+    new = _choose_new(unique, history, crawl.options)
     stages = {
         "n_links": crawl.visits,
         "n_fetched": crawl.visits.where("fetch_id IS NOT NULL"),
@@ -158,7 +163,8 @@ def choose_new_visits(crawl: Crawl, history: DataFrame) -> tuple[DataFrame, Data
 def drop_run_duplicates(sightings: DataFrame, id_column: str, order: Sequence[str], options: LoadOptions) -> DataFrame:
     """Run, advert id and `id_column` of the first sighting of each title, address and price in a run."""
     cut = cut_texts(sightings, options.text_limits).select("*", listing_id())
-    return first_per_key(cut, ["run_ts", *DUPLICATE_KEY], order, ["listing_id", id_column]).drop(*DUPLICATE_KEY)
+    firsts = first_per_key(cut, ["run_ts", *DUPLICATE_KEY], order, ["listing_id", id_column])
+    return firsts if options.reloading else firsts.drop(*DUPLICATE_KEY)
 
 
 def first_unknown(unique: DataFrame, history: DataFrame) -> DataFrame:
@@ -213,6 +219,16 @@ def _stored_crawl(spark: SparkSession, data_dir: str) -> Crawl:
     return read_crawl(read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "listing_pages"))
 
 
+def _choose_new(unique: DataFrame, history: DataFrame, options: LoadOptions) -> DataFrame:
+    """The sightings to append. They are stored, so that their true size can have them broadcast."""
+    if options.reloading:
+        keys = ["run_ts", *DUPLICATE_KEY]
+        days = unique.agg(F.min(F.to_date("run_ts")), F.max(F.to_date("run_ts"))).first()
+        stored = history.where(F.col("process_dt").between(*days)).selectExpr("process_dttm AS run_ts", *DUPLICATE_KEY)
+        unique = unique.join(stored, keys, "left_anti").drop(*DUPLICATE_KEY)
+    return store(first_unknown(unique, history))
+
+
 def _append_chosen(
     new: DataFrame, records: DataFrame, id_column: str, target: HistoryTarget, options: LoadOptions
 ) -> DataFrame:
@@ -223,5 +239,5 @@ def _append_chosen(
 
 
 def _named_by(ids: DataFrame, records: DataFrame, id_column: str) -> DataFrame:
-    """One copy of each record whose id is among `ids`. Copies go in the one shuffle that the join needs anyway."""
-    return records.dropDuplicates([id_column]).join(ids.select(id_column), id_column, "left_semi")
+    """One copy of each record whose id is among `ids`. Only those few wide rows are searched for copies."""
+    return records.join(ids.select(id_column), id_column, "left_semi").dropDuplicates([id_column])

@@ -23,6 +23,8 @@ TARGET_TABLE = "DWELLMART_TARGET_TABLE"
 JDBC_URL = "DWELLMART_JDBC_URL"
 JDBC_USER = "DWELLMART_JDBC_USER"
 JDBC_PASSWORD = "DWELLMART_JDBC_PASSWORD"
+JDBC_OPTIONS = "DWELLMART_JDBC_OPTIONS"
+RECIPIENT = "DWELLMART_RECIPIENT"
 
 
 class SettingsError(ValueError):
@@ -38,6 +40,7 @@ class LoadSettings:
     target: HistoryTarget
     work_dir: str
     site: str
+    recipient: str | None
 
     @classmethod
     def from_mapping(cls, spark: SparkSession, values: Mapping[str, str]) -> LoadSettings:
@@ -49,6 +52,7 @@ class LoadSettings:
             listing_pages=read_path(spark, listing_pages, "listing_pages"),
             work_dir=work_dir.rstrip("/"),
             site=values.get(SITE) or DEFAULT_SITE,
+            recipient=values.get(RECIPIENT) or None,
         )
 
     @classmethod
@@ -67,7 +71,8 @@ def open_target(spark: SparkSession, values: Mapping[str, str]) -> HistoryTarget
     if values.get(TARGET_PATH):
         return FolderTarget(spark, values[TARGET_PATH])
     if values.get(JDBC_URL):
-        return WarehouseTarget(spark, *_require(values, TARGET_TABLE, JDBC_URL, JDBC_USER, JDBC_PASSWORD))
+        connection = _require(values, TARGET_TABLE, JDBC_URL, JDBC_USER, JDBC_PASSWORD)
+        return WarehouseTarget(spark, *connection, options=_jdbc_options(values.get(JDBC_OPTIONS) or {}))
     return CatalogTarget(spark, values[TARGET_TABLE])
 
 
@@ -82,6 +87,14 @@ def settings_for_copy(spark: SparkSession, data_dir: str, purpose: str) -> dict[
     }
 
 
+def _jdbc_options(given: str | Mapping) -> dict[str, str]:
+    """Further options, such as `partitionColumn` and its bounds, from an object or its JSON text."""
+    options = json.loads(given) if isinstance(given, str) else given
+    if not isinstance(options, Mapping):
+        raise SettingsError(f"{JDBC_OPTIONS} must be a JSON object")
+    return {name: str(value) for name, value in options.items()}
+
+
 def _require(values: Mapping[str, str], *names: str) -> list[str]:
     missing = [name for name in names if not values.get(name)]
     if missing:

@@ -29,11 +29,18 @@ def append_in_target_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(target.read()).drop("max_length")
 
 
-def assign_slices(records: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
-    """The distinct records with `row_no`, from 1 in the order their run met them, and `slice_no`."""
+def assign_slices(records: DataFrame, slice_size: int = SLICE_SIZE, staged: DataFrame | None = None) -> DataFrame:
+    """The distinct records with `row_no`, from 1 in the order their run met them, and `slice_no`.
+
+    Records among the `staged` ones are left out, and the others of their runs are numbered after them.
+    """
     order = ["run_ts", *ENCOUNTER_ORDER]
-    numbered = with_position(records.select(*order).distinct(), order)
+    places = records.select(*order).distinct()
+    numbered = with_position(places if staged is None else places.join(staged, "record_id", "left_anti"), order)
     run_starts = numbered.groupBy("run_ts").agg(F.min("position").alias("run_start"))
+    if staged is not None:
+        counted = run_starts.join(staged.groupBy("run_ts").count(), "run_ts", "left")
+        run_starts = counted.selectExpr("run_ts", "run_start - coalesce(count, 0) AS run_start")
     slices = lookup_join(numbered, with_true_size(run_starts), ["run_ts"]).selectExpr(
         "record_id", "position - run_start + 1 AS row_no", f"(position - run_start) DIV {slice_size} + 1 AS slice_no"
     )
@@ -59,9 +66,12 @@ def slice_log(staged: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
 
 
 def stage_in_slices(records: DataFrame, path: str, slice_size: int = SLICE_SIZE) -> DataFrame:
-    """Append whole runs to the staging table at `path`, which is created if absent, and list their slices."""
-    staged = BatchTable(records.sparkSession, path).append(assign_slices(records, slice_size))
-    return slice_log(staged, slice_size)
+    """Append the records that the staging table at `path` lacks, creating it if absent; list their runs' slices."""
+    table = BatchTable(records.sparkSession, path)
+    if not table.exists():
+        return slice_log(table.append(assign_slices(records, slice_size)), slice_size)
+    staged = lookup_join(table.read(), with_true_size(records.select("run_ts").distinct()), ["run_ts"], "left_semi")
+    return slice_log(staged.unionByName(table.append(assign_slices(records, slice_size, staged))), slice_size)
 
 
 def sliced_append(spark: SparkSession, data_dir: str, slice_size: int = SLICE_SIZE) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from dwellmart.digest.catch_up import SUBSCRIBER_OUTBOX, catch_up_and_mail
 from dwellmart.digest.daily import daily_digest, digest_pages, rebuild_digests
 from dwellmart.digest.edits import apply_edits, create_subscriber_table
 from dwellmart.digest.latest import LATEST_BATCH_VIEW, latest_batch_report, preference_match
@@ -11,7 +12,8 @@ from dwellmart.digest.matching import write_subscriber_digests
 from dwellmart.digest.preferences import minimums_from_json
 from dwellmart.digest.search import description_search
 from dwellmart.sources.tables import KeyedTable
-from tests.builders import frame, run, stored, url
+from dwellmart.sources.targets import FolderTarget
+from tests.builders import frame, record, run, stored, url
 from tests.comparison import rows_of
 
 
@@ -66,7 +68,7 @@ def test_the_outbox_keeps_one_digest_per_subscriber_and_day(spark, tmp_path):
     for history in ([stored(1)], [stored(1), stored(2)], [stored(3, day=1)]):
         write_subscriber_digests(frame(spark, "listing_history", history), subscribers, tmp_path)
     outbox = KeyedTable(spark, tmp_path, ["subscriber_id", "process_dt"]).read()
-    assert rows_of(outbox, "process_dt", "email", "n_match") == [
+    assert rows_of(outbox, "process_dt", "recipient", "n_match") == [
         (run(0).date(), reader["email"], 2),
         (run(1).date(), reader["email"], 1),
     ]
@@ -101,3 +103,23 @@ def test_search_terms_are_folded_like_the_texts(spark, make_data):
     ]
     found = description_search(spark, make_data(listing_history=history), wanted=["Jardín"], unwanted=[])
     assert rows_of(found, "listing_id", "n_hits") == [("1", 2)]
+
+
+def test_each_missed_day_is_mailed_under_the_edit_then_in_force(spark, tmp_path):
+    def edit(edit_id: int, edited_at, least_area: object) -> dict:
+        settings = f'{{"MIN_BATHS": 0, "MIN_DORMS": 0, "MIN_SUP_M2": {least_area}}}'
+        return {"edit_id": edit_id, "subscriber_id": 1, "edited_at": edited_at, "settings": settings}
+
+    flat = {"address_zone": "Centro", "features": ["Cant. Baños:1", "Cant. Dormitorios:1", "Sup. Cubierta:50 m2"]}
+    records = frame(spark, "scraped_listings", [record(day, run_ts=run(day), **flat) for day in (1, 2, 3, 4)])
+    # A made-up reader.
+    reader = {"subscriber_id": 1, "email": "ana@correo.example", "address_zone": "Centro", "min_sup_m2": 64}
+    subscribers = frame(spark, "subscribers", [reader, {"subscriber_id": 2}])
+    edits = [edit(7, run(2), 90), edit(8, run(2), 50), edit(9, run(3), '"big"')]
+    edits += [edit(1, run(3, 9), 51), edit(2, run(5), 0)]
+    target = FolderTarget(spark, tmp_path / "history").create(frame(spark, "listing_history", [stored("old", day=2)]))
+    for _ in range(2):
+        catch_up_and_mail(records, subscribers, frame(spark, "preference_edits", edits), target, str(tmp_path))
+    outbox = KeyedTable(spark, tmp_path / SUBSCRIBER_OUTBOX, ["process_dt", "subscriber_id"]).read()
+    mails = rows_of(outbox, "process_dt", "edit_id", "n_match")
+    assert [mail[1:] for mail in mails] == [(None, 0), (8, 1), (8, 1), (1, 0)]

@@ -6,10 +6,12 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from dwellmart.cli import main
 from dwellmart.plans import settings
-from dwellmart.plans.daily import DIGESTS, run_daily_chain
+from dwellmart.plans.daily import DIGEST_PAGES, DIGESTS, DailyChain, run_daily_chain
+from dwellmart.plans.journal import OUTBOX, STEP_LOG
 from dwellmart.plans.load import (
     PAGE_REJECTS,
     PAGE_VALUE_REJECTS,
@@ -19,6 +21,7 @@ from dwellmart.plans.load import (
     load_pages,
     load_records,
 )
+from dwellmart.plans.staging import stage_in_slices
 from dwellmart.plans.standalone import load_from_environment
 from dwellmart.plans.steps import with_retries
 from dwellmart.sources.inputs import table_path
@@ -130,7 +133,8 @@ def test_an_interrupted_load_keeps_whole_runs_and_resumes(spark, target, tmp_pat
 
 
 def test_a_target_with_an_unknown_column_gets_nothing(spark, tmp_path):
-    target = FolderTarget(spark, tmp_path / "history").create(spark.sql("SELECT 7 AS listing_id, 1 AS floor_no"))
+    history = spark.sql("SELECT 7 AS listing_id, DATE '2024-06-30' AS process_dt, 1 AS floor_no")
+    target = FolderTarget(spark, tmp_path / "history").create(history)
     with pytest.raises(MissingColumnsError, match="floor_no"):
         load_records(frame(spark, "scraped_listings", [record(1)]), target, str(tmp_path))
     assert target.table.batches() == [0]
@@ -166,6 +170,71 @@ def test_jdbc_settings_name_a_warehouse(spark):
     assert isinstance(settings.open_target(spark, {**values, settings.JDBC_PASSWORD: "not-a-secret"}), WarehouseTarget)
 
 
+def test_jdbc_partition_options_reach_the_reader(spark, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, properties: properties)
+    options = {"partitionColumn": "process_dt", "lowerBound": "2024-01-01", "upperBound": "2025-01-01"}
+    # The address and the credentials are made up for this test.
+    values = dict.fromkeys([settings.TARGET_TABLE, settings.JDBC_URL, settings.JDBC_USER, settings.JDBC_PASSWORD], "x")
+    target = settings.open_target(spark, {**values, settings.JDBC_OPTIONS: json.dumps({**options, "numPartitions": 9})})
+    assert target.read().items() >= {**options, "numPartitions": "9"}.items()
+    with pytest.raises(settings.SettingsError, match=settings.JDBC_OPTIONS):
+        settings.open_target(spark, {**values, settings.JDBC_OPTIONS: "[1]"})
+
+
+def test_a_late_page_is_appended_once_and_changes_no_digest(spark, environment, target, make_data):
+    links = [result_page(1, ["early twin", "a", "b"])]
+    late = [advert_page(2, "b", LARGE), advert_page(3, "early twin", {"title_address": "Calle a"})]
+    digests = []
+    for pages in ([], late, late, late + late):
+        data_dir = make_data(search_pages=links, listing_pages=[advert_page(1, "a", LARGE), *pages])
+        environment[settings.SEARCH_PAGES] = table_path(data_dir, "search_pages")
+        environment[settings.LISTING_PAGES] = table_path(data_dir, "listing_pages")
+        digests.append(rows_of(run_daily_chain(spark, json.dumps(environment), retries=0)))
+    assert rows_of(target.read(), "listing_id", "process_dttm") == [("a", run(1)), ("b", run(1)), ("old", run(0))]
+    assert digests[1:] == digests[:1] * 3
+    steps = rows_of(BatchTable(spark, f"{environment[settings.WORK_DIR]}/{STEP_LOG}").read(), "step")
+    assert steps == [("catch_up",), ("catch_up",), ("digest",), ("latest",), ("load",)]
+
+
+def test_a_failed_run_leaves_its_tries_and_a_notice_until_it_succeeds(spark, environment, monkeypatch):
+    # A made-up reader.
+    values = json.dumps({**environment, settings.RECIPIENT: "ana@correo.example"})
+    work_dir = environment[settings.WORK_DIR]
+    fail_once_committing(monkeypatch, "history/batch=1")
+    with pytest.raises(OSError, match="away"):
+        run_daily_chain(spark, values, retries=0)
+    tries, outbox = BatchTable(spark, f"{work_dir}/{STEP_LOG}"), KeyedTable(spark, f"{work_dir}/{OUTBOX}", ["run_ts"])
+    assert rows_of(tries.read(), "step", "try_no", "error", "gave_up") == [("load", 1, "OSError", True)] * 3
+    assert rows_of(outbox.read(), "recipient", "subject") == [("ana@correo.example", "Proceso fallido")] * 3
+
+    digests = run_daily_chain(spark, values, retries=0)
+    for mails in (digests, outbox.read()):
+        assert rows_of(mails, "recipient", "subject") == [("ana@correo.example", "Nuevas propiedades en Alquiler")] * 3
+    pages = BatchTable(spark, f"{work_dir}/{DIGEST_PAGES}").read()
+    assert rows_of(pages, "run_ts", "links") == rows_of(digests, "run_ts", "links")
+
+
+def test_unattended_runs_go_on_after_one_is_given_up(spark, environment, monkeypatch):
+    fail_once_committing(monkeypatch, "history/batch=1")
+    for _ in range(2):
+        outcomes = DailyChain.from_json(spark, json.dumps(environment), retries=0).run_unattended()
+        assert rows_of(outcomes, "run_ts", "failed_step", "n_failures", "n_appended", "n_new") == [
+            (run(1), "load", 1, 0, None),
+            (run(1, 23), None, 0, 2, 2),
+            (run(2), None, 0, 0, 2),
+        ]
+
+
+def test_staging_again_adds_only_what_is_missing(spark, tmp_path):
+    def slices(record_ids: range) -> list[tuple]:
+        records = frame(spark, "scraped_listings", [record(record_id) for record_id in record_ids])
+        return rows_of(stage_in_slices(records, tmp_path, 3), "slice_no", "n_rows", "first_record_id", "last_record_id")
+
+    assert slices(range(1, 6)) == slices(range(1, 6)) == [(1, 3, 1, 3), (2, 2, 4, 5)]
+    assert slices(range(6)) == [(1, 3, 1, 3), (2, 3, 4, 0), (3, 0, None, None)]
+    assert BatchTable(spark, tmp_path).read().count() == 6
+
+
 def test_chain_retries_failed_steps_without_appending_or_reporting_twice(spark, environment, target, monkeypatch):
     fail_once_committing(monkeypatch, "history/batch=2", f"{DIGESTS}/batch=0")
     link = f"<p><a href='{url('a')}'>{url('a')}</a></p>"

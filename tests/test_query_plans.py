@@ -9,16 +9,19 @@ import pytest
 from dwellmart.crawl.extraction import listing_page_fields
 from dwellmart.crawl.links import search_card_links
 from dwellmart.digest.latest import preference_match
+from dwellmart.digest.message import link_pages, summarize
 from dwellmart.market.listings import best_value_listings
 from dwellmart.market.rents import zone_rent_statistics
 from dwellmart.operators import quantiles, sizing
-from dwellmart.plans.load import first_unknown
+from dwellmart.plans import daily
+from dwellmart.plans.load import first_unknown, load_records
 from dwellmart.records.novelty import known_listing_ids, new_listing_filter
 from dwellmart.records.parsing import price_parse, typed_listing_records
 from dwellmart.records.previews import newest_records_preview
 from dwellmart.sources.inputs import read_table
+from dwellmart.sources.targets import FolderTarget
 from dwellmart.sources.workspace import small_table
-from tests.builders import run, session_settings
+from tests.builders import frame, record, run, session_settings, stored
 from tests.comparison import plan_of
 
 # The JVM interprets, instead of compiling, any method of more bytes than this.
@@ -75,8 +78,7 @@ def test_the_code_generated_for_typing_is_short_enough_to_compile(spark, sample_
 
 
 def test_large_groups_avoid_the_in_memory_percentile_and_work_from_their_tallies(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 0)
-    monkeypatch.setattr(quantiles, "MAX_LISTED_GROUPS", 0)
+    monkeypatch.setattr(quantiles, "SMALL_GROUP_VALUES", 0)
     plan = plan_of(zone_rent_statistics(spark, sample_dir))
     assert "percentile" not in plan and "listing_history" not in plan
 
@@ -84,3 +86,27 @@ def test_large_groups_avoid_the_in_memory_percentile_and_work_from_their_tallies
 @pytest.mark.parametrize("job", [newest_records_preview, best_value_listings])
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample_dir, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_dir)))
+
+
+def test_a_load_picks_its_records_before_it_drops_their_copies(spark, make_data, tmp_path, monkeypatch):
+    target = FolderTarget(spark, tmp_path / "history").create(frame(spark, "listing_history", []))
+    monkeypatch.setattr(target, "append", lambda rows: rows)
+    records = read_table(spark, make_data(scraped_listings=[record(1)]), "scraped_listings")
+    tree = plan_of(load_records(records, target, str(tmp_path))).split("\n\n")[0]
+    assert tree.rindex("Aggregate") < tree.index("LeftSemi")
+
+
+def test_the_daily_chain_reads_only_the_days_that_it_reports(spark, tmp_path, monkeypatch):
+    target = FolderTarget(spark, tmp_path).create(frame(spark, "listing_history", [stored(1, -9), stored(2, -1)]))
+    # A deliberately corrupted file, made up for this test: opening the oldest day would fail.
+    next(tmp_path.glob(f"*/process_dt={run(-9).date()}/*.parquet")).write_text("not Parquet")
+    monkeypatch.setattr(daily, "checkpoint", lambda rows: rows)
+    _, batches = daily.latest_batch_after_each(spark, [run(1)], target)
+    assert re.search(rf"PartitionFilters: .*process_dt.* = {run(-1).date()}", plan_of(batches))
+    assert [row.listing_id for row in batches.collect()] == ["2"]
+
+
+def test_the_last_task_of_a_digest_only_joins_finished_pages(spark):
+    batch = spark.range(500).selectExpr("string(id) AS listing_id", "string(id) AS listing_url")
+    plan = plan_of(summarize(batch, link_pages(batch)))
+    assert "format_string" in plan and "format_string" not in plan[plan.rindex("SinglePartition") :]
