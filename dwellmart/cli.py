@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellmart.digest.preferences import DEFAULT_PREFERENCES
 from dwellmart.history.adhoc import run_sql
+from dwellmart.history.compaction import AGE_DAYS, compact_history
+from dwellmart.history.export import export_as_text
 from dwellmart.jobs import all_jobs
-from dwellmart.plans.daily import run_daily_chain
+from dwellmart.plans.daily import DailyChain
 from dwellmart.plans.load import load_records
 from dwellmart.plans.settings import open_target
 from dwellmart.plans.standalone import load_from_environment
@@ -73,6 +75,11 @@ def build_parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily)
     daily.add_argument("settings_file", type=Path, help="a JSON object with the DWELLMART_* settings")
     daily.add_argument("--preferences", default=DEFAULT_PREFERENCES, help="default: %(default)s")
+    daily.add_argument("--unattended", action="store_true", help="give a failed run up and go on with the next")
+    compact = command("compact", _compact)
+    compact.add_argument("path")
+    compact.add_argument("--age-days", type=int, default=AGE_DAYS, help="default: %(default)s")
+    command("export", _export).add_argument("path")
     catch_up = command("catch-up", _catch_up)
     catch_up.add_argument("records", help="Parquet data of scraped records")
     catch_up.add_argument("work_dir")
@@ -103,7 +110,18 @@ def _load(spark: SparkSession, _: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the waiting runs and write a digest for each."""
-    return run_daily_chain(spark, options.settings_file.read_text(encoding="utf-8"), options.preferences)
+    chain = DailyChain.from_json(spark, options.settings_file.read_text(encoding="utf-8"), options.preferences)
+    return chain.run_unattended() if options.unattended else chain.run()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the old load days in a history folder."""
+    return compact_history(FolderTarget(spark, options.path), options.age_days).orderBy("process_dt")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the history that the environment names as comma-separated text."""
+    export_as_text(open_target(spark, os.environ).read(), options.path)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
