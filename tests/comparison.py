@@ -8,15 +8,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from dwellmart.sources.schemas import TABLE_SCHEMAS
-
 
 def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from dwellmart.session import build_session
 from tests.builders import large_data_paths, session_settings, write_tables
+from tests.comparison import rows_of
 
 # The same examples on every run, however busy the machine is.
 hypothesis.settings.register_profile(
@@ -45,6 +46,12 @@ def make_data(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), tables)
 
 
+@pytest.fixture
+def result_of(spark: SparkSession, make_data: Callable[..., str]) -> Callable[..., list[tuple]]:
+    """Runs a job on the given rows, and returns its rows in a fixed order."""
+    return lambda job, **tables: rows_of(job(spark, make_data(**tables)))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Makes small data take the paths of large data, and keeps its shuffle partitions apart."""

@@ -46,6 +46,9 @@ def texts_of_class_x(html: str) -> list[str]:
         ('<b><p class="x">a</b>b</p>c', ["ab"]),
         ('<ul><li class="x">a<ul><li>b<li>c</ul>d<li>e</ul>', ["abcd"]),
         ('<ul><li class="x"><p>a<li><p>b</ul>', ["a"]),
+        ('<ul><li><section class="x"><li>a</li><li>b</li></section></li></ul>', ["ab"]),
+        ('<textarea><p class="x">a</p></textarea><p class="x">b</p>', ["b"]),
+        ('<title>a <!-- b</title><TEXTAREA class="x" title=">"><b>c&amp;</b></textarea >d', ["<b>c&</b>"]),
         ('<h1 class="x">a</h2>b<h2 class="x">c<h3>d', ["a", "c"]),
         ('<table><tr><td class="x">a<td class="x">b<tr><td>c</table>', ["a", "b"]),
         ('<dl><dt class="x">a<dd class="x">b<dt>c</dl>', ["a", "b"]),
