@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +44,3 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def supplied(sample_dir: str, table: str = "documents") -> list[dict]:
     """The rows of a supplied table."""
     return pq.read_table(Path(sample_dir, f"{table}.parquet")).to_pylist()
-
-
-def query_documents(statement: str, data_dir: str) -> list[tuple]:
-    """The rows of a DuckDB statement over a data folder's documents."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(data_dir, "documents.parquet"))).create_view("documents")
-        return connection.execute(statement).fetchall()

@@ -6,8 +6,8 @@ from dwellmart.llm import line_dedup
 from dwellmart.llm.line_dedup import apply_keep_bitmaps, deduplicated_lines, keep_bitmaps
 from dwellmart.plain_sql import plain_sql
 from tests.builders import session_settings
-from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpora import documents_of, numbered, query_documents, with_clashing_columns
+from tests.comparison import assert_same_rows, rows_of, run_in_duckdb
+from tests.llm.corpora import documents_of, numbered, with_clashing_columns
 
 FOOTER = "Thanks for reading"
 
@@ -17,7 +17,7 @@ def deduplicated(documents) -> list[tuple]:
 
 
 def test_the_supplied_documents_equal_plain_sql(spark, sample_dir):
-    expected = query_documents(plain_sql("deduplicated_lines"), sample_dir)
+    _, expected = run_in_duckdb(plain_sql("deduplicated_lines"), sample_dir)
     assert_same_rows(rows_of(deduplicated_lines(spark, sample_dir)), expected)
     assert any(n_dropped for _, _, n_dropped, _ in expected)
 
