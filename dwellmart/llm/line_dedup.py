@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dwellmart.llm.batches import changes
 from dwellmart.llm.corpus import attach, document_key, read_corpus, whole_text
-from dwellmart.llm.spans import merged, once, span
+from dwellmart.llm.spans import merged, once, settled, span
 from dwellmart.sources.workspace import scratch_scope, store
 
 
@@ -34,11 +34,9 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
         compared = candidates.where("hash_high IS NOT NULL").repartitionByRange("hash_high", "hash_low")
         kept = _first_occurrences(compared).union(candidates.where("hash_high IS NULL"))
         line = F.when(F.col("line_no") < F.col("n_lines"), span(F.col("line_no"), F.col("line_no") + 1))
-        return keep(
-            kept.groupBy("document", "n_lines").agg(
-                (F.col("n_lines") - F.count(line)).alias("n_dropped"), merged(F.collect_list(line)).alias("keep_bitmap")
-            )
-        )
+        bitmaps = kept.groupBy("document", "n_lines").agg(merged(F.collect_set(line)).alias("keep_bitmap"))
+        n_dropped = F.aggregate("keep_bitmap", "n_lines", lambda rest, run: rest - (run["end"] - run["start"]))
+        return keep(bitmaps.select("document", "n_lines", n_dropped.alias("n_dropped"), "keep_bitmap"))
 
 
 def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
         runs = F.transform("keep_bitmap", lambda run: F.slice(lines, run["start"] + 1, run["end"] - run["start"]))
         return F.array_join(F.coalesce(F.flatten(runs), lines), "\n")
 
-    return attach(documents, document_key(), bitmaps).withColumn("text", once(_lines(), kept_lines))
+    return attach(documents, document_key(), bitmaps).withColumn("text", settled(once(_lines(), kept_lines)))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,22 +79,23 @@ def _line_hashes(documents: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _first_occurrences(lines: DataFrame) -> DataFrame:
-    """Within each partition: the lines without a hash, and those in the first document that has their hash."""
+    """Within each partition, once each: the lines without a hash, and those of the first document with their hash."""
     order = ["hash_high", "hash_low", F.asc_nulls_last("document.doc_id"), "document.variant", "line_no"]
     return lines.sortWithinPartitions(*order).mapInArrow(_stream_first_occurrences, lines.schema)
 
 
 def _stream_first_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All that is remembered from one batch to the next is the first row of the hash in progress."""
+    """All that is remembered from one batch to the next is the first and the latest row of the hash in progress."""
     carried = []
     for batch in batches:
         batch = pa.concat_batches([*carried, batch])
         first_of_hash = _last_change([batch["hash_high"], batch["hash_low"]])
-        is_first = _last_change(batch["document"].flatten()) <= first_of_hash
-        is_kept = is_first | batch["hash_high"].is_null().to_numpy(zero_copy_only=False)
+        first_of_document = np.maximum(first_of_hash, _last_change(batch["document"].flatten()))
+        is_kept = (first_of_document == first_of_hash) | batch["hash_high"].is_null().to_numpy(zero_copy_only=False)
+        is_kept &= changes(first_of_document) | changes(batch["line_no"].to_numpy())
         is_kept[: len(carried)] = False
         yield batch.filter(is_kept)
-        carried = [batch.take(first_of_hash[-1:])]
+        carried = [batch.take([first_of_hash[-1], len(batch) - 1])]
 
 
 def _last_change(columns: list[pa.Array]) -> np.ndarray:

@@ -42,3 +42,8 @@ def gaps(spans: Column, length: Column) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once per row although lambdas in `use` mention it per element."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def settled(value: Column) -> Column:
+    """`value` as a column that is never inlined: Spark fails on nested lambdas in the argument of a Python function."""
+    return F.explode(F.array(value))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dwellmart.llm import radix
 from dwellmart.llm.corpus import DOCUMENT_KEY_TYPE, attach, document_key, read_corpus, whole_text
-from dwellmart.llm.spans import gaps, merged, span
+from dwellmart.llm.spans import gaps, merged, settled, span
 from dwellmart.operators.joins import lookup_join
 from dwellmart.sources.workspace import scratch_scope, store
 
@@ -51,14 +51,14 @@ def with_repeated_spans(documents: DataFrame, window: int = 200, bucket_windows:
     texts = texts.withColumns({"copies": F.lit(1).cast("bigint"), "start": F.lit(0)})
     with scratch_scope() as keep, _dropping_shuffle_files(documents.sparkSession):
         lone_runs = store(_by_document(_lone_runs(texts, window)))
-        undecided = texts.join(lone_runs, "document", "left")
+        undecided = texts.dropDuplicates(["document"]).join(lone_runs, "document", "left")
         undecided = undecided.withColumn("spans", gaps(F.col("lone"), _n_windows(F.col("content"), window)))
         sorted_out = _finish_buckets(_bounded_buckets(undecided, window, bucket_windows), window, bucket_windows)
         lone = keep(_by_document(lone_runs.select("document", F.inline("lone")).union(sorted_out)))
     marked = attach(documents, document_key(), lone.withColumnRenamed("lone", "repeated_spans"))
     repeated = gaps(F.col("repeated_spans"), _n_windows(whole_text(), window))
     covered = F.transform(repeated, lambda windows: span(windows["start"], windows["end"] + window - 1))
-    return marked.withColumn("repeated_spans", merged(covered))
+    return marked.withColumn("repeated_spans", settled(merged(covered)))
 
 
 def remove_repeated_spans(marked: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dwellmart.llm import line_dedup
+from dwellmart.llm.fingerprints import LENGTH_MASK, with_fingerprint
 from dwellmart.llm.line_dedup import apply_keep_bitmaps, deduplicated_lines, keep_bitmaps
 from dwellmart.plain_sql import plain_sql
 from tests.builders import session_settings
@@ -43,8 +44,15 @@ def test_a_common_line_crosses_batches_and_leaves_each_task_once(spark, as_if_la
     documents = numbered(spark, [f"{FOOTER}\nline of document {n}\n{FOOTER}" for n in range(200)])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         assert [row[3] for row in deduplicated(documents)] == [0] + [2] * 199
-    shuffled = line_dedup._first_occurrences(line_dedup._line_hashes(documents, 10))
-    assert shuffled.where("line_no = 0").count() == documents.rdd.getNumPartitions()
+    for rows in (documents, documents_of(spark, [(1, FOOTER)] * 200)):
+        shuffled = line_dedup._first_occurrences(line_dedup._line_hashes(rows, 10))
+        assert shuffled.where("line_no = 0").count() == rows.rdd.getNumPartitions()
+
+
+def test_the_kept_text_can_go_straight_into_another_operator(spark):
+    documents = numbered(spark, [FOOTER, f"{FOOTER}\nend"])
+    result = with_fingerprint(apply_keep_bitmaps(documents, keep_bitmaps(documents)))
+    assert [digests[0] & LENGTH_MASK for _, digests in rows_of(result, "doc_id", "fingerprint")] == [len(FOOTER), 3]
 
 
 def test_odd_rows(spark):

@@ -46,7 +46,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir):
         kept = store(stage(spark, docs, data_dir))
         assert kept.dtypes == docs.dtypes
         assert {tuple(row)[:5] for row in kept.collect()} <= {*CLEAN, *ODD}
-        ids.append(Counter(row.doc_id for row in (docs := kept).collect()))
+        ids.append(Counter(row.doc_id for row in kept.collect()))
+        docs = kept
     dropped = [sorted(before - after) for before, after in zip(ids, ids[1:4])]
     assert dropped == [[100, 101, 102], [2, 103], [104]]
     assert ids[4][None] == 2 and 0 < len(ids[3] - ids[4]) < 50

@@ -24,6 +24,14 @@ def plain_simhash(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
+def plain_groups(fingerprints: dict[int, int]) -> list[tuple[int, int]]:
+    groups = {doc_id: {doc_id} for doc_id in fingerprints}
+    for a, b in combinations(fingerprints, 2):
+        if (fingerprints[a] ^ fingerprints[b]).bit_count() <= 2:
+            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    return sorted((doc_id, min(group)) for doc_id, group in groups.items())
+
+
 def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
@@ -53,13 +61,17 @@ def test_the_trie_join_finds_each_close_pair_once(spark, max_distance: int, subt
 
 def test_the_supplied_documents_get_the_groups_of_brute_force(spark, sample_dir):
     fingerprints = {row["doc_id"]: plain_simhash(row["text"]) for row in supplied(sample_dir)}
-    groups = {doc_id: {doc_id} for doc_id in fingerprints}
-    for a, b in combinations(fingerprints, 2):
-        if (fingerprints[a] ^ fingerprints[b]).bit_count() <= 2:
-            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
-    expected = sorted((doc_id, f"{value:016x}", min(groups[doc_id])) for doc_id, value in fingerprints.items())
+    expected = [(doc_id, f"{fingerprints[doc_id]:016x}", least) for doc_id, least in plain_groups(fingerprints)]
     assert rows_of(simhash_components(spark, sample_dir)) == expected
-    assert any(fingerprints[doc_id] != fingerprints[least] for doc_id, _, least in expected)
+
+
+def test_chains_of_small_edits_link_texts_that_are_far_apart(spark):
+    words = prose(1, 1200).split()
+    texts = Random(1).sample([" ".join(words[shift : shift + 1000]) for shift in range(200)], 200)
+    fingerprints = dict(enumerate(map(plain_simhash, texts)))
+    expected = plain_groups(fingerprints)
+    assert rows_of(near_duplicate_groups(numbered(spark, texts)), "doc_id", "component_id") == expected
+    assert any((fingerprints[doc_id] ^ fingerprints[least]).bit_count() > 6 for doc_id, least in expected)
 
 
 def test_odd_rows_and_a_crowd_of_copies(spark, as_if_large):
