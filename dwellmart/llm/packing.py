@@ -7,6 +7,7 @@ a segment tree over the free capacities finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -21,7 +22,10 @@ from dwellmart.llm.batches import expand_ranges, in_slices, offsets_of
 from dwellmart.llm.corpus import whole_text
 from dwellmart.llm.tokens import WordEncoder, load_tokenizer, unsigned_type
 from dwellmart.sources.inputs import read_as_stored
+from dwellmart.sources.workspace import Folder, new_work_dir
 
+SEQUENCE_LENGTH = 2048
+MANIFEST = "_manifest.json"
 # The text that one shard holds on average. Larger shards would save under a thousandth in padding.
 SHARD_BYTES = 4 << 20
 _PIECES = pa.schema({"doc_id": pa.int64(), "copies": pa.int64(), "piece": pa.int32(), "ids": pa.binary()})
@@ -85,7 +89,10 @@ def best_fit_decreasing(lengths: Sequence[int], sequence_length: int) -> list[li
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: tiktoken.Encoding, sequence_length: int = 2048, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    tokenizer: tiktoken.Encoding,
+    sequence_length: int = SEQUENCE_LENGTH,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """One row per training sequence, named by `shard` and `sequence_no`, the same however the input is partitioned.
 
@@ -110,12 +117,27 @@ def pack_documents(
     return shards.applyInArrow(lambda shard: _pack_shard(shard, sequence_length, end_mark), _SEQUENCE_COLUMNS)
 
 
-def write_packed(sequences: DataFrame, path: str) -> None:
-    """Write the result of `pack_documents` to a new folder of Parquet files, whole or not at all."""
-    sequences.write.option("compression", "zstd").option("parquet.enable.dictionary", "false").parquet(path)
-
+def write_packed(
+    documents: DataFrame, tokenizer: tiktoken.Encoding, path: str, sequence_length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """Write the sequences of `pack_documents` to a new folder of Parquet files, and read them back.
 
-def as_matrices(sequences: pa.Table, sequence_length: int = 2048) -> PackedMatrices:
+    A manifest that tells how to read the numbers is written last, so a folder that has one is complete.
+    """
+    spark, sequences = documents.sparkSession, pack_documents(documents, tokenizer, sequence_length)
+    sequences.write.option("compression", "zstd").option("parquet.enable.dictionary", "false").parquet(path)
+    manifest = {
+        "vocabulary": tokenizer.name,
+        "end_mark": tokenizer.eot_token,
+        "sequence_length": sequence_length,
+        "token_type": unsigned_type(tokenizer.n_vocab).str,
+        "position_type": unsigned_type(sequence_length).str,
+    }
+    Folder(spark, path).write_note(MANIFEST, json.dumps(manifest))
+    return spark.read.schema(sequences.schema).parquet(path)
+
+
+def as_matrices(sequences: pa.Table, sequence_length: int = SEQUENCE_LENGTH) -> PackedMatrices:
     """Packed sequences, such as one written file read with PyArrow, as NumPy matrices."""
 
     def matrix(column: str) -> np.ndarray:
@@ -127,8 +149,9 @@ def as_matrices(sequences: pa.Table, sequence_length: int = 2048) -> PackedMatri
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """All documents as packed training sequences of 2,048 token ids."""
-    return pack_documents(read_as_stored(spark, data_dir, "documents"), load_tokenizer(tokenizer_path))
+    """Write all documents as packed training sequences of 2,048 token ids, and return what the files hold."""
+    documents = read_as_stored(spark, data_dir, "documents")
+    return write_packed(documents, load_tokenizer(tokenizer_path), new_work_dir(spark, "packed_sequences"))
 
 
 def _tokenised_pieces(texts: DataFrame, tokenizer: tiktoken.Encoding, sequence_length: int) -> DataFrame:

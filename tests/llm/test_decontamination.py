@@ -57,8 +57,8 @@ def test_the_supplied_leaks_are_those_of_a_plain_search(spark, sample_dir):
 @pytest.mark.parametrize("options", [{}, {"rules": MatchRules(size_step=1)}, {"block_words": 150}])
 def test_items_of_any_length_are_found_at_any_place(spark, options: dict):
     items = [prose(seed, n_words) for seed, n_words in enumerate([5, 19, 44, 300])]
-    texts = [items[0], f"{prose(10, 7)} “{items[1].upper()}”!!", f"{prose(11, 8170)} {items[2]} {prose(12, 90_000)}"]
-    texts += [f"{items[3]}\n{items[0]} {items[0]}", prose(13, 500)]
+    texts = [items[0], f"{prose(10, 7)} “{items[1].upper()}”!!"]
+    texts += [f"{prose(11, 8170)} {items[2]} {prose(12, 90_000)}", f"{items[3]}\n{items[0]} {items[0]}", prose(13, 500)]
     assert matches(spark, texts, items, **options) == [
         [(0, 1.0, 0)], [(1, 1.0, 7)], [(2, 1.0, 8170)], [(0, 1.0, 300), (3, 1.0, 0)], []
     ]

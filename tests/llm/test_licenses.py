@@ -39,7 +39,7 @@ def test_headers_as_they_are_written(spark):
         return textwrap.indent(textwrap.fill(text, 70), "# ")
 
     files = {
-        "bsd.py": f"# Copyright (c) 2020 Example Org\n# All rights reserved.\n{commented(wording('BSD-3-Clause'))}\n{CODE}",
+        "bsd.py": f"# Copyright (c) 2020 Someone\n# All rights reserved.\n{commented(wording('BSD-3-Clause'))}\n{CODE}",
         "gpl.py": f"{commented(wording('GPL-2.0').replace('This program', 'Frobnicator'))}\n{prose(1, 300)}",
         "last.txt": f"{prose(2, 100_000)}\nCopyright 2021 Example Org. Released under the MIT licence.",
         "two.txt": f"Licensed under CC BY-NC 4.0.\n{prose(3, 50)}\nAll rights reserved.",

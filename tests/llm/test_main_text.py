@@ -25,7 +25,8 @@ COMMENTS = f"<h3>3 comments</h3>{f'<div><b>Reader</b><p>{OTHER}</p></div>' * 3}"
 LAYOUTS = {
     "semantic": f"""<header><h1>The Site</h1><nav>{MENU}</nav></header><div role=dialog>{OTHER}</div><main><article>
         {ARTICLE}<aside>{OTHER}</aside><footer>Filed under things</footer></article>
-        <section id=comments><article>{COMMENTS}</article></section></main><form><p>{OTHER}</form><footer>Bye</footer>""",
+        <section id=comments><article>{COMMENTS}</article></section></main>
+        <form><p>{OTHER}</form><footer>Bye</footer>""",
     "named": f"""<div class="page has-sidebar"><div id=topNav>{MENU}</div><div class=cookie-bar>{OTHER}</div>
         <div class=post-body>{ARTICLE}<div class=ad-slot>{OTHER}</div></div><div id=sidebar><p>{OTHER}</div></div>""",
     "anonymous": f"""<div class=x1>{MENU}</div><div class=x2>{OTHER}</div><div class=x3><div class=x4>{ARTICLE}</div>

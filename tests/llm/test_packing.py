@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +29,8 @@ def unpacked(sequences: pa.Table, tokenizer, length: int) -> Counter:
     for row, ids, positions, bounds in zip(sequences.to_pylist(), *as_matrices(sequences, length)):
         assert bounds[0] == 0 and bounds[-1] == row["n_tokens"] <= length
         assert (ids[bounds[-1] :] == tokenizer.eot_token).all() and not positions[bounds[-1] :].any()
-        for start, end, doc_id, copy, piece in zip(bounds, bounds[1:], row["doc_ids"], row["copy_nos"], row["piece_nos"]):
+        segments = zip(bounds, bounds[1:], row["doc_ids"], row["copy_nos"], row["piece_nos"])
+        for start, end, doc_id, copy, piece in segments:
             assert positions[start:end].tolist() == list(range(end - start))
             pieces[doc_id, copy][piece] = ids[start:end].tolist()
     documents = Counter()
@@ -57,9 +60,18 @@ def test_encoding_by_word_equals_encoding_whole(tokenizer, text: str):
     assert WordEncoder(tokenizer).encode(text).tolist() == [*tokenizer.encode_ordinary(text), tokenizer.eot_token]
 
 
-def test_the_supplied_documents_survive_writing_with_little_padding(spark, sample_dir, tokenizer, tmp_path):
-    write_packed(packed_sequences(spark, sample_dir), str(tmp_path / "packed"))
-    sequences = pq.read_table(tmp_path / "packed")
+def test_written_files_can_be_read_by_their_manifest_alone(spark, tokenizer, tmp_path):
+    write_packed(numbered(spark, [" a a a", " a"]), tokenizer, str(tmp_path / "packed"), sequence_length=8)
+    manifest = json.loads((tmp_path / "packed" / "_manifest.json").read_text())
+    [row] = pq.read_table(tmp_path / "packed").to_pylist()
+    a, end = tokenizer.encode_single_token(" a"), manifest["end_mark"]
+    assert np.frombuffer(row["token_ids"], manifest["token_type"]).tolist() == [a, a, a, end, a, end, end, end]
+    assert np.frombuffer(row["position_ids"], manifest["position_type"]).tolist() == [0, 1, 2, 3, 0, 1, 0, 0]
+    assert row["cu_seqlens"] == [0, 4, 6] and row["doc_ids"] == [0, 1]
+
+
+def test_the_supplied_documents_survive_writing_with_little_padding(spark, sample_dir, tokenizer):
+    sequences = packed_sequences(spark, sample_dir).toArrow()
     assert unpacked(sequences, tokenizer, 2048) == Counter((row["doc_id"], row["text"]) for row in supplied(sample_dir))
     assert sum(sequences["n_tokens"].to_pylist()) > 0.99 * 2048 * len(sequences)
 
