@@ -99,11 +99,12 @@ def _lone_runs(texts: DataFrame, window: int) -> DataFrame:
 def _bounded_buckets(rows: DataFrame, window: int, bucket_windows: int) -> DataFrame:
     """The distinct runs of the rows' `spans`, under digits that at most `bucket_windows` windows share.
 
-    The last anchor is the whole window. Its buckets hold equal windows, which counting has made one row.
+    The last anchor is the whole window. Its buckets hold equal windows, which counting makes one row.
     """
     bounded = []
     for anchor_bytes in _anchor_sizes(window):
-        runs = store(_count_equal_runs(_runs(rows, window, anchor_bytes, with_content=True)))
+        runs = _runs(rows, window, anchor_bytes, with_content=True)
+        runs = store(_count_equal_runs(_fold_monotonous_runs(runs, window) if anchor_bytes == window else runs))
         sizes = runs.groupBy("digit").agg(F.sum("n_windows").alias("n_windows"))
         crowded = store(sizes.where(F.col("n_windows") > bucket_windows).select("digit"))
         if anchor_bytes == window or crowded.isEmpty():
@@ -113,6 +114,18 @@ def _bounded_buckets(rows: DataFrame, window: int, bucket_windows: int) -> DataF
     return reduce(DataFrame.unionByName, bounded, runs)
 
 
+def _fold_monotonous_runs(runs: DataFrame, window: int) -> DataFrame:
+    """A run of one byte over and over, whatever its length, is so many copies of one window."""
+    is_monotonous = F.expr("startswith(content, substring(content, 2))")
+    return runs.withColumns(
+        {
+            "content": F.when(is_monotonous, F.substring("content", 1, window)).otherwise(F.col("content")),
+            "copies": F.col("copies") * F.when(is_monotonous, F.col("n_windows")).otherwise(1),
+            "n_windows": F.when(is_monotonous, 1).otherwise(F.col("n_windows")),
+        }
+    )
+
+
 def _count_equal_runs(runs: DataFrame) -> DataFrame:
     """A run with several copies has no lone window, so it needs no place, and one copy stands for all."""
     fields = {"doc_id": "document.doc_id", "variant": "document.variant", "start": "start"}

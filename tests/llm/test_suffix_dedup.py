@@ -68,6 +68,7 @@ def test_very_long_texts_are_sorted_whole(spark):
 
 def test_a_passage_in_every_document_is_split_over_bounded_buckets(spark, as_if_large):
     texts = [f"{prose(n, 40)} {prose(-1, 60)} {prose(n + 500, 40)} {prose(-2, 15)} {n}" for n in range(2, 122)]
+    texts += ["=" * length for length in range(200, 260)]
     assert spans_by_sorting(spark, texts, 200, 500) == spans_by_counting(texts, 200)
     rows = numbered(spark, texts).select(document_key(), F.col("text").cast("binary").alias("content"))
     rows = suffix_dedup._with_all_windows(rows.selectExpr("*", "1L AS copies", "0 AS start"), 200)
