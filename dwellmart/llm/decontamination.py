@@ -3,16 +3,16 @@
 A window the size of an item slides over every document, one word at a time. Its SimHash is looked up among the
 items' in a multi-index, which returns all within a Hamming radius. Each of these candidates is then verified on
 the words themselves: its similarity is the share of the item's shingles, weighted by their rarity in the benchmark,
-that the same number of words in the document has. Documents are scanned where they lie and never shuffled.
+that the same number of words in the document has. Documents are scanned where they lie.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.llm.batches import map_texts, offsets_of
-from dwellmart.llm.corpus import read_corpus, unused_name, whole_text
+from dwellmart.llm.corpus import attach, document_key, read_corpus, unused_name, whole_text
 from dwellmart.llm.hamming import HammingIndex
 from dwellmart.operators.joins import lookup_join
 from dwellmart.sources.inputs import read_as_stored
@@ -131,14 +131,19 @@ def with_benchmark_matches(
     result_type = f"array<struct<item_id: {id_type}, similarity: double, start_word: int>>"
     with scratch_scope() as keep:
         items = keep(_weighted_items(benchmark, rules))
-    n_blocks = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / block_words)
-    documents = documents.withColumn(output, F.array().cast(result_type))
-    for block in range(n_blocks):
+    n_blocks = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // block_words + 1
+
+    def matches_in(block: int) -> Column:
         index = ItemIndex(items.where(F.pmod("item", F.lit(n_blocks)) == block).collect(), rules)
-        found = _matches_in(documents.sparkSession, index, result_type)
-        # Storing between blocks keeps one index at a time in an executor's memory.
-        documents = (store(documents) if block else documents).withColumn(output, F.concat(output, found))
-    return documents.withColumn(output, F.sort_array(output))
+        return _matches_in(documents.sparkSession, index, result_type)
+
+    if n_blocks == 1:
+        return documents.withColumn(output, F.sort_array(matches_in(0)))
+    # Each scan has one index in memory and stores only its matches, which meet the texts once, at the end.
+    found = [store(documents.select(document_key(), F.explode(matches_in(block)))) for block in range(n_blocks)]
+    by_document = reduce(DataFrame.union, found).groupBy("document").agg(F.collect_set("col").alias(output))
+    matched = attach(documents, document_key(), store(by_document))
+    return matched.withColumn(output, F.sort_array(F.coalesce(output, F.array().cast(result_type))))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
