@@ -27,7 +27,10 @@ class FeatureColumn(NamedTuple):
     kind: str
 
 
-NEW_COLUMNS = (FeatureColumn("balcony_ind", "Balcón", "indicator"), FeatureColumn("orientation", "Orientación", "text"))
+NEW_COLUMNS = (
+    FeatureColumn("balcony_ind", "Balcón", "indicator"),
+    FeatureColumn("orientation", "Orientación", "text"),
+)
 
 
 def widen_history(target: FolderTarget, records: DataFrame, columns: Sequence[FeatureColumn]) -> None:

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A few years of daily partitions are listed faster without starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # One load generates more classes than the default cache holds, so every micro-batch would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operator triples the time to build wide plans.
