@@ -25,7 +25,7 @@ from dwellmart.plans.standalone import load_from_environment
 from dwellmart.session import build_session
 from dwellmart.sources.inputs import read_path
 from dwellmart.sources.schemas import LISTING_HISTORY
-from dwellmart.sources.tables import MissingTableError
+from dwellmart.sources.tables import BATCH, MissingTableError
 from dwellmart.sources.targets import FolderTarget
 from dwellmart.streaming.pages import load_landed_runs
 
@@ -100,7 +100,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _create_history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create a history folder for loads to append to."""
     rows = spark.read.parquet(options.copy_of) if options.copy_of else spark.createDataFrame([], LISTING_HISTORY)
-    FolderTarget(spark, options.path).create(rows)
+    FolderTarget(spark, options.path).create(rows.drop(BATCH))
 
 
 def _load(spark: SparkSession, _: argparse.Namespace) -> DataFrame:

@@ -71,6 +71,8 @@ class BatchTable:
                 raise MissingTableError(f"there is no table at {self.folder.path}")
             if rewrites := self._rewrites():
                 self._schema = StructType.fromJson(json.loads(self._batch(rewrites[-1]).read_note(SCHEMA_FILE)))
+            elif self._partitions:
+                raise ValueError(f"the table at {self.folder.path} has no partitions; create a new one as a copy of it")
             else:
                 self._schema = self.spark.read.parquet(self._batch(self.batches()[-1]).path).schema
         return self._schema
