@@ -58,7 +58,8 @@ def test_ids_are_known_or_new_as_exact_text(result_of):
 def test_texts_are_cut_by_code_points(result_of):
     records = [record(1, title_address="🏠" * 150), record(2, title_address="", description_content=" " * 5001)]
     found = result_of(text_length_limits, scraped_listings=[*records, record(3, title_address="🏠" * 151)])
-    assert found == [(1, "🏠" * 150, "Casa", None, False), (2, "", "Casa", " " * 5000, True), (3, *found[0][1:4], True)]
+    whole = ("🏠" * 150, "Casa", None)
+    assert found == [(1, *whole, False), (2, "", "Casa", " " * 5000, True), (3, *whole, True)]
 
 
 def test_planned_pages_follow_each_searchs_limit(result_of):
