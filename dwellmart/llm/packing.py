@@ -17,19 +17,21 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dwellmart.llm.batches import expand_ranges, in_slices, offsets_of
-from dwellmart.llm.corpus import whole_text
+from dwellmart.llm.corpus import document_key, read_corpus, whole_text
 from dwellmart.llm.tokens import WordEncoder, load_tokenizer, unsigned_type
-from dwellmart.sources.inputs import read_as_stored
 from dwellmart.sources.workspace import Folder, new_work_dir
 
 SEQUENCE_LENGTH = 2048
 MANIFEST = "_manifest.json"
 # The text that one shard holds on average. Larger shards would save under a thousandth in padding.
 SHARD_BYTES = 4 << 20
-_PIECES = pa.schema({"doc_id": pa.int64(), "copies": pa.int64(), "piece": pa.int32(), "ids": pa.binary()})
-_PIECE_COLUMNS = "doc_id bigint, copies bigint, piece int, ids binary"
+# The most copies of one row that a task writes out.
+COPIES_PER_SLICE = 1_000
+_PIECE_COLUMNS = "doc_id bigint, first_copy bigint, last_copy bigint, piece int, ids binary"
 _SEQUENCE_COLUMNS = (
     "shard bigint, sequence_no int, n_tokens int, token_ids binary, position_ids binary, cu_seqlens array<int>, "
     "doc_ids array<bigint>, copy_nos array<bigint>, piece_nos array<int>"
@@ -107,10 +109,11 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("a sequence needs room for a token")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    n_shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1
-    # Counting copies first tokenises each text once, and gives them the numbers by which they are dealt apart.
-    pieces = _tokenised_pieces(texts.groupBy("doc_id", "text").count(), tokenizer, sequence_length)
-    dealt = pieces.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))")).drop("copies")
+    sizes = texts.groupBy(document_key()).agg(F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("n"))
+    n_bytes, most_copies = sizes.agg(F.sum("size"), F.max("n")).fillna(0).first()
+    n_shards = n_bytes // shard_bytes + 1
+    pieces = _tokenised_pieces(_number_copies(texts, most_copies), tokenizer, sequence_length)
+    dealt = pieces.select("doc_id", F.explode(F.sequence("first_copy", "last_copy")).alias("copy"), "piece", "ids")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy", "piece", "ids"), F.lit(n_shards)))
     end_mark = np.array(tokenizer.eot_token, unsigned_type(tokenizer.n_vocab)).tobytes()
     shards = dealt.groupBy("shard")
@@ -150,25 +153,37 @@ def as_matrices(sequences: pa.Table, sequence_length: int = SEQUENCE_LENGTH) ->
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write all documents as packed training sequences of 2,048 token ids, and return what the files hold."""
-    documents = read_as_stored(spark, data_dir, "documents")
+    documents = read_corpus(spark, data_dir)
     return write_packed(documents, load_tokenizer(tokenizer_path), new_work_dir(spark, "packed_sequences"))
 
 
+def _number_copies(texts: DataFrame, most_copies: int) -> DataFrame:
+    """Each text with the numbers, `first_copy` to `last_copy`, by which its copies are dealt to different shards.
+
+    Without repeated rows nothing needs counting, and the texts are tokenised where they lie.
+    """
+    counted = texts.groupBy("doc_id", "text").count() if most_copies > 1 else texts.selectExpr("*", "1L AS count")
+    slices = counted.withColumn("first_copy", F.expr(f"explode(sequence(0L, count - 1, {COPIES_PER_SLICE}))"))
+    slices = slices.withColumn("last_copy", F.expr(f"least(first_copy + {COPIES_PER_SLICE}, count) - 1"))
+    return slices.repartition("doc_id", "text", "first_copy") if most_copies > COPIES_PER_SLICE else slices
+
+
 def _tokenised_pieces(texts: DataFrame, tokenizer: tiktoken.Encoding, sequence_length: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
-    id_type = unsigned_type(tokenizer.n_vocab)
+    id_type, schema = unsigned_type(tokenizer.n_vocab), to_arrow_schema(StructType.fromDDL(_PIECE_COLUMNS))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = WordEncoder(shared.value)
         for batch in batches:
-            for doc_id, text, copies in zip(batch["doc_id"].to_pylist(), batch["text"], batch["count"].to_pylist()):
+            names = zip(*batch.select(["doc_id", "first_copy", "last_copy"]).to_pydict().values())
+            for name, text in zip(names, batch["text"]):
                 ids = encoder.encode(text.as_py()).astype(id_type)
                 for piece, start in enumerate(range(0, len(ids), sequence_length)):
-                    yield doc_id, copies, piece, ids[start : start + sequence_length].tobytes()
+                    yield *name, piece, ids[start : start + sequence_length].tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(pieces(batches), lambda row: len(row[-1]), SHARD_BYTES // 4):
-            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     return texts.mapInArrow(tokenise, _PIECE_COLUMNS)
 
