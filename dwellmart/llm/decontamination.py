@@ -13,15 +13,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 import numpy as np
-import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmart.llm.batches import map_texts, offsets_of
+from dwellmart.llm.batches import expand_ranges, map_texts, offsets_of
 from dwellmart.llm.corpus import attach, document_key, read_corpus, unused_name, whole_text
 from dwellmart.llm.hamming import HammingIndex
 from dwellmart.operators.joins import lookup_join
@@ -31,7 +29,9 @@ from dwellmart.sources.workspace import scratch_scope, store
 # Bounds the part of the benchmark that is collected and broadcast at once. Each part takes one scan of the corpus.
 BLOCK_WORDS = 500_000
 _WINDOWS_AT_ONCE = 1 << 13
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(r"[^\W_]+")
+# Odd multipliers for the letters of a word, by their place in it.
+_MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint64) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,8 @@ class ItemIndex:
         by_size = defaultdict(list)
         for number, item in enumerate(items):
             size = rules.window_size(len(item.words))
-            fingerprints = _window_simhashes(_bit_totals(_word_hashes(item.words), size), size)
+            _, hashes = _hashed_words(" ".join(item.words))
+            fingerprints = _window_simhashes(_bit_totals(hashes, size), size)
             for skipped in {0, len(fingerprints) // 2, len(fingerprints) - 1}:
                 by_size[size].append((fingerprints[skipped], (number, skipped)))
         self.by_size = {}
@@ -76,13 +77,18 @@ class ItemIndex:
 
     def matches(self, texts: list[str]) -> list[list[tuple]]:
         """Per text and item found in it: the item's id, the best similarity, and the first word at which it holds."""
-        words = [_words(text) for text in texts]
-        offsets = offsets_of([len(each) for each in words])
+        folded = [f"{text.casefold()} " for text in texts]
+        bounds, hashes = _hashed_words(joined := "".join(folded))
+        offsets = bounds[:, 0].searchsorted(offsets_of([len(text) for text in folded]))
         best = [{} for _ in texts]
-        for text, number, start in self._candidates(_word_hashes(list(chain.from_iterable(words))), offsets):
+        for text, number, start in self._candidates(hashes, offsets):
             known = best[text].get(number, (0.0, 0))
             if known < (1.0, -start):
-                best[text][number] = max(known, (self._similarity(number, words[text], start), -start))
+                _, item_words, weights = self.items[number]
+                window = bounds[offsets[text] + start : offsets[text + 1]][: len(item_words)]
+                words = _WORD.findall(joined, window[0, 0], window[-1, 1])
+                similarity = _similarity(item_words, weights, words, self.rules.shingle_words)
+                best[text][number] = max(known, (similarity, -start))
         least = self.rules.min_similarity
         return [
             [(self.items[number][0], share, -back) for number, (share, back) in found.items() if share >= least]
@@ -103,16 +109,6 @@ class ItemIndex:
                             found.add((text, number, max(start - int(offsets[text]) - skipped, 0)))
             yield from sorted(found)
 
-    def _similarity(self, number: int, words: list[str], start: int) -> float:
-        _, item_words, weights = self.items[number]
-        size = min(self.rules.shingle_words, len(item_words))
-        unused = Counter(_shingles(words[start : start + len(item_words)], size))
-        missing = 0.0
-        for shingle, weight in zip(_shingles(item_words, size), weights.tolist()):
-            unused[shingle] -= 1
-            missing += weight if unused[shingle] < 0 else 0
-        return round(1 - missing / float(weights.sum()), 12)
-
 
 def with_benchmark_matches(
     documents: DataFrame,
@@ -192,8 +188,30 @@ def _shingles(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
     return zip(*(words[skipped:] for skipped in range(size)))
 
 
-def _word_hashes(words: list[str]) -> np.ndarray:
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, map(str.encode, words))), np.uint64)
+def _similarity(item_words: list[str], weights: np.ndarray, window: list[str], shingle_words: int) -> float:
+    """The share of the weight of the item's shingles that the window has, each as often as the item."""
+    size = min(shingle_words, len(item_words))
+    # Most candidates are near only because the same few common words dominate both fingerprints.
+    if set(_shingles(window, size)).isdisjoint(_shingles(item_words, size)):
+        return 0.0
+    unused, missing = Counter(_shingles(window, size)), 0.0
+    for shingle, weight in zip(_shingles(item_words, size), weights.tolist()):
+        unused[shingle] -= 1
+        missing += weight if unused[shingle] < 0 else 0
+    return round(1 - missing / float(weights.sum()), 12)
+
+
+def _hashed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of each word and its hash, without making a string of any."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    in_word = np.strings.isalnum(points.view("U1"))
+    bounds = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+    lengths = bounds[:, 1] - bounds[:, 0]
+    places = expand_ranges(np.zeros_like(lengths), lengths) & (len(_MULTIPLIERS) - 1)
+    hashes = np.add.reduceat(points.compress(in_word) * _MULTIPLIERS.take(places), offsets_of(lengths)[:-1])
+    for multiplier in _MULTIPLIERS[:2]:
+        hashes = (hashes ^ hashes >> 32) * multiplier
+    return bounds, hashes ^ hashes >> 32
 
 
 def _bit_totals(hashes: np.ndarray, largest_window: int) -> np.ndarray:

@@ -8,6 +8,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from dwellmart.llm import decontamination
 from dwellmart.llm.decontamination import MatchRules, benchmark_leaks, drop_contaminated, with_benchmark_matches
@@ -37,13 +39,22 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius: in
 
 @pytest.mark.parametrize("size", [1, 6, 255, 256, 700, 2000])
 def test_sliding_simhashes_equal_those_of_single_windows(size: int):
-    hashes = decontamination._word_hashes(prose(1, 400).split() + ["same"] * 400)
+    _, hashes = decontamination._hashed_words(prose(1, 400) + " same" * 400)
     bits = hashes[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)
     votes = [2 * bits[at : at + size].sum(axis=0) > size for at in range(len(hashes) - size + 1)]
     found = decontamination._window_simhashes(decontamination._bit_totals(hashes, size), size)
     assert found.tolist() == [sum(1 << bit for bit in np.flatnonzero(vote).tolist()) for vote in votes]
 
 
+@given(st.text(max_size=30))
+def test_equal_words_get_equal_hashes_wherever_they_stand(text: str):
+    text = f"{text} {text}".casefold()
+    bounds, hashes = decontamination._hashed_words(text)
+    words = [text[start:end] for start, end in bounds]
+    assert words == decontamination._words(text)
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 def test_the_supplied_leaks_are_those_of_a_plain_search(spark, sample_dir):
     def words(row: dict) -> str:
         return " " + " ".join(re.findall(r"\w+", row["text"].casefold())) + " "
