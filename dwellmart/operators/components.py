@@ -1,8 +1,8 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor, 2020).
 
-In every pass each node joins the neighbour that comes first in some order, and edges inside the merged
-groups vanish. A pseudo-random order shrinks any graph, long chains included, by a constant factor per pass,
-so the passes are logarithmic in number and each is cheaper than the one before.
+In every pass each node follows the neighbour that comes first in some order, and that one's choice in turn, and
+edges inside the merged groups vanish. A pseudo-random order shrinks any graph, long chains included, by a constant
+factor per pass, so the passes are logarithmic in number and each is cheaper than the one before.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from dwellmart.operators.joins import lookup_join
 from dwellmart.sources.workspace import scratch_scope, store
 
+# Each jump doubles how far a node follows its parents. Jumps join nodes only, and save whole passes over the edges.
+JUMPS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between columns `a` and `b`: each `node` with an edge to another, and its `component`.
@@ -23,8 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         mergers = []
         edges = store(_simple_edges(edges, "a", "b"))
         while not mergers or not edges.isEmpty():
-            mergers.append(store(_choose_parents(edges, seed=len(mergers))))
-            edges = store(_simple_edges(with_parents(edges, mergers[-1]), "parent_a", "parent_b"))
+            parents = store(_choose_parents(edges, seed=len(mergers)))
+            for _ in range(JUMPS):
+                parents = store(_follow(parents, parents))
+            mergers.append(parents)
+            edges = store(_simple_edges(with_parents(edges, parents), "parent_a", "parent_b"))
         components = mergers.pop()
         for merger in reversed(mergers):
             components = store(_follow(merger, components))
@@ -50,7 +56,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(merger: DataFrame, later: DataFrame) -> DataFrame:
-    """Replace the parents of one pass by what the later passes made of them."""
+    """Replace each parent by its own parent in `later`, where it has one."""
     replacements = later.selectExpr("node AS parent", "parent AS replacement")
     replaced = lookup_join(merger, replacements, ["parent"], "left")
     return replaced.selectExpr("node", "coalesce(replacement, parent) AS parent")
