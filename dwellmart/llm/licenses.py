@@ -55,12 +55,12 @@ class TemplateMatcher:
         for number, template in enumerate(sorted(templates)):
             vector, norm = self._unit_vector(_terms(template.text))
             self._templates.append((template.license, norm))
-            lighter = 0.0
-            for term, weight in sorted(vector.items(), key=lambda entry: entry[1]):
+            commoner = 0.0
+            for term, weight in sorted(vector.items(), key=lambda entry: -frequencies.get(entry[0], 0)):
                 self._postings[term].append((number, weight))
-                # A text that shares only the lightest terms with the template cannot reach the least score.
-                lighter += weight**2
-                if lighter >= min_score**2 - 1e-9:
+                # A text that shares only its commonest terms with a template cannot reach the least score.
+                commoner += weight**2
+                if commoner >= min_score**2 - 1e-9:
                     self._telling_terms.add(term)
 
     def match(self, text: str) -> tuple[str | None, float | None, list[str]]:
