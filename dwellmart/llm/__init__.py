@@ -2,7 +2,8 @@
 
 The operators take a DataFrame of documents with `doc_id` and `text`, and share these rules:
 
-* A null text is an empty one, and every text is processed whole.
+* A null text is an empty one, and every text is processed whole. Where characters matter, a byte that is not
+  valid UTF-8 counts as U+FFFD.
 * A document is known by its id and its text together. Rows that agree in both are copies of one document. Rows
   that share only the id, or have none, are different documents. A null id comes after all others.
 * A result column replaces an input column of the same name. No other column has any effect.

@@ -30,12 +30,18 @@ def map_texts(texts: Column, compute: Callable[[list], Iterable], result_type: s
     arrow_type = to_arrow_type(data_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        slices = in_slices((text.as_py() for text in batch), len)
+        slices = in_slices(python_texts(batch), len)
         return pa.chunked_array([pa.array(compute(part), arrow_type) for part in slices], arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, data_type).asNondeterministic()(texts)
 
 
+def python_texts(texts: pa.Array) -> Iterator[str | bytes]:
+    """The non-null values one by one. Spark lets a string hold broken UTF-8, which becomes U+FFFD here."""
+    data = (text.as_buffer().to_pybytes() for text in texts)
+    return (each.decode(errors="replace") for each in data) if texts.type in (pa.string(), pa.large_string()) else data
+
+
 def in_slices(items: Iterable, size_of: Callable[..., int], limit: int = SLICE_BYTES) -> Iterator[list]:
     """Consecutive items in lists, each of which ends as soon as its size reaches `limit`."""
     gathered, size = [], 0

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmart.llm.batches import SLICE_BYTES, in_slices, map_texts, offsets_of
+from dwellmart.llm.batches import SLICE_BYTES, in_slices, map_texts, offsets_of, python_texts
 from dwellmart.llm.corpus import read_corpus, whole_text, with_fields
 from dwellmart.llm.spans import once
 
@@ -153,9 +154,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], languages: Sequence[str], n
     n_buckets = 1 << ngrams.bucket_bits
     counts = np.zeros((len(languages), n_buckets), np.int64)
     for batch in batches:
-        labels, column = batch["lang"].to_numpy(zero_copy_only=False), batch["text"]
         for row, language in zip(counts, languages):
-            for texts in in_slices((column[place].as_py() for place in np.flatnonzero(labels == language)), len):
+            for texts in in_slices(python_texts(batch["text"].filter(pc.equal(batch["lang"], language))), len):
                 for buckets, _ in ngrams.buckets(texts):
                     row += np.bincount(buckets, minlength=n_buckets)[:n_buckets]
     cells = np.flatnonzero(counts)

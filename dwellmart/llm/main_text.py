@@ -28,7 +28,7 @@ _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 class Split(NamedTuple):
-    """A node of the tree. Its branches are further nodes or the verdict whether a block is main text."""
+    """A node of the tree. Its branches are further nodes or the answer whether a block is main text."""
 
     feature: str
     threshold: float

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dwellmart.llm.batches import expand_ranges, in_slices, offsets_of
+from dwellmart.llm.batches import expand_ranges, in_slices, offsets_of, python_texts
 from dwellmart.llm.corpus import document_key, read_corpus, whole_text
 from dwellmart.llm.tokens import WordEncoder, load_tokenizer, unsigned_type
 from dwellmart.sources.workspace import Folder, new_work_dir
@@ -176,8 +176,8 @@ def _tokenised_pieces(texts: DataFrame, tokenizer: tiktoken.Encoding, sequence_l
         encoder = WordEncoder(shared.value)
         for batch in batches:
             names = zip(*batch.select(["doc_id", "first_copy", "last_copy"]).to_pydict().values())
-            for name, text in zip(names, batch["text"]):
-                ids = encoder.encode(text.as_py()).astype(id_type)
+            for name, text in zip(names, python_texts(batch["text"])):
+                ids = encoder.encode(text).astype(id_type)
                 for piece, start in enumerate(range(0, len(ids), sequence_length)):
                     yield *name, piece, ids[start : start + sequence_length].tobytes()
 

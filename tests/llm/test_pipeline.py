@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dwellmart.sources.workspace import store
@@ -54,6 +55,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir):
     assert packed_ids(corpus_pipeline.run(spark, data_dir)) == ids[4]
 
 
+def test_broken_bytes_pass_every_stage(spark, data_dir):
+    # Deliberately corrupted text, made up for this test.
+    broken = F.concat("text", F.lit(b" \xff\xc3").cast("string"))
+    documents_of(spark, CLEAN, COLUMNS).withColumn("text", broken).write.parquet(f"{data_dir}/documents.parquet")
+    assert len(packed_ids(corpus_pipeline.run(spark, data_dir))) > 60
+
+
 def test_an_empty_corpus(spark, data_dir):
     documents_of(spark, [], COLUMNS).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
