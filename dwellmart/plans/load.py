@@ -106,13 +106,7 @@ def load_records(
     Missing texts and unreadable values go to a reject table in `work_dir`.
     """
     require_columns(LISTING_HISTORY.names, target.schema)
-    unique = drop_run_duplicates(complete(records), "record_id", ENCOUNTER_ORDER, options)
-    new, _ = side_by_side(
-        records.sparkSession,
-        lambda: _choose_new(checkpoint(unique), target.read(), options),
-        lambda: quarantine_values(records, "record_id", f"{work_dir}/{RECORD_REJECTS}"),
-    )
-    return _append_chosen(new, records, "record_id", target, options)
+    return _load_unique(_unique_records(records, options), records, target, work_dir, options)
 
 
 def read_crawl(search_pages: DataFrame, listing_pages: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> Crawl:
@@ -205,7 +199,10 @@ def scraped_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a copy of the history up with all waiting runs of scraped records; return the appended rows."""
     work_dir = new_work_dir(spark, "scraped_records_load")
     records = read_table(spark, data_dir, "scraped_listings")
-    return load_records(records, copy_history(spark, data_dir, work_dir), work_dir)
+    target, unique = side_by_side(
+        spark, lambda: copy_history(spark, data_dir, work_dir), lambda: _unique_records(records, DEFAULT_OPTIONS)
+    )
+    return _load_unique(unique, records, target, work_dir, DEFAULT_OPTIONS)
 
 
 def load_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +216,21 @@ def _stored_crawl(spark: SparkSession, data_dir: str) -> Crawl:
     return read_crawl(read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "listing_pages"))
 
 
+def _unique_records(records: DataFrame, options: LoadOptions) -> DataFrame:
+    return checkpoint(drop_run_duplicates(complete(records), "record_id", ENCOUNTER_ORDER, options))
+
+
+def _load_unique(
+    unique: DataFrame, records: DataFrame, target: HistoryTarget, work_dir: str, options: LoadOptions
+) -> DataFrame:
+    new, _ = side_by_side(
+        records.sparkSession,
+        lambda: _choose_new(unique, target.read(), options),
+        lambda: quarantine_values(records, "record_id", f"{work_dir}/{RECORD_REJECTS}"),
+    )
+    return _append_chosen(new, records, "record_id", target, options)
+
+
 def _choose_new(unique: DataFrame, history: DataFrame, options: LoadOptions) -> DataFrame:
     """The sightings to append. They are stored, so that their true size can have them broadcast."""
     if options.reloading:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellmart.operators.sizing import fits_broadcast
 from dwellmart.sources.tables import BATCH, BatchTable, MissingTableError, conform
 from dwellmart.sources.workspace import store
 
@@ -57,7 +58,9 @@ class FolderTarget(HistoryTarget):
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the load days of `rows` in one step. A small day becomes one file, and a large one is split."""
-        self.table.rewrite(rows.hint("rebalance", DAY_COLUMN))
+        # Rebalancing would leave the many small files of a small table to a few tasks.
+        on_all_cores = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DAY_COLUMN)
+        self.table.rewrite(on_all_cores if fits_broadcast(rows) else rows.hint("rebalance", DAY_COLUMN))
 
     def read(self) -> DataFrame:
         return self.table.read()
