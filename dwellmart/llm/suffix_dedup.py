@@ -51,7 +51,7 @@ def with_repeated_spans(documents: DataFrame, window: int = 200, bucket_windows:
     texts = texts.withColumns({"copies": F.lit(1).cast("bigint"), "start": F.lit(0)})
     with scratch_scope() as keep, _dropping_shuffle_files(documents.sparkSession):
         lone_runs = store(_by_document(_lone_runs(texts, window)))
-        undecided = texts.dropDuplicates(["document"]).join(lone_runs, "document", "left")
+        undecided = texts.join(lone_runs, "document", "left")
         undecided = undecided.withColumn("spans", gaps(F.col("lone"), _n_windows(F.col("content"), window)))
         sorted_out = _finish_buckets(_bounded_buckets(undecided, window, bucket_windows), window, bucket_windows)
         lone = keep(_by_document(lone_runs.select("document", F.inline("lone")).union(sorted_out)))
@@ -127,10 +127,15 @@ def _fold_monotonous_runs(runs: DataFrame, window: int) -> DataFrame:
 
 
 def _count_equal_runs(runs: DataFrame) -> DataFrame:
-    """A run with several copies has no lone window, so it needs no place, and one copy stands for all."""
+    """A run with several copies has no lone window, so it needs no place, and one copy stands for all.
+
+    Runs that all have the same place come from repeated rows, and are no copies of each other.
+    """
     fields = {"doc_id": "document.doc_id", "variant": "document.variant", "start": "start"}
     place = [F.min(column).alias(name) for name, column in fields.items()]
-    counted = runs.groupBy("digit", "n_windows", "content").agg(F.sum("copies").alias("copies"), *place)
+    place_hash = F.xxhash64("document", "start")
+    copies = F.when(F.min(place_hash) == F.max(place_hash), F.max("copies")).otherwise(F.sum("copies"))
+    counted = runs.groupBy("digit", "n_windows", "content").agg(copies.alias("copies"), *place)
     return counted.withColumn("document", F.struct("doc_id", "variant")).drop("doc_id", "variant")
 
 
