@@ -26,23 +26,28 @@ FURNITURE_WORDS = frozenset(
 )
 HEADER_WORDS = frozenset("head header".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Classes that begin so tell an element's topic or layout, not what it is.
+DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 # How clearly markup names an element as the content.
 UNMARKED, NAMED_CONTENT, ARTICLE = range(3)
 
 _BREAKING = BLOCKS | FURNITURE_TAGS | {"caption", "legend"}
-_PARTS_OF_PROSE = LISTS | HEADINGS | {"blockquote", "dl", "figure", "li", "p", "pre"}
+_NAMED_TAGS = (_BREAKING | {"ins"}) - {"body", "html"}
+_PARTS_OF_PROSE = LISTS | HEADINGS | {"blockquote", "dl", "figure", "p", "pre"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![0-9]+[a-z])|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Prose beside the headline counts as much as so many times its words elsewhere, plus a paragraph.
 _HEADLINE_FACTOR, _HEADLINE_WORDS = 3, 40
+_MENU_LINK_DENSITY = 0.8
 
 
 class Block(NamedTuple):
     """A block's text and its features.
 
     `marking` is how clearly the block is marked as content, or -1 if other text is marked more clearly. `distance`
-    counts the levels up from the element with the most prose to one that holds the block, or is -1 on a page
-    without any such structure.
+    counts the levels up from the page's core, its `article` or else the element with the most prose, to one that
+    holds the block, or is -1 on a page without any such structure. `is_headline` marks an `h1` that the core's
+    prose follows, unlike one that names the site.
     """
 
     text: str
@@ -64,15 +69,18 @@ FEATURES = Block._fields[1:]
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
+    start: int
     end: float
     parent: _Element | None = None
     unseen: bool = False
     in_link: bool = False
     in_headline: bool = False
     marking: int = UNMARKED
+    article: _Element | None = None
     furniture: _Element | None = None
     may_wrap_page: bool = False
     holds_headline: bool = False
+    holds_main: bool = False
     n_blocks: int = 0
 
 
@@ -94,6 +102,14 @@ class _Text:
     def plain_words(self) -> float:
         return self.n_words * (1 - self.link_density)
 
+    @property
+    def is_menu(self) -> bool:
+        return self.link_density > _MENU_LINK_DENSITY and not self.element.in_headline
+
+    @property
+    def is_prose(self) -> bool:
+        return not (self.element.furniture or self.element.in_headline or self.is_menu)
+
 
 def page_blocks(html: str, cache: TagCache) -> list[Block]:
     """The page's blocks in order, decoded and with single spaces. Two line breaks in a row end a block too."""
@@ -103,18 +119,20 @@ def page_blocks(html: str, cache: TagCache) -> list[Block]:
     clearest = max((text.element.marking for text in free if text.plain_words), default=UNMARKED)
     distances = _distances(elements, free)
     shallow = [(0, 0.0), *((text.n_words, text.link_density) for text in texts), (0, 0.0)]
+    is_prose = [text.is_prose and distances.get(text.element, 0) == 0 for text in texts] + [False]
     blocks = []
-    for text, before, own, after in zip(texts, shallow, shallow[1:], shallow[2:]):
+    for text, before, own, after, prose_follows in zip(texts, shallow, shallow[1:], shallow[2:], is_prose[1:]):
         element = text.element
         marking = element.marking if element.marking >= clearest else -1
-        context = (element.in_headline, element.furniture is not None, marking, distances.get(element, -1))
+        is_headline = element.in_headline and prose_follows
+        context = (is_headline, element.furniture is not None, marking, distances.get(element, -1))
         blocks.append(Block(" ".join("".join(text.nodes).split()), *map(float, (*own, *before, *after, *context))))
     return blocks
 
 
 def _flatten(page: Page) -> tuple[list[_Element], list[_Text]]:
     """All elements, parents first, and the texts between the tags that break a line."""
-    inside = _Element("", float("inf"))
+    inside = _Element("", 0, float("inf"))
     elements, texts, is_open, after_break = [inside], [], False, False
     for position, (markup, tag, end, node) in enumerate(page.walk()):
         outer_furniture = inside.furniture
@@ -141,6 +159,7 @@ def _flatten(page: Page) -> tuple[list[_Element], list[_Text]]:
     for element in reversed(elements[1:]):
         element.parent.n_blocks += element.n_blocks
         element.parent.holds_headline |= element.holds_headline
+        element.parent.holds_main |= element.holds_main
     return elements, texts
 
 
@@ -149,47 +168,72 @@ def _open_element(page: Page, position: int, markup: str, tag: Tag, end: int, pa
     if len(markup) > len(name) + 2:
         unseen |= "hidden" in markup and page.attribute(position, "hidden") is not None
         unseen |= bool(_HIDING_STYLE.search(markup))
-        if name in _BREAKING and name not in ("html", "body"):
-            names = [*tag.classes, page.attribute(position, "id") or "", page.attribute(position, "role") or ""]
+        if name in _NAMED_TAGS:
+            names = [each for each in tag.classes if not each.startswith(DESCRIBING_PREFIXES)]
+            names += [page.attribute(position, "id") or "", page.attribute(position, "role") or ""]
             words.update(map(str.lower, _NAME_WORD.findall(" ".join(names))))
-    marking = max(parent.marking, ARTICLE if name == "article" else NAMED_CONTENT if words & CONTENT_WORDS else 0)
+    content_words = words & CONTENT_WORDS
+    marking = max(parent.marking, ARTICLE if name == "article" else NAMED_CONTENT if content_words else UNMARKED)
     in_link = parent.in_link or (name == "a" and "href" in markup.lower())
-    element = _Element(name, end, parent, unseen, in_link, parent.in_headline or name == "h1", marking)
-    is_sure = name in FURNITURE_TAGS or (name != "head" and not marking and bool(words & HEADER_WORDS))
-    element.may_wrap_page = not is_sure and (name == "form" or bool(words & FURNITURE_WORDS))
+    element = _Element(name, position, end, parent, unseen, in_link, parent.in_headline or name == "h1", marking)
+    element.article = element if name == "article" else parent.article
+    # A `post-header` heads the article, but a `main-header` the site.
+    heads_content = name == "head" or parent.marking or content_words - {"main"}
+    is_sure = name in FURNITURE_TAGS or (bool(words & HEADER_WORDS) and not heads_content)
+    # An article within an article is how HTML marks a reader's comment.
+    is_comment = name == "article" and parent.article is not None
+    element.may_wrap_page = not is_sure and (name == "form" or is_comment or bool(words & FURNITURE_WORDS))
     element.furniture = element if is_sure or element.may_wrap_page else parent.furniture
     element.holds_headline = name == "h1" and (not element.furniture or element.furniture.may_wrap_page)
+    element.holds_main = name == "main"
     return element
 
 
 def _unmark_wrappers(elements: list[_Element], texts: list[_Text]) -> None:
-    """A form or a `has-sidebar` around the headline and more prose than lies outside furniture is no furniture."""
+    """A form or a `sidebar-layout` is no furniture if it holds the headline or `main`, and most of the prose."""
     prose = Counter()
     for text in texts:
         if not text.element.in_headline:
             prose[text.element.furniture] += text.plain_words
+    suspects = [one for one in elements if one.may_wrap_page and (one.holds_headline or one.holds_main)]
+    for suspect in reversed(suspects):
+        if suspect.parent.furniture:
+            prose[suspect.parent.furniture] += prose[suspect]
+    wrappers = {suspect for suspect in suspects if prose[suspect] > prose[None]}
     for element in elements[1:]:
-        is_wrapper = element.may_wrap_page and element.holds_headline and prose[element] > prose[None]
-        if is_wrapper or element.furniture is not element:
+        if element in wrappers or element.furniture is not element:
             element.furniture = element.parent.furniture
 
 
 def _distances(elements: list[_Element], texts: list[_Text]) -> dict[_Element, int]:
-    """Every element's distance from the one with the most prose; none if menus and prose share the page's top level."""
-    densest = _densest(elements, texts)
-    has_menu = any(text.link_density > 0.5 for text in texts)
-    if densest.n_blocks == elements[0].n_blocks and has_menu and not densest.marking:
+    """Every element's distance from the page's core; none if menus and prose share the page's top level."""
+    core = _core(elements, texts)
+    if core.n_blocks == elements[0].n_blocks and not core.marking and any(text.is_menu for text in texts):
         return {}
     distances, level = {}, 0
-    while densest:
-        distances[densest] = level
-        level += bool(densest.parent) and densest.parent.n_blocks > densest.n_blocks
-        densest = densest.parent
+    while core:
+        distances[core] = level
+        level += bool(core.parent) and core.parent.n_blocks > core.n_blocks
+        core = core.parent
     for element in elements[1:]:
         distances.setdefault(element, distances[element.parent])
     return distances
 
 
+def _core(elements: list[_Element], texts: list[_Text]) -> _Element:
+    """The `article` with the headline or the densest prose, or the only one. Other articles are mere teasers."""
+    articles = Counter()
+    for text in texts:
+        if text.element.article and text.plain_words:
+            articles[text.element.article] += text.plain_words
+    densest = _densest(elements, texts)
+    if densest.holds_headline and densest.n_blocks < elements[0].n_blocks:
+        likely = [one for one in articles if one.holds_headline and densest.start <= one.start < densest.end]
+    else:
+        likely = [one for one in articles if one.holds_headline or len(articles) == 1]
+    return max(likely, key=articles.get, default=densest.article or densest)
+
+
 def _densest(elements: list[_Element], texts: list[_Text]) -> _Element:
     """The element whose own paragraphs, lists and subsections hold the most words outside links."""
     root = elements[0]
@@ -198,11 +242,13 @@ def _densest(elements: list[_Element], texts: list[_Text]) -> _Element:
         is_container = element.n_blocks > 1 and element.tag in BLOCKS and element.tag not in _PARTS_OF_PROSE
         containers[element] = element if is_container else containers[element.parent]
     words, owners = Counter(), {}
+    headed = {containers[text.element] for text in texts if text.element.in_headline}
     for text in texts:
         container = containers[text.element]
         outer = containers[container.parent]
         opens_subsection = container.tag == "section" or (text.element.tag in HEADINGS and outer.holds_headline)
-        is_part = opens_subsection and not container.holds_headline and outer.n_blocks < root.n_blocks
+        may_have_parts = outer.n_blocks < root.n_blocks or (container.tag == "section" and outer in headed)
+        is_part = opens_subsection and may_have_parts and not container.holds_headline
         owner = owners.setdefault(container, owners.get(outer, outer) if is_part else container)
         words[owner] += text.plain_words
 

@@ -1,8 +1,8 @@
 """A small table of made-up pages with their main text, on which the block classifier is trained by default.
 
 The pages combine the usual parts of a web page in the ways that sites write them: with semantic tags, with telling
-class names, with names that tell nothing, or without any containers. The words are filler, as only their number
-matters.
+class names, with names that tell nothing, with containers for the furniture alone, or without any. The words are
+filler, as only their number matters.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellmart.sources.workspace import small_table
 
-STYLES = ("semantic", "named", "anonymous", "flat")
+STYLES = ("semantic", "named", "anonymous", "loose", "flat")
 # For each part of a page: its semantic tag, if there is one, and its usual class.
 PARTS = {
     "advert": (None, "ad"),
@@ -28,10 +28,16 @@ PARTS = {
     "notice": (None, "cookie-notice"),
     "sidebar": ("aside", "sidebar"),
 }
+HEADLINE_SHARES = {
+    "<h1>{}</h1>": 6,
+    "<h1><a href='/self'>{}</a></h1>": 1,
+    "<h2>{}</h2>": 1,
+    "<header><h1>{}</h1></header>": 2,
+}
 PASSAGE_SHARES = {"prose": 8, "short": 3, "linked": 2, "list": 1, "section": 2, "advert": 1, "links": 1}
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 240, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 400, seed: int = 0) -> DataFrame:
     """Pages as `html` with their `main_text`, the same for the same seed."""
     return small_table(spark, make_pages(n_pages, seed), "html string, main_text string")
 
@@ -49,23 +55,29 @@ class _PageWriter:
         self.random, self.style = random, style
         self.main_text: list[str] = []
         self._numbers = count()
+        # The chance of a menu, a header and a footer. Nothing but these tells a flat page from a bare article.
+        self.usually = 1 if style == "flat" else 0.7
 
     def page(self) -> tuple[str, str]:
-        top = self.maybe(self.part("notice", self.paragraph(8, 35)))
-        site_name = self.random.choice(["", self.paragraph(1, 5), f"<h1>{self.words(1, 3)}</h1>"])
-        top += self.part("header", site_name + self.part("menu", self.links(3, 8)))
+        top = self.maybe(self.part("notice", self.paragraph(8, 35))) + self.maybe(self.links(1, 2), 0.3)
+        site_name = self.random.choice(["", self.paragraph(1, 5), f"<h1>{self.words(1, 8)}</h1>"])
+        motto = self.maybe(self.paragraph(3, 9), 0.3)
+        top += self.part("header", site_name + motto + self.maybe(self.part("menu", self.links(3, 8)), self.usually))
         column = self.advert() + self.article() + self.advert() + self.maybe(self.comments())
         if self.random.random() < 0.4:
             column = self.part("main", column)
         sidebar = self.part("sidebar", self.paragraph(1, 3) + self.maybe(self.paragraph(8, 40)) + self.links(2, 6))
         form = self.part("form", f"{self.paragraph(3, 14)}<input name='mail'><button>{self.words(1, 2)}</button>")
-        footer = self.part("footer", self.maybe(self.links(2, 5)) + self.paragraph(3, 18))
-        body = top + "".join(self.random.sample([column, self.maybe(sidebar)], 2)) + self.maybe(form) + footer
+        about = "" if self.style == "flat" else self.maybe(self.paragraph(20, 70), 0.3)
+        footer = self.part("footer", self.maybe(self.links(2, 5)) + about + self.paragraph(3, 18))
+        columns = "".join(self.random.sample([column, self.maybe(sidebar)], 2))
+        body = self.maybe(top, self.usually) + columns + self.maybe(self.maybe(form) + footer, self.usually)
         html = f"<html><head><title>{self.words(2, 9)}</title></head><body>{body}</body></html>"
         return html, "\n\n".join(self.main_text)
 
     def article(self) -> str:
-        headline = f"<h1>{self.content(1, 12)}</h1>"
+        headline = self.random.choices(list(HEADLINE_SHARES), HEADLINE_SHARES.values())[0]
+        headline = ("<h1>{}</h1>" if self.style in ("loose", "flat") else headline).format(self.content(1, 12))
         body = "".join(self.passage() for _ in range(self.random.choice([1, 2, 4, 7, 12])))
         body += self.maybe(self.links(2, 4), 0.3)
         return self.part("article", headline + (f"<div>{body}</div>" if self.random.random() < 0.3 else body))
@@ -73,7 +85,8 @@ class _PageWriter:
     def passage(self) -> str:
         kind = self.random.choices(list(PASSAGE_SHARES), PASSAGE_SHARES.values())[0]
         if kind == "linked":
-            before, link, after = self.words(2, 20), self.words(1, 5), self.words(1, 8)
+            most = self.random.choice([4, 20])
+            before, link, after = self.words(2, most), self.words(1, 12), self.words(1, most // 2)
             self.main_text.append(f"{before} {link} {after}")
             return f"<p>{before} <a href='/more'>{link}</a> {after}</p>"
         if kind == "list":
@@ -82,7 +95,7 @@ class _PageWriter:
             tag = "div" if self.style == "semantic" else "section"
             return f"<{tag}><h2>{self.content(1, 7)}</h2><p>{self.content(15, 160)}</p></{tag}>"
         paragraph = f"<p>{self.content(1, 9) if kind == 'short' else self.content(10, 120)}</p>"
-        if kind == "advert" and self.style in ("semantic", "named"):
+        if kind == "advert" and self.style in ("semantic", "named", "loose"):
             return f"{paragraph}<div class='ad'>{self.words(3, 25)}</div>"
         return self.links(1, 3) + paragraph if kind == "links" else paragraph
 
@@ -99,8 +112,10 @@ class _PageWriter:
     def part(self, kind: str, inner: str) -> str:
         """Even sites that name most parts leave some unnamed."""
         tag, name = PARTS[kind]
-        if self.style == "flat":
+        if self.style == "flat" or (self.style == "loose" and kind in ("article", "main")):
             return inner
+        if self.style == "loose":
+            return f"<{tag or 'div'} class='{name}'>{inner}</{tag or 'div'}>"
         if self.style == "anonymous" or self.random.random() < 0.15:
             return f"<div class='c{next(self._numbers)}'>{inner}</div>"
         return f"<{tag}>{inner}</{tag}>" if tag and self.style == "semantic" else f"<div class='{name}'>{inner}</div>"

@@ -51,7 +51,7 @@ def train_block_tree(labelled: DataFrame, max_pages: int = 1000, max_depth: int
         examples = store(examples)
         if examples.isEmpty():
             return True
-        model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=8, seed=0).fit(examples)
+        model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=8, seed=0).fit(examples)
     return _read_tree(_TREE_LINE.finditer(model.toDebugString))
 
 

@@ -35,6 +35,28 @@ LAYOUTS = {
     "in a form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><footer>{OTHER}</footer></form>",
     "in the body": f"<body><nav>{MENU}</nav>{ARTICLE}<footer>{OTHER}</footer>",
     "bare": ARTICLE,
+    "site name after a link": f"<a href=#m>Skip to content</a><header><h1>The Site</h1></header><div>{ARTICLE}</div>",
+    "site name in a main-header": f"<div class=main-header><h1>The Site</h1><p>All the news</div><div>{ARTICLE}</div>",
+    "marked furniture only": f"""<body>{MENU}{ARTICLE}<aside><p>{OTHER}<p>{OTHER}</aside>
+        <div class=comments>{COMMENTS}</div><footer><p>{OTHER}<p>All is ours here</footer>""",
+    "nested wrappers": f"<form><div class=sidebar-layout><nav>{MENU}</nav><div>{ARTICLE}</div></div></form><p>Bye",
+    "listed comments": f"""<div>{MENU}</div><div><div>{ARTICLE}</div>
+        <div><h3>20 comments</h3><ol>{f'<li><a href=u>Reader</a><p>{OTHER}</li>' * 20}</ol></div></div>""",
+    "comments as articles": f"<nav>{MENU}</nav><article>{ARTICLE}{f'<article><p>{OTHER}</article>' * 5}</article>",
+    "inline advert": f"<nav>{MENU}</nav><article>{ARTICLE}<ins class=advert>{OTHER}</ins></article>",
+    "teasers": f"""<nav>{MENU}</nav><main><article>{ARTICLE}</article>
+        <div>{f'<article><h3><a href=x>More news</a></h3><p>{OTHER}</article>' * 3}</div></main>""",
+}
+# Articles without an `h1`, or with parts that look like furniture. All have the text `Title`, FIRST and SECOND.
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+UNUSUAL_ARTICLES = {
+    "in parts": f"<article><div><h2>Title</h2><p>{FIRST}</div><div><p>{SECOND}{MENU}</div></article>",
+    "beside longer text": f"<article><h2>Title</h2>{BODY}</article><div>{f'<p>{OTHER}' * 12}</div>",
+    "with topics as classes": f"<article class='post tag-social category-search'><h2>Title</h2>{BODY}</article>",
+    "in a wrapper": f"<div class=sidebar-layout><main><h2>Title</h2>{BODY}</main><div id=sidebar>{OTHER}</div></div>",
+    "with a linked headline": f"<article><h1><a href=x>Title</a></h1>{BODY}</article>",
+    "with a header": f"<div class=x1><header><h1>Title</h1></header>{BODY}</div>",
+    "with a long link": f"<article><h1>Title</h1><p><a href=x>{FIRST[:240]}</a>{FIRST[240:]}<p>{SECOND}</article>",
 }
 
 
@@ -70,6 +92,22 @@ def test_the_article_is_found_in_every_layout(spark, tree):
     assert dict(rows_of(found, "layout", "text")) == dict.fromkeys(LAYOUTS, MAIN_TEXT)
 
 
+def test_unusual_articles_are_kept_whole(spark, tree):
+    pages = [(name, f"<nav>{MENU}</nav>{markup}<footer>Bye</footer>") for name, markup in UNUSUAL_ARTICLES.items()]
+    found = with_main_text(documents_of(spark, pages, "layout string, html string"), tree)
+    assert dict(rows_of(found, "layout", "text")) == dict.fromkeys(UNUSUAL_ARTICLES, f"Title\n\n{FIRST}\n\n{SECOND}")
+
+
+def test_pages_with_little_or_no_article(spark, tree):
+    pages = [
+        f"<div>{MENU}</div><div>{OTHER}</div><article><h1>Hi</h1><p>Yes.</article><div>Bye</div>",
+        f"<nav>{MENU}</nav><div>A short notice for you</div><article><p>{FIRST}</article><div>Bye for now</div>",
+        f"<header><h1>The Site</h1></header>{MENU}<div class=cookie>{OTHER}</div><footer><p>{OTHER}<p>Bye</footer>",
+    ]
+    found = with_main_text(documents_of(spark, enumerate(pages), PAGES), tree)
+    assert rows_of(found, "page_id", "text") == [(0, "Hi\n\nYes."), (1, FIRST), (2, "")]
+
+
 def test_held_out_pages_keep_nearly_the_right_blocks(spark, tree):
     pages = with_main_text(labelled_pages(spark, 200, seed=99), tree).collect()
     blocks = [(set(page.text.split("\n\n")), set(page.main_text.split("\n\n"))) for page in pages]
