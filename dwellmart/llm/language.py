@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 # Bounds what is collected and broadcast: 64 MB, or 256 languages with the default number of buckets.
 MAX_MODEL_CELLS = 1 << 24
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_PREDICTION_TYPE = "struct<lang_pred: string, score: double, is_familiar: boolean>"
+_NO_PREDICTION = (UNDETERMINED, 0.0, False)
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,10 @@ def train_language_model(labelled: DataFrame, ngrams: Ngrams = Ngrams(), smoothi
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to every row `lang_pred`, judged from its whole text alone, and that language's probability `score`.
 
-    A null text, one without a letter, and any text under a model without languages get `und` and 0. Of tied
+    The score only compares the learnt languages, so it can be high for a text in none of them. `is_familiar` tells
+    whether the predicted language also explains the text better than equally likely n-grams do.
+
+    A null text, one without a letter, and any text under a model without languages get `und`, 0 and false. Of tied
     languages the alphabetically first wins. Existing columns of these names are replaced. Nothing is shuffled.
     """
     return with_fields(documents, _prediction(documents.sparkSession, model))
@@ -103,13 +108,17 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of `languages` (default: any learnt) with at least `min_score`.
 
-    Null texts and texts without a letter go. A model without languages cannot judge, and rejects only those.
+    Null texts and texts without a letter go, and so do unfamiliar ones, such as those in a script never learnt.
+    A model without languages cannot judge, and rejects only the first two.
     """
     if not model.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
     wanted = list(model.languages if languages is None else languages)
-    prediction = _prediction(documents.sparkSession, model)
-    return documents.where(once(prediction, lambda p: p["lang_pred"].isin(wanted) & (p["score"] >= min_score)))
+
+    def is_wanted(prediction: Column) -> Column:
+        return prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score) & prediction["is_familiar"]
+
+    return documents.where(once(_prediction(documents.sparkSession, model), is_wanted))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,21 +131,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    matrix = spark.sparkContext.broadcast(np.pad(model.log_probabilities, ((0, 0), (0, 1))))
+        return F.struct(*map(F.lit, _NO_PREDICTION)).cast(_PREDICTION_TYPE)
     languages, log_priors, ngrams = model.languages, model.log_priors, model.ngrams
+    equally_likely = np.full_like(model.log_probabilities[0], -ngrams.bucket_bits * np.log(2))
+    rows = np.vstack([model.log_probabilities, equally_likely])
+    matrix = spark.sparkContext.broadcast(np.pad(rows, ((0, 0), (0, 1))))
 
-    def predict(texts: list[str]) -> list[tuple[str, float]]:
-        likelihoods = _log_likelihoods(texts, matrix.value, ngrams)
+    def predict(texts: list[str]) -> list[tuple[str, float, bool]]:
+        likelihoods, by_chance = np.hsplit(_log_likelihoods(texts, matrix.value, ngrams), [len(languages)])
         # Every letter is seen once per n-gram order, which would otherwise overstate the evidence.
         joint = log_priors + likelihoods / ngrams.max_order
         scores = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return [
-            (languages[best], score) if has_letters else (UNDETERMINED, 0.0)
-            for best, score, has_letters in zip(joint.argmax(axis=1), scores, likelihoods.any(axis=1))
+            (languages[best], score, bool(likelihood[best] > chance)) if chance else _NO_PREDICTION
+            for best, score, likelihood, (chance,) in zip(joint.argmax(axis=1), scores, likelihoods, by_chance)
         ]
 
-    return map_texts(whole_text(), predict, "struct<lang_pred: string, score: double>")
+    return map_texts(whole_text(), predict, _PREDICTION_TYPE)
 
 
 def _log_likelihoods(texts: list[str], matrix: np.ndarray, ngrams: Ngrams) -> np.ndarray:

@@ -89,6 +89,15 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     assert keep_identified(numbered(spark, ["cab"]), model).isEmpty()
 
 
+def test_a_script_never_learnt_is_rejected_whatever_its_score(spark):
+    examples = [(prose(1, 3000, "abcd"), "aa"), (prose(2, 1000, "cdéф"), "bb")]
+    model = train_language_model(documents_of(spark, examples, LABELLED))
+    documents = numbered(spark, [prose(3, 80, "αβγδεζηθ"), prose(4, 80, "abcd") + " αβγ δεζ", "dab"])
+    foreign, *others = with_language(documents, model).orderBy("doc_id").collect()
+    assert foreign.score > 0.99 and not foreign.is_familiar and all(row.is_familiar for row in others)
+    assert rows_of(keep_identified(documents, model), "doc_id") == [(1,), (2,)]
+
+
 def test_empty_tables(spark, model):
     assert with_language(numbered(spark, []), model).collect() == []
     blank = train_language_model(documents_of(spark, [], LABELLED))
