@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmart.digest.latest import DIGEST_COLUMNS, batch_of_day
-from dwellmart.digest.message import PAGE_SIZE, addressed, link_pages, summarize, with_body
+from dwellmart.digest.message import PAGE_SIZE, addressed, link_pages, link_pieces, summarize, with_body
 from dwellmart.digest.preferences import DEFAULT_MINIMUMS, meets_minimums
 from dwellmart.history.views import last_load_day
 from dwellmart.sources.inputs import read_table
@@ -25,7 +25,7 @@ def write_daily_digest(
     """Write the message about the latest load day to the digest table at `path`, and read it back."""
     day = last_load_day(history)
     batch = batch_of_day(history, day)
-    pages = link_pages(batch.where(meets_minimums(minimums)))
+    pages = link_pieces(batch.where(meets_minimums(minimums)))
     summary = summarize(batch, pages).select(F.lit(day).cast("date").alias("process_dt"), "*")
     return KeyedTable(history.sparkSession, path, ["process_dt"]).upsert(
         addressed(with_body(summary, minimums), recipient)
@@ -38,7 +38,7 @@ def rebuild_digests(
     """Replace the digests of the load days in `history`, and no others; return the whole digest table."""
     batches = history.select("process_dt", *DIGEST_COLUMNS).distinct()
     table = KeyedTable(history.sparkSession, path, ["process_dt"])
-    summaries = summarize(batches, link_pages(batches.where(meets_minimums(minimums)), table.keys), table.keys)
+    summaries = summarize(batches, link_pieces(batches.where(meets_minimums(minimums)), table.keys), table.keys)
     table.upsert(addressed(with_body(summaries, minimums), recipient))
     return table.read()
 

@@ -33,16 +33,26 @@ def link_lines() -> Column:
 
 def link_pages(matches: DataFrame, keys: Sequence[str] = (), page_size: int = PAGE_SIZE) -> DataFrame:
     """Per `keys`, the links of distinct rows in numbered pages. All tasks share the sorting and formatting."""
-    matches = with_position(matches, list(dict.fromkeys([*keys, "listing_id", "listing_url", *matches.columns])))
+    matches = with_position(matches, _link_order(matches, keys))
     if keys:
         starts = with_true_size(matches.groupBy(*keys).agg(F.min("position").alias("start")))
         matches = lookup_join(matches, starts, keys).withColumn("position", F.expr("position - start"))
-    pages = matches.groupBy(*keys, F.expr(f"position DIV {page_size} + 1 AS page_no"))
-    return pages.agg(F.count("*").alias("n_links"), link_lines().alias("links"))
+    return _pages(matches.withColumn("page_no", F.expr(f"position DIV {page_size} + 1")), keys)
+
+
+def link_pieces(matches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Like `link_pages`, for pages that are only joined up again: some are short, and their numbers leave gaps.
+
+    Each stretch of the order numbers its own rows, so nothing is stored or counted beforehand.
+    """
+    order = _link_order(matches, keys)
+    stretches = matches.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = stretches.withColumn("page_no", F.expr(f"monotonically_increasing_id() DIV {PAGE_SIZE}"))
+    return _pages(numbered, keys)
 
 
 def summarize(batch: DataFrame, pages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """`n_new`, `n_match` and `links` per `keys`, from a batch and its `link_pages`, which are only joined up."""
+    """`n_new`, `n_match` and `links` per `keys`, from a batch and its pages of links, which are only joined up."""
     parts = batch.groupBy(*keys).count().unionByName(pages, allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "links")))["links"]
     return parts.groupBy(*keys).agg(
@@ -84,3 +94,11 @@ def with_body(digests: DataFrame, minimums: Mapping[str, int | Column]) -> DataF
             "body": F.when(anything_new, bodies["links"]).otherwise(bodies["empty"]),
         }
     )
+
+
+def _link_order(matches: DataFrame, keys: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*keys, "listing_id", "listing_url", *matches.columns]))
+
+
+def _pages(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return numbered.groupBy(*keys, "page_no").agg(F.count("*").alias("n_links"), link_lines().alias("links"))

@@ -9,7 +9,7 @@ import pytest
 from dwellmart.crawl.extraction import listing_page_fields
 from dwellmart.crawl.links import search_card_links
 from dwellmart.digest.latest import preference_match
-from dwellmart.digest.message import link_pages, summarize
+from dwellmart.digest.message import link_pages, link_pieces, summarize
 from dwellmart.market.listings import best_value_listings
 from dwellmart.market.rents import zone_rent_statistics
 from dwellmart.operators import quantiles, sizing
@@ -22,7 +22,7 @@ from dwellmart.sources.inputs import read_table
 from dwellmart.sources.targets import FolderTarget
 from dwellmart.sources.workspace import small_table
 from tests.builders import frame, record, run, session_settings, stored
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_of
 
 # The JVM interprets, instead of compiling, any method of more bytes than this.
 JIT_LIMIT = 8000
@@ -106,7 +106,15 @@ def test_the_daily_chain_reads_only_the_days_that_it_reports(spark, tmp_path, mo
     assert [row.listing_id for row in batches.collect()] == ["2"]
 
 
-def test_the_last_task_of_a_digest_only_joins_finished_pages(spark):
+def test_pieces_from_many_tasks_join_up_to_the_same_links_as_pages(spark, as_if_large):
+    batch = spark.range(900).selectExpr("id % 3 AS day", "string(id) AS listing_id", "string(id) AS listing_url")
+    pieces, pages = link_pieces(batch, ["day"]), link_pages(batch, ["day"])
+    assert max(piece.n_links for piece in pieces.collect()) == 50
+    assert rows_of(summarize(batch, pieces, ["day"])) == rows_of(summarize(batch, pages, ["day"]))
+
+
+@pytest.mark.parametrize("paged", [link_pages, link_pieces])
+def test_the_last_task_of_a_digest_only_joins_finished_pages(spark, paged):
     batch = spark.range(500).selectExpr("string(id) AS listing_id", "string(id) AS listing_url")
-    plan = plan_of(summarize(batch, link_pages(batch)))
+    plan = plan_of(summarize(batch, paged(batch)))
     assert "format_string" in plan and "format_string" not in plan[plan.rindex("SinglePartition") :]
