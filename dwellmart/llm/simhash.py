@@ -56,12 +56,15 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
     Of repeated rows one stays. Between different texts under the least id, a hash of the text decides.
     """
-    with scratch_scope() as keep:
-        groups = _groups(documents, shingle_words, max_distance)
-        followers = keep(groups.where("document != leader").select("document"))
     key = unused_name(documents, "document")
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(followers.toDF(key), key, "left_anti").drop(key)
+    with scratch_scope() as keep:
+        groups = _groups(documents, shingle_words, max_distance).where("document != leader OR copies > 1")
+        marked = keep(groups.selectExpr(f"document AS {key}", "document = leader AS is_leader"))
+    keyed, repeated_leaders = documents.withColumn(key, document_key()), marked.where("is_leader")
+    kept = keyed.join(marked, key, "left_anti")
+    if not repeated_leaders.isEmpty():
+        kept = kept.union(keyed.join(repeated_leaders, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +74,13 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each `document` with its `fingerprint` and the first document of its group, the `leader`."""
+    """Each `document` with its `copies`, its `fingerprint` and the first document of its group, the `leader`."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("a shingle needs a word, and a distance cannot be negative")
     data = whole_text().cast("binary")
     fingerprint = map_texts(data, lambda texts: [simhash(text, shingle_words) for text in texts], "bigint")
-    signed = store(documents.select(document_key(), fingerprint.alias("fingerprint")).distinct())
+    signed = documents.select(document_key(), fingerprint.alias("fingerprint"))
+    signed = store(signed.groupBy("document", "fingerprint").agg(F.count("*").alias("copies")))
     with scratch_scope() as keep:
         first = F.min(document_rank()).alias("rank")
         classes = store(signed.groupBy("fingerprint").agg(first, F.count("*").alias("n")))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from dwellmart.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash, simhash_components
 from dwellmart.llm.trie_join import close_pairs
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm.corpora import documents_of, numbered, prose, supplied, with_clashing_columns
 
 
@@ -88,5 +88,11 @@ def test_odd_rows_and_a_crowd_of_copies(spark, as_if_large):
     assert rows_of(kept, "doc_id") == [(None,), (4,), (7,), (8,), (8,), (100,)]
 
 
+def test_texts_are_not_aggregated_unless_a_kept_row_is_repeated(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (2, prose(1, 50)), (3, prose(2, 50))]
+    kept = drop_near_duplicates(documents_of(spark, rows))
+    assert rows_of(kept, "doc_id") == [(1,), (3,)] and "Aggregate" not in plan_of(kept)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(numbered(spark, [])).collect() == []
