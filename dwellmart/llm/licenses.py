@@ -2,7 +2,7 @@
 
 Passages of a file are compared with licence templates by the cosine of their sparse TF-IDF vectors, with document
 frequencies from the whole corpus. A file that states no licence inherits that of the nearest directory above it
-that has a licence file. Texts are only scanned; the inheritance joins move paths alone.
+that has a licence file. Texts are only scanned; the joins move term counts, paths and passages near a template.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmart.llm.batches import map_texts
-from dwellmart.llm.corpus import whole_text, with_fields
+from dwellmart.llm.batches import map_texts, python_texts
+from dwellmart.llm.corpus import whole_text
 from dwellmart.llm.spans import once
 from dwellmart.operators.joins import lookup_join
-from dwellmart.sources.workspace import scratch_scope, store
+from dwellmart.sources.workspace import scratch_scope, small_table, store
 
 DEFAULT_TEMPLATES = Path(__file__).parent / "data" / "license_templates.toml"
 # What a licence file states if it matches no template. It still hides the licences of the directories above.
@@ -30,11 +31,17 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*(\.[0-9]+)*)?(\.(lesser|lib|md|rst|txt))?$"
 # Bounds the vocabulary that is collected and what every task receives.
 MAX_TEMPLATE_CHARS = 16_000_000
+# Bounds the memory of a task's term counts, which it hands to Spark whenever it has so many.
+TERMS_AT_ONCE = 1 << 19
 
 _TERM = re.compile(r"[0-9]+(?:\.[0-9]+)*|\w+")
 _COPYRIGHT = re.compile(r"(?:©|copyright[ \t]*(?:©|\(c\)|[0-9])).*?(?=\. |all rights|$)", re.MULTILINE)
 _COMMENT = re.compile(r"(?:^[ \t]*+(?:[#*;%]|//|/\*|--).*+\n?)++", re.MULTILINE)
 _WORDLESS_LINE = re.compile(r"\n[^\w\n]*+\n")
+_CANDIDATES_TYPE = """array<struct<
+    passage: string, license: string, template_norm: double, product: double, known_squares: double,
+    other_terms: array<struct<term: string, tf: double>>
+>>"""
 
 
 class Template(NamedTuple):
@@ -49,37 +56,38 @@ class TemplateMatcher:
 
     def __init__(self, templates: Sequence[Template], frequencies: Mapping[str, int], n_files: int, min_score: float):
         self._min_score = min_score
-        self._idf = {term: 1 + math.log((1 + n_files) / (1 + n)) for term, n in frequencies.items()}
-        self._rarest_idf = 1 + math.log(1 + n_files)
+        self._idf = {
+            term: 1 + math.log((1 + n_files) / (1 + frequencies.get(term, 0))) for term in _vocabulary(templates)
+        }
         self._postings, self._telling_terms, self._templates = defaultdict(list), set(), []
         for number, template in enumerate(sorted(templates)):
-            vector, norm = self._unit_vector(_terms(template.text))
+            vector, _ = self._weights(_terms(template.text))
+            norm = math.hypot(*vector.values())
             self._templates.append((template.license, norm))
             commoner = 0.0
             for term, weight in sorted(vector.items(), key=lambda entry: -frequencies.get(entry[0], 0)):
-                self._postings[term].append((number, weight))
+                self._postings[term].append((number, weight / norm))
                 # A text that shares only its commonest terms with a template cannot reach the least score.
-                commoner += weight**2
+                commoner += (weight / norm) ** 2
                 if commoner >= min_score**2 - 1e-9:
                     self._telling_terms.add(term)
 
-    def match(self, text: str) -> tuple[str | None, float | None, list[str]]:
-        """The licence with the weightiest matching passage, that passage's cosine, and all licences matched."""
+    def candidates(self, text: str) -> list[tuple]:
+        """The passages that can reach the least score, each with its nearest template and the parts of their cosine.
+
+        Terms that no template has only add to a passage's norm. An IDF is at least 1, which bounds the cosine.
+        """
         found = []
         for passage, terms in self._passages(_normalised(text)):
-            cosines = Counter()
-            for term, weight in self._unit_vector(terms)[0].items():
-                for number, template_weight in self._postings.get(term, ()):
-                    cosines[number] += weight * template_weight
-            best = min(cosines, key=lambda number: (-round(cosines[number], 9), number))
-            (name, norm), score = self._templates[best], round(cosines[best], 9)
-            if score >= self._min_score:
-                found.append((-score * norm, name, score, passage))
-        if not found:
-            return None, None, []
-        _, name, score, stating = min(found)
-        # A part of one licence may resemble another, so only passages outside the chosen one name further licences.
-        return name, score, sorted({name, *(other for _, other, _, passage in found if passage not in stating)})
+            (known, others), products = self._weights(terms), Counter()
+            for term, weight in known.items():
+                for number, template_weight in self._postings[term]:
+                    products[number] += weight * template_weight
+            best = min(products, key=lambda number: (-round(products[number], 9), number))
+            if products[best] / math.hypot(*known.values(), *others.values()) >= self._min_score - 1e-9:
+                squares = sum(weight**2 for weight in known.values())
+                found.append((passage, *self._templates[best], products[best], squares, list(others.items())))
+        return sorted(found)
 
     def _passages(self, text: str) -> Iterator[tuple[str, list[str]]]:
         """The whole text and its comments, paragraphs and lines, each with its terms, where they could match."""
@@ -90,12 +98,11 @@ class TemplateMatcher:
             if not self._telling_terms.isdisjoint(terms):
                 yield passage, terms
 
-    def _unit_vector(self, terms: list[str]) -> tuple[dict[str, float], float]:
-        """Terms that no template has count as the rarest, so that foreign wording lowers a cosine."""
-        counts = Counter(terms).items()
-        weights = {term: (1 + math.log(n)) * self._idf.get(term, self._rarest_idf) for term, n in counts}
-        norm = math.hypot(*weights.values())
-        return {term: weight / norm for term, weight in weights.items()}, norm
+    def _weights(self, terms: list[str]) -> tuple[dict[str, float], dict[str, float]]:
+        """The TF-IDF of the terms that a template has, and the TF of all others."""
+        tf = {term: 1 + math.log(n) for term, n in Counter(terms).items()}
+        known = {term: weight * self._idf[term] for term, weight in tf.items() if term in self._idf}
+        return known, {term: weight for term, weight in tf.items() if term not in known}
 
 
 def load_templates(path: str | Path = DEFAULT_TEMPLATES) -> list[Template]:
@@ -116,9 +123,8 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template], min_score: fl
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
-    matcher = TemplateMatcher(templates, _document_frequencies(files, templates), files.count(), min_score)
-    own = store(_own_licenses(files, matcher).distinct())
     with scratch_scope() as keep:
+        own = keep(_own_licenses(_matching_passages(files, templates, min_score)).distinct())
         nearest = keep(_nearest_license_files(own))
     states_license = F.col("license").isNotNull()
     statement = F.when(states_license, _statement()).otherwise(F.col("inherited"))
@@ -132,21 +138,61 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template], min_score: fl
     )
 
 
-def _document_frequencies(files: DataFrame, templates: Sequence[Template]) -> dict[str, int]:
-    """In how many files each term of the templates occurs."""
-    vocabulary = {term for template in templates for term in _terms(template.text)}
-
-    def known_terms(texts: list[str]) -> list[list[str]]:
-        return [list(vocabulary.intersection(_terms(text))) for text in texts]
-
-    terms = files.select(F.explode(map_texts(whole_text(), known_terms, "array<string>")).alias("term"))
-    return dict(terms.groupBy("term").count().collect())
-
-
-def _own_licenses(files: DataFrame, matcher: TemplateMatcher) -> DataFrame:
-    result_type = "struct<license: string, score: double, licenses_found: array<string>>"
-    match = map_texts(whole_text(), lambda texts: map(matcher.match, texts), result_type)
-    matched = with_fields(files.select("doc_id", F.col("path").cast("string"), "text"), match).drop("text")
+def _document_frequencies(files: DataFrame) -> DataFrame:
+    """For every `term` of the corpus, the number of files that have it as its `frequency`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, schema = Counter(), pa.schema({"term": pa.string(), "frequency": pa.int64()})
+        for batch in batches:
+            for text in python_texts(batch.column(0)):
+                counts.update(set(_terms(text)))
+                if len(counts) >= TERMS_AT_ONCE:
+                    yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
+                    counts.clear()
+        yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
+
+    counted = files.select(whole_text().alias("text")).mapInArrow(count, "term string, frequency bigint")
+    return counted.groupBy("term").agg(F.sum("frequency").alias("frequency"))
+
+
+def _matching_passages(files: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
+    """Each file's `doc_id` and `path`, and as `matches` its passages that reach the least score, weightiest first."""
+    frequencies, n_files = store(_document_frequencies(files)), files.count()
+    vocabulary = small_table(files.sparkSession, [(term,) for term in _vocabulary(templates)], "term string")
+    known = dict(frequencies.join(F.broadcast(vocabulary), "term").collect())
+    matcher = TemplateMatcher(templates, known, n_files, min_score)
+    found = map_texts(whole_text(), lambda texts: map(matcher.candidates, texts), _CANDIDATES_TYPE)
+    file = F.struct("doc_id", F.col("path").cast("string").alias("path"), F.xxhash64(whole_text()).alias("variant"))
+    scanned = store(files.select(file.alias("file"), found.alias("candidates")).distinct())
+    passages = scanned.select("file", F.inline("candidates")).withColumn("wording", F.sha2("passage", 256))
+    passages = lookup_join(passages, store(_other_squares(passages, frequencies, n_files)), ["wording"], "left")
+    score = F.expr("round(product / sqrt(known_squares + coalesce(other_squares, 0)), 9)")
+    match = F.struct((-score * F.col("template_norm")).alias("rank"), "license", score.alias("score"), "passage")
+    matches = passages.where(score >= min_score).select("file", match.alias("match"))
+    by_file = scanned.select("file").unionByName(matches, allowMissingColumns=True).groupBy("file")
+    return by_file.agg(F.sort_array(F.collect_list("match")).alias("matches")).select("file.*", "matches")
+
+
+def _other_squares(passages: DataFrame, frequencies: DataFrame, n_files: int) -> DataFrame:
+    """For each `wording`, what the terms that no template has add to its squared norm, as `other_squares`."""
+    terms = store(passages.select("wording", F.inline("other_terms")).distinct())
+    weight = F.col("tf") * (1 + F.log((1 + n_files) / (1 + F.col("frequency"))))
+    # A sum of decimals does not depend on the order of the rows.
+    squares = F.sum((weight * weight).cast("decimal(28, 15)")).cast("double")
+    return lookup_join(terms, frequencies, ["term"]).groupBy("wording").agg(squares.alias("other_squares"))
+
+
+def _own_licenses(files: DataFrame) -> DataFrame:
+    """What each file's `matches` state, and where the file lies."""
+    stating = F.get("matches", 0)
+    # A part of one licence may resemble another, so only passages outside the chosen one name further licences.
+    naming = F.filter("matches", lambda match, place: (place == 0) | ~stating["passage"].contains(match["passage"]))
+    matched = files.select(
+        "doc_id",
+        "path",
+        *[stating[name].alias(name) for name in ("license", "score")],
+        F.sort_array(F.array_distinct(naming["license"])).alias("licenses_found"),
+    )
     parts = F.filter(F.split("path", r"[/\\]"), lambda part: ~part.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE_NAME), F.lit(False))
     return matched.withColumns(
@@ -177,6 +223,10 @@ def _statement() -> Column:
     return F.struct("license", "score", F.col("path").alias("stated_in"))
 
 
+def _vocabulary(templates: Sequence[Template]) -> set[str]:
+    return {term for template in templates for term in _terms(template.text)}
+
+
 def _terms(text: str) -> list[str]:
     return _TERM.findall(_normalised(text))
 

@@ -10,9 +10,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from dwellmart.llm import licenses
 from dwellmart.llm.licenses import Template, load_templates, scan_licenses
 from tests.comparison import rows_of
-from tests.llm.corpora import documents_of, prose, with_clashing_columns
+from tests.llm.corpora import documents_of, numbered, prose, with_clashing_columns
 
 FILES = "doc_id bigint, path string, text string"
 TEMPLATES = load_templates()
@@ -58,7 +59,7 @@ def test_scores_equal_dense_cosines(spark):
     random, known = Random(1), "a b c d e f g h".split()
     templates = [Template("one", "a a b c d"), Template("two", "d e f g h h h")]
     files = {str(n): " ".join(random.choices([*known, "x"], range(1, 10), k=6)) for n in range(200)}
-    frequencies = [sum(term in text for text in files.values()) for term in known] + [0]
+    frequencies = [sum(term in text for text in files.values()) for term in [*known, "x"]]
     idf = np.array([1 + math.log(201 / (1 + frequency)) for frequency in frequencies])
 
     def vector(text: str) -> np.ndarray:
@@ -70,6 +71,20 @@ def test_scores_equal_dense_cosines(spark):
         assert found == ((pytest.approx(score), name) if score >= 0.6 else (None, None))
 
 
+def test_a_reworded_notice_keeps_its_licence_when_the_corpus_grows(spark, as_if_large):
+    notice = "is licensed under the GNU General Public License, version 3."
+    texts = [f"This project {notice}", *[f"This work {notice}"] * 2, *["This project is work."] * 97]
+    for copies in (1, 100):
+        files = {str(n): text for n, text in enumerate(texts * copies)}
+        assert scanned(spark, files, "license", "score")["0"] == ("GPL-3.0", pytest.approx(0.993, abs=0.002))
+
+
+def test_terms_are_counted_once_per_file_also_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "TERMS_AT_ONCE", 2)
+    files = numbered(spark, ["a a b", "b c d", None, "b"] * 5)
+    assert rows_of(licenses._document_frequencies(files)) == [("a", 5), ("b", 15), ("c", 5), ("d", 5)]
+
+
 def test_the_nearest_licence_file_is_inherited(spark, as_if_large):
     files = {
         "app/LICENSE.md": f"Copyright 2020 Example Org\n\n{wording('MIT')}",
