@@ -1,9 +1,9 @@
 """Finding benchmark items inside training documents, so that evaluations are not trained on.
 
-A window the size of an item slides over every document, one word at a time. Its SimHash is looked up among the
-items' in a multi-index, which returns all within a Hamming radius. Each of these candidates is then verified on
-the words themselves: its similarity is the share of the item's shingles, weighted by their rarity in the benchmark,
-that the same number of words in the document has. Documents are scanned where they lie.
+A passage's similarity is the share of an item's shingles, weighted by their rarity in the benchmark, that the same
+number of words in the document has. A window the size of a shingle slides over every document, and its SimHash is
+looked up among those of all the items' shingles. The weights of the hits bound a passage's similarity from above,
+so verifying on the words only where that bound is high enough misses nothing. Documents are scanned where they lie.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark import cloudpickle
@@ -38,42 +39,34 @@ _MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint
 class MatchRules:
     """When a stretch of a document counts as a benchmark item. Case and punctuation never matter.
 
-    Items share window sizes that lie a factor of `size_step` apart: an item is sought by its first, middle and
-    last window of the largest size that it fills. A step of 1 gives every length its own size, at the cost of one
-    pass over the words for each. Items below `min_item_words` are everyday phrases and are not sought.
+    Items below `min_item_words` are everyday phrases and are not sought.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
-    size_step: float = 1.25
     min_item_words: int = 5
 
-    def window_size(self, n_words: int) -> int:
-        """The largest window size that an item of so many words fills."""
-        size = 1
-        while (larger := max(size + 1, int(size * self.size_step))) <= n_words:
-            size = larger
-        return size
-
 
 class ItemIndex:
-    """A block of benchmark items, with one Hamming index per window size."""
+    """A block of benchmark items, with one index of SimHashes per shingle size."""
 
     def __init__(self, items: Sequence[Row], rules: MatchRules):
         self.rules = rules
         self.items = [(item.item_id, item.words, np.array(item.weights)) for item in items]
-        by_size = defaultdict(list)
-        for number, item in enumerate(items):
-            size = rules.window_size(len(item.words))
-            _, hashes = _hashed_words(" ".join(item.words))
-            fingerprints = _window_simhashes(_bit_totals(hashes, size), size)
-            for skipped in {0, len(fingerprints) // 2, len(fingerprints) - 1}:
-                by_size[size].append((fingerprints[skipped], (number, skipped)))
+        self.n_shingles = np.array([len(item.weights) for item in items], np.int64)
+        by_size = defaultdict(dict)
+        for number, (_, words, weights) in enumerate(self.items):
+            size = min(rules.shingle_words, len(words))
+            _, hashes = _hashed_words(" ".join(words))
+            fingerprints, shares = _window_simhashes(_bit_totals(hashes, size), size), by_size[size]
+            for fingerprint, share in zip(fingerprints.tolist(), (weights / weights.sum()).tolist()):
+                shares[fingerprint, number] = max(share, shares.get((fingerprint, number), 0.0))
         self.by_size = {}
-        for size, windows in by_size.items():
-            fingerprints, origins = zip(*windows)
-            self.by_size[size] = HammingIndex(np.array(fingerprints), rules.radius), origins
+        for size, shares in by_size.items():
+            fingerprints, numbers = zip(*shares)
+            # Only equal shingles add to a similarity, and those have equal fingerprints.
+            index = HammingIndex(np.array(fingerprints, np.uint64), radius=0)
+            self.by_size[size] = index, np.array(numbers), np.array(list(shares.values()))
 
     def matches(self, texts: list[str]) -> list[list[tuple]]:
         """Per text and item found in it: the item's id, the best similarity, and the first word at which it holds."""
@@ -81,9 +74,9 @@ class ItemIndex:
         bounds, hashes = _hashed_words(joined := "".join(folded))
         offsets = bounds[:, 0].searchsorted(offsets_of([len(text) for text in folded]))
         best = [{} for _ in texts]
-        for text, number, start in self._candidates(hashes, offsets):
+        for text, number, start, ceiling in self._candidates(hashes, offsets):
             known = best[text].get(number, (0.0, 0))
-            if known < (1.0, -start):
+            if known < (ceiling, -start):
                 _, item_words, weights = self.items[number]
                 window = bounds[offsets[text] + start : offsets[text + 1]][: len(item_words)]
                 words = _WORD.findall(joined, window[0, 0], window[-1, 1])
@@ -95,19 +88,34 @@ class ItemIndex:
             for found in best
         ]
 
-    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, item and the word at which the item would start, for every window that is near one of an item."""
-        largest = max(self.by_size, default=1)
-        for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            totals = _bit_totals(hashes[first : first + _WINDOWS_AT_ONCE + largest - 1], largest)
-            found = set()
-            for size, (index, origins) in self.by_size.items():
-                for windows, entries in index.search(_window_simhashes(totals, size)):
-                    for start, entry in zip((first + windows).tolist(), entries.tolist()):
-                        text, (number, skipped) = int(offsets.searchsorted(start, "right")) - 1, origins[entry]
-                        if start + size <= offsets[text + 1]:
-                            found.add((text, number, max(start - int(offsets[text]) - skipped, 0)))
-            yield from sorted(found)
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Text, item, first word and the most that the similarity can be, for each passage that may reach the least.
+
+        A sliding passage only gains when a shingle of the item enters it, so just those places are tried.
+        """
+        reach = int(self.n_shingles.max(initial=1))
+        step = max(_WINDOWS_AT_ONCE, reach)
+        for first, size in product(range(0, len(hashes), step), self.by_size):
+            begin = max(first - reach, 0)
+            numbers, places, shares = self._hits(hashes[begin : first + step + size - 1], size)
+            places += begin
+            texts = offsets.searchsorted(places, "right") - 1
+            starts = np.maximum(places - self.n_shingles[numbers] + 1, offsets[texts])
+            lanes, totals = numbers * len(hashes), np.concatenate([[0], np.cumsum(shares)])
+            # The margin covers the rounding of the running total.
+            ceilings = np.minimum(totals[1:] - totals[(lanes + places).searchsorted(lanes + starts)] + 1e-6, 1.0)
+            chosen = np.flatnonzero((ceilings >= self.rules.min_similarity) & (places >= first))
+            chosen = chosen[np.argsort(-ceilings[chosen], kind="stable")]
+            yield from zip(*(each[chosen].tolist() for each in (texts, numbers, starts - offsets[texts], ceilings)))
+
+    def _hits(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place and share of the item's weight for each window with a shingle's SimHash, by item and place."""
+        index, numbers, shares = self.by_size[size]
+        found = index.search(_window_simhashes(_bit_totals(hashes, size), size))
+        pairs = [entries.astype(np.int64) * len(hashes) + places for places, entries in found]
+        entries, places = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *pairs])), len(hashes))
+        order = np.lexsort((places, numbers[entries]))
+        return numbers[entries[order]], places[order], shares[entries[order]]
 
 
 def with_benchmark_matches(
@@ -119,9 +127,9 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add to every row the items (`item_id`, `text`) in its whole text: `item_id`, `similarity` and `start_word`.
 
-    An unaltered item is always found. Null and empty texts, of documents or items, match nothing. Repeated items
-    count once, an item without an id is reported with a null one, and of equally good places the first is named.
-    An existing `output` column is replaced.
+    Every passage that reaches the least similarity is found. Null and empty texts, of documents or items, match
+    nothing. Repeated items count once, an item without an id is reported with a null one, and of equally good
+    places the first is named. An existing `output` column is replaced.
     """
     id_type = benchmark.select("item_id").dtypes[0][1]
     result_type = f"array<struct<item_id: {id_type}, similarity: double, start_word: int>>"
@@ -191,9 +199,6 @@ def _shingles(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
 def _similarity(item_words: list[str], weights: np.ndarray, window: list[str], shingle_words: int) -> float:
     """The share of the weight of the item's shingles that the window has, each as often as the item."""
     size = min(shingle_words, len(item_words))
-    # Most candidates are near only because the same few common words dominate both fingerprints.
-    if set(_shingles(window, size)).isdisjoint(_shingles(item_words, size)):
-        return 0.0
     unused, missing = Counter(_shingles(window, size)), 0.0
     for shingle, weight in zip(_shingles(item_words, size), weights.tolist()):
         unused[shingle] -= 1

@@ -65,7 +65,7 @@ def test_the_supplied_leaks_are_those_of_a_plain_search(spark, sample_dir):
     assert rows_of(benchmark_leaks(spark, sample_dir), "doc_id", "item_id") == expected != []
 
 
-@pytest.mark.parametrize("options", [{}, {"rules": MatchRules(size_step=1)}, {"block_words": 150}])
+@pytest.mark.parametrize("options", [{}, {"rules": MatchRules(shingle_words=300)}, {"block_words": 150}])
 def test_items_of_any_length_are_found_at_any_place(spark, options: dict):
     items = [prose(seed, n_words) for seed, n_words in enumerate([5, 19, 44, 300])]
     texts = [items[0], f"{prose(10, 7)} “{items[1].upper()}”!!"]
@@ -82,6 +82,21 @@ def test_candidates_are_verified_on_shingles(spark):
     assert matches(spark, texts, [" ".join(words)]) == [[(0, 45 / 50, 0)], [], [], []]
 
 
+def test_shortened_and_edited_copies_are_those_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", 100)
+    items, texts, expected = [prose(n, n).split() for n in range(15, 60)], [], []
+    for number, item in enumerate(items):
+        n, shingles = len(item), set(decontamination._shingles(item, 5))
+        cut, replaced = (n - 4) // 5, [*item[: n // 2], "x", "y", "z", *item[n // 2 + 3 :]]
+        for copy in (item[cut:], item[:-cut], item[: -cut - 1], replaced, item[n // 2 :] + item[: n // 2]):
+            words = [*prose(100 + n, 30).split(), *copy, *prose(200 + n, 30).split()]
+            shared = [len(shingles & set(decontamination._shingles(words[at : at + n], 5))) for at in range(len(words))]
+            share = round(max(shared) / len(shingles), 12)
+            texts.append(" ".join(words))
+            expected.append([(number, share, shared.index(max(shared)))] if share >= 0.8 else [])
+    assert matches(spark, texts, [" ".join(item) for item in items]) == expected
+
+
 def test_a_phrase_that_all_items_share_weighs_little(spark):
     stem, endings = prose(100, 44), [prose(seed, 6) for seed in range(20)]
     items, texts = [f"{stem} {ending}" for ending in endings], [f"{stem} {prose(101, 6)}"]
