@@ -127,9 +127,9 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add to every row the items (`item_id`, `text`) in its whole text: `item_id`, `similarity` and `start_word`.
 
-    Every passage that reaches the least similarity is found. Null and empty texts, of documents or items, match
-    nothing. Repeated items count once, an item without an id is reported with a null one, and of equally good
-    places the first is named. An existing `output` column is replaced.
+    Every passage that reaches the least similarity is found, also in a document shorter than the item. Null and
+    empty texts, of documents or items, match nothing. Repeated items count once, an item without an id is reported
+    with a null one, and of equally good places the first is named. An existing `output` column is replaced.
     """
     id_type = benchmark.select("item_id").dtypes[0][1]
     result_type = f"array<struct<item_id: {id_type}, similarity: double, start_word: int>>"

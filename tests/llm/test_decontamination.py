@@ -97,6 +97,14 @@ def test_shortened_and_edited_copies_are_those_of_brute_force(spark, monkeypatch
     assert matches(spark, texts, [" ".join(item) for item in items]) == expected
 
 
+def test_a_document_that_is_only_a_shortened_item_is_found(spark):
+    items = [prose(n, n).split() for n in range(15, 60)]
+    cuts = [(number, item, cut) for number, item in enumerate(items) for cut in (1, len(item) // 10)]
+    texts = [" ".join(kept) for _, item, cut in cuts for kept in (item[cut:], item[:-cut])]
+    expected = [[(number, round(1 - cut / (len(item) - 4), 12), 0)] for number, item, cut in cuts for _ in range(2)]
+    assert matches(spark, texts, [" ".join(item) for item in items]) == expected
+
+
 def test_a_phrase_that_all_items_share_weighs_little(spark):
     stem, endings = prose(100, 44), [prose(seed, 6) for seed in range(20)]
     items, texts = [f"{stem} {ending}" for ending in endings], [f"{stem} {prose(101, 6)}"]
