@@ -38,8 +38,9 @@ _TERM = re.compile(r"[0-9]+(?:\.[0-9]+)*|\w+")
 _COPYRIGHT = re.compile(r"(?:©|copyright[ \t]*(?:©|\(c\)|[0-9])).*?(?=\. |all rights|$)", re.MULTILINE)
 _COMMENT = re.compile(r"(?:^[ \t]*+(?:[#*;%]|//|/\*|--).*+\n?)++", re.MULTILINE)
 _WORDLESS_LINE = re.compile(r"\n[^\w\n]*+\n")
+_SENTENCE_GAP = re.compile(r"""(?:(?<=[.!?])|(?<=[.!?]["')\]”]))(?=\s)|(?<=[。！？])""")
 _CANDIDATES_TYPE = """array<struct<
-    passage: string, license: string, template_norm: double, product: double, known_squares: double,
+    passage: string, is_block: boolean, license: string, template_norm: double, product: double, known_squares: double,
     other_terms: array<struct<term: string, tf: double>>
 >>"""
 
@@ -60,7 +61,10 @@ class TemplateMatcher:
             term: 1 + math.log((1 + n_files) / (1 + frequencies.get(term, 0))) for term in _vocabulary(templates)
         }
         self._postings, self._telling_terms, self._templates = defaultdict(list), set(), []
+        self._outlines = []
         for number, template in enumerate(sorted(templates)):
+            if len(sentences := _sentences(_normalised(template.text))) > 1:
+                self._outlines.append((len(sentences), set(_terms(sentences[0])), set(_terms(sentences[-1]))))
             vector, _ = self._weights(_terms(template.text))
             norm = math.hypot(*vector.values())
             self._templates.append((template.license, norm))
@@ -78,7 +82,7 @@ class TemplateMatcher:
         Terms that no template has only add to a passage's norm. An IDF is at least 1, which bounds the cosine.
         """
         found = []
-        for passage, terms in self._passages(_normalised(text)):
+        for passage, terms, is_block in self._passages(_normalised(text)):
             (known, others), products = self._weights(terms), Counter()
             for term, weight in known.items():
                 for number, template_weight in self._postings[term]:
@@ -86,17 +90,34 @@ class TemplateMatcher:
             best = min(products, key=lambda number: (-round(products[number], 9), number))
             if products[best] / math.hypot(*known.values(), *others.values()) >= self._min_score - 1e-9:
                 squares = sum(weight**2 for weight in known.values())
-                found.append((passage, *self._templates[best], products[best], squares, list(others.items())))
+                found.append((passage, is_block, *self._templates[best], products[best], squares, list(others.items())))
         return sorted(found)
 
-    def _passages(self, text: str) -> Iterator[tuple[str, list[str]]]:
-        """The whole text and its comments, paragraphs and lines, each with its terms, where they could match."""
+    def _passages(self, text: str) -> Iterator[tuple[str, list[str], bool]]:
+        """The passages that could match, each with its terms and whether it is a block rather than sentences of one.
+
+        The blocks are the whole text and its comments, paragraphs and lines.
+        """
         if self._telling_terms.isdisjoint(_TERM.findall(text)):
             return
-        for passage in {text, *_COMMENT.findall(text), *_WORDLESS_LINE.split(text), *text.split("\n")}:
-            terms = _TERM.findall(passage)
-            if not self._telling_terms.isdisjoint(terms):
-                yield passage, terms
+        blocks = self._telling({text, *_COMMENT.findall(text), *_WORDLESS_LINE.split(text), *text.split("\n")})
+        runs = self._telling({run for block in blocks for run in self._runs(block)} - blocks.keys())
+        for passage, terms in (blocks | runs).items():
+            yield passage, terms, passage in blocks
+
+    def _telling(self, passages: set[str]) -> dict[str, list[str]]:
+        with_terms = ((passage, _TERM.findall(passage)) for passage in passages)
+        return {passage: terms for passage, terms in with_terms if not self._telling_terms.isdisjoint(terms)}
+
+    def _runs(self, block: str) -> Iterator[str]:
+        """Each sentence, and each run of as many as a template has that begins and ends mostly in its terms."""
+        sentences = _sentences(block)
+        yield from map(str.strip, sentences)
+        terms = [set(_TERM.findall(sentence)) for sentence in sentences]
+        for length, opening, closing in self._outlines:
+            for start, (first, last) in enumerate(zip(terms, terms[length - 1 :])):
+                if 2 * len(opening & first) >= len(opening) and 2 * len(closing & last) >= len(closing):
+                    yield "".join(sentences[start : start + length]).strip()
 
     def _weights(self, terms: list[str]) -> tuple[dict[str, float], dict[str, float]]:
         """The TF-IDF of the terms that a template has, and the TF of all others."""
@@ -167,7 +188,8 @@ def _matching_passages(files: DataFrame, templates: Sequence[Template], min_scor
     passages = scanned.select("file", F.inline("candidates")).withColumn("wording", F.sha2("passage", 256))
     passages = lookup_join(passages, store(_other_squares(passages, frequencies, n_files)), ["wording"], "left")
     score = F.expr("round(product / sqrt(known_squares + coalesce(other_squares, 0)), 9)")
-    match = F.struct((-score * F.col("template_norm")).alias("rank"), "license", score.alias("score"), "passage")
+    rank = -score * F.col("template_norm")
+    match = F.struct(rank.alias("rank"), "license", score.alias("score"), "passage", "is_block")
     matches = passages.where(score >= min_score).select("file", match.alias("match"))
     by_file = scanned.select("file").unionByName(matches, allowMissingColumns=True).groupBy("file")
     return by_file.agg(F.sort_array(F.collect_list("match")).alias("matches")).select("file.*", "matches")
@@ -185,8 +207,16 @@ def _other_squares(passages: DataFrame, frequencies: DataFrame, n_files: int) ->
 def _own_licenses(files: DataFrame) -> DataFrame:
     """What each file's `matches` state, and where the file lies."""
     stating = F.get("matches", 0)
-    # A part of one licence may resemble another, so only passages outside the chosen one name further licences.
-    naming = F.filter("matches", lambda match, place: (place == 0) | ~stating["passage"].contains(match["passage"]))
+
+    def surrounds(match: Column) -> Column:
+        agrees = match["license"] == stating["license"]
+        return match["is_block"] & agrees & match["passage"].contains(stating["passage"])
+
+    # A part of one licence may resemble another, so only passages outside the chosen notice name further licences.
+    def outside(notice: Column) -> Column:
+        return F.filter("matches", lambda match, place: (place == 0) | ~notice.contains(match["passage"]))
+
+    naming = once(F.coalesce(F.get(F.filter("matches", surrounds), 0), stating)["passage"], outside)
     matched = files.select(
         "doc_id",
         "path",
@@ -227,6 +257,10 @@ def _vocabulary(templates: Sequence[Template]) -> set[str]:
     return {term for template in templates for term in _terms(template.text)}
 
 
+def _sentences(text: str) -> list[str]:
+    return _SENTENCE_GAP.split(text.strip())
+
+
 def _terms(text: str) -> list[str]:
     return _TERM.findall(_normalised(text))
 

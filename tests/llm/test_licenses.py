@@ -55,6 +55,14 @@ def test_headers_as_they_are_written(spark):
     }
 
 
+def test_a_notice_among_other_sentences_of_its_line_is_found(spark):
+    files = {}
+    for n, (name, text) in enumerate(TEMPLATES):
+        line = f"{prose(n, 150)}. {' '.join(text.split()).rstrip('.')}. {prose(1000 + n, 150)}."
+        files |= {f"{n}/{name}": line, f"wrapped-{n}/{name}": textwrap.fill(line, 60)}
+    assert scanned(spark, files, "score", "licenses_found") == {path: (1.0, [path.split("/")[1]]) for path in files}
+
+
 def test_scores_equal_dense_cosines(spark):
     random, known = Random(1), "a b c d e f g h".split()
     templates = [Template("one", "a a b c d"), Template("two", "d e f g h h h")]
