@@ -30,7 +30,19 @@ from dwellmart.sources.workspace import scratch_scope, store
 # Bounds the part of the benchmark that is collected and broadcast at once. Each part takes one scan of the corpus.
 BLOCK_WORDS = 500_000
 _WINDOWS_AT_ONCE = 1 << 13
-_WORD = re.compile(r"[^\W_]+")
+# Code points of the scripts written without spaces, in which each character counts as a word.
+_UNSPACED = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1B80),  # Tai scripts, Buginese, Balinese
+    (0x3000, 0x3130),  # Kana, Bopomofo
+    (0x31A0, 0xA4D0),  # Han, Yi
+    (0xA980, 0xAAE0),  # Javanese, Cham, Tai Viet
+    (0xF900, 0xFB00),  # Compatibility Han
+    (0xFF66, 0xFFA0),  # Half-width Kana
+    (0x20000, 0x40000),  # Rare Han
+)
+_WORD = re.compile(rf"[^\W_{''.join(f'{chr(first)}-{chr(end - 1)}' for first, end in _UNSPACED)}]+|[^\W_]")
 # Odd multipliers for the letters of a word, by their place in it.
 _MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint64) | np.uint64(1)
 
@@ -39,12 +51,13 @@ _MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint
 class MatchRules:
     """When a stretch of a document counts as a benchmark item. Case and punctuation never matter.
 
-    Items below `min_item_words` are everyday phrases and are not sought.
+    Items of every length are sought; one shorter than a shingle must occur whole. Raise `min_item_words` to pass
+    over items that are everyday phrases. In scripts without spaces, each character is a word.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    min_item_words: int = 5
+    min_item_words: int = 1
 
 
 class ItemIndex:
@@ -210,7 +223,11 @@ def _hashed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The start and end of each word and its hash, without making a string of any."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     in_word = np.strings.isalnum(points.view("U1"))
-    bounds = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+    joins, high = in_word.copy(), np.flatnonzero(points >= _UNSPACED[0][0])
+    joins[high] &= np.ravel(_UNSPACED).searchsorted(points[high], "right") % 2 == 0
+    breaks = np.ones(len(points) + 1, bool)
+    breaks[1:-1] = ~(joins[1:] & joins[:-1])
+    bounds = np.column_stack([np.flatnonzero(in_word & breaks[:-1]), np.flatnonzero(in_word & breaks[1:]) + 1])
     lengths = bounds[:, 1] - bounds[:, 0]
     places = expand_ranges(np.zeros_like(lengths), lengths) & (len(_MULTIPLIERS) - 1)
     hashes = np.add.reduceat(points.compress(in_word) * _MULTIPLIERS.take(places), offsets_of(lengths)[:-1])

@@ -105,6 +105,16 @@ def test_a_document_that_is_only_a_shortened_item_is_found(spark):
     assert matches(spark, texts, [" ".join(item) for item in items]) == expected
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Questions and documents made up for this test.
+    question = "小明有五个苹果他吃了两个又买了三个请问他现在还有几个苹果"
+    items = ["Who wrote Frobnicator?", "quux", question, "แมวสามตัวกินปลากี่ตัว"]
+    texts = ["So who wrote frobnicator, then", "a quux", f"Q1题目是{question}答案是六", question[:-3], f"ถาม{items[3]}นะ"]
+    assert matches(spark, [*texts, "who wrote quuxes", question[:12]], items) == [
+        [(0, 1.0, 1)], [(1, 1.0, 1)], [(2, 1.0, 4)], [(2, 21 / 24, 0)], [(3, 1.0, 3)], [], []
+    ]
+
+
 def test_a_phrase_that_all_items_share_weighs_little(spark):
     stem, endings = prose(100, 44), [prose(seed, 6) for seed in range(20)]
     items, texts = [f"{stem} {ending}" for ending in endings], [f"{stem} {prose(101, 6)}"]
@@ -120,9 +130,13 @@ def test_odd_rows_and_items(spark):
     rows = [(1, None), (2, ""), (3, "of the"), (3, "of the"), (4, item), (4, item), (None, unnamed)]
     documents = with_clashing_columns(documents_of(spark, rows))
     found = rows_of(with_benchmark_matches(documents, with_clashing_columns(benchmark)), "doc_id", "benchmark_matches")
-    assert [row for row in found if row[1]] == [(None, [(None, 1.0, 0)]), (4, [(1, 1.0, 0)]), (4, [(1, 1.0, 0)])]
+    assert [row for row in found if row[1]] == [
+        (None, [(None, 1.0, 0)]), (3, [(4, 1.0, 0)]), (3, [(4, 1.0, 0)]), (4, [(1, 1.0, 0)]), (4, [(1, 1.0, 0)])
+    ]
     clean = drop_contaminated(documents, benchmark)
-    assert clean.schema == documents.schema and rows_of(clean, "doc_id") == [(1,), (2,), (3,), (3,)]
+    assert clean.schema == documents.schema and rows_of(clean, "doc_id") == [(1,), (2,)]
+    with_phrases = drop_contaminated(documents, benchmark, MatchRules(min_item_words=5))
+    assert rows_of(with_phrases, "doc_id") == [(1,), (2,), (3,), (3,)]
 
 
 def test_empty_tables(spark):
