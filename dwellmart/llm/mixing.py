@@ -34,7 +34,7 @@ class MixTarget:
 
     entropy: float = 0.98
     max_epochs: float = 2.0
-    budget_share: float = 0.9
+    budget_share: float = 1.0
     budget_tokens: int | None = None
     block_tokens: int = 16_384
     seed: int = 0

@@ -76,10 +76,15 @@ def test_the_draws_spend_each_budget_in_permuted_blocks(spark, as_if_large, monk
 def test_the_supplied_documents_meet_the_budget_without_python(spark, sample_dir):
     result = source_mixture(spark, sample_dir)
     total = sum(len(row["text"].split()) + 1 for row in supplied(sample_dir))
-    assert result.agg(F.sum("n_tokens")).first()[0] == pytest.approx(0.9 * total, rel=0.02)
+    assert result.agg(F.sum("n_tokens")).first()[0] == total
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_sources_that_are_even_enough_keep_every_document_once(spark):
+    rows = [(n, "word " * (n % 19), "web" if n % 15 < 8 else "books") for n in range(300)]
+    assert rows_of(mix_sources(documents_of(spark, rows, COLUMNS))) == rows
+
+
 def test_odd_rows_are_all_drawn_in_two_whole_epochs(spark):
     rows = [(1, None, "a"), (2, "", None), (None, "x y", "a"), (3, "z", "b"), (3, "z", "b"), (3, "z", None)]
     rows.append((4, "long " * 500_000, "b"))
