@@ -7,12 +7,15 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 
 from dwellmart.models.condition import condition_from_description
+from dwellmart.models.lda import TEXTS_PER_BLOCK, fit_lda
 from dwellmart.models.pairs import repost_pair_classifier
 from dwellmart.models.regression import missing_area_imputation, rent_price_model
 from dwellmart.models.segments import assign_segments, dwelling_points, fit_segments, listing_segments
-from dwellmart.models.topics import choose_vocabulary, description_topics
+from dwellmart.models.topics import PASSES, choose_vocabulary, description_topics, fit_topics
 from dwellmart.plain_sql import with_dependencies
 from dwellmart.sources.inputs import read_table
 from tests.builders import frame, stored
@@ -148,6 +151,30 @@ def test_planted_themes_are_recovered(spark, make_data):
     assert all(set(found.split()[:5]) == set(themes[int(n) % 3]) for n, found in words.items())
 
 
+def numbered_words(spark, n_texts: int):
+    words = "transform(sequence(0, id % 7), n -> string(pmod(hash(id, n), 24))) AS words"
+    return spark.range(0, n_texts, 1, 2).union(spark.range(0, 1, 1, 2)).selectExpr(words), list(map(str, range(20)))
+
+
+def test_topics_fitted_in_blocks_equal_those_of_spark_ml(spark):
+    texts, vocabulary = numbered_words(spark, 3 * TEXTS_PER_BLOCK)
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
+    found = fit_lda(counted, len(vocabulary), n_topics=3, passes=4, concentration=1.1, seed=-7)
+    wanted = LDA(k=3, seed=-7, optimizer="em", maxIter=4, docConcentration=[1.1], topicConcentration=1.1).fit(counted)
+    assert np.allclose(found.topicsMatrix().toArray(), wanted.topicsMatrix().toArray(), rtol=1e-10, atol=0)
+
+
+def test_a_pass_over_the_texts_is_one_scan_and_one_sum(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "topics")
+    try:
+        fit_topics(*numbered_words(spark, 50), str(tmp_path / "model"), n_topics=2, seed=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("topics")]
+    assert len(stages) > PASSES and max(stages) <= 2
+
+
 def test_the_vocabulary_keeps_every_qualifying_word(spark):
     words = ["".join(letters) for letters in product("bcdfghj", repeat=4)]
     texts = spark.createDataFrame([([*words[n % 10 :: 10], "siempre"],) for n in range(30)], "words array<string>")
