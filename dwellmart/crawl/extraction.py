@@ -20,6 +20,8 @@ from dwellmart.sources.inputs import read_table
 from dwellmart.sources.schemas import TEXT, TEXTS
 
 SUCCEEDED = "status <=> 200"
+# As Python objects, pages and their parts take several times their stored size, so only this much is parsed at once.
+PARSE_SLICE_BYTES = 1 << 20
 
 # The CSS classes under which the site shows each part of a result page and of an advert page.
 RESULT_ITEM_CLASS = "listing__item"
@@ -103,4 +105,4 @@ def _parse(pages: DataFrame, extract: Callable[[Page], dict], added: dict[str, D
         found = [read_once(body) for body in bodies.to_pylist()]
         return [[page.get(name) for page in found] for name in added]
 
-    return replace_column(spread(pages), "html", parse, added)
+    return replace_column(spread(pages), "html", parse, added, PARSE_SLICE_BYTES)
