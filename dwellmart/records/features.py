@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from dwellmart.functions.features import first_item, item_key, item_value, last_first
 from dwellmart.operators.ranking import last_per_key
-from dwellmart.operators.sizing import spread
+from dwellmart.operators.sizing import deal_by_size, spread
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.workspace import checkpoint
 
+# A task holds every pair of address and key of its records, which take many times the records' stored size.
+URL_TASK_BYTES = 4 << 20
+
 
 def feature_rows(records: DataFrame, *kept: str) -> DataFrame:
     """One row per distinct record and feature key, from the key's last item, after the `kept` columns."""
@@ -31,6 +34,23 @@ def feature_rows(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def urls_per_key(records: DataFrame) -> DataFrame:
+    """Every `feature_key` with `n_urls`, the number of distinct addresses whose records have it.
+
+    An address travels once per distinct set of its keys, and is paired with each key only in the task that counts it.
+    """
+    keys = F.sort_array(F.array_distinct(F.transform("features", item_key)))
+    key_sets = spread(records).select("listing_url", keys.alias("keys")).distinct()
+    return (
+        deal_by_size(key_sets, "listing_url", URL_TASK_BYTES)
+        .select("listing_url", F.explode_outer("keys").alias("feature_key"))
+        .where("feature_key IS NOT NULL")
+        .distinct()
+        .groupBy("feature_key")
+        .agg(F.count("listing_url").alias("n_urls"))
+    )
+
+
 def feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature items of each scraped record as keys with a value or a flag; a key's last item wins."""
     return feature_rows(read_table(spark, data_dir, "scraped_listings"), "record_id")
@@ -38,20 +58,18 @@ def feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature key that the site uses, how widely, and its commonest value, to choose new columns."""
-    features = feature_rows(read_table(spark, data_dir, "scraped_listings"), "record_id", "listing_url")
-    tallies = features.groupingSets(
-        [["feature_key", "feature_value"], ["feature_key", "listing_url"]],
-        "feature_key",
-        "feature_value",
-        "listing_url",
-    ).agg(F.count("*").alias("n"), F.expr("grouping(listing_url) = 1 AS by_value"))
-    return tallies.groupBy("feature_key").agg(
-        F.expr("sum(if(by_value, n, 0)) AS n_records"),
-        F.expr("sum(if(by_value AND feature_value IS NULL, n, 0)) AS n_flags"),
-        F.count("listing_url").alias("n_urls"),
+    records = read_table(spark, data_dir, "scraped_listings")
+    features = feature_rows(records, "record_id", "listing_url")
+    tallies = features.groupBy("feature_key", "feature_value").agg(F.count("*").alias("n"))
+    keys = tallies.groupBy("feature_key").agg(
+        F.sum("n").alias("n_records"),
+        F.expr("sum(if(feature_value IS NULL, n, 0)) AS n_flags"),
         F.count("feature_value").alias("n_values"),
         F.expr("min_by(feature_value, (feature_value IS NULL, -n, feature_value)) AS top_value"),
     )
+    return keys.join(urls_per_key(records), "feature_key").select(
+        "feature_key", "n_records", "n_flags", "n_urls", "n_values", "top_value"
+    )
 
 
 def feature_bundles(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:

@@ -15,6 +15,7 @@ from dwellmart.market.rents import zone_rent_statistics
 from dwellmart.operators import quantiles, sizing
 from dwellmart.plans import daily
 from dwellmart.plans.load import first_unknown, load_records
+from dwellmart.records import features
 from dwellmart.records.novelty import known_listing_ids, new_listing_filter
 from dwellmart.records.parsing import price_parse, typed_listing_records
 from dwellmart.records.previews import newest_records_preview
@@ -118,3 +119,20 @@ def test_the_last_task_of_a_digest_only_joins_finished_pages(spark, paged):
     batch = spark.range(500).selectExpr("string(id) AS listing_id", "string(id) AS listing_url")
     plan = plan_of(summarize(batch, paged(batch)))
     assert "format_string" in plan and "format_string" not in plan[plan.rindex("SinglePartition") :]
+
+
+def test_the_catalog_never_shuffles_pairs_of_address_and_key(spark, make_data):
+    catalog = features.feature_catalog(spark, make_data(scraped_listings=[record(1, features=["Sol"])]))
+    shuffles = shuffled_columns(plan_of(catalog))
+    assert shuffles and not any("listing_url" in columns and "feature_key" in columns for columns in shuffles)
+
+
+def test_more_records_have_their_addresses_counted_by_more_tasks(spark, make_data, monkeypatch):
+    monkeypatch.setattr(features, "URL_TASK_BYTES", 20_000 // spark.sparkContext.defaultParallelism)
+    n_tasks = []
+    for size in (100, 1000):
+        records = [record(n, n // 2, features=["Sol", None, f"Piso:{n % 2}"]) for n in range(size)]
+        catalog = features.feature_catalog(spark, make_data(scraped_listings=records))
+        n_tasks.append(int(re.search(r"hashpartitioning\(listing_url#\d+, (\d+)\)", plan_of(catalog))[1]))
+        assert rows_of(catalog) == [("Piso", size, 0, size // 2, 2, "0"), ("Sol", size, size, size // 2, 0, None)]
+    assert n_tasks[0] < n_tasks[1]
