@@ -8,6 +8,7 @@ from dwellmart.crawl import extraction
 from dwellmart.crawl.links import load_page_rejects
 from dwellmart.functions.markup import Page, TagCache
 from dwellmart.operators import sizing
+from dwellmart.streaming.pages import stream_listing_load
 from tests.builders import advert_page, result_page, url
 from tests.comparison import rows_of
 
@@ -39,3 +40,7 @@ def test_a_page_larger_than_a_slice_is_read_whole(spark, make_data):
 
 def test_rejects_are_found_in_little_memory(spark, long_pages):
     assert rows_of(load_page_rejects(spark, long_pages), "listing_url", "reason") == [(url("lost"), "not_fetched")]
+
+
+def test_landed_runs_are_loaded_in_little_memory(spark, long_pages):
+    assert rows_of(stream_listing_load(spark, long_pages), "listing_id") == sorted((str(n),) for n in range(N_PAGES))
