@@ -8,6 +8,7 @@ from dwellmart.crawl import extraction
 from dwellmart.crawl.links import load_page_rejects
 from dwellmart.functions.markup import Page, TagCache
 from dwellmart.operators import sizing
+from dwellmart.plans.daily import daily_load_and_digest
 from dwellmart.streaming.pages import stream_listing_load
 from tests.builders import advert_page, result_page, url
 from tests.comparison import rows_of
@@ -44,3 +45,7 @@ def test_rejects_are_found_in_little_memory(spark, long_pages):
 
 def test_landed_runs_are_loaded_in_little_memory(spark, long_pages):
     assert rows_of(stream_listing_load(spark, long_pages), "listing_id") == sorted((str(n),) for n in range(N_PAGES))
+
+
+def test_the_daily_chain_runs_in_little_memory(spark, long_pages):
+    assert rows_of(daily_load_and_digest(spark, long_pages), "n_appended", "n_new") == [(N_PAGES, N_PAGES)]
