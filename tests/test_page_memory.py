@@ -9,6 +9,7 @@ from dwellmart.crawl.links import load_page_rejects
 from dwellmart.functions.markup import Page, TagCache
 from dwellmart.operators import sizing
 from dwellmart.plans.daily import daily_load_and_digest
+from dwellmart.plans.standalone import standalone_listing_load
 from dwellmart.streaming.pages import stream_listing_load
 from tests.builders import advert_page, result_page, url
 from tests.comparison import rows_of
@@ -49,3 +50,8 @@ def test_landed_runs_are_loaded_in_little_memory(spark, long_pages):
 
 def test_the_daily_chain_runs_in_little_memory(spark, long_pages):
     assert rows_of(daily_load_and_digest(spark, long_pages), "n_appended", "n_new") == [(N_PAGES, N_PAGES)]
+
+
+def test_the_standalone_load_runs_in_little_memory(spark, long_pages):
+    appended = standalone_listing_load(spark, long_pages)
+    assert rows_of(appended, "listing_id") == sorted((str(n),) for n in range(N_PAGES))
