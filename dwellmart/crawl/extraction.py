@@ -6,6 +6,7 @@ Pages are parsed where they are scanned, once each, and only the extracted value
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import cache
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from dwellmart.functions.markup import Page, TagCache
-from dwellmart.operators.arrow import replace_column
+from dwellmart.operators.arrow import limited_batches, replace_column
 from dwellmart.operators.sizing import spread
 from dwellmart.sources.inputs import read_table
 from dwellmart.sources.schemas import TEXT, TEXTS
@@ -40,6 +41,14 @@ LOCATION_TEXTS = ("address_detail", "address_zone")
 PAGE_TEXTS = (*TEXT_CLASSES, *LOCATION_TEXTS)
 
 
+def small_page_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Wraps actions that parse pages, so that a Python worker is sent only as many as it parses at once.
+
+    A worker holds on to two or three whole batches, and Spark's usual ones take up to 10,000 pages or 64 MB each.
+    """
+    return limited_batches(spark, PARSE_SLICE_BYTES)
+
+
 def with_card_paths(search_pages: DataFrame) -> DataFrame:
     """Replace `html` by `paths`: the link targets of the result page's advert cards, in list order."""
     return _parse(search_pages, _card_paths, {"paths": TEXTS})

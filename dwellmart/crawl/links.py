@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmart.crawl.extraction import SUCCEEDED, parse_requests, with_card_paths
+from dwellmart.crawl.extraction import SUCCEEDED, parse_requests, small_page_batches, with_card_paths
 from dwellmart.functions.urls import DEFAULT_SITE, absolute_url, listing_id
 from dwellmart.operators.joins import lookup_join
 from dwellmart.operators.ranking import first_per_key, last_per_key
@@ -87,7 +87,7 @@ def link_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("fetch_id").alias("n_requests"),
         )
     )
-    links = checkpoint(search_card_links(spark, data_dir))
+    links = _stored_links(spark, data_dir)
     return lookup_join(links, requests, ADVERT_PAGE_KEY, "left").selectExpr(
         *links.columns,
         """CASE WHEN fetch_id IS NOT NULL THEN 'ok'
@@ -100,7 +100,8 @@ def link_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every discovered advert that the load has to skip, with the reason."""
-    return quarantine_links(_stored_visits(spark, data_dir), new_work_dir(spark, "page_rejects"))
+    with small_page_batches(spark):
+        return quarantine_links(_stored_visits(spark, data_dir), new_work_dir(spark, "page_rejects"))
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +127,11 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return never_scraped.join(known_ids(read_table(spark, data_dir, "listing_history")), "listing_id", "left_anti")
 
 
+def _stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    with small_page_batches(spark):
+        return checkpoint(search_card_links(spark, data_dir))
+
+
 def _stored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    links = checkpoint(search_card_links(spark, data_dir))
+    links = _stored_links(spark, data_dir)
     return follow_links(links, parse_requests(read_table(spark, data_dir, "listing_pages")))

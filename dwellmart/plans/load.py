@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmart.crawl.extraction import parse_requests
+from dwellmart.crawl.extraction import parse_requests, small_page_batches
 from dwellmart.crawl.links import (
     LINK_KEY,
     MAX_PAGES,
@@ -112,11 +112,12 @@ def load_records(
 def read_crawl(search_pages: DataFrame, listing_pages: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> Crawl:
     """Parse both kinds of page and follow every link to its advert."""
     started = time.monotonic()
-    links, requests = side_by_side(
-        search_pages.sparkSession,
-        lambda: checkpoint(card_links(search_pages, options.site, options.max_pages)),
-        lambda: store(parse_requests(listing_pages)),
-    )
+    with small_page_batches(search_pages.sparkSession):
+        links, requests = side_by_side(
+            search_pages.sparkSession,
+            lambda: checkpoint(card_links(search_pages, options.site, options.max_pages)),
+            lambda: store(parse_requests(listing_pages)),
+        )
     return Crawl(search_pages, requests, checkpoint(follow_links(links, requests)), options, started)
 
 

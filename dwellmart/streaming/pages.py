@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dwellmart.crawl.extraction import SUCCEEDED, parse_requests, with_card_paths
+from dwellmart.crawl.extraction import SUCCEEDED, parse_requests, small_page_batches, with_card_paths
 from dwellmart.crawl.links import ADVERT_PAGE_KEY
 from dwellmart.functions.urls import absolute_url, listing_id
 from dwellmart.operators.arrow import drop_nearby_copies
@@ -76,7 +76,8 @@ def extract_landed_pages(spark: SparkSession, landing_dir: str, work_dir: str) -
             lambda: rejects.append(fresh.where(f"NOT ({accepted})").selectExpr(*request, reason, "missing_column")),
         )
 
-    drain(read_deliveries(spark, landing_dir, LISTING_PAGES), work_dir, route)
+    with small_page_batches(spark):
+        drain(read_deliveries(spark, landing_dir, LISTING_PAGES), work_dir, route)
     return records, rejects
 
 
@@ -105,7 +106,8 @@ def track_fetch_backlog(spark: SparkSession, search_landing: str, listing_landin
             "bigint(cast(fetched_at - linked_at AS decimal(20, 6)) * 1000000) AS delay_us",
         )
     )
-    return drain_into(backlog, work_dir, KeyedTable(spark, f"{work_dir}/backlog", ADVERT_PAGE_KEY))
+    with small_page_batches(spark):
+        return drain_into(backlog, work_dir, KeyedTable(spark, f"{work_dir}/backlog", ADVERT_PAGE_KEY))
 
 
 def watch_fetch_health(spark: SparkSession, landing_dir: str, work_dir: str) -> KeyedTable:

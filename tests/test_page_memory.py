@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from dwellmart.crawl import extraction
-from dwellmart.crawl.links import load_page_rejects
+from dwellmart.crawl.links import link_page_lookup, load_page_rejects
 from dwellmart.functions.markup import Page, TagCache
-from dwellmart.operators import sizing
+from dwellmart.operators import arrow, sizing
 from dwellmart.plans.daily import daily_load_and_digest
 from dwellmart.plans.standalone import standalone_listing_load
-from dwellmart.streaming.pages import stream_listing_load
+from dwellmart.streaming.pages import stream_link_fetch_join, stream_listing_load, stream_page_extraction
 from tests.builders import advert_page, result_page, url
 from tests.comparison import rows_of
 
@@ -33,6 +33,25 @@ def long_pages(make_data, monkeypatch) -> str:
     return make_data(search_pages=[result_page(1, [*range(N_PAGES), "lost"])], listing_pages=pages)
 
 
+@pytest.fixture
+def heavy_crawl(make_data, monkeypatch) -> str:
+    """A run with 8 MB of each kind of page, and workers that fail when they are sent 2 MB in one batch."""
+
+    def receive_in_little_memory(batches, _):
+        for batch in batches:
+            if batch.nbytes > 2_000_000:
+                raise MemoryError("too many pages in one batch")
+            yield batch
+
+    monkeypatch.setattr(arrow, "_sliced", receive_in_little_memory)
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
+    results = [result_page(n, [n], search_id=n) for n in range(N_PAGES)]
+    return make_data(
+        search_pages=[{**page, "html": page["html"] + " " * 200_000} for page in results],
+        listing_pages=[advert_page(n, n, {"description_content": "x" * 200_000}) for n in range(N_PAGES)],
+    )
+
+
 def test_a_page_larger_than_a_slice_is_read_whole(spark, make_data):
     texts = ["a", "b" * 2 * extraction.PARSE_SLICE_BYTES, "c"]
     pages = [advert_page(n, n, {"description_content": text}) for n, text in enumerate(texts)]
@@ -55,3 +74,35 @@ def test_the_daily_chain_runs_in_little_memory(spark, long_pages):
 def test_the_standalone_load_runs_in_little_memory(spark, long_pages):
     appended = standalone_listing_load(spark, long_pages)
     assert rows_of(appended, "listing_id") == sorted((str(n),) for n in range(N_PAGES))
+
+
+def test_a_large_batch_is_parsed_in_little_memory(spark, long_pages):
+    assert rows_of(extraction.listing_page_fields(spark, long_pages), "fetch_id") == [(n,) for n in range(N_PAGES)]
+
+
+def test_landed_runs_reach_python_in_small_batches(spark, heavy_crawl):
+    assert rows_of(stream_listing_load(spark, heavy_crawl), "listing_id") == sorted((str(n),) for n in range(N_PAGES))
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (link_page_lookup, "outcome", [("ok",)] * N_PAGES),
+        (load_page_rejects, "reason", []),
+        (stream_page_extraction, "outcome", [("accepted",)] * N_PAGES),
+        (stream_link_fetch_join, "state", [("matched",)] * N_PAGES),
+    ],
+)
+def test_pages_reach_python_in_small_batches_outside_the_load(spark, heavy_crawl, job, column, expected):
+    assert rows_of(job(spark, heavy_crawl), column) == expected
+
+
+@pytest.mark.parametrize(("own", "inside"), [(None, "2048"), ("8m", "2048"), ("1k", "1k")])
+def test_a_batch_limit_only_tightens_and_is_put_back_after_a_failure(spark, own, inside):
+    session = spark.newSession()
+    if own:
+        session.conf.set(arrow.BATCH_BYTES_SETTING, own)
+    with pytest.raises(OSError, match="disk full"), arrow.limited_batches(session, 2048):
+        assert session.conf.get(arrow.BATCH_BYTES_SETTING) == inside
+        raise OSError("disk full")
+    assert session.conf.get(arrow.BATCH_BYTES_SETTING, None) == own
