@@ -106,3 +106,7 @@ def test_a_batch_limit_only_tightens_and_is_put_back_after_a_failure(spark, own,
         assert session.conf.get(arrow.BATCH_BYTES_SETTING) == inside
         raise OSError("disk full")
     assert session.conf.get(arrow.BATCH_BYTES_SETTING, None) == own
+
+
+def test_the_daily_chain_sends_python_small_batches(spark, heavy_crawl):
+    assert rows_of(daily_load_and_digest(spark, heavy_crawl), "n_appended", "n_new") == [(N_PAGES, N_PAGES)]
