@@ -110,3 +110,16 @@ def test_a_batch_limit_only_tightens_and_is_put_back_after_a_failure(spark, own,
 
 def test_the_daily_chain_sends_python_small_batches(spark, heavy_crawl):
     assert rows_of(daily_load_and_digest(spark, heavy_crawl), "n_appended", "n_new") == [(N_PAGES, N_PAGES)]
+
+
+def test_the_standalone_load_sends_python_small_batches(spark, heavy_crawl):
+    appended = standalone_listing_load(spark, heavy_crawl)
+    assert rows_of(appended, "listing_id") == sorted((str(n),) for n in range(N_PAGES))
+    assert spark.conf.get(arrow.BATCH_BYTES_SETTING, None) is None
+
+
+def test_a_page_larger_than_a_batch_is_loaded_whole(spark, make_data):
+    titles = ["a", "b" * 2 * extraction.PARSE_SLICE_BYTES, "c"]
+    pages = [advert_page(n, n, {"title_desc_short": title}) for n, title in enumerate(titles)]
+    appended = standalone_listing_load(spark, make_data(search_pages=[result_page(1, range(3))], listing_pages=pages))
+    assert rows_of(appended, "title_desc_short") == [(title,) for title in titles]
