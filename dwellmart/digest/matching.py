digests_as_of_edits: match wishes once per edit, not once per day

Symptom: Catching up on missed days shuffled 299 MB for 69 MB of input.
Evidence: Each subscriber was copied once per day before the edit join, the window and the advert join; those copies made 115 MB of the shuffle, with 2.79 million rows going into the advert join.
Fix: Keep one row per period in which an edit is in force and test the advert's day inside the join; drop repeated matches behind the shuffle, so that the denser join tasks do not hold them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 786 s, shuffle 3.54 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.09 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 303 -> 210 MB; at 6 GB of input CPU 2865 -> 2407 s, shuffle 24.01 -> 13.18 GB, spill 2.80 -> 0.00 GB, read 6.52 -> 6.59 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 705 -> 340 MB; with hot keys, at 1 GB of input CPU 840 -> 905 s, shuffle 3.55 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.08 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 304 -> 210 MB.

@@ -11,6 +11,7 @@ from dwellmart.digest.message import addressed, fill_empty, link_lines, with_bod
 from dwellmart.digest.preferences import AREA_THRESHOLD, ROOM_THRESHOLDS, SUBSCRIBER_MINIMUMS
 from dwellmart.history.views import last_load_day, loaded_on
 from dwellmart.operators.joins import lookup_join, many_to_many_join
+from dwellmart.operators.ranking import distinct_after_shuffle
 from dwellmart.operators.sizing import spread
 from dwellmart.operators.thresholds import block_columns, expand_minimums, expand_values
 from dwellmart.records.parsing import AMENITIES
@@ -36,17 +37,24 @@ def join_on_zone_and_minimums(adverts: DataFrame, subscribers: DataFrame, also_o
     return paired.where(" AND ".join(threshold.condition for threshold in thresholds))
 
 
-def match_subscribers(adverts: DataFrame, subscribers: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def match_subscribers(
+    adverts: DataFrame, subscribers: DataFrame, also_on: Sequence[str] = (), period: Sequence[str] = ()
+) -> DataFrame:
     """The distinct subscriber, advert id and URL of history rows that meet all of a subscriber's wishes.
 
     Both sides must also agree in the columns `also_on`, which are returned first.
+
+    For wishes that change over time, `period` names the two columns of `subscribers` with the first and the last
+    load day on which a row holds. The row then matches only adverts of those days, and `process_dt` is returned too.
     """
+    leading = list(dict.fromkeys([*also_on, "process_dt"])) if period else also_on
+    in_period = F.col("process_dt").between(*map(F.col, period)) if period else F.lit(True)
     offered = " + ".join(f"if({name}_ind, {1 << bit}, 0)" for bit, name in enumerate(AMENITIES))
     wanted = " + ".join(
         f"if(array_contains(amenities, '{name}'), {1 << bit}, 0)" for bit, name in enumerate(AMENITIES)
     )
     offers = adverts.selectExpr(
-        *also_on,
+        *leading,
         "listing_id",
         "listing_url",
         "address_zone",
@@ -57,6 +65,7 @@ def match_subscribers(adverts: DataFrame, subscribers: DataFrame, also_on: Seque
     )
     demands = subscribers.selectExpr(
         *also_on,
+        *period,
         "subscriber_id",
         "address_zone",
         *SUBSCRIBER_MINIMUMS.values(),
@@ -64,12 +73,14 @@ def match_subscribers(adverts: DataFrame, subscribers: DataFrame, also_on: Seque
         "price_units",
         f"{wanted} AS wanted",
     )
-    return (
+    matches = (
         join_on_zone_and_minimums(offers.distinct(), demands, also_on)
+        .where(in_period)
         .where(f"({WITHIN_PRICE_LIMIT}) AND (offered & wanted) = wanted")
-        .select(*also_on, "subscriber_id", "listing_id", "listing_url")
-        .distinct()
+        .select(*leading, "subscriber_id", "listing_id", "listing_url")
     )
+    # A period has the matches of all its days, so a task of the join finds many more for the rows that it reads.
+    return distinct_after_shuffle(matches) if period else matches.distinct()
 
 
 def write_subscriber_digests(history: DataFrame, subscribers: DataFrame, outbox_path: str) -> DataFrame:

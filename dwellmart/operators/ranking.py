@@ -38,6 +38,16 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering, size: int
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
+def distinct_after_shuffle(rows: DataFrame) -> DataFrame:
+    """Like `distinct`, for the result of a join that multiplies its input and seldom repeats a row.
+
+    `distinct` would first gather in a hash table all that a task of the join produces. Here those rows stream into
+    the shuffle, and copies are dropped by the tasks behind it, which Spark sizes by these rows.
+    """
+    is_copy = F.lag(F.lit(True), default=False).over(Window.partitionBy(*rows.columns).orderBy(rows.columns[0]))
+    return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+
+
 def _extreme_per_key(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

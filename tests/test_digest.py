@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from dwellmart.digest.catch_up import SUBSCRIBER_OUTBOX, catch_up_and_mail
+from dwellmart.digest import matching
+from dwellmart.digest.catch_up import SUBSCRIBER_OUTBOX, catch_up_and_mail, digests_as_of_edits, preferences_by_day
 from dwellmart.digest.daily import daily_digest, digest_pages, rebuild_digests
 from dwellmart.digest.edits import apply_edits, create_subscriber_table
 from dwellmart.digest.latest import LATEST_BATCH_VIEW, latest_batch_report, preference_match
@@ -14,7 +15,7 @@ from dwellmart.digest.search import description_search
 from dwellmart.sources.tables import KeyedTable
 from dwellmart.sources.targets import FolderTarget
 from tests.builders import frame, record, run, stored, url
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 
 def test_latest_batch_is_published_as_a_view_and_can_look_back(spark, make_data):
@@ -123,3 +124,71 @@ def test_each_missed_day_is_mailed_under_the_edit_then_in_force(spark, tmp_path)
     outbox = KeyedTable(spark, tmp_path / SUBSCRIBER_OUTBOX, ["process_dt", "subscriber_id"]).read()
     mails = rows_of(outbox, "process_dt", "edit_id", "n_match")
     assert [mail[1:] for mail in mails] == [(None, 0), (8, 1), (8, 1), (1, 0)]
+
+
+def area_edit(edit_id: int, subscriber_id: int | None, day: int, least_area: int) -> dict:
+    settings = f'{{"MIN_BATHS": 0, "MIN_DORMS": 0, "MIN_SUP_M2": {least_area}}}'
+    return {"edit_id": edit_id, "subscriber_id": subscriber_id, "edited_at": run(day), "settings": settings}
+
+
+def flat_record(record_id: int, listing_id: object, day: int, area: int = 50, **values: object) -> dict:
+    features = ["Cant. Baños:1", "Cant. Dormitorios:1", f"Sup. Cubierta:{area} m2"]
+    return record(record_id, listing_id, run_ts=run(day), address_zone="Centro", features=features, **values)
+
+
+def subscriber(subscriber_id: int | None, **values: object) -> dict:
+    """A made-up reader."""
+    return {"subscriber_id": subscriber_id, "email": "ana@correo.example", "address_zone": "Centro", **values}
+
+
+def test_subscribers_are_split_into_days_after_the_last_shuffle(spark, as_if_large):
+    subscribers = frame(spark, "subscribers", [subscriber(1)])
+    edits = frame(spark, "preference_edits", [area_edit(1, 1, 2, 60)])
+    tree = plan_of(preferences_by_day(subscribers, edits, [str(run(1)), str(run(2))]))
+    assert tree.index("Generate") < tree.index("Exchange")
+
+
+def test_wishes_are_matched_once_per_edit_and_not_once_per_day(spark, make_data, as_if_large, monkeypatch):
+    join, n_wishes = matching.join_on_zone_and_minimums, []
+
+    def counting_join(adverts, wishes, also_on):
+        n_wishes.append(wishes.count())
+        return join(adverts, wishes, also_on)
+
+    monkeypatch.setattr(matching, "join_on_zone_and_minimums", counting_join)
+    data_dir = make_data(
+        scraped_listings=[flat_record(day, day, day) for day in range(1, 13)],
+        subscribers=[subscriber(1)],
+        preference_edits=[area_edit(1, 1, 5, 60)],
+    )
+    mails = rows_of(digests_as_of_edits(spark, data_dir), "process_dt", "n_match")
+    assert mails == [(run(day).date(), int(day < 5)) for day in range(1, 13)]
+    assert n_wishes == [2]
+
+
+def test_the_matches_of_a_period_are_not_gathered_where_they_are_found(spark, as_if_large):
+    adverts = frame(spark, "listing_history", [stored(day, day, price_amt=n) for day in range(4) for n in (1, 2)])
+    wishes = frame(spark, "subscribers", [subscriber(1)]).selectExpr(
+        "*", f"DATE '{run(1).date()}' AS first_day", f"DATE '{run(2).date()}' AS last_day"
+    )
+    matches = matching.match_subscribers(adverts, wishes, period=("first_day", "last_day"))
+    assert "Aggregate" not in plan_of(matches).partition("Join")[0]
+    assert rows_of(matches) == [(run(day).date(), 1, str(day), url(day)) for day in (1, 2)]
+
+
+def test_missed_days_are_mailed_despite_nulls_copies_and_stray_edits(spark, make_data):
+    records = [flat_record(1, "a", 1), flat_record(2, "b", 2), flat_record(3, "c", 5)]
+    records += [flat_record(4, "c", 5, area=55, listing_price=""), flat_record(5, "d", 6, title_address=None)]
+    subscribers = [subscriber(None), subscriber(1), subscriber(2, address_zone=None), subscriber(3, email=None)]
+    subscribers += [subscriber(4, min_sup_m2=60), subscriber(4)]
+    edits = [area_edit(1, 1, -3, 60), area_edit(2, 1, 3, 40), area_edit(3, 1, 7, 60), area_edit(4, 4, 2, 60)]
+    edits += [area_edit(5, None, 1, 0), area_edit(6, 9, 1, 0), {**area_edit(7, 1, 2, 0), "settings": None}]
+    data_dir = make_data(scraped_listings=records * 2, subscribers=subscribers, preference_edits=edits * 2)
+    mails = rows_of(digests_as_of_edits(spark, data_dir), "subscriber_id", "process_dt", "edit_id", "n_match")
+    assert {key: [mail[2:] for mail in mails if mail[0] == key] for key, *_ in mails} == {
+        None: [(None, 0)] * 4,
+        1: [(1, 0), (1, 0), (2, 1), (2, 0)],
+        2: [(None, 0)] * 4,
+        4: [(None, 1)] * 2 + [(4, 0)] * 6,
+    }
+    assert digests_as_of_edits(spark, make_data(subscribers=subscribers, preference_edits=edits)).isEmpty()
