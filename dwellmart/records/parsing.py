@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dwellmart.functions.features import first_item, is_offered, item_key, item_value, last_first
 from dwellmart.functions.numbers import parse_area, parse_count, parse_money
 from dwellmart.functions.urls import listing_id
+from dwellmart.operators.copies import distinct_after
 from dwellmart.operators.sizing import spread
 from dwellmart.records.rules import HIDDEN_PRICE, TEXT_LIMITS, complete, cut_texts, is_too_long
 from dwellmart.sources.inputs import read_table
@@ -70,8 +71,11 @@ def to_history_rows(
 
 def typed_listing_records(spark: SparkSession, data_dir: str, full_amounts: bool = False) -> DataFrame:
     """Every complete scraped record with the 37 typed columns of the history."""
-    records = spread(complete(read_table(spark, data_dir, "scraped_listings")))
-    return to_history_rows(records, "record_id", full_amounts=full_amounts).distinct()
+
+    def typed(records: DataFrame) -> DataFrame:
+        return to_history_rows(spread(complete(records)), "record_id", full_amounts=full_amounts)
+
+    return distinct_after(typed, read_table(spark, data_dir, "scraped_listings"), "record_id")
 
 
 def amenity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
