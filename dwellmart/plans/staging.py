@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellmart.operators.joins import lookup_join
 from dwellmart.operators.positions import with_position
 from dwellmart.operators.profile import profile_columns
+from dwellmart.operators.ranking import top_per_key
 from dwellmart.records.parsing import typed_listing_records
 from dwellmart.records.rules import ENCOUNTER_ORDER
 from dwellmart.sources.inputs import read_as_stored, read_table
@@ -41,11 +42,14 @@ def assign_slices(records: DataFrame, slice_size: int = SLICE_SIZE, staged: Data
     if staged is not None:
         counted = run_starts.join(staged.groupBy("run_ts").count(), "run_ts", "left")
         run_starts = counted.selectExpr("run_ts", "run_start - coalesce(count, 0) AS run_start")
-    slices = lookup_join(numbered, with_true_size(run_starts), ["run_ts"]).selectExpr(
-        "record_id", "position - run_start + 1 AS row_no", f"(position - run_start) DIV {slice_size} + 1 AS slice_no"
+    row_numbers = lookup_join(numbered, with_true_size(run_starts), ["run_ts"]).selectExpr(
+        "record_id", "position - run_start + 1 AS row_no"
     )
+    # This shuffles the records as they are, whereas `dropDuplicates` would send a flag along with every column.
+    unique = top_per_key(records, ["record_id"], ["record_id"], 1).drop("place")
     # Dropping the copies leaves the wide rows partitioned and sorted by id, so a merge join moves them no further.
-    return records.dropDuplicates(["record_id"]).join(slices.hint("merge"), "record_id")
+    placed = unique.join(row_numbers.hint("merge"), "record_id")
+    return placed.withColumn("slice_no", F.expr(f"(row_no - 1) DIV {slice_size} + 1"))
 
 
 def slice_log(staged: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:

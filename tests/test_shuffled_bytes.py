@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dwellmart.operators import copies, sizing
+from dwellmart.plans.staging import assign_slices
 from dwellmart.records.parsing import to_history_rows, typed_listing_records
 from dwellmart.records.rules import complete
 from dwellmart.sources.inputs import read_table
-from tests.builders import record, session_settings
+from tests.builders import frame, record, run, session_settings
 from tests.comparison import plan_of, rows_of
 
 
@@ -58,3 +59,31 @@ def test_no_filter_is_broadcast_for_too_many_repeated_keys(spark, make_data, mon
     ids = copies.distinct_after(lambda rows: rows.select("record_id"), records, "record_id")
     assert ("BroadcastExchange" in plan_of(ids)) == is_filtered
     assert rows_of(ids) == [(n,) for n in range(n_ids)]
+
+
+def test_slicing_shuffles_each_record_once_with_only_its_number_added(spark, make_data):
+    rows = [record(n) for n in range(200)]
+    once, with_copies = (
+        read_table(spark, make_data(scraped_listings=stored), "scraped_listings")
+        for stored in (rows, rows + rows[:1] * 100)
+    )
+    numbers = once.selectExpr("record_id", "record_id AS row_no")
+    needed = shuffled_bytes(once.repartition("record_id")) + shuffled_bytes(numbers.repartition("record_id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert shuffled_bytes(assign_slices(with_copies)) < 1.02 * needed
+
+
+def test_slicing_keeps_null_texts_and_gives_every_place_of_an_id_a_number(spark):
+    rows = [record(1, title_address=None, features=[None, ""]), record(2, pos=None), record(3), record(3, pos=9)]
+    rows += [{**record(4), "record_id": None}, record(5, run_ts=None), record(6, run_ts=run(2), features=[])]
+    records = frame(spark, "scraped_listings", rows * 2)
+    staged = assign_slices(records, slice_size=2)
+    assert staged.columns == [*records.columns, "row_no", "slice_no"]
+    assert rows_of(staged, "record_id", "row_no", "slice_no", "title_address", "features") == [
+        (1, 2, 1, None, [None, ""]),
+        (2, 1, 1, "Calle 2", None),
+        (3, 3, 2, "Calle 3", None),
+        (3, 5, 3, "Calle 3", None),
+        (6, 1, 1, "Calle 6", []),
+    ]
+    assert assign_slices(frame(spark, "scraped_listings", [])).isEmpty()
