digests_as_of_edits: sift scraped records before the load shuffles them

Symptom: On large inputs, fetching the records to append became the biggest shuffle of the catch-up.
Evidence: Once the chosen ids are too many to broadcast, the semi join shuffles every scraped record with all its texts and then discards most of them.
Fix: Drop records at the scan through a Bloom filter of the chosen ids; the exact join stays, and the filter is skipped if it would exceed a fixed size. Every load of scraped records shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 786 s, shuffle 3.54 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.09 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 303 -> 210 MB; at 6 GB of input CPU 2865 -> 2407 s, shuffle 24.01 -> 13.18 GB, spill 2.80 -> 0.00 GB, read 6.52 -> 6.59 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 705 -> 340 MB; with hot keys, at 1 GB of input CPU 840 -> 905 s, shuffle 3.55 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.08 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 304 -> 210 MB.

@@ -30,6 +30,7 @@ from dwellmart.crawl.links import (
 from dwellmart.functions.urls import DEFAULT_SITE, listing_id
 from dwellmart.operators.joins import lookup_join, narrowed_to
 from dwellmart.operators.ranking import first_per_key
+from dwellmart.operators.sifting import sifted_by
 from dwellmart.plans.steps import side_by_side
 from dwellmart.records.novelty import known_ids
 from dwellmart.records.parsing import to_history_rows
@@ -229,7 +230,7 @@ def _load_unique(
         lambda: _choose_new(unique, target.read(), options),
         lambda: quarantine_values(records, "record_id", f"{work_dir}/{RECORD_REJECTS}"),
     )
-    return _append_chosen(new, records, "record_id", target, options)
+    return _append_chosen(new, sifted_by(records, new, "record_id"), "record_id", target, options)
 
 
 def _choose_new(unique: DataFrame, history: DataFrame, options: LoadOptions) -> DataFrame:

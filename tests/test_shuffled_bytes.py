@@ -1,15 +1,17 @@
-"""What jobs shuffle to drop the copies among wide records, and which records they keep."""
+"""What jobs shuffle to pick wide records and drop their copies, and which records they keep."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
 
-from dwellmart.operators import copies, sizing
+from dwellmart.operators import copies, sifting, sizing
+from dwellmart.plans.load import load_records
 from dwellmart.plans.staging import assign_slices
 from dwellmart.records.parsing import to_history_rows, typed_listing_records
 from dwellmart.records.rules import complete
 from dwellmart.sources.inputs import read_table
+from dwellmart.sources.targets import FolderTarget
 from tests.builders import frame, record, run, session_settings
 from tests.comparison import plan_of, rows_of
 
@@ -87,3 +89,20 @@ def test_slicing_keeps_null_texts_and_gives_every_place_of_an_id_a_number(spark)
         (6, 1, 1, "Calle 6", []),
     ]
     assert assign_slices(frame(spark, "scraped_listings", [])).isEmpty()
+
+
+def test_a_load_shuffles_hardly_any_record_that_it_does_not_append(spark, make_data, tmp_path, monkeypatch):
+    target = FolderTarget(spark, tmp_path / "history").create(frame(spark, "listing_history", []))
+    monkeypatch.setattr(target, "append", lambda rows: rows)
+    visits = [record(n, n % 5, description_content="x" * 2000) for n in range(500)]
+    visits += [visits[0], {**record(7), "record_id": None}, record(500, title_address=None)]
+    records = read_table(spark, make_data(scraped_listings=visits), "scraped_listings")
+    appended = load_records(records, target, str(tmp_path))
+    assert rows_of(appended, "listing_id") == [(str(n),) for n in range(5)]
+    assert 0 < shuffled_bytes(appended) < 25 * 2000
+
+
+def test_rows_are_not_sifted_by_more_keys_than_a_small_filter_holds(spark, monkeypatch):
+    monkeypatch.setattr(sifting, "MAX_WANTED_KEYS", 2)
+    rows = spark.range(50)
+    assert [sifting.sifted_by(rows, spark.range(n_keys), "id").count() for n_keys in (0, 2, 3)] == [0, 2, 50]
